@@ -21,11 +21,9 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def finite_array(columns: Sequence[str]) -> Column:
-    """The named columns as one array of doubles in which every kind of gap is null."""
-    doubles = [f"double({quoted(name)})" for name in columns]
-    values = ", ".join(f"if(abs({value}) < double('inf'), {value}, null)" for value in doubles)
-    return F.expr(f"cast(array({values}) as array<double>)")
+def double_array(columns: Sequence[str]) -> Column:
+    """The named columns as one array of doubles."""
+    return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in columns) + ")")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

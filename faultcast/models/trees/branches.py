@@ -1,4 +1,4 @@
-"""Finish and walk the parts of trees that fit into one task.
+"""The parts of trees below their trunks, and how a task walks them.
 
 A branch is one table row with an array entry per node: the ``slot`` that the node tests (``LEAF``
 for none), its ``threshold``, ``n_rows`` and ``n_defective``. Nodes are listed level by level, so the
@@ -7,17 +7,14 @@ children of the ``i``-th inner node are entries ``2i + 1`` and ``2i + 2``.
 
 from __future__ import annotations
 
-import itertools
-import math
-import zlib
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from faultcast.models.trees.settings import ACROSS_GAP, Growth, Shape
-from faultcast.operators.blocks import array_column, flattened, matrix
+from faultcast.models.trees.settings import Shape
+from faultcast.operators.blocks import flattened
 
 LEAF = -1
 BRANCH = """
@@ -25,29 +22,7 @@ BRANCH = """
     n_defective array<long>, decrease_by_slot array<double>
 """
 
-# Small trees are handled together, so that each NumPy call has about this many rows to work on.
-_ROWS_AT_ONCE = 2**16
-
-
-def grow_branches(points: pa.Table, trees: Sequence[int], growth: Growth) -> pa.Table:
-    """Grow the branch of each of the ``trees`` that starts at the node holding ``points``."""
-    points = points.sort_by("row_id")
-    values = matrix(points)
-    ranks = np.array([np.unique_inverse(column).inverse_indices for column in values.T], np.int32)
-    defective = points["n_defective"].to_numpy()
-    counts = np.array([points["n_rows"].to_numpy() - defective, defective])
-    path = points["path"][0].as_py()
-    seed = [growth.seed % 2**64, zlib.crc32(path.encode())]
-
-    branches, step = [], max(_ROWS_AT_ONCE // len(values), 1)
-    for start in range(0, len(trees), step):
-        batch = trees[start : start + step]
-        sources = [np.random.default_rng([*seed, tree]) for tree in batch]
-        keys = np.array([random.integers(2**63) for random in sources], np.uint64)
-        drawn = [_bootstrap(counts, random) if growth.randomised else counts for random in sources]
-        grown = _grow(values, ranks, np.array(drawn), keys, len(path), growth)
-        branches.append(grown.append_column("tree", pa.array(batch)))
-    return pa.concat_tables(branches)
+_WALKS_AT_ONCE = 2**16
 
 
 def summed_shares(
@@ -81,7 +56,7 @@ def summed_shares(
         level, depth = children.T.ravel(), depth + 1
 
     limit_of = [limits.index((shape.depth_limit, shape.min_split)) for shape in shapes]
-    trees, step = branches["tree"].to_numpy(), max(_ROWS_AT_ONCE // len(roots), 1)
+    trees, step = branches["tree"].to_numpy(), max(_WALKS_AT_ONCE // len(roots), 1)
     sums = np.zeros((len(shapes), len(values)), np.int64)
     for start in range(0, len(values), step):
         chunk = values[start : start + step]
@@ -105,120 +80,3 @@ def node_paths(root: str, slots: Sequence[int]) -> list[str]:
         if slot != LEAF:
             paths += [paths[index] + "L", paths[index] + "R"]
     return paths
-
-
-def _bootstrap(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    sample, occupied = np.zeros_like(counts), counts > 0
-    sample[occupied] = random.multinomial(counts.sum(), counts[occupied] / counts.sum())
-    return sample
-
-
-def _grow(
-    values: np.ndarray,
-    ranks: np.ndarray,
-    samples: np.ndarray,
-    keys: np.ndarray,
-    first_depth: int,
-    growth: Growth,
-) -> pa.Table:
-    """Grow a tree per sample, which counts each point's clean and defective rows, level by level."""
-    n_trees, width = len(samples), values.shape[1]
-    n_tries = max(math.isqrt(width) if growth.randomised else width, 1)
-    node, point = np.nonzero(samples.sum(axis=1))
-    defective = samples[node, 1, point]
-    rows = samples[node, 0, point] + defective
-    tree, levels = np.arange(n_trees), []
-    decrease_by_slot = np.zeros((n_trees, width))
-
-    for depth in itertools.count(first_depth):
-        n_rows, n_defective = np.bincount(node, rows), np.bincount(node, defective)
-        slot, threshold = np.full(len(tree), LEAF), np.zeros(len(tree))
-        levels.append((tree, slot, threshold, n_rows, n_defective))
-        pending = (0 < n_defective) & (n_defective < n_rows) & (np.bincount(node) > 1)
-        pending &= (n_rows >= growth.shape.min_split) & (depth < growth.shape.depth_limit)
-
-        # A node that cannot be improved with the features it drew goes on to the next ones.
-        for first in range(0, width, n_tries):
-            nodes = np.flatnonzero(pending)
-            if not nodes.size:
-                break
-            shuffled = _mixed(keys[nodes, None] + np.arange(width, dtype=np.uint64)).argsort(axis=1)
-            inside = np.flatnonzero(pending[node])
-            members = (np.cumsum(pending) - 1)[node[inside]], point[inside]
-            tried = shuffled[:, first : first + n_tries]
-            gain, best, low, high = _best_cuts(ranks, *members, rows[inside], defective[inside], tried)
-            found = gain > 0
-            nodes, best = nodes[found], best[found]
-            low, high = values[low[found], best], values[high[found], best]
-            middle = low + ACROSS_GAP * (high - low)
-            slot[nodes], threshold[nodes] = best, np.where(middle < high, middle, low)
-            np.add.at(decrease_by_slot, (tree[nodes], best), gain[found])
-            pending[nodes] = False
-
-        is_inner = slot != LEAF
-        if not is_inner.any():
-            break
-        going_on = np.flatnonzero(is_inner[node])
-        node, point, rows, defective = (entry[going_on] for entry in (node, point, rows, defective))
-        node = 2 * (np.cumsum(is_inner) - 1)[node] + (values[point, slot[node]] > threshold[node])
-        tree = np.repeat(tree[is_inner], 2)
-        keys = _mixed(~keys[is_inner, None] - np.arange(2, dtype=np.uint64)).ravel()
-
-    tree, *arrays = map(np.concatenate, zip(*levels, strict=True))
-    by_tree, sizes = np.argsort(tree, kind="stable"), np.bincount(tree)
-    columns = [array_column(array[by_tree], sizes) for array in arrays]
-    columns.append(array_column(decrease_by_slot.ravel(), np.full(n_trees, width)))
-    return pa.table(columns, ["slot", "threshold", "n_rows", "n_defective", "decrease_by_slot"])
-
-
-def _best_cuts(
-    ranks: np.ndarray,
-    node: np.ndarray,
-    point: np.ndarray,
-    rows: np.ndarray,
-    defective: np.ndarray,
-    tried: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the best decrease in Gini impurity, its slot, and the points on either side of it.
-
-    One sort by node and value lays out all nodes at once, and running sums rate every cut.
-    """
-    sizes = np.bincount(node)
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    n_rows, n_defective = np.bincount(node, rows), np.bincount(node, defective)
-    node_rows, node_defective = np.repeat(n_rows, sizes), np.repeat(n_defective, sizes)
-    earlier_rows = np.repeat(np.cumsum(n_rows) - n_rows, sizes)
-    earlier_defective = np.repeat(np.cumsum(n_defective) - n_defective, sizes)
-
-    index_bits, rank_bits = len(node).bit_length(), ranks.shape[1].bit_length()
-    unsorted = (node << (rank_bits + index_bits)) | np.arange(len(node))
-    best_gain = np.zeros(len(sizes))
-    best = np.zeros((3, len(sizes)), np.int64)
-    for slots in tried.T:
-        rank = ranks.take((slots * ranks.shape[1])[node] + point).astype(np.int64)
-        ordered = np.sort(unsorted | (rank << index_bits))
-        entry, value = ordered & ((1 << index_bits) - 1), ordered >> index_bits
-        left_rows = np.cumsum(rows[entry]) - earlier_rows
-        left_defective = np.cumsum(defective[entry]) - earlier_defective
-        imbalance = left_defective * node_rows - left_rows * node_defective
-        both_sides = left_rows * (node_rows - left_rows)
-        both_sides[ends - 1] = np.inf
-        gain = imbalance * imbalance / both_sides
-        gain[:-1] *= value[1:] != value[:-1]
-
-        top = np.maximum.reduceat(gain, starts)
-        better = np.flatnonzero(top > best_gain)
-        tops = np.flatnonzero(gain == np.repeat(top, sizes))
-        cut = tops[np.searchsorted(tops, starts[better])]
-        best_gain[better] = top[better]
-        best[:, better] = slots[better], point[entry[cut]], point[entry[cut + 1]]
-    return 2 * best_gain / n_rows, *best
-
-
-def _mixed(keys: np.ndarray) -> np.ndarray:
-    """The SplitMix64 hash. A node's draws follow from its parent's key, not from the order of work,
-    so a tree that is stopped early equals the top of the same tree grown in full."""
-    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9
-    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB
-    return keys ^ (keys >> 31)

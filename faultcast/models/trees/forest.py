@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultcast.models.trees.branches import BRANCH, LEAF, grow_branches, node_paths, summed_shares
+from faultcast.models.trees.branches import BRANCH, LEAF, node_paths, summed_shares
+from faultcast.models.trees.growing import grow_branches
 from faultcast.models.trees.settings import Growth, Shape
 from faultcast.models.trees.trunk import NODE, descend, grow_trunks, no_splits
 from faultcast.operators.blocks import (

@@ -3,7 +3,8 @@
 *Examples* have the columns ``fit_id, row_id, label, features``. ``fit_id`` names the data set that
 a row belongs to: a fold, a code base, a raw file. Splitting, preparation, rebalancing and all the
 classifiers treat each ``fit_id`` on its own, so thousands of models cost as many Spark jobs as one.
-``row_id`` is unique within it, and ``features`` is an array of doubles with null for a gap.
+``row_id`` is unique within it, and ``features`` is an array of doubles. Until the examples are
+prepared it may have gaps: nulls, NaN or infinities.
 
 *Long values* have one row per row and feature, with the columns ``feature`` and ``value``.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from faultcast.functions.numbers import finite, finite_array, quoted
+from faultcast.functions.numbers import double_array, finite, quoted
 from faultcast.functions.text import to_flag, trimmed
 from faultcast.runtime import materialize
 from faultcast.schema import TARGET, DataError
@@ -95,14 +96,15 @@ def as_examples(
     row_id = F.col(quoted(id_column)).cast("long")
     # Spark would fold a literal 0 into every join on fit_id and turn it into a nested loop.
     fit_id = row_id.bitwiseAND(0) if by is None else F.col(quoted(by)).cast("long")
-    values = finite_array(features).alias("features")
+    values = double_array(features).alias("features")
     return frame.select(fit_id.alias("fit_id"), row_id.alias("row_id"), *keep, values)
 
 
 def long_values(frame: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:
     """One row per row and feature, with the ``keep`` columns; a gap is a null ``value``."""
-    cells = frame.select(*keep, F.posexplode(finite_array(features)).alias("position", "value"))
-    return cells.withColumn("feature", feature_name(features)).drop("position")
+    cells = frame.select(*keep, F.posexplode(double_array(features)).alias("position", "value"))
+    named = {"value": finite(F.col("value")), "feature": feature_name(features)}
+    return cells.withColumns(named).drop("position")
 
 
 def feature_name(features: Sequence[str], position: str = "position") -> Column:

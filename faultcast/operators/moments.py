@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultcast.functions.numbers import finite
+
 
 def class_moments(examples: DataFrame) -> DataFrame:
     """The moments of a table or stream of examples."""
     cells = examples.select("fit_id", "label", F.posexplode("features").alias("position", "value"))
-    return cells.groupBy("fit_id", "position", "label").agg(
+    present = cells.withColumn("value", finite(F.col("value")))
+    return present.groupBy("fit_id", "position", "label").agg(
         F.count("*").alias("n_rows"),
         F.count("value").alias("n_values"),
         F.avg("value").alias("mean"),

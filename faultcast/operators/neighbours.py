@@ -47,10 +47,8 @@ class NeighbourSearch:
         id. ``exclude_self`` skips the example that has the row's own ``row_id``. ``features`` is
         dropped unless ``with_features`` is set, which also adds ``neighbour_features``.
         """
-        # Among copies of a vector only the lowest ids can ever win, however many copies there are.
-        candidates = examples.select("fit_id", "row_id", "label", "features")
         needed = self.k + self.exclude_self
-        cells = Cells.of(top_rows(candidates, ["fit_id", "features"], ["row_id"], needed))
+        cells = Cells.of(_first_copies(examples, needed))
 
         probes = cells.locate(rows.withColumn("radius", F.lit(math.inf)))
         if cells.rounds:
@@ -65,3 +63,11 @@ class NeighbourSearch:
         pairs = map_with_partner(probes, cells.points, CELL, search, extended_schema(kept, added))
         nearest_first = [F.rint(F.col("distance") * TIE_SCALE), "neighbour_id"]
         return top_rows(pairs, ["fit_id", "row_id"], nearest_first, self.k)
+
+
+def _first_copies(examples: DataFrame, n_copies: int) -> DataFrame:
+    """Among copies of a vector only those with the lowest ids can be anyone's neighbours."""
+    columns = ["fit_id", "row_id", "label", "features"]
+    # With the hash in front, sorting rarely has to compare two arrays.
+    hashed = examples.select(*columns, F.xxhash64("fit_id", "features").alias("hash"))
+    return top_rows(hashed, ["hash", "fit_id", "features"], ["row_id"], n_copies).select(*columns)

@@ -16,8 +16,9 @@ from faultcast.operators.labelled import feature_name
 from faultcast.operators.moments import class_moments, standardised
 from faultcast.schema import DataError
 
-_IMPUTED = "coalesce(features[step.position], step.fill)"
-_SCALED = "coalesce((features[step.position] - step.fill) / step.scale, 0D)"
+_IS_PRESENT = "abs(features[step.position]) < double('inf')"
+_IMPUTED = f"if({_IS_PRESENT}, features[step.position], step.fill)"
+_SCALED = f"if({_IS_PRESENT}, (features[step.position] - step.fill) / step.scale, 0D)"
 
 
 class Preparation:
@@ -58,12 +59,8 @@ class Preparation:
         """Replace ``features`` by their imputed and scaled values; a gap becomes exactly 0."""
         return self._with(rows, features=_SCALED)
 
-    def impute(self, rows: DataFrame) -> DataFrame:
-        """Fill the gaps in ``features`` but leave the values in their own units."""
-        return self._with(rows, features=_IMPUTED)
-
     def imputed_and_scaled(self, rows: DataFrame) -> DataFrame:
-        """Add the results of both steps, as ``imputed`` and ``scaled``."""
+        """Add ``imputed``, the filled values in their own units, next to the ``scaled`` ones."""
         return self._with(rows, imputed=_IMPUTED, scaled=_SCALED)
 
     def statistics(self, features: Sequence[str]) -> DataFrame:
