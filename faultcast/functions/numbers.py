@@ -26,11 +26,6 @@ def double_array(columns: Sequence[str]) -> Column:
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in columns) + ")")
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """A quotient that is 0 where it is undefined."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def clamp(value: Column, limit: float) -> Column:
     """The value limited to ``[-limit, limit]``; null stays null."""
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

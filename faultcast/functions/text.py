@@ -18,7 +18,7 @@ ARFF_MISSING = "?"
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_CSV_FIELD = r'(?:\s*+"(?:[^"]++|"")*+"\s*+|[^",]*+)'
+_CSV_FIELD = r'\s*+("(?:[^"]++|"")*+"|(?:\s*+[^",\s]++)*+)\s*+'
 
 
 def trimmed(text: Column) -> Column:
@@ -72,19 +72,21 @@ def arff_fields(line: Column) -> Column:
 def csv_fields(line: Column, trim: bool = True) -> Column:
     """The fields of a one-line CSV record, or null if its quoting is broken.
 
+    White space around a field is dropped; within its quotes, only if ``trim`` is set.
+
     Spark's own ``from_csv`` needs the width up front and pads or cuts rows to fit it, whereas files
     here differ in width and a row of the wrong width has to be noticed.
     """
 
     def value(field: Column) -> Column:
         inside = F.regexp_extract(field, r'(?s)"(.*)"', 1)
-        text = F.when(field.contains('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        return trimmed(text.otherwise(field)) if trim else text.otherwise(field)
+        text = F.replace(inside, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), trimmed(text) if trim else text).otherwise(field)
 
     terminated = F.concat(line, F.lit(","))
     quoted_fields = F.when(
         terminated.rlike(rf"(?U)\A(?:{_CSV_FIELD},)++\z"),
-        F.regexp_extract_all(terminated, F.lit(rf"(?U)\G({_CSV_FIELD}),"), 1),
+        F.regexp_extract_all(terminated, F.lit(rf"(?U)\G{_CSV_FIELD},"), 1),
     )
     needs_cleaning = line.rlike(r'(?U)[\s"]')
     return F.when(needs_cleaning, F.transform(quoted_fields, value)).otherwise(F.split(line, ","))
@@ -98,4 +100,6 @@ def csv_line(fields: Column) -> Column:
         enclosed = F.concat(F.lit('"'), doubled, F.lit('"'))
         return F.when(field.rlike(r'(?U)[\s",\ufeff]|\A\z'), enclosed).otherwise(field)
 
-    return F.array_join(F.transform(fields, escaped), ",")
+    # Printable ASCII other than space, double quote and comma needs no quoting.
+    is_plain = F.array_join(fields, "").rlike(r"\A[!#-+\--~]++\z")
+    return F.array_join(F.when(is_plain, fields).otherwise(F.transform(fields, escaped)), ",")

@@ -55,13 +55,14 @@ def grow_branches(points: pa.Table, trees: Sequence[int], growth: Growth) -> pa.
     counts = np.array([points["n_rows"].to_numpy() - defective, defective])
     path = points["path"][0].as_py()
     seed = [growth.seed % 2**64, zlib.crc32(path.encode())]
+    resample = _bootstrap_each_class if path else _bootstrap
 
     branches, step = [], max(_AT_ONCE // len(ranks), 1)
     for start in range(0, len(trees), step):
         batch = trees[start : start + step]
         sources = [np.random.default_rng([*seed, tree]) for tree in batch]
         keys = np.array([random.integers(2**63) for random in sources], np.uint64)
-        drawn = [_bootstrap(counts, random) if growth.randomised else counts for random in sources]
+        drawn = [resample(counts, random) if growth.randomised else counts for random in sources]
         grown = _grow(values, ranks, np.array(drawn), keys, len(path), growth)
         branches.append(grown.append_column("tree", pa.array(batch)))
     return pa.concat_tables(branches)
@@ -79,10 +80,16 @@ def _ranked(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _bootstrap(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
     sample, occupied = np.zeros_like(counts), counts > 0
-    sample[occupied] = random.multinomial(counts.sum(), counts[occupied] / counts.sum())
+    if occupied.any():
+        sample[occupied] = random.multinomial(counts.sum(), counts[occupied] / counts.sum())
     return sample
 
 
+def _bootstrap_each_class(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Below a trunk, a sample keeps the class totals on which the trunk was split."""
+    return np.array([_bootstrap(one_class, random) for one_class in counts])
+
+
 def _grow(
     values: np.ndarray,
     ranks: np.ndarray,

@@ -25,7 +25,7 @@ _SPLITS = """
     lineage array<struct<n_rows long, n_defective long>>
 """
 
-# Thresholds are tried next to the values of about this many random points of a node.
+# Thresholds are tried next to about this many random points of a node, and rated on all its points.
 _THRESHOLDS = 64
 
 # Where possible a split leaves this share of the points on each side. Every level is a scan, and
@@ -48,6 +48,8 @@ def grow_trunks(points: DataFrame, roots: DataFrame, growth: Growth) -> tuple[Da
     """
     limit = task_rows(points.sparkSession)
     trunk, nodes, large_leaves = no_splits(points.sparkSession), roots, roots.limit(0)
+    drawn = points.withColumn("chance", uniform(growth.seed, "thresholds", "grove", "row_id"))
+    landmarks = materialize(drawn.where(F.col("chance") * limit < _THRESHOLDS))
     for depth in itertools.count():
         may_split = F.lit(depth < growth.shape.depth_limit) & F.expr(f"""
             lineage[{depth}].n_defective between 1 and lineage[{depth}].n_rows - 1
@@ -58,10 +60,11 @@ def grow_trunks(points: DataFrame, roots: DataFrame, growth: Growth) -> tuple[Da
         splitting = Lookup(large.where(may_split), NODE)
         if splitting.is_empty:
             break
-        histograms = _histograms(points, _candidates(points, splitting, growth))
+        histograms = _histograms(points, _candidates(landmarks, splitting, growth))
         splits = Lookup(splitting.join(_best_splits(histograms)), NODE)
         trunk = trunk.unionByName(splits.table.select(*trunk.columns))
-        points, nodes = descend(points, splits, depth), _children(splits.table)
+        points, landmarks = descend(points, splits, depth), descend(landmarks, splits, depth)
+        nodes = _children(splits.table)
 
     leaves = Lookup(large_leaves, NODE)
     if not leaves.is_empty:
@@ -82,10 +85,9 @@ def descend(rows: DataFrame, splits: Lookup, depth: int) -> DataFrame:
     return moved if is_cheap else materialize(moved)
 
 
-def _candidates(points: DataFrame, nodes: Lookup, growth: Growth) -> Lookup:
+def _candidates(landmarks: DataFrame, nodes: Lookup, growth: Growth) -> Lookup:
     """Per node: the features to try, among those that vary, each with the ``edges`` of its bins."""
-    chance = uniform(growth.seed, "thresholds", "grove", "path", "row_id")
-    sample = nodes.join(points).where(chance * F.col("n_points") < _THRESHOLDS)
+    sample = nodes.join(landmarks).where(f"chance * n_points < {_THRESHOLDS}")
     n_tries = "floor(sqrt(size(features)))" if growth.randomised else "size(features)"
     varying = (
         sample.selectExpr(*NODE, f"{n_tries} as n_tries", "posexplode(features) as (slot, value)")

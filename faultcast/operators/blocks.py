@@ -95,7 +95,9 @@ def map_with_partner(
     limit = task_rows(rows.sparkSession)
     rows, size = measured(rows, n_rows=F.count("*"))
     if size["n_rows"] > limit:
-        needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_piece"))
+        fair_share = size["n_rows"] / shuffle_width(rows.sparkSession)
+        piece_rows = min(limit, max(fair_share, limit / 8))
+        needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("_piece"))
         large = Lookup(needed.where("_piece > 1"), keys)
         if not large.is_empty:
             n_pieces = F.coalesce("_piece", F.lit(1))

@@ -16,9 +16,9 @@ from faultcast.operators.labelled import feature_name
 from faultcast.operators.moments import class_moments, standardised
 from faultcast.schema import DataError
 
-_IS_PRESENT = "abs(features[step.position]) < double('inf')"
-_IMPUTED = f"if({_IS_PRESENT}, features[step.position], step.fill)"
-_SCALED = f"if({_IS_PRESENT}, (features[step.position] - step.fill) / step.scale, 0D)"
+_IS_PRESENT = "abs(features[{position}]) < double('inf')"
+_IMPUTED = "if(" + _IS_PRESENT + ", features[{position}], {fill})"
+_SCALED = "if(" + _IS_PRESENT + ", (features[{position}] - {fill}) / {scale}, 0D)"
 
 
 class Preparation:
@@ -29,7 +29,12 @@ class Preparation:
     """
 
     def __init__(self, table: DataFrame):
-        self._lookup = Lookup(table, ["fit_id"], fewest_classes=F.min("n_classes"))
+        self._lookup = Lookup(
+            table,
+            ["fit_id"],
+            fewest_classes=F.min("n_classes"),
+            only_steps=F.expr("if(count(*) = 1, first(steps), null)"),
+        )
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Preparation:
@@ -70,9 +75,18 @@ class Preparation:
         return steps.select("fit_id", "slot", name, "step.n_filled", "step.fill", "step.scale")
 
     def _with(self, rows: DataFrame, **formulas: str) -> DataFrame:
-        columns = {name: _per_step(formula) for name, formula in formulas.items()}
+        # A single data set's statistics go into the plan as constants, which Spark compiles.
+        if steps := self._lookup.facts["only_steps"]:
+            return rows.withColumns({name: _inlined(formulas[name], steps) for name in formulas})
+        columns = {name: _looked_up(formulas[name]) for name in formulas}
         return self._lookup.join(rows, "left").withColumns(columns).drop("steps")
 
 
-def _per_step(formula: str) -> Column:
-    return F.expr(f"coalesce(transform(steps, step -> {formula}), array())")
+def _inlined(formula: str, steps: Sequence[dict[str, float]]) -> Column:
+    value = formula.format(position="{position}", fill="double('{fill}')", scale="double('{scale}')")
+    return F.expr("array(" + ", ".join(value.format(**step) for step in steps) + ")")
+
+
+def _looked_up(formula: str) -> Column:
+    value = formula.format(position="step.position", fill="step.fill", scale="step.scale")
+    return F.expr(f"coalesce(transform(steps, step -> {value}), array())")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import json
 import shutil
 import tempfile
 import threading
@@ -11,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.faultcast.broadcastBytes"
 TASK_ROWS = "spark.faultcast.taskRows"
@@ -74,10 +75,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize a frame and take whole-table aggregates of it in the same pass."""
-    observation = Observation()
-    columns = [column.alias(name) for name, column in aggregates.items()]
-    return materialize(frame.observe(observation, *columns)), observation.get
+    """Materialize a frame and take whole-table aggregates of it in the same pass.
+
+    The values are read off the finished plan. An ``Observation`` would wait for them on the
+    listener bus, which may drop events, and leaves the session unable to ship some MLlib models.
+    """
+    observed = frame.observe("facts", *[column.alias(name) for name, column in aggregates.items()])
+    stored = materialize(observed)
+    facts = observed._jdf.queryExecution().observedMetrics().apply("facts")
+    return stored, json.loads(facts.json())
 
 
 def spread(frame: DataFrame) -> DataFrame:

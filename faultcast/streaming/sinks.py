@@ -15,6 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from faultcast.sources.keyed_table import KeyedTable
 from faultcast.sources.storage import Folder
 
+# State holds every key seen, so it belongs on disk. A session that sets these keeps its own choice.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_to(stream: DataFrame, output: Folder, interval: str | None = None) -> StreamingQuery:
     """Append a stream to the Parquet table ``rows``, whose commit log hides unfinished files."""
@@ -58,4 +66,12 @@ def drain(batch: DataFrame) -> None:
 def _start(writer: DataStreamWriter, output: Folder, interval: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = writer.option("checkpointLocation", (output / "checkpoint").path)
-    return writer.trigger(**trigger).start()
+    session = output.spark.conf
+    unset = [key for key in _STATE_DEFAULTS if session.get(key, None) is None]
+    try:
+        for key in unset:
+            session.set(key, _STATE_DEFAULTS[key])
+        return writer.trigger(**trigger).start()
+    finally:
+        for key in unset:
+            session.unset(key)

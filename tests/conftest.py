@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from faultcast.runtime import BROADCAST_BYTES, TASK_ROWS, build_session
+from faultcast.sources.storage import Folder
+from tests.awkward import write_awkward_warehouse
 from tests.support import settings
 
 
@@ -35,6 +37,18 @@ def warehouse(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_warehouse(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def output(spark, tmp_path):
+    return Folder(spark, str(tmp_path / "output"))
+
+
 @pytest.fixture
 def cramped(spark):
     """Limits so low that a few rows take the routes meant for huge tables."""
