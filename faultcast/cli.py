@@ -38,7 +38,16 @@ from faultcast.streaming.ingest import ingest_csv_folder, ingested
 
 Arguments = argparse.Namespace
 
-_FAMILIES = (ingest, profiling, preparation, neighbours, classifiers, evaluation, experiments, streams)
+_FAMILIES = (
+    ingest,
+    profiling,
+    preparation,
+    neighbours,
+    classifiers,
+    evaluation,
+    experiments,
+    streams,
+)
 
 
 def warehouse_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -95,7 +104,8 @@ def _explore(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _experiment(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Profile a labelled table, then cross-validate, tune, rebalance and rank five classifiers."""
     experiment = Experiment(arguments.target, tuple(arguments.ids), arguments.seed)
-    return experiment.run(_read(spark, arguments), arguments.output).orderBy("stage", "rank")
+    results = experiment.run(_read(spark, arguments), arguments.output, arguments.format == "csv")
+    return results.orderBy("stage", "rank")
 
 
 def _study(spark: SparkSession, arguments: Arguments) -> DataFrame:

@@ -28,11 +28,13 @@ class MllibLearner:
     def fit(self, examples: DataFrame) -> MllibModel:
         """Train on prepared examples, with one concurrent MLlib fit per data set."""
         examples = materialize(examples)
-        fit_ids = [row.fit_id for row in examples.select("fit_id").distinct().take(self.max_fits + 1)]
+        data_sets = examples.select("fit_id").distinct()
+        fit_ids = [row.fit_id for row in data_sets.take(self.max_fits + 1)]
         if not 0 < len(fit_ids) <= self.max_fits:
             raise DataError(f"An MLlib estimator needs between 1 and {self.max_fits} data sets")
         fits = [partial(self.estimator.copy().fit, _vectors(examples, key)) for key in fit_ids]
-        return MllibModel(dict(zip(fit_ids, in_parallel(examples.sparkSession, *fits), strict=True)))
+        models = in_parallel(examples.sparkSession, *fits)
+        return MllibModel(dict(zip(fit_ids, models, strict=True)))
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import array_sum, flush_to_zero, sigmoid
 from faultcast.operators.joins import Lookup
-from faultcast.operators.moments import class_moments
+from faultcast.operators.moments import class_moments, standardised
+from faultcast.operators.preparation import Preparation
+from faultcast.runtime import in_parallel
 
 # Every variance is raised by this share of the largest one, so that none is zero.
 _SMOOTHING = 1e-9
@@ -48,7 +50,8 @@ class NaiveBayesModel:
 
         sources = {"n": "n_rows", "mean": "mean", "variance": "squares / n_rows"}
         sides = [of_class(label, sources[name], name) for label in (0, 1) for name in sources]
-        features = moments.repartition("fit_id").groupBy("fit_id", "position").agg(*map(F.expr, sides))
+        together = moments.repartition("fit_id")
+        features = together.groupBy("fit_id", "position").agg(*map(F.expr, sides))
         overall_variance = """
             coalesce((n_0 * variance_0 + n_1 * variance_1) / (n_0 + n_1)
                      + n_0 / (n_0 + n_1) * n_1 / (n_0 + n_1) * pow(mean_0 - mean_1, 2),
@@ -92,3 +95,13 @@ class NaiveBayesModel:
     def tables(self) -> dict[str, DataFrame]:
         """The fitted state."""
         return {"gaussians": self._lookup.table}
+
+
+def fit_from_raw_moments(moments: DataFrame) -> tuple[Preparation, NaiveBayesModel]:
+    """The preparation and the model together, from the materialized moments of raw examples."""
+    preparation, model = in_parallel(
+        moments.sparkSession,
+        lambda: Preparation.from_moments(moments),
+        lambda: NaiveBayesModel.from_moments(standardised(moments)),
+    )
+    return preparation, model

@@ -37,7 +37,7 @@ class Newton:
     tolerance: float
 
     def solve(self, pilot: pa.Table) -> pa.Table:
-        """Fit rows that were sampled at ``rate``. Unless they are all rows, that is only a start."""
+        """Fit rows sampled at ``rate``. Unless they are all rows, the result is only a start."""
         pilot = pilot.sort_by("row_id")
         design, labels = _design(pilot), pilot["label"].to_numpy()
         stands_for = 1 / pilot["rate"].to_numpy()

@@ -8,17 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.numbers import quoted
 from faultcast.functions.quality import prediction
 from faultcast.models.base import Learner, Model
 from faultcast.models.knn import NeighboursModel
 from faultcast.models.logistic import LogisticModel, LogisticRegression
-from faultcast.models.naive_bayes import NaiveBayes, NaiveBayesModel
+from faultcast.models.naive_bayes import NaiveBayes, NaiveBayesModel, fit_from_raw_moments
 from faultcast.models.trees.forest import ForestModel
 from faultcast.operators.joins import Lookup, join_on
 from faultcast.operators.labelled import LabelledTable, as_examples
-from faultcast.operators.moments import standardised
+from faultcast.operators.moments import class_moments
 from faultcast.operators.ordered import ranked
 from faultcast.operators.preparation import Preparation
+from faultcast.runtime import materialize
 from faultcast.sources.storage import Folder
 
 # Each of these exposes its state through `tables()`, as the keyword arguments that rebuild it.
@@ -44,10 +46,11 @@ class Predictor:
     def fit(cls, table: LabelledTable, learner: Learner, by: str | None = None) -> Predictor:
         """Learn the preparation and then the classifier from the judged rows of a table."""
         examples = table.examples(by)
+        if isinstance(learner, NaiveBayes):
+            return cls.naive_bayes(table.features, materialize(class_moments(examples)), by)
         preparation = Preparation.fit(examples)
         if by is None:
-            models_each_class = isinstance(learner, NaiveBayes | LogisticRegression)
-            preparation.require_classes(2 if models_each_class else 1)
+            preparation.require_classes(2 if isinstance(learner, LogisticRegression) else 1)
         return cls(table.features, preparation, learner.fit(preparation.transform(examples)), by)
 
     @classmethod
@@ -62,13 +65,16 @@ class Predictor:
         return predictor
 
     @classmethod
-    def naive_bayes(cls, features: Sequence[str], moments: DataFrame) -> Predictor:
+    def naive_bayes(
+        cls, features: Sequence[str], moments: DataFrame, by: str | None = None
+    ) -> Predictor:
         """Naive Bayes and its preparation from the moments of raw examples, without their rows."""
-        model = NaiveBayesModel.from_moments(standardised(moments))
-        return cls(features, Preparation.from_moments(moments), model)
+        return cls(features, *fit_from_raw_moments(moments), by)
 
     def score(self, frame: DataFrame, id_column: str, *keep: str) -> DataFrame:
-        """The unique ``id_column`` and ``keep`` columns of raw rows, ``score`` and ``prediction``."""
+        """Score raw rows: their unique ``id_column``, ``keep``, ``score`` and ``prediction``."""
+        if self.by is None and isinstance(self.model, NaiveBayesModel):
+            self.preparation.require_classes(2)
         rows = as_examples(frame, id_column, self.features, *keep, by=self.by)
         scored = self.model.score(self.preparation.transform(rows))
         return scored.select(F.col("row_id").alias(id_column), *keep, "score", prediction())
@@ -79,17 +85,22 @@ class Predictor:
         return join_on(statistics, per_slot, ["fit_id", "slot"], how)
 
     def importances(self, top: int = 15) -> DataFrame:
-        """A forest's features ranked by mean decrease in impurity, with the ``top`` ones marked."""
+        """A forest's features ranked by mean decrease in impurity, with the ``top`` ones marked.
+
+        Importances sum to 1, or are all 0 where no tree has anything to split.
+        """
         shares = self.by_feature(self.model.importances(), "left").fillna(0.0, "importance")
         ranking = ranked(shares, ["fit_id"], [F.desc("importance"), "feature"])
-        return ranking.selectExpr("feature", "importance", "rank", f"rank <= {top} as is_top")
+        is_top = f"rank <= {top} as is_top"
+        return ranking.selectExpr(*self._group(), "feature", "importance", "rank", is_top)
 
-    def rules(self) -> DataFrame:
-        """A tree's nodes with named features, and thresholds in the features' own units."""
+    def rules(self, tree: int = 0) -> DataFrame:
+        """One tree's nodes with named features, and thresholds in the features' own units."""
         statistics = Lookup(self.preparation.statistics(self.features), ["fit_id", "slot"])
-        nodes = statistics.join(self.model.nodes(), "left")
+        nodes = statistics.join(self.model.nodes().where(F.col("tree") == tree), "left")
         threshold = "fill + threshold * scale as threshold"
-        return nodes.selectExpr("path", "feature", threshold, "n_rows", "n_defective", "gini")
+        counts = ["n_rows", "n_defective", "gini"]
+        return nodes.selectExpr(*self._group(), "path", "feature", threshold, *counts)
 
     def save(self, output: Folder) -> None:
         """Publish the predictor as a folder of Parquet tables."""
@@ -111,3 +122,6 @@ class Predictor:
         model = _SAVED_KINDS[description["kind"]](**tables)
         preparation = Preparation((saved / "preparation").read())
         return cls(description["features"], preparation, model, description["by"])
+
+    def _group(self) -> list[str]:
+        return [] if self.by is None else [f"fit_id as {quoted(self.by)}"]

@@ -1,13 +1,14 @@
 """The parts of trees below their trunks, and how a task walks them.
 
 A branch is one table row with an array entry per node: the ``slot`` that the node tests (``LEAF``
-for none), its ``threshold``, ``n_rows`` and ``n_defective``. Nodes are listed level by level, so the
-children of the ``i``-th inner node are entries ``2i + 1`` and ``2i + 2``.
+for none), its ``threshold``, ``n_rows`` and ``n_defective``. Nodes are listed level by level, so
+the children of the ``i``-th inner node are entries ``2i + 1`` and ``2i + 2``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,27 @@ BRANCH = """
 _WALKS_AT_ONCE = 2**16
 
 
+class _Nodes(NamedTuple):
+    """The nodes of several branches end to end, with their ``left`` children and ``roots``."""
+
+    slot: np.ndarray
+    threshold: np.ndarray
+    n_rows: np.ndarray
+    n_defective: np.ndarray
+    left: np.ndarray
+    roots: np.ndarray
+
+    @classmethod
+    def of(cls, branches: pa.Table) -> _Nodes:
+        """Unpack the rows of a branch table."""
+        slot, *others = (flattened(branches, name) for name in cls._fields[:4])
+        sizes = pc.list_value_length(branches["slot"]).to_numpy()
+        roots, inner = np.cumsum(sizes) - sizes, np.flatnonzero(slot != LEAF)
+        left = np.zeros(len(slot), np.int64)
+        left[inner] = 2 * np.arange(len(inner)) + np.searchsorted(roots, inner, side="right")
+        return cls(slot, *others, left, roots)
+
+
 def summed_shares(
     values: np.ndarray, branches: pa.Table, shapes: Sequence[Shape], unit: int
 ) -> np.ndarray:
@@ -33,43 +55,19 @@ def summed_shares(
     A shape uses the first trees only, and stops them where they would have stopped growing. Shares
     are whole multiples of ``1 / unit``, so that they add up to the same total in any order.
     """
-    slot, threshold, n_rows, n_defective = (
-        flattened(branches, name) for name in ("slot", "threshold", "n_rows", "n_defective")
-    )
-    sizes = pc.list_value_length(branches["slot"]).to_numpy()
-    roots, inner = np.cumsum(sizes) - sizes, np.flatnonzero(slot != LEAF)
-    left = np.zeros(len(slot), np.int64)
-    left[inner] = 2 * np.arange(len(inner)) + np.searchsorted(roots, inner, side="right")
-
+    nodes = _Nodes.of(branches)
     limits = sorted({(shape.depth_limit, shape.min_split) for shape in shapes})
-    depth_limit, min_split = np.array(limits).T
-    shares = np.repeat(np.rint(n_defective / n_rows * unit).astype(np.int64)[:, None], len(limits), 1)
-    lineage = branches["lineage"][0].as_py() or []
-    for depth, above in reversed(list(enumerate(lineage))):
-        stopped = (depth >= depth_limit) | (above["n_rows"] < min_split)
-        shares[:, stopped] = round(above["n_defective"] / above["n_rows"] * unit)
-    level, depth = roots, len(lineage)
-    while (level := level[slot[level] != LEAF]).size:
-        stopped = (depth >= depth_limit) | (n_rows[level, None] < min_split)
-        children = np.array([left[level], left[level] + 1])
-        shares[children] = np.where(stopped, shares[level], shares[children])
-        level, depth = children.T.ravel(), depth + 1
+    shares = _stopped_shares(nodes, branches["lineage"][0].as_py() or [], *np.array(limits).T)
+    shares = np.rint(shares * unit).astype(np.int64)
 
-    limit_of = [limits.index((shape.depth_limit, shape.min_split)) for shape in shapes]
-    trees, step = branches["tree"].to_numpy(), max(_WALKS_AT_ONCE // len(roots), 1)
+    trees, step = branches["tree"].to_numpy(), max(_WALKS_AT_ONCE // branches.num_rows, 1)
     sums = np.zeros((len(shapes), len(values)), np.int64)
     for start in range(0, len(values), step):
-        chunk = values[start : start + step]
-        ends = np.repeat(roots, len(chunk))
-        moving, node = np.arange(ends.size), ends
-        while (moving := moving[slot[node] != LEAF]).size:
-            node = ends[moving]
-            node = left[node] + (chunk[moving % len(chunk), slot[node]] > threshold[node])
-            ends[moving] = node
-        reached = shares[ends.reshape(len(roots), -1)]
+        reached = shares[_leaves_reached(nodes, values[start : start + step])]
         by_size = {n: reached[trees < n].sum(axis=0) for n in {shape.n_trees for shape in shapes}}
         for index, shape in enumerate(shapes):
-            sums[index, start : start + step] = by_size[shape.n_trees][:, limit_of[index]]
+            limit = limits.index((shape.depth_limit, shape.min_split))
+            sums[index, start : start + step] = by_size[shape.n_trees][:, limit]
     return sums
 
 
@@ -80,3 +78,31 @@ def node_paths(root: str, slots: Sequence[int]) -> list[str]:
         if slot != LEAF:
             paths += [paths[index] + "L", paths[index] + "R"]
     return paths
+
+
+def _stopped_shares(
+    nodes: _Nodes, lineage: list[dict[str, int]], depth_limit: np.ndarray, min_split: np.ndarray
+) -> np.ndarray:
+    """Per node and pair of limits: the defective share of the ancestor at which growth stops."""
+    shares = np.repeat((nodes.n_defective / nodes.n_rows)[:, None], len(min_split), axis=1)
+    for depth, in_trunk in reversed(list(enumerate(lineage))):
+        stopped = (depth >= depth_limit) | (in_trunk["n_rows"] < min_split)
+        shares[:, stopped] = in_trunk["n_defective"] / in_trunk["n_rows"]
+    level, depth = nodes.roots, len(lineage)
+    while (level := level[nodes.slot[level] != LEAF]).size:
+        stopped = (depth >= depth_limit) | (nodes.n_rows[level, None] < min_split)
+        children = np.array([nodes.left[level], nodes.left[level] + 1])
+        shares[children] = np.where(stopped, shares[level], shares[children])
+        level, depth = children.T.ravel(), depth + 1
+    return shares
+
+
+def _leaves_reached(nodes: _Nodes, values: np.ndarray) -> np.ndarray:
+    """Per branch and row, the leaf that the row falls into."""
+    ends = np.repeat(nodes.roots, len(values))
+    moving, node = np.arange(ends.size), ends
+    while (moving := moving[nodes.slot[node] != LEAF]).size:
+        node = ends[moving]
+        goes_right = values[moving % len(values), nodes.slot[node]] > nodes.threshold[node]
+        node = ends[moving] = nodes.left[node] + goes_right
+    return ends.reshape(len(nodes.roots), -1)

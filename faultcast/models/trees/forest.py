@@ -95,13 +95,12 @@ class ForestModel:
 
         schema = extended_schema(kept, ", ".join(f"{name} long" for name in sums))
         per_grove = map_with_partner(placed, self._branches_with_lineage(), NODE, walk, schema)
-        means = ", ".join(
-            f"sum({name}) / {unit * shape.n_trees}" for name, shape in zip(sums, shapes, strict=True)
-        )
+        divisors = [unit * shape.n_trees for shape in shapes]
+        means = ", ".join(map("sum({}) / {}".format, sums, divisors))
         return per_grove.groupBy(*kept.columns).agg(F.expr(f"array({means}) as scores"))
 
     def importances(self) -> DataFrame:
-        """Per data set and ``slot``: its share of each tree's Gini decrease, averaged over trees."""
+        """Per data set and ``slot``: its mean share of a tree's total Gini decrease."""
         in_branches = self._branches.selectExpr(
             "fit_id", "tree", "posexplode(decrease_by_slot) as (slot, decrease)"
         )
@@ -128,7 +127,8 @@ class ForestModel:
             "element_at(lineage, -1).n_rows as n_rows",
             "element_at(lineage, -1).n_defective as n_defective",
         )
-        in_branches = map_batches(self._branches, _listed_nodes, in_trunks.schema.toNullable().toDDL())
+        columns = in_trunks.schema.toNullable().toDDL()
+        in_branches = map_batches(self._branches, _listed_nodes, columns)
         return in_trunks.unionByName(in_branches).withColumns(
             {
                 "slot": F.expr(f"nullif(slot, {LEAF})"),

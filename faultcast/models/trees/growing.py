@@ -116,9 +116,10 @@ def _grow(
         # A node that the features it drew cannot improve falls back on all the others.
         for turn in np.split(np.arange(width), [n_tries]):
             if turn.size and is_open.any():
-                draws = _mixed(nodes["key"][is_open, None] + np.arange(width, dtype=np.uint64))
+                searched = nodes[is_open]
+                draws = _mixed(searched["key"][:, None] + np.arange(width, dtype=np.uint64))
                 tried = draws.argsort(axis=1).T[turn]
-                cuts[is_open] = _best_cuts(ranks, tallies, entries.of(is_open), nodes[is_open], tried)
+                cuts[is_open] = _best_cuts(ranks, tallies, entries.of(is_open), searched, tried)
                 is_open &= cuts["decrease"] == 0
         levels.append((nodes, cuts))
         is_inner = cuts["decrease"] > 0
@@ -134,13 +135,15 @@ def _best_cuts(
     totals, ends = nodes["counts"], np.cumsum(nodes["size"])
     starts, places = ends - nodes["size"], np.arange(ends[-1])
     rows, defective = (np.repeat(part, nodes["size"]) for part in (totals.real, totals.imag))
+    # Node, rank and tally share one integer, so a plain sort orders each node's entries by value.
     tally_bits, rank_bits, place_bits = (len(a).bit_length() for a in (tallies, ranks, places))
     node_and_tally = (entries.node << (rank_bits + tally_bits)) | entries.tally
 
     rated, step = [], max(_AT_ONCE // len(places), 1)
     for first in range(0, len(tried), step):
         slots = tried[first : first + step]
-        rank = ranks.take(slots.take(entries.node, axis=1, mode="clip") + entries.offset, mode="clip")
+        slot = slots.take(entries.node, axis=1, mode="clip")
+        rank = ranks.take(entries.offset + slot, mode="clip")
         ordered = (rank.astype(np.int64) << tally_bits) | node_and_tally
         ordered.sort()
         left = tallies.take(_low_bits(ordered, tally_bits), mode="clip")
@@ -157,7 +160,8 @@ def _best_cuts(
         place = _low_bits(np.maximum.reduceat(tagged, starts, axis=1), place_bits)
         at = place + len(places) * np.arange(len(slots))[:, None]
         around = (_low_bits(ordered.take(at + side, mode="clip"), rank_bits) for side in (0, 1))
-        rated.append((2 * gain.take(at) / totals.real, left.take(at), place + 1 - starts, slots, *around))
+        decrease = 2 * gain.take(at) / totals.real
+        rated.append((decrease, left.take(at), place + 1 - starts, slots, *around))
 
     fields = [np.concatenate(parts) for parts in zip(*rated, strict=True)]
     best = fields[0].argmax(axis=0) * len(nodes) + np.arange(len(nodes))

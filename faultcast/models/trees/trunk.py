@@ -1,8 +1,8 @@
 """Split the nodes that are too large for one task, a whole level of all trees at a time.
 
-*Points* are distinct feature vectors, with the ``n_rows`` and ``n_defective`` they stand for. A node
-is named by its ``path`` from the root in ``L`` and ``R``. Its ``lineage`` lists those two counts for
-every node from the root down to itself.
+*Points* are distinct feature vectors, with the ``n_rows`` and ``n_defective`` they stand for. A
+node is named by its ``path`` from the root in ``L`` and ``R``. Its ``lineage`` lists those two
+counts for every node from the root down to itself.
 """
 
 from __future__ import annotations
@@ -121,16 +121,13 @@ def _histograms(points: DataFrame, candidates: Lookup) -> DataFrame:
 
 
 def _best_splits(histograms: DataFrame) -> DataFrame:
-    """Per node, the cut between two bins with the greatest row-weighted decrease in Gini impurity."""
+    """Per node, the cut between two bins with the greatest row-weighted Gini decrease."""
     bins = f"partition by {', '.join(NODE)}, slot"
-    sides = []
+    columns = ["slot", "high", f"lead(low) over ({bins} order by bin) - high as gap"]
     for count in ("points", "rows", "defective"):
-        left = f"sum(`{count}`) over ({bins} order by bin)"
-        sides += [f"{left} as left_{count}", f"sum(`{count}`) over ({bins}) - {left} as right_{count}"]
-    gap = f"lead(low) over ({bins} order by bin) - high"
-    cuts = histograms.repartition(*NODE).selectExpr(
-        *NODE, "slot", "high", f"{gap} as gap", *sides
-    )
+        left, total = f"sum(`{count}`) over ({bins} order by bin)", f"sum(`{count}`) over ({bins})"
+        columns += [f"{left} as left_{count}", f"{total} - {left} as right_{count}"]
+    cuts = histograms.repartition(*NODE).selectExpr(*NODE, *columns)
     decrease = """
         2D * left_rows * right_rows / (left_rows + right_rows)
         * pow(left_defective / left_rows - right_defective / right_rows, 2) as decrease
@@ -140,7 +137,8 @@ def _best_splits(histograms: DataFrame) -> DataFrame:
         decrease,
         f"high + {ACROSS_GAP}D * gap as middle",
         "if(middle - high < gap, middle, high) as threshold",
-        f"least(left_points, right_points) >= {_SMALLEST_SIDE} * (left_points + right_points) as even",
+        "least(left_points, right_points) / (left_points + right_points) as smaller_side",
+        f"smaller_side >= {_SMALLEST_SIDE} as even",
     )
     return top_rows(rated, NODE, [F.desc("even"), F.desc("decrease"), "slot", "threshold"], 1)
 

@@ -70,7 +70,7 @@ class Cells:
         return cls(points, rounds)
 
     def locate(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
-        """Add the ``cell`` that each row falls in, or repeat it for every cell ``within`` a radius."""
+        """Add each row's ``cell``, or repeat the row for every cell ``within`` a distance."""
         return _descend(_at_root(rows), self.rounds, within)
 
 

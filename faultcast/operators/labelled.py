@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -23,6 +23,8 @@ from faultcast.functions.text import to_flag, trimmed
 from faultcast.runtime import materialize
 from faultcast.schema import TARGET, DataError
 
+ROW_ID = "_row_id"
+
 
 @dataclass(frozen=True)
 class LabelledTable:
@@ -51,8 +53,7 @@ class LabelledTable:
         if not features:
             raise DataError("The table has no numeric columns to use as features")
         if not ids:
-            ids = ["_row_id"]
-            frame = materialize(frame.withColumn("_row_id", F.monotonically_increasing_id()))
+            frame, ids = materialize(with_row_ids(frame)), [ROW_ID]
         return cls(frame, target, tuple(ids), tuple(features))
 
     @property
@@ -76,7 +77,7 @@ class LabelledTable:
         return self.frame.where(self.label.isNotNull())
 
     def examples(self, by: str | None = None) -> DataFrame:
-        """The judged rows as examples: one data set, or one per value of the integer column ``by``."""
+        """The judged rows as examples: one data set, or one per value of the column ``by``."""
         return as_examples(self.judged(), self.ids[0], self.features, self.label, by=by)
 
     def class_values(self, *keep: str) -> DataFrame:
@@ -85,6 +86,11 @@ class LabelledTable:
         return values.where("value is not null")
 
 
+def with_row_ids(frame: DataFrame) -> DataFrame:
+    """Give the rows of a table without a key unique ids, which hold once the result is stored."""
+    return frame.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
 def as_examples(
     frame: DataFrame,
     id_column: str,
@@ -112,6 +118,12 @@ def feature_name(features: Sequence[str], position: str = "position") -> Column:
     return F.get(F.lit(list(features)), position).alias("feature")
 
 
+def feature_table(spark: SparkSession, features: Sequence[str]) -> DataFrame:
+    """Every ``position`` and ``feature``, so that a report can list those without data too."""
+    positions = spark.range(len(features), numPartitions=1).selectExpr("int(id) as position")
+    return positions.select("position", feature_name(features))
+
+
 def class_counts(examples: DataFrame) -> DataFrame:
     """``n_clean`` and ``n_defective`` of every data set."""
     return examples.groupBy("fit_id").agg(

@@ -1,9 +1,9 @@
 """Per-class summaries of every feature, and what follows from them without another scan.
 
-A *moments* table has one row per ``fit_id``, feature ``position`` and ``label``, holding the class's
-``n_rows`` and, over its present values, ``n_values``, ``mean``, ``squares`` (the summed squared
-deviations), ``min`` and ``max``. Imputation, scaling, naive Bayes and label correlations are all
-functions of it.
+A *moments* table has one row per ``fit_id``, feature ``position`` and ``label``. It holds the
+class's ``n_rows`` and, over its present values, ``n_values``, ``mean``, ``squares`` (the summed
+squared deviations), ``min`` and ``max``. Imputation, scaling, naive Bayes and label correlations
+are all functions of it.
 """
 
 from __future__ import annotations

@@ -83,8 +83,11 @@ class Preparation:
 
 
 def _inlined(formula: str, steps: Sequence[dict[str, float]]) -> Column:
-    value = formula.format(position="{position}", fill="double('{fill}')", scale="double('{scale}')")
-    return F.expr("array(" + ", ".join(value.format(**step) for step in steps) + ")")
+    values = []
+    for step in steps:
+        fill, scale = (f"double('{step[name]}')" for name in ("fill", "scale"))
+        values.append(formula.format(position=step["position"], fill=fill, scale=scale))
+    return F.expr(f"array({', '.join(values)})")
 
 
 def _looked_up(formula: str) -> Column:

@@ -76,9 +76,8 @@ def best_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("f1_default", measure("f1"))
         .select(*keys, "best.*", "f1_default")
         .withColumnRenamed("score", "threshold")
-        .select(
-            *keys, "threshold", "tp", "fp", "fn", *measures("precision", "recall"), "f1", "f1_default"
-        )
+        .select("*", *measures("precision", "recall"))
+        .select(*keys, "threshold", "tp", "fp", "fn", "precision", "recall", "f1", "f1_default")
     )
 
 
@@ -128,7 +127,7 @@ def sketched_roc(scores: DataFrame, keys: Sequence[str], max_error: float = 0.00
 
 
 def _sweep(scores: DataFrame, keys: Sequence[str]) -> SortedGroups:
-    """Per distinct score: its ``clean`` and ``defective`` rows, and ``fp`` and ``tp`` down to it."""
+    """Per distinct score: its ``clean`` and ``defective`` rows; ``fp`` and ``tp`` down to it."""
     counts = scores.groupBy(*keys, "score").agg(*map(F.expr, _CLASS_COUNTS))
     by_score = SortedGroups.of(counts, keys, F.desc("score"))
     return by_score.with_running_sums(fp=F.col("clean"), tp=F.col("defective"))

@@ -38,8 +38,7 @@ def current_measurements(scans: DataFrame) -> DataFrame:
 
 def daily_feature_profile(scans: DataFrame) -> DataFrame:
     """Per UTC day and metric: how many values are present and missing, and their statistics."""
-    days = distinct_scans(scans.select("scan_id", utc_day("scanned_at").alias("scan_day"), *METRICS))
-    values = long_values(days, METRICS, "scan_id", "scan_day")
+    values = long_values(distinct_scans(scans), METRICS, utc_day("scanned_at").alias("scan_day"))
     return values.groupBy("scan_day", "feature").agg(
         F.count("value").alias("n_values"),
         F.count_if(F.isnull("value")).alias("n_missing"),

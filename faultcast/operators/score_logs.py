@@ -119,7 +119,7 @@ def quality_by_codebase(log: DataFrame, modules: DataFrame, codebases: DataFrame
 def missed_by_all(
     log: DataFrame, modules: DataFrame, stage: str = "baseline", retry: str = "smote"
 ) -> DataFrame:
-    """The defects that every model of a run's ``stage`` missed, and who catches them on ``retry``."""
+    """The defects that all models of a run's ``stage`` missed, and who finds them on ``retry``."""
     in_stage = F.col("run_stage") == stage
     is_catch = (F.col("run_stage") == retry) & (prediction() == 1)
     missed = (
@@ -139,7 +139,7 @@ def missed_by_all(
 
 def daily_quality(log: DataFrame) -> DataFrame:
     """Confusion counts and measures per UTC day, stage and model; ``log`` may be a stream."""
-    days = log.select(*MODEL, "module_id", "defects", "score", utc_day("scored_at").alias("score_day"))
+    days = log.withColumn("score_day", utc_day("scored_at")).drop("scored_at")
     counts = confusion(usable_scores(days), ["score_day", "run_stage", "model_id"])
     return counts.select("*", *measures())
 

@@ -21,7 +21,7 @@ _DRAWS_AT_ONCE = 4096
 
 
 def minority_graph(prepared: DataFrame, k: int = 5) -> DataFrame:
-    """Each minority example's nearest other minority examples; defective is the minority on a tie."""
+    """The nearest others of each minority example; on a tie, defective is the minority."""
     minority = materialize(_minority(prepared, _shortfalls(prepared)))
     return NeighbourSearch(k, exclude_self=True).join(minority, minority)
 

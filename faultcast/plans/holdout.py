@@ -16,7 +16,8 @@ from faultcast.models.logistic import LogisticRegression
 from faultcast.models.naive_bayes import NaiveBayes
 from faultcast.models.trees.forest import DecisionTree, RandomForest
 from faultcast.operators.evaluation import class_report, compared, ranked_by
-from faultcast.operators.joins import join_on
+from faultcast.operators.joins import Lookup, join_on
+from faultcast.operators.labelled import class_counts
 from faultcast.operators.preparation import Preparation
 from faultcast.operators.roc import evaluate
 from faultcast.operators.smote import (
@@ -31,6 +32,9 @@ from faultcast.sources.storage import Folder
 
 RESULTS = (*COUNTS, "accuracy", "precision", "recall", "f1", "auc", "rmse", "rank")
 
+# Holding out a fifth of this many rows leaves the five that the nearest-neighbour vote needs.
+_MIN_ROWS = 7
+
 
 def default_learners(seed: int = SEED) -> dict[str, Learner]:
     """The five classifiers under comparison, in the order that breaks ties between them."""
@@ -104,6 +108,12 @@ class Holdout:
         )
 
 
+def large_enough(examples: DataFrame, per_class: int = 2) -> Lookup:
+    """The data sets that all five classifiers can be trained on, to join with ``left_semi``."""
+    rule = f"least(n_clean, n_defective) >= {per_class} and n_clean + n_defective >= {_MIN_ROWS}"
+    return Lookup(class_counts(examples).where(rule), ["fit_id"])
+
+
 def rebalance(prepared: DataFrame, output: Folder, seed: int = SEED) -> DataFrame:
     """Write and return the ``balanced`` table; ``class_counts`` reports what SMOTE added."""
     balanced = (output / "balanced").table(

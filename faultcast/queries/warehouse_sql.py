@@ -21,7 +21,7 @@ SCANS = "(SELECT DISTINCT *, defects::INT AS label FROM module_scans)"
 
 
 def long_form(table: str) -> str:
-    """A subquery with a row per row and metric: ``position``, ``feature`` and a finite ``value``."""
+    """A subquery with each metric of each row: ``position``, ``feature``, finite ``value``."""
     values = ", ".join(f"if(isfinite({name}::DOUBLE), {name}::DOUBLE, NULL)" for name in METRICS)
     return f"""(
         SELECT * EXCLUDE ({METRIC_LIST}), unnest(range({len(METRICS)})) AS position,
@@ -30,7 +30,7 @@ def long_form(table: str) -> str:
 
 
 def prepared(training_table: str = JUDGED_MODULES) -> str:
-    """Common table expressions: ``preparation``, and ``train`` and ``scans`` with prepared ``z``."""
+    """Common table expressions: ``preparation``, then ``train`` and ``scans`` with scaled ``z``."""
     return f"""
     raw AS {long_form(training_table)},
     fills AS (SELECT position, feature, avg(value) AS fill FROM raw GROUP BY ALL),

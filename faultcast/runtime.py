@@ -44,8 +44,8 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions for a shuffle that adaptive execution must not shrink."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The partitions of a shuffle that is not coalesced: one per core, unless more are set."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(configured, spark.sparkContext.defaultParallelism)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faultcast.runtime import shuffle_width
 from faultcast.sources.keyed_table import KeyedTable
 from faultcast.sources.storage import Folder
 
@@ -35,7 +36,9 @@ def appended(output: Folder) -> DataFrame:
     return output.spark.read.parquet((output / "rows").path)
 
 
-def upsert_into(stream: DataFrame, table: KeyedTable, interval: str | None = None) -> StreamingQuery:
+def upsert_into(
+    stream: DataFrame, table: KeyedTable, interval: str | None = None
+) -> StreamingQuery:
     """Keep a table current with a streaming aggregation; only changed rows are written."""
 
     def upsert(changed: DataFrame, number: int) -> None:
@@ -67,10 +70,11 @@ def _start(writer: DataStreamWriter, output: Folder, interval: str | None) -> St
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = writer.option("checkpointLocation", (output / "checkpoint").path)
     session = output.spark.conf
-    unset = [key for key in _STATE_DEFAULTS if session.get(key, None) is None]
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_width(output.spark)}
+    unset = [key for key in defaults if session.get(key, None) is None]
     try:
         for key in unset:
-            session.set(key, _STATE_DEFAULTS[key])
+            session.set(key, defaults[key])
         return writer.trigger(**trigger).start()
     finally:
         for key in unset:

@@ -17,8 +17,8 @@ ARFF_FILES = {
     2: "1,2,true\n@data\n5,true\n@attribute loc\n@attribute\n6,false",
     3: "@relation nothing\n@data\n1,true",
     4: "@attribute 'a,b c' string\n@attribute loc integer x\n@attribute loc real\n@attribute loc y",
-    5: "@attribute defects real\n@attribute loc real\n@attribute loc real\n@attribute bug x\n@data\n"
-    "1,2,3,true\n1,x,3,false",
+    5: "@attribute defects real\n@attribute loc real\n@attribute loc real\n@attribute bug x\n"
+    "@data\n1,2,3,true\n1,x,3,false",
     6: "@attribute only {0,1}\n@data\n1\n''",
     -7: "@attribute a real\n@attribute b real\n@data\n1,0",
 }
@@ -50,8 +50,7 @@ def write_awkward_warehouse(folder):
 
     def metrics(n):
         values = [0.0, 1.0, 2.0, 2.0, 3.5, -40.0, 900.0, None, np.nan, np.inf, -np.inf]
-        columns = {name: pick(values, n) for name in METRICS}
-        columns = {name: column[:1] * (n // 3) + column[n // 3 :] for name, column in columns.items()}
+        columns = {name: pick(values, 1) * (n // 3) + pick(values, n - n // 3) for name in METRICS}
         return columns | {
             "loc": pa.array([5] * (n // 3) + pick([1, 2, 50, None], n - n // 3), pa.int32()),
             "design_cx": pa.nulls(n, pa.int32()),
@@ -96,9 +95,8 @@ def write_awkward_warehouse(folder):
         **metrics(40),
         "defects": pick([True, False, None], 40),
     }
-    holdout = scores(
-        run_id=[1, 2, 3, 4, 6, 9], run_stage=["baseline", "smote", "untuned", "Smote"], model_id=[1, 8]
-    )
+    stages = ["baseline", "smote", "untuned", "Smote"]
+    holdout = scores(run_id=[1, 2, 3, 4, 6, 9], run_stage=stages, model_id=[1, 8])
     folds = scores(run_id=[1, 2, 3], model_id=[1, 2, 8, 101, 102, 103])
     file_ids = [*ARFF_FILES, *CSV_FILES, 20, 21]
     tables = {
@@ -123,7 +121,8 @@ def write_awkward_warehouse(folder):
                 "model_name": ["random_forest", "knn"] + ["random_forest"] * 3,
                 "in_grid": [False, False, True, True, True],
                 **dict.fromkeys(
-                    ["n_trees", "max_depth", "min_split"], pa.array([2, None, 2, 5, None], pa.int32())
+                    ["n_trees", "max_depth", "min_split"],
+                    pa.array([2, None, 2, 5, None], pa.int32()),
                 ),
             }
         ),

@@ -26,7 +26,8 @@ def worked(spark):
 
 def test_measures_of_a_worked_example(spark, worked):
     others = [("flat", label, 0.1) for label in LABELS] + [("one class", 0, 0.7)]
-    flat, usual, one_class = tuples(evaluate(worked.union(frame(spark, others, COLUMNS)), ["model"]))
+    results = evaluate(worked.union(frame(spark, others, COLUMNS)), ["model"])
+    flat, usual, one_class = tuples(results)
     assert usual[1:] == pytest.approx((5, 1, 1, 3, 0.8, 0.75, 0.75, 0.75, 0.875, 0.2**0.5))
     assert flat[1:] == pytest.approx((6, 0, 4, 0, 0.6, 0, 0, 0, 0.5, 0.4**0.5))
     assert one_class[1:] == (0, 1, 0, 0, 0, 0, 0, 0, None, 1)
@@ -34,19 +35,22 @@ def test_measures_of_a_worked_example(spark, worked):
 
 def test_the_curve_drops_only_the_point_in_the_middle_of_a_straight_run(worked):
     points = tuples(roc_points(worked, ["model"]), "point_no", "fp", "tp")
-    assert [point[1:] for point in points] == [(0, 0), (0, 1), (1, 2), (1, 3), (2, 4), (4, 4), (6, 4)]
+    corners = [(0, 0), (0, 1), (1, 2), (1, 3), (2, 4), (4, 4), (6, 4)]
+    assert points == [(number, *corner) for number, corner in enumerate(corners)]
 
 
 def test_the_best_threshold_and_the_class_report(worked):
     best = best_thresholds(worked, ["model"]).first()
     assert (best.threshold, best.tp, best.fp, best.f1, best.f1_default) == (0.5, 4, 2, 0.8, 0.75)
-    assert dict(tuples(class_report(worked, ["model"]), "entry", "f1")) == pytest.approx(
-        {"clean": 5 / 6, "defective": 0.75, "accuracy": 0.8, "macro_avg": 19 / 24, "weighted_avg": 0.8}
-    )
+    classes = {"clean": 5 / 6, "defective": 0.75}
+    overall = {"accuracy": 0.8, "macro_avg": 19 / 24, "weighted_avg": 0.8}
+    report = class_report(worked, ["model"])
+    assert dict(tuples(report, "entry", "f1")) == pytest.approx(classes | overall)
 
 
 def test_rankings_ignore_rounding_noise_and_comparisons_pair_by_key(spark):
-    results = frame(spark, [("a", 0.3), ("b", 0.1 + 0.2), ("c", None), ("d", 1)], "m string, f1 double")
+    rows = [("a", 0.3), ("b", 0.1 + 0.2), ("c", None), ("d", 1)]
+    results = frame(spark, rows, "m string, f1 double")
     ranks = tuples(ranked_by(results, "f1", [], "m"), "rank", "m")
     assert [model for _, model in ranks] == ["d", "a", "b", "c"]
     later = frame(spark, [("d", 0.25), ("e", 0)], "m string, f1 double")
@@ -92,4 +96,5 @@ def test_sketches_hold_on_the_sample_warehouse(spark, warehouse):
     bounds = {row[:2]: row for row in evaluation.approx_roc_auc(spark, warehouse).collect()}
     curves = evaluation.approx_roc_curve(spark, warehouse).toPandas().groupby(keys)
     for key, rows in run_sql(evaluation_sql.USABLE_SCORES, warehouse).to_pandas().groupby(keys):
-        assert_sketches_hold(rows.label.values, rows.score.values, bounds[key], curves.get_group(key))
+        labels, scores = rows.label.to_numpy(), rows.score.to_numpy()
+        assert_sketches_hold(labels, scores, bounds[key], curves.get_group(key))

@@ -25,7 +25,8 @@ def applied(spark, function, values, kind="string"):
 
 def test_only_plain_decimals_are_numbers(spark):
     good = {"1": 1.0, "-2.": -2.0, "+.5": 0.5, "1E-2": 0.01}
-    bad = ["", "?", "NaN", "Infinity", "12d", "0x1F", "1e", ".", "1\n", "1,5", "\N{FULLWIDTH DIGIT ONE}"]
+    bad = ["", "?", "NaN", "Infinity", "12d", "0x1F", "1e", ".", "1\n", "\N{FULLWIDTH DIGIT ONE}"]
+    bad += ["1,5", "1 000", "--1"]
     assert applied(spark, to_decimal, [*good, *bad]) == [*good.values()] + [None] * len(bad)
 
 

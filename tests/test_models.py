@@ -99,11 +99,15 @@ def test_a_saved_predictor_scores_like_the_original_even_on_extreme_rows(spark,
     assert len(scores) == 5 and ((0 <= scores) & (scores <= 1)).all() and scores[3] == scores[4]
 
 
-@pytest.mark.parametrize("learner", [LogisticRegression(), NaiveBayes()], ids=type)
-def test_training_on_one_class_is_an_error(spark, learner):
-    table = frame(spark, [(1, 1, True), (2, 2, True), (3, 3, None)], "id int, x int, defects boolean")
+def test_one_class_can_be_described_but_not_told_apart(spark):
+    rows = [(1, 1, True), (2, 2, True), (3, 3, None)]
+    table = LabelledTable.of(frame(spark, rows, "id int, x int, defects boolean"), ids=["id"])
     with pytest.raises(DataError, match="both classes"):
-        Predictor.fit(LabelledTable.of(table, ids=["id"]), learner)
+        Predictor.fit(table, LogisticRegression())
+    bayes = Predictor.fit(table, NaiveBayes())
+    assert tuples(bayes.model.parameters(), "label", "prior", "variance") == [(1, 1, 1 + 1e-9)]
+    with pytest.raises(DataError, match="both classes"):
+        bayes.score(table.frame, "id")
 
 
 def test_logistic_jobs_on_the_sample_warehouse(spark, warehouse):
@@ -143,7 +147,8 @@ def test_each_code_base_gets_its_own_optimum(spark, warehouse, output):
 
 
 def test_out_of_fold_scores_come_from_the_other_folds(spark, warehouse):
-    values, labels = judged(pd.read_parquet(f"{warehouse}/modules.parquet").sort_values("module_id"))
+    modules = pd.read_parquet(f"{warehouse}/modules.parquet")
+    values, labels = judged(modules.sort_values("module_id"))
     found = experiments.out_of_fold_scores(spark, warehouse).toPandas().sort_values("module_id")
     for fold in range(10):
         own = (found.fold == fold).to_numpy()

@@ -51,7 +51,8 @@ def test_a_self_search_stays_within_each_data_set_and_skips_only_the_row_itself(
     with settings(spark, {TASK_ROWS: 40}):
         pairs = NeighbourSearch(7, exclude_self=True).join(rows, rows).collect()
     for fit_id, values in sets.items():
-        found = sorted((row.row_id, row.rank, row.neighbour_id) for row in pairs if row.fit_id == fit_id)
+        own = [row for row in pairs if row.fit_id == fit_id]
+        found = sorted((row.row_id, row.rank, row.neighbour_id) for row in own)
         assert found == brute_force(values, values, min(7, len(values) - 1), True)[0]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from faultcast.operators.correlation import feature_correlations
 from faultcast.operators.distribution import describe, sketched_outliers
-from faultcast.operators.labelled import LabelledTable, long_values
+from faultcast.operators.labelled import LabelledTable
 from faultcast.plans.exploration import explore
 from faultcast.queries import profiling
 from faultcast.schema import METRICS
@@ -17,8 +17,9 @@ def test_the_exploration_of_a_worked_example(spark, output):
     a = [1, 2, 3, 4, 5, 6, 7, 8, 9, 100]
     b = [2, 4, None, 8, 10, 12, 14, None, 18, 20]
     rows = [(n, a[n], b[n], 5, "text", n >= 7) for n in range(10)]
-    table = frame(spark, rows, "id long, a double, b double, k double, note string, defects boolean")
-    report = {row.feature: row for row in explore(LabelledTable.of(table, ids=["id"]), output).collect()}
+    columns = "id long, a double, b double, k double, note string, defects boolean"
+    table = LabelledTable.of(frame(spark, rows, columns), ids=["id"])
+    report = {row.feature: row for row in explore(table, output).collect()}
 
     figures = ["mean", "std", "q1", "median", "q3", "outlier_pct", "r", "p_value", "r_rank"]
     expected = {
@@ -31,9 +32,15 @@ def test_the_exploration_of_a_worked_example(spark, output):
     assert [report[feature].significance for feature in "abk"] == ["ns", "*", "ns"]
 
     sizes = {name: (output / name).read().count() for name in output.names()}
-    assert sizes == {"columns": 6, "histograms": 180} | dict.fromkeys(
-        ["statistics", "outlier_ranking", "box_statistics", "label_correlations", "top_correlations"], 3
-    )
+    assert sizes == {
+        "columns": 6,
+        "statistics": 3,
+        "histograms": 180,
+        "outlier_ranking": 3,
+        "box_statistics": 3,
+        "label_correlations": 3,
+        "top_correlations": 3,
+    }
     bins = (output / "histograms").read().where("feature = 'a' and label = 1 and n_values > 0")
     densities = {row.bin: row.density for row in bins.collect()}
     assert densities == pytest.approx({0: 0.217391, 29: 0.108696}, abs=1e-6)
@@ -41,7 +48,7 @@ def test_the_exploration_of_a_worked_example(spark, output):
 
 def test_quartiles_are_exact_when_a_group_spans_many_tasks(cramped):
     random = np.random.default_rng(0)
-    groups = {"large": random.lognormal(size=3001), "tied": random.integers(3, size=500), "one": [7]}
+    groups = {"big": random.lognormal(size=3001), "tied": random.integers(3, size=500), "one": [7]}
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     for row in describe(frame(cramped, rows, "feature string, value double")).collect():
         values = np.array(groups[row.feature])
@@ -74,14 +81,16 @@ def test_sketched_quartiles_are_close_in_rank_and_their_outliers_exact(spark, wa
         values = modules[row.feature].dropna().to_numpy()
         assert (row.n_values, row.min, row.max) == (len(values), values.min(), values.max())
         for share, quartile in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
-            assert (values < quartile).mean() - 0.001 <= share <= (values <= quartile).mean() + 0.001
+            assert (values < quartile).mean() <= share + 0.001
+            assert (values <= quartile).mean() >= share - 0.001
         assert row.fence_hi == row.q3 + 1.5 * (row.q3 - row.q1)
         assert row.n_outliers == ((values < row.fence_lo) | (values > row.fence_hi)).sum()
 
 
 def test_a_sketch_of_no_values_has_zero_counts(spark):
-    values = long_values(frame(spark, [(None,)], "x double"), ["x"])
-    assert tuple(sketched_outliers(values).first()) == ("x", 0, *[None] * 7, 0)
+    for rows in ([], [(None,)]):
+        sketch = sketched_outliers(frame(spark, rows, "x double"), ["x"])
+        assert tuple(sketch.first()) == ("x", 0, *[None] * 7, 0)
 
 
 def test_one_class_of_one_metric_can_be_read_alone(spark, awkward, output):

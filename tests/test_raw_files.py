@@ -20,7 +20,8 @@ HEADER = "@relation r\n@attribute loc numeric\n@attribute class {false,true}\n@d
 
 
 def written_files(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*") if path.is_file()}
+    files = filter(Path.is_file, Path(folder.path).rglob("*"))
+    return {path: path.stat().st_mtime_ns for path in files}
 
 
 def test_lines_keep_their_order_when_a_file_is_read_in_many_splits(spark, tmp_path):
@@ -31,7 +32,8 @@ def test_lines_keep_their_order_when_a_file_is_read_in_many_splits(spark, tmp_pa
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         lines = read_lines(spark, str(tmp_path), "csv")
     named = lines.join(list_files(spark, str(tmp_path), "csv"), "file_id")
-    found = [(Path(path).name, *rest) for path, *rest in tuples(named, "file_name", "line_no", "line_text")]
+    rows = tuples(named, "file_name", "line_no", "line_text")
+    found = [(Path(path).name, line_no, text) for path, line_no, text in rows]
     assert found == [(name, *line) for name in sorted(texts) for line in enumerate(texts[name], 1)]
 
 
@@ -80,10 +82,10 @@ def test_conversion_skips_finished_files_and_redoes_those_of_a_stopped_run(
     ]
 
 
-def test_nothing_is_written_when_no_file_declares_attributes(spark, output):
+def test_only_the_report_is_written_when_no_file_declares_attributes(spark, output):
     report = convert_arff(line_table(spark, {1: "@data\n1"}), output)
     assert tuples(report) == [(1, "failed", None, None)]
-    assert not output.exists()
+    assert output.names() == ["_reports"]
     assert converted_records(output).count() == 0
 
 
@@ -134,8 +136,9 @@ def test_a_csv_table_is_typed_from_all_rows(spark, tmp_path):
     [("string", [" True", "0", None]), ("int", [1, 0, None]), ("double", [1, 0, float("nan")])],
 )
 def test_targets_of_other_types_are_encoded(spark, kind, values):
-    table = frame(spark, [(n, 1, value) for n, value in enumerate(values)], f"id int, x int, y {kind}")
-    assert tuples(LabelledTable.of(table, "y", ["id"]).examples(), "row_id", "label") == [(0, 1), (1, 0)]
+    rows = [(n, 1, value) for n, value in enumerate(values)]
+    table = LabelledTable.of(frame(spark, rows, f"id int, x int, y {kind}"), "y", ["id"])
+    assert tuples(table.examples(), "row_id", "label") == [(0, 1), (1, 0)]
 
 
 def test_a_missing_or_unreadable_target_is_an_error(spark):

@@ -13,7 +13,7 @@ from tests.support import frame, tuples
 
 
 def failing_rows(spark):
-    return spark.range(100).selectExpr("id as key", "if(id < 99, 'x', raise_error('stop')) as value")
+    return spark.range(10).selectExpr("id as key", "if(id < 9, 'x', raise_error('stop')) as value")
 
 
 def test_a_failed_write_leaves_nothing_behind(spark, output):

@@ -151,6 +151,17 @@ def test_forest_jobs_on_the_sample_warehouse(spark, warehouse):
 
     ranking = classifiers.feature_importance(spark, warehouse).toPandas().sort_values("rank")
     assert sorted(ranking.feature) == sorted(METRICS)
-    assert ranking.importance.sum() == pytest.approx(1) and ranking.importance.is_monotonic_decreasing
+    assert ranking.importance.sum() == pytest.approx(1)
+    assert ranking.importance.is_monotonic_decreasing
     assert list(ranking.is_top) == [True] * 15 + [False] * 6
     assert "mixed_lines" in list(ranking.feature[-3:])
+
+
+def test_a_code_base_gets_the_importances_that_it_would_get_alone(spark, awkward, tmp_path):
+    modules = spark.read.parquet(f"{awkward}/modules.parquet")
+    modules.where("codebase_id is null").write.parquet(f"{tmp_path}/modules.parquet")
+    alone = classifiers.feature_importance(spark, str(tmp_path))
+    together = classifiers.codebase_feature_importance(spark, awkward).where("codebase_id is null")
+    expected = column(alone, "importance", "feature")
+    assert expected.sum() == pytest.approx(1)
+    assert column(together, "importance", "feature") == pytest.approx(expected)
