@@ -171,7 +171,8 @@ def _fit(examples: DataFrame, growth: Growth, groves: int) -> ForestModel:
         F.count("*").alias("n_points"),
         F.expr("array(struct(sum(n_rows) as n_rows, sum(n_defective) as n_defective)) as lineage"),
     )
-    forests = Lookup(sizes, ["fit_id"], largest=F.max("n_points"))
+    n_placed = F.expr("zeroifnull(sum(n_points * n_groves))")
+    forests = Lookup(sizes, ["fit_id"], largest=F.max("n_points"), n_placed=n_placed)
 
     trunks, placed = no_splits(spark), _at_roots(points, forests)
     if (forests.facts["largest"] or 0) > limit:
@@ -183,7 +184,7 @@ def _fit(examples: DataFrame, growth: Growth, groves: int) -> ForestModel:
         return grow_branches(block, trees, growth)
 
     in_nodes = forests.join(placed).select(*placed.columns, "n_groves")
-    branches = materialize(map_groups(in_nodes, NODE, grow, BRANCH))
+    branches = materialize(map_groups(in_nodes, NODE, grow, BRANCH, forests.facts["n_placed"]))
     return ForestModel(forests.table.select("fit_id", "n_trees", "n_groves"), trunks, branches)
 
 

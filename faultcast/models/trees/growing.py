@@ -31,13 +31,17 @@ class _Entries(NamedTuple):
 
     def of(self, is_kept: np.ndarray) -> _Entries:
         """The entries of some of the nodes, which are numbered afresh."""
+        if is_kept.all():
+            return self
         node = np.where(is_kept, np.cumsum(is_kept) - 1, -1)[self.node]
         kept = np.flatnonzero(node >= 0)
         return _Entries(node[kept], self.offset[kept], self.tally[kept])
 
 
 # A node's `key` seeds its draws, and `size` is its number of entries.
-_NODE = np.dtype([("tree", "i8"), ("key", "u8"), ("counts", "c16"), ("size", "i8")])
+_NODE = np.dtype(
+    [("tree", "i4"), ("depth", "i4"), ("key", "u8"), ("counts", "c16"), ("size", "i8")]
+)
 
 # A cut runs between two ranks; `counts` and `size` describe its left side.
 _CUT = np.dtype(
@@ -95,39 +99,45 @@ def _grow(
     ranks: np.ndarray,
     samples: np.ndarray,
     keys: np.ndarray,
-    first_depth: int,
+    depth: int,
     growth: Growth,
 ) -> pa.Table:
     """Grow one tree per sample, which counts each point's clean and defective rows."""
     n_trees, width = len(samples), ranks.shape[1]
-    n_tries = math.isqrt(width) if growth.randomised else width
     counts = samples.sum(axis=1) + 1j * samples[:, 1]
     tree, point = np.nonzero(counts)
     tallies, tally = np.unique_inverse(counts[tree, point])
     entries = _Entries(tree, point * width, tally)
-    nodes = _records(_NODE, np.arange(n_trees), keys, counts.sum(axis=1), np.bincount(tree))
-
+    nodes = _records(_NODE, np.arange(n_trees), depth, keys, counts.sum(axis=1), np.bincount(tree))
     levels = []
     while len(nodes):
-        rows, defective = nodes["counts"].real, nodes["counts"].imag
-        is_open = (0 < defective) & (defective < rows) & (rows >= growth.shape.min_split)
-        is_open &= (nodes["size"] > 1) & (first_depth + len(levels) < growth.shape.depth_limit)
-        cuts = np.zeros(len(nodes), _CUT)
-        # A node that the features it drew cannot improve falls back on all the others.
-        for turn in np.split(np.arange(width), [n_tries]):
-            if turn.size and is_open.any():
-                searched = nodes[is_open]
-                draws = _mixed(searched["key"][:, None] + np.arange(width, dtype=np.uint64))
-                tried = draws.argsort(axis=1).T[turn]
-                cuts[is_open] = _best_cuts(ranks, tallies, entries.of(is_open), searched, tried)
-                is_open &= cuts["decrease"] == 0
+        cuts = _chosen_cuts(ranks, tallies, entries, nodes, growth)
         levels.append((nodes, cuts))
         is_inner = cuts["decrease"] > 0
         entries, nodes = _split(ranks, entries.of(is_inner), nodes[is_inner], cuts[is_inner])
-
     return _as_branches(values, *map(np.concatenate, zip(*levels, strict=True)))
 
 
+def _chosen_cuts(
+    ranks: np.ndarray, tallies: np.ndarray, entries: _Entries, nodes: np.ndarray, growth: Growth
+) -> np.ndarray:
+    """Each node's cut, with a decrease of 0 for a leaf."""
+    rows, defective = nodes["counts"].real, nodes["counts"].imag
+    is_open = (0 < defective) & (defective < rows) & (nodes["size"] > 1)
+    is_open &= (rows >= growth.shape.min_split) & (nodes["depth"] < growth.shape.depth_limit)
+    slots = np.arange(ranks.shape[1], dtype=np.uint64)
+    n_tries = math.isqrt(len(slots)) if growth.randomised else len(slots)
+    cuts = np.zeros(len(nodes), _CUT)
+    # A node that the features it drew cannot improve falls back on all the others.
+    for turn in (slots[:n_tries], slots[n_tries:]):
+        if turn.size and is_open.any():
+            searched = nodes[is_open]
+            tried = _mixed(searched["key"][:, None] + slots).argsort(axis=1).T[turn]
+            cuts[is_open] = _best_cuts(ranks, tallies, entries.of(is_open), searched, tried)
+            is_open &= cuts["decrease"] == 0
+    return cuts
+
+
 def _best_cuts(
     ranks: np.ndarray, tallies: np.ndarray, entries: _Entries, nodes: np.ndarray, tried: np.ndarray
 ) -> np.ndarray:
@@ -172,6 +182,7 @@ def _split(
     ranks: np.ndarray, entries: _Entries, nodes: np.ndarray, cuts: np.ndarray
 ) -> tuple[_Entries, np.ndarray]:
     children = np.repeat(nodes, 2)
+    children["depth"] += 1
     children["key"] = _mixed(~nodes["key"][:, None] - np.arange(2, dtype=np.uint64)).ravel()
     for field in ("counts", "size"):
         children[field][::2] = cuts[field]

@@ -23,8 +23,11 @@ from faultcast.runtime import measured, shuffle_width, task_rows
 # Kernels travel with their tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(faultcast)
 
+Kernel = Callable[[pa.Table], pa.Table | None]
 PairKernel = Callable[[pa.Table, pa.Table], pa.Table | None]
 
+_MAX_WAVES = 16
+
 
 def matrix(block: pa.Table, column: str = "features") -> np.ndarray:
     """A column of equally long arrays as a two-dimensional array with one line per row."""
@@ -69,11 +72,12 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], pa.Table | None], added: str
+    rows: DataFrame, keys: Sequence[str], kernel: Kernel, added: str, n_rows: int = 0
 ) -> DataFrame:
     """Run ``kernel`` on each group, giving the keys and the ``added`` columns.
 
-    The caller must have bounded the size of the groups.
+    The caller must have bounded the size of the groups. The total ``n_rows``, if it is known, helps
+    to keep tasks short.
     """
     schema = extended_schema(rows.select(*keys), added)
     arrow_schema = to_arrow_schema(schema)
@@ -81,7 +85,7 @@ def map_groups(
     def run(block):
         return _conformed(kernel(block), block, arrow_schema)
 
-    return _dealt(rows, keys).applyInArrow(run, schema)
+    return _dealt(rows, keys, n_rows).applyInArrow(run, schema)
 
 
 def map_with_partner(
@@ -94,8 +98,9 @@ def map_with_partner(
     """
     limit = task_rows(rows.sparkSession)
     rows, size = measured(rows, n_rows=F.count("*"))
-    if size["n_rows"] > limit:
-        fair_share = size["n_rows"] / shuffle_width(rows.sparkSession)
+    n_rows = size["n_rows"]
+    if n_rows > limit:
+        fair_share = n_rows / shuffle_width(rows.sparkSession)
         piece_rows = min(limit, max(fair_share, limit / 8))
         needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("_piece"))
         large = Lookup(needed.where("_piece > 1"), keys)
@@ -114,7 +119,8 @@ def map_with_partner(
 
     # With column ids in common, Spark would prune the partner's columns as if they were unused.
     partner = partner.toDF(*partner.columns)
-    return _dealt(rows, keys).cogroup(_dealt(partner, keys)).applyInArrow(run, schema)
+    both = _dealt(rows, keys, n_rows).cogroup(_dealt(partner, keys, n_rows))
+    return both.applyInArrow(run, schema)
 
 
 def map_with_lookup(
@@ -140,13 +146,14 @@ def map_with_lookup(
     return rows.mapInArrow(run, schema)
 
 
-def _dealt(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _dealt(rows: DataFrame, keys: Sequence[str], n_rows: int) -> GroupedData:
     """Deal groups to tasks in turn by their last key, which must be an integer.
 
     Kernels do much work on few bytes. Plain hashing would put several of a handful of groups into
     one task, and adaptive execution would merge those tasks further.
     """
-    width = shuffle_width(rows.sparkSession)
+    wave = shuffle_width(rows.sparkSession)
+    width = wave * min(1 + n_rows // (wave * task_rows(rows.sparkSession)), _MAX_WAVES)
     start = F.pmod(F.xxhash64(F.lit(0), *keys[:-1]), F.lit(width))
     turn = F.pmod(F.coalesce(keys[-1], F.lit(0)), F.lit(width))
     with_task = rows.withColumn("_task", ((start + turn) % width).cast("int"))

@@ -72,7 +72,7 @@ def zscore_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of every metric, their fences, and the exact number of outliers."""
-    return sketched_outliers(_metric_values(spark, data_dir))
+    return sketched_outliers(read_table(spark, data_dir, "modules"), METRICS)
 
 
 def point_biserial(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ keeps running.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from faultcast.runtime import shuffle_width
@@ -23,6 +25,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def append_to(stream: DataFrame, output: Folder, interval: str | None = None) -> StreamingQuery:
@@ -69,13 +72,20 @@ def drain(batch: DataFrame) -> None:
 def _start(writer: DataStreamWriter, output: Folder, interval: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = writer.option("checkpointLocation", (output / "checkpoint").path)
-    session = output.spark.conf
-    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_width(output.spark)}
-    unset = [key for key in defaults if session.get(key, None) is None]
-    try:
-        for key in unset:
-            session.set(key, defaults[key])
+    with _state_defaults(output.spark):
         return writer.trigger(**trigger).start()
-    finally:
-        for key in unset:
-            session.unset(key)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session our defaults while a query starts, which is when it copies its settings."""
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_width(spark)}
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

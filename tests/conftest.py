@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from faultcast.runtime import BROADCAST_BYTES, TASK_ROWS, build_session
+from faultcast.runtime import build_session
 from faultcast.sources.storage import Folder
 from tests.awkward import write_awkward_warehouse
-from tests.support import settings
+from tests.support import CRAMPED, settings
 
 
 @pytest.fixture(scope="session")
@@ -51,13 +51,7 @@ def output(spark, tmp_path):
 
 @pytest.fixture
 def cramped(spark):
-    """Limits so low that a few rows take the routes meant for huge tables."""
-    limits = {
-        BROADCAST_BYTES: 0,
-        TASK_ROWS: 100,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, limits):
+    with settings(spark, CRAMPED):
         yield spark
 
 

@@ -10,6 +10,15 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from faultcast.runtime import BROADCAST_BYTES, TASK_ROWS
+
+# Limits so low that a few rows take the routes meant for huge tables.
+CRAMPED = {
+    BROADCAST_BYTES: 0,
+    TASK_ROWS: 100,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark, values):
