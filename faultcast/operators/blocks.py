@@ -6,6 +6,7 @@ key columns out of its result; they are filled in.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -28,6 +29,9 @@ PairKernel = Callable[[pa.Table, pa.Table], pa.Table | None]
 
 _MAX_WAVES = 16
 
+# The size of Spark's Arrow batches. It leaves room for kernels that return many rows for one.
+_BATCH_ROWS = 10_000
+
 
 def matrix(block: pa.Table, column: str = "features") -> np.ndarray:
     """A column of equally long arrays as a two-dimensional array with one line per row."""
@@ -89,14 +93,19 @@ def map_groups(
 
 
 def map_with_partner(
-    rows: DataFrame, partner: DataFrame, keys: Sequence[str], kernel: PairKernel, schema: StructType
+    rows: DataFrame,
+    partner: DataFrame,
+    keys: Sequence[str],
+    kernel: PairKernel,
+    schema: StructType,
+    max_rows: float = math.inf,
 ) -> DataFrame:
     """Run ``kernel`` on the rows of each key together with the ``partner`` rows of that key.
 
     The partner's groups must be bounded, and may be empty. Groups of ``rows`` may have any size:
     large ones are cut into pieces by ``row_id``, and each piece gets its own copy of the partner.
     """
-    limit = task_rows(rows.sparkSession)
+    limit = min(task_rows(rows.sparkSession), max_rows)
     rows, size = measured(rows, n_rows=F.count("*"))
     n_rows = size["n_rows"]
     if n_rows > limit:
@@ -129,7 +138,7 @@ def map_with_lookup(
     """Like :func:`map_with_partner`, but ``rows`` stay where they are if the lookup is small."""
     keys = lookup.keys
     if not lookup.is_small:
-        return map_with_partner(rows, lookup.table, keys, kernel, schema)
+        return map_with_partner(rows, lookup.table, keys, kernel, schema, _BATCH_ROWS)
     shipped = rows.sparkSession.sparkContext.broadcast(lookup.table.toArrow())
     arrow_schema = to_arrow_schema(schema)
 

@@ -2,7 +2,7 @@
 
 A crowded cell is cut into up to 256 at the medians of a sample, along the sample's principal axes,
 which suits strongly correlated features. Cells that are still crowded are cut again, so a few
-rounds handle any size. The sample only decides where the walls stand; every point is placed.
+levels handle any size. The sample only decides where the walls stand; every point is placed.
 """
 
 from __future__ import annotations
@@ -34,53 +34,53 @@ _TARGET_FILL = 0.7
 _SAMPLE_PER_CELL = 128
 
 # A cut halves a cell; halves are numbered as in a heap, and a cell's id strings those numbers
-# together, round after round, for as long as they fit into a bigint.
+# together, level after level, for as long as they fit into a bigint.
 _MAX_HALVINGS = 8
-_MAX_ROUNDS = 63 // (_MAX_HALVINGS + 1)
+_MAX_LEVELS = 63 // (_MAX_HALVINGS + 1)
 _UNCUT = -1
 _WALLS = "centre array<double>, axes array<double>, axis array<int>, wall array<double>"
 
 
 @dataclass(frozen=True)
 class Cells:
-    """``points`` with the ``cell`` that holds each, and the walls built in each round."""
+    """``points`` with the ``cell`` that holds each, and the walls of each level."""
 
     points: DataFrame
-    rounds: list[Lookup]
+    levels: list[Lookup]
 
     @classmethod
     def of(cls, points: DataFrame) -> Cells:
         """Partition each data set's points. The caller must have bounded the copies of a vector."""
         capacity = min(_MAX_CELL_POINTS, task_rows(points.sparkSession))
         points, size = measured(_at_root(points), n_points=F.count("*"))
-        rounds = []
-        while size["n_points"] > capacity and len(rounds) < _MAX_ROUNDS:
+        levels = []
+        while size["n_points"] > capacity and len(levels) < _MAX_LEVELS:
             crowded = Lookup(points.groupBy(*CELL).count().where(F.col("count") > capacity), CELL)
             if crowded.is_empty:
                 break
             halvings = f"least(ceil(log2(count / {capacity * _TARGET_FILL})), {_MAX_HALVINGS})"
             rate = F.expr(f"{_SAMPLE_PER_CELL} * pow(2, halvings) / count")
             members = crowded.join(points).withColumn("halvings", F.expr(halvings))
-            sample = members.where(uniform(len(rounds), "walls", "row_id") < rate)
+            sample = members.where(uniform(len(levels), "walls", "row_id") < rate)
             walls = Lookup(map_groups(sample, CELL, _build_walls, _WALLS), CELL)
             if walls.is_empty:
                 break
-            rounds.append(walls)
+            levels.append(walls)
             points = materialize(_descend(points, [walls], None))
-        return cls(points, rounds)
+        return cls(points, levels)
 
     def locate(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
         """Add each row's ``cell``, or repeat the row for every cell ``within`` a distance."""
-        return _descend(_at_root(rows), self.rounds, within)
+        return _descend(_at_root(rows), self.levels, within)
 
 
 def _at_root(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.lit(0).cast("long"))
 
 
-def _descend(rows: DataFrame, rounds: list[Lookup], within: Column | None) -> DataFrame:
+def _descend(rows: DataFrame, levels: list[Lookup], within: Column | None) -> DataFrame:
     rows = rows.withColumn("_within", F.lit(-np.inf) if within is None else within)
-    for walls in rounds:
+    for walls in levels:
         rows = map_with_lookup(rows, walls, _pass_walls, extended_schema(rows))
     return rows.drop("_within")
 

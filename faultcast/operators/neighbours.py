@@ -51,7 +51,7 @@ class NeighbourSearch:
         cells = Cells.of(_first_copies(examples, needed))
 
         probes = cells.locate(rows.withColumn("radius", F.lit(math.inf)))
-        if cells.rounds:
+        if cells.levels:
             bound = partial(with_radius, needed)
             bounded = map_with_partner(probes, cells.points, CELL, bound, extended_schema(probes))
             probes = cells.locate(bounded, within=F.col("radius") * self.reach)

@@ -180,6 +180,10 @@ class Batches:
 
 def _digest(frame: DataFrame) -> str:
     """A summary of a table's columns and content that does not depend on the order of its rows."""
-    content = "sum(cast(xxhash64(to_json(struct(*), map('timeZone', 'UTC'))) as decimal(38)))"
+    hashable = [
+        f"to_json({quoted(name)})" if "map<" in kind else quoted(name)
+        for name, kind in frame.dtypes
+    ]
+    content = f"sum(cast(xxhash64({', '.join(hashable)}) as decimal(38)))"
     n_rows, checksum = frame.selectExpr("count(*)", content).first()
     return f"{frame.schema.simpleString()}, {n_rows} rows, checksum {checksum}"

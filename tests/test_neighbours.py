@@ -56,13 +56,13 @@ def test_a_self_search_stays_within_each_data_set_and_skips_only_the_row_itself(
         assert found == brute_force(values, values, min(7, len(values) - 1), True)[0]
 
 
-def test_cells_stay_bounded_and_exact_over_several_rounds(spark):
+def test_cells_stay_bounded_and_exact_over_several_levels(spark):
     values = np.random.default_rng(3).lognormal(size=(4000, 2))
     points = examples(spark, values, np.zeros(4000))
     with settings(spark, {TASK_ROWS: 12}):
         cells = Cells.of(points)
         pairs = NeighbourSearch(3).join(points.where("row_id < 12"), points)
-    assert len(cells.rounds) > 1
+    assert len(cells.levels) > 1
     sizes = [row[1] for row in cells.points.groupBy("cell").count().collect()]
     assert sum(sizes) == 4000 and max(sizes) <= 12
     assert tuples(pairs, "row_id", "rank", "neighbour_id") == brute_force(values[:12], values, 3)[0]
