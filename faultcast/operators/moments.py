@@ -1,9 +1,9 @@
 """Per-class summaries of every feature, and what follows from them without another scan.
 
 A *moments* table has one row per ``fit_id``, feature ``position`` and ``label``. It holds the
-class's ``n_rows`` and, over its present values, ``n_values``, ``mean``, ``squares`` (the summed
-squared deviations), ``min`` and ``max``. Imputation, scaling, naive Bayes and label correlations
-are all functions of it.
+class's ``n_rows`` and, over its present values, ``n_values``, ``total``, ``mean``, ``squares``
+(the summed squared deviations), ``min`` and ``max``. Imputation, scaling, naive Bayes and label
+correlations are all functions of it.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ def class_moments(examples: DataFrame) -> DataFrame:
     return present.groupBy("fit_id", "position", "label").agg(
         F.count("*").alias("n_rows"),
         F.count("value").alias("n_values"),
-        F.avg("value").alias("mean"),
+        F.sum("value").alias("total"),
+        F.expr("try_divide(sum(value), count(value)) as mean"),
         F.expr("coalesce(var_pop(value) * count(value), 0) as squares"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
@@ -42,7 +43,7 @@ def standardised(moments: DataFrame) -> DataFrame:
             "*",
             f"min(min) {both} = max(max) {both} as is_constant",
             f"min(min) {both} as least",
-            f"try_divide(sum(n_values * mean) {both}, sum(n_values) {both}) as pooled_mean",
+            f"try_divide(sum(total) {both}, sum(n_values) {both}) as pooled_mean",
         )
         .where("pooled_mean is not null")
         .selectExpr("*", "if(is_constant, least, pooled_mean) as fill")
@@ -77,7 +78,8 @@ def of_all_others(moments: DataFrame) -> DataFrame:
 
     This prepares and fits every fold of a cross-validation from a single scan. The data sets before
     and after each one are summed separately. Subtracting its own share from a total instead would
-    let its extreme values leak into its own training statistics as rounding error.
+    let its extreme values leak into its own training statistics as rounding error. The windows
+    here hold one summary row per data set, never the examples themselves.
     """
     feature_class = Window.partitionBy("position", "label")
     sides = [
@@ -102,9 +104,9 @@ def of_all_others(moments: DataFrame) -> DataFrame:
         "fit_id",
         "position",
         "label",
-        "centre",
         others_sum("n_rows").alias("n_rows"),
         others_sum("n_values").alias("n_values"),
+        others_sum("total").alias("total"),
         others_sum("squares").alias("within"),
         others_sum("n_values * (mean - centre)").alias("shifts"),
         others_sum("n_values * (mean - centre) * (mean - centre)").alias("between"),
@@ -117,7 +119,8 @@ def of_all_others(moments: DataFrame) -> DataFrame:
         "label",
         "n_rows",
         "n_values",
-        "centre + try_divide(shifts, n_values) as mean",
+        "total",
+        "try_divide(total, n_values) as mean",
         "within + greatest(between - try_divide(shifts * shifts, n_values), 0) as squares",
         "min",
         "max",
