@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.draws import uniform
-from faultcast.functions.numbers import array_sum, clamp, sigmoid
+from faultcast.functions.numbers import sigmoid
+from faultcast.functions.unrolled import limited_feature, unrolled_sum
 from faultcast.models.newton import STATE, TERMS, Newton, derivative_terms
 from faultcast.operators.blocks import extended_schema, map_groups, map_with_lookup
 from faultcast.operators.joins import Lookup
@@ -72,7 +73,12 @@ class LogisticModel:
     """Per data set: class sizes, ``intercept``, ``weights``, and how the fit ended."""
 
     def __init__(self, coefficients: DataFrame):
-        self._lookup = Lookup(coefficients, ["fit_id"], n_stopped=F.expr("count_if(not converged)"))
+        self._lookup = Lookup(
+            coefficients,
+            ["fit_id"],
+            width=F.max(F.size("weights")),
+            n_stopped=F.expr("count_if(not converged)"),
+        )
         if n_stopped := self._lookup.facts["n_stopped"]:
             _LOG.warning("%d logistic regressions stopped before they converged", n_stopped)
 
@@ -83,8 +89,9 @@ class LogisticModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score a table or stream."""
-        terms = F.zip_with("features", "weights", lambda x, weight: clamp(x, 1e100) * weight)
-        score = sigmoid(F.col("intercept") + array_sum(terms)).alias("score")
+        slots = range(self._lookup.facts["width"] or 0)
+        weighted = unrolled_sum([f"{limited_feature(n)} * get(weights, {n})" for n in slots])
+        score = sigmoid(F.col("intercept") + weighted).alias("score")
         return self._lookup.join(rows).select(*rows.drop("features").columns, score)
 
     def tables(self) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import array_sum, flush_to_zero, sigmoid
+from faultcast.functions.unrolled import limited_feature, unrolled_sum
 from faultcast.operators.joins import Lookup
 from faultcast.operators.moments import class_moments, standardised
 from faultcast.operators.preparation import Preparation
@@ -16,15 +17,6 @@ from faultcast.runtime import in_parallel
 # Every variance is raised by this share of the largest one, so that none is zero.
 _SMOOTHING = 1e-9
 
-# A feature's share of the log odds. The value is limited so that its square cannot overflow.
-_EVIDENCE = """
-    zip_with(features, gaussians, (value, gaussian) -> zeroifnull(
-        try_divide(pow(least(greatest(value, -1e100), 1e100) - gaussian.mean_0, 2),
-                   2 * gaussian.variance_0)
-        - try_divide(pow(least(greatest(value, -1e100), 1e100) - gaussian.mean_1, 2),
-                     2 * gaussian.variance_1)))
-"""
-
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -39,7 +31,7 @@ class NaiveBayesModel:
     """Per data set: the class sizes, and each feature's mean and variance in both classes."""
 
     def __init__(self, gaussians: DataFrame):
-        self._lookup = Lookup(gaussians, ["fit_id"])
+        self._lookup = Lookup(gaussians, ["fit_id"], width=F.max(F.size("gaussians")))
 
     @classmethod
     def from_moments(cls, moments: DataFrame) -> NaiveBayesModel:
@@ -73,7 +65,9 @@ class NaiveBayesModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score a table or stream. A data set that was trained on one class scores nothing."""
-        posterior = sigmoid(F.col("bias") + array_sum(F.expr(_EVIDENCE)))
+        slots = range(self._lookup.facts["width"] or 0)
+        evidence = unrolled_sum([f"{_misfit(slot, 0)} - {_misfit(slot, 1)}" for slot in slots])
+        posterior = sigmoid(F.col("bias") + evidence)
         scored = self._lookup.join(rows).where("bias is not null").withColumn("score", posterior)
         kept = rows.drop("features").columns
         return scored.select(*kept, flush_to_zero(F.col("score")).alias("score"))
@@ -105,3 +99,8 @@ def fit_from_raw_moments(moments: DataFrame) -> tuple[Preparation, NaiveBayesMod
         lambda: NaiveBayesModel.from_moments(standardised(moments)),
     )
     return preparation, model
+
+
+def _misfit(slot: int, label: int) -> str:
+    mean, variance = (f"get(gaussians, {slot}).{name}_{label}" for name in ("mean", "variance"))
+    return f"try_divide(pow({limited_feature(slot)} - {mean}, 2), 2 * {variance})"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultcast.operators.joins import join_on
-from faultcast.runtime import materialize
+from faultcast.runtime import measured, shuffle_width
 
 _SLICE = "_slice"
 
@@ -31,18 +31,25 @@ class SortedGroups:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    n_slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *order: Column | str) -> SortedGroups:
         """Sort and slice ``rows``. Range bounds are sampled, so the result is materialized."""
         ranged = rows.repartitionByRange(*keys, *order)
-        source = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(source, source, keys, order)
+        return cls._stored(ranged.withColumn(_SLICE, F.spark_partition_id()), keys, order)
+
+    @classmethod
+    def _stored(
+        cls, sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> SortedGroups:
+        source, facts = measured(sliced, n_slices=F.zeroifnull(F.max(_SLICE)) + 1)
+        one_slice_per_task = source.repartitionById(shuffle_width(source.sparkSession), _SLICE)
+        return cls(source, one_slice_per_task, keys, order, facts["n_slices"])
 
     def where(self, condition: Column | str) -> SortedGroups:
         """Keep some of the rows, in their slices, as the source of further steps."""
-        source = materialize(self.rows.where(condition))
-        return replace(self, source=source, rows=source)
+        return self._stored(self.rows.where(condition), self.keys, self.order)
 
     def with_running_sums(self, **amounts: Column) -> SortedGroups:
         """Add each amount's sum up to the row as ``name`` and over its group as ``name_total``."""
@@ -80,7 +87,8 @@ class SortedGroups:
     ) -> DataFrame:
         n_slices = F.count("*").over(_whole(self._across_slices()))
         continued = per_slice.withColumns({**carried, "_n_slices": n_slices}).where("_n_slices > 1")
-        carry = F.broadcast(continued.select(*self.keys, _SLICE, *carried))
+        carry = continued.select(*self.keys, _SLICE, *carried)
+        carry = F.broadcast(carry if self.n_slices > 1 else carry.limit(0))
         return join_on(rows, carry, [*self.keys, _SLICE], "left")
 
     def _within_slice(self) -> WindowSpec:

@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.unrolled import unrolled_array
 from faultcast.operators.joins import Lookup
 from faultcast.operators.labelled import feature_name
 from faultcast.operators.moments import class_moments, standardised
 from faultcast.schema import DataError
 
+_STEP = {"position": "int", "fill": "double", "scale": "double"}
 _IS_PRESENT = "abs(features[{position}]) < double('inf')"
 _IMPUTED = "if(" + _IS_PRESENT + ", features[{position}], {fill})"
 _SCALED = "if(" + _IS_PRESENT + ", (features[{position}] - {fill}) / {scale}, 0D)"
@@ -33,6 +35,7 @@ class Preparation:
             table,
             ["fit_id"],
             fewest_classes=F.min("n_classes"),
+            width=F.max(F.size("steps")),
             only_steps=F.expr("if(count(*) = 1, first(steps), null)"),
         )
 
@@ -75,21 +78,23 @@ class Preparation:
         return steps.select("fit_id", "slot", name, "step.n_filled", "step.fill", "step.scale")
 
     def _with(self, rows: DataFrame, **formulas: str) -> DataFrame:
-        # A single data set's statistics go into the plan as constants, which Spark compiles.
-        if steps := self._lookup.facts["only_steps"]:
-            return rows.withColumns({name: _inlined(formulas[name], steps) for name in formulas})
-        columns = {name: _looked_up(formulas[name]) for name in formulas}
+        # A single data set's statistics go into the plan as constants, which saves the join.
+        if only_steps := self._lookup.facts["only_steps"]:
+            steps = [_as_constants(step) for step in only_steps]
+            return rows.withColumns({name: _per_step(formulas[name], steps) for name in formulas})
+        steps = [_as_columns(slot) for slot in range(self._lookup.facts["width"] or 0)]
+        n_kept = F.zeroifnull(F.array_size("steps"))
+        columns = {name: F.slice(_per_step(formulas[name], steps), 1, n_kept) for name in formulas}
         return self._lookup.join(rows, "left").withColumns(columns).drop("steps")
 
 
-def _inlined(formula: str, steps: Sequence[dict[str, float]]) -> Column:
-    values = []
-    for step in steps:
-        fill, scale = (f"double('{step[name]}')" for name in ("fill", "scale"))
-        values.append(formula.format(position=step["position"], fill=fill, scale=scale))
-    return F.expr(f"array({', '.join(values)})")
+def _as_constants(step: dict[str, float]) -> dict[str, str]:
+    return {name: f"{kind}('{step[name]}')" for name, kind in _STEP.items()}
 
 
-def _looked_up(formula: str) -> Column:
-    value = formula.format(position="step.position", fill="step.fill", scale="step.scale")
-    return F.expr(f"coalesce(transform(steps, step -> {value}), array())")
+def _as_columns(slot: int) -> dict[str, str]:
+    return {name: f"get(steps, {slot}).{name}" for name in _STEP}
+
+
+def _per_step(formula: str, steps: Sequence[dict[str, str]]) -> Column:
+    return unrolled_array([formula.format(**step) for step in steps])

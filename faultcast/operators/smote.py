@@ -43,7 +43,7 @@ def synthetic_rows(
     minority = SortedGroups.of(_minority(prepared, shortfalls), ["fit_id"], "row_id")
     bases = minority.numbered("place").rows.select(*_EXAMPLE, "place")
     search = NeighbourSearch(k, reach, exclude_self=True, with_features=True)
-    segments = search.join(bases, minority.rows).withColumnRenamed("row_id", "base_id")
+    segments = search.join(bases, minority.source).withColumnRenamed("row_id", "base_id")
 
     draws = _numbered_up_to(shortfalls.table, "n_missing").select(
         "fit_id",

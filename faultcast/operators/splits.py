@@ -33,7 +33,7 @@ def with_split(examples: DataFrame, test_share: float = 0.2, seed: int = SEED) -
 
     # Whole-number arithmetic, in decimals because n_test * n_defective can overflow a bigint.
     parts, whole = Fraction(test_share).limit_denominator().as_integer_ratio()
-    sizes = class_counts(order.rows).selectExpr(
+    sizes = class_counts(order.source).selectExpr(
         "*",
         "n_clean + n_defective as n",
         f"(n * {parts} + {whole - 1}) div {whole} as n_test",

@@ -28,7 +28,7 @@ def source_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arff_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared columns of every ARFF file, with the last one named as the target."""
-    return ArffFiles(read_table(spark, data_dir, "arff_lines")).attributes()
+    return _arff_files(spark, data_dir).attributes()
 
 
 def arff_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def csv_load_labelled(spark: SparkSession, data_dir: str, output: str | None = N
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export ``modules`` as CSV unless the export exists, and return it as read back."""
     modules = read_table(spark, data_dir, "modules")
-    return export_csv(spread(modules), Folder.for_job(spark, output) / "modules")
+    return export_csv(spread(modules, "module_id"), Folder.for_job(spark, output) / "modules")
 
 
 def merge_scans_into_modules(
@@ -99,8 +99,8 @@ def merge_scans_into_modules(
 
 
 def _arff_files(spark: SparkSession, data_dir: str) -> ArffFiles:
-    return ArffFiles(spread(read_table(spark, data_dir, "arff_lines")))
+    return ArffFiles(read_table(spark, data_dir, "arff_lines"))
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    return CsvFiles(spread(read_table(spark, data_dir, "csv_lines")))
+    return CsvFiles(read_table(spark, data_dir, "csv_lines"))

@@ -18,6 +18,7 @@ BROADCAST_BYTES = "spark.faultcast.broadcastBytes"
 TASK_ROWS = "spark.faultcast.taskRows"
 
 _CONCURRENT_JOBS = 8
+_ROW_GROUP_BYTES = 32 * 2**20
 _CHECKPOINT_SETUP = threading.Lock()
 
 
@@ -86,10 +87,14 @@ def measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[st
     return stored, json.loads(facts.json())
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan that has too few splits; large scans are untouched."""
+def spread(frame: DataFrame, *identity: str) -> DataFrame:
+    """Deal a small input out to all cores by its rows' ``identity``, ahead of heavy work per row.
+
+    Its few row groups would otherwise keep most cores idle. A large input is left as it is.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    n_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame.repartition(cores, *identity) if n_bytes < cores * _ROW_GROUP_BYTES else frame
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -71,12 +71,12 @@ def metric_slots(names: Column, metrics: Sequence[str]) -> Column:
     return F.transform(wanted, lambda metric: (F.array_position(names, metric) - 1).cast("int"))
 
 
-def metric_columns(metrics: Sequence[str]) -> list[Column]:
-    """One double column per metric, from a row's ``fields`` and its file's ``slots``."""
-    return [
-        to_decimal(F.expr(f"get(fields, slots[{index}])")).alias(metric)
-        for index, metric in enumerate(metrics)
-    ]
+def typed_rows(records: DataFrame, metrics: Sequence[str], target: Column | str) -> DataFrame:
+    """Each line with a double column per metric, from its ``fields`` and its file's ``slots``."""
+    # A loop rather than an expression per metric, which makes a method too long for the JIT.
+    values = F.transform("slots", lambda slot: to_decimal(F.get("fields", slot)))
+    columns = [F.col("values")[index].alias(metric) for index, metric in enumerate(metrics)]
+    return records.withColumn("values", values).select("file_id", "line_no", *columns, target)
 
 
 def width_flaw() -> Column:

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from faultcast.runtime import materialize, spread
 from faultcast.sources.csv_files import CsvFiles
 from faultcast.sources.lines import stream_text, to_line_table
 from faultcast.sources.storage import Batches, Folder
@@ -27,7 +26,7 @@ def ingest_csv_lines(
     lines: DataFrame, output: Folder, interval: str | None = None
 ) -> StreamingQuery:
     """Like :func:`ingest_csv_folder`, for a streamed line table that brings each file whole."""
-    return _ingest(lines, lambda batch: materialize(spread(batch)), output, interval)
+    return _ingest(lines, lambda batch: batch, output, interval)
 
 
 def ingested(output: Folder, table: str) -> DataFrame:

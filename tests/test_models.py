@@ -110,6 +110,23 @@ def test_one_class_can_be_described_but_not_told_apart(spark):
         bayes.score(table.frame, "id")
 
 
+@pytest.mark.parametrize("learner", [LogisticRegression(c=100), NaiveBayes()], ids=type)
+def test_scores_stay_probabilities_when_terms_overflow(spark, learner):
+    model = learner.fit(examples(spark, *collinear_data(100)))
+    signs = np.array(np.meshgrid(*[[-1, 1]] * 4)).reshape(4, -1).T
+    scores = column(model.score(examples(spark, 1.7e308 * signs, np.zeros(16))), "score")
+    assert set(scores) <= {0.0, 1.0}
+
+
+def test_a_table_with_hundreds_of_features(spark):
+    random = np.random.default_rng(5)
+    values, labels = random.normal(size=(60, 200)), np.arange(60) % 2
+    wide = pd.DataFrame(values).add_prefix("x").assign(id=range(60), defects=labels)
+    table = LabelledTable.of(spark.createDataFrame(wide).coalesce(1), ids=["id"])
+    scores = column(Predictor.fit(table, NaiveBayes()).score(table.frame, "id"), "score", "id")
+    assert np.allclose(scores, gaussian_posterior(scaled(values), labels, scaled(values)))
+
+
 def test_logistic_jobs_on_the_sample_warehouse(spark, warehouse):
     values, labels = judged(pd.read_parquet(f"{warehouse}/modules.parquet"))
     fit = classifiers.logistic_regression_fit(spark, warehouse).toPandas().set_index("term")
