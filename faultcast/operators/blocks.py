@@ -28,6 +28,7 @@ Kernel = Callable[[pa.Table], pa.Table | None]
 PairKernel = Callable[[pa.Table, pa.Table], pa.Table | None]
 
 _MAX_WAVES = 16
+_DEALT_IN_TURN = 8
 
 # The size of Spark's Arrow batches. It leaves room for kernels that return many rows for one.
 _BATCH_ROWS = 10_000
@@ -156,15 +157,16 @@ def map_with_lookup(
 
 
 def _dealt(rows: DataFrame, keys: Sequence[str], n_rows: int) -> GroupedData:
-    """Deal groups to tasks in turn by their last key, which must be an integer.
+    """Deal groups to tasks by hash, but consecutive values of the last, integer key in turn.
 
     Kernels do much work on few bytes. Plain hashing would put several of a handful of groups into
     one task, and adaptive execution would merge those tasks further.
     """
     wave = shuffle_width(rows.sparkSession)
     width = wave * min(1 + n_rows // (wave * task_rows(rows.sparkSession)), _MAX_WAVES)
-    start = F.pmod(F.xxhash64(F.lit(0), *keys[:-1]), F.lit(width))
-    turn = F.pmod(F.coalesce(keys[-1], F.lit(0)), F.lit(width))
+    last = F.zeroifnull(keys[-1]).cast("long")
+    turn = F.pmod(last, F.lit(_DEALT_IN_TURN))
+    start = F.pmod(F.xxhash64(*keys[:-1], last - turn), F.lit(width))
     with_task = rows.withColumn("_task", ((start + turn) % width).cast("int"))
     return with_task.repartitionById(width, "_task").groupBy("_task", *keys)
 
