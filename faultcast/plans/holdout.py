@@ -60,14 +60,14 @@ class Holdout:
         cls, examples: DataFrame, output: Folder, test_share: float = 0.2, seed: int = SEED
     ) -> Holdout:
         """Split and prepare every data set; writes ``examples``, by split, and ``preparation``."""
-        if not output.is_finished():
+        if output.is_finished():
+            preparation = Preparation((output / "preparation").read())
+        else:
             marked = with_split(examples, test_share, seed)
             preparation = Preparation.fit(marked.where("split = 'train'"))
             with output.publishing() as draft:
                 (draft / "examples").write(preparation.transform(marked), ["split"])
                 (draft / "preparation").write(preparation.table)
-        else:
-            preparation = Preparation((output / "preparation").read())
         prepared = (output / "examples").read()
         sides = (prepared.where(F.col("split") == side).drop("split") for side in ("train", "test"))
         return cls(*sides, preparation)
