@@ -59,6 +59,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same place on every machine."""
+        file_system, path = self._resolved()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this place."""
         file_system, path = self._resolved()
