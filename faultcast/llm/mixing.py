@@ -75,7 +75,7 @@ class Mix:
         return self._rounded(fractional, targets.facts["n_leaves"] or 1).drop("lot", "node")
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The mix itself: each document as often as planned, numbered from 0 in ``copy``.
+        """The mix itself: each document's row, unchanged, as often as planned.
 
         Of rows that are equal in id, source and text, one stands for all.
         """
@@ -83,8 +83,8 @@ class Mix:
         plan = self.plan(docs).where("copies > 0")
         wanted = plan.groupBy(*keys).agg(F.sum("copies").alias("copies"))
         distinct = top_rows(boxed(docs, **_identity()), keys, [F.hash(F.to_json("row"))], 1)
-        numbers = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-        return unboxed(join_on(distinct, wanted.hint("merge"), keys), copy=numbers)
+        taken = join_on(distinct, wanted.hint("merge"), keys)
+        return unboxed(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
     def _weighted(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):

@@ -1,17 +1,48 @@
 """The corpus operators, bound to the tables ``documents`` and ``labels`` of a warehouse.
 
-Each job returns one row per document, with digests in place of long texts and token lists.
+Each job returns one row per document, mostly with digests in place of texts and token lists.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultcast.llm.bpe import with_decoded, with_token_ids
+from faultcast.llm.classifier import QualityModel, train
+from faultcast.llm.jaccard_join import JaccardJoin
+from faultcast.llm.line_dedup import without_repeated_chunks
 from faultcast.llm.mixing import Mix
+from faultcast.llm.quality_rules import language_bands, with_measures, with_verdicts
+from faultcast.llm.records import RecordFiles
+from faultcast.llm.suffix_dedup import without_repeated_strings
+from faultcast.runtime import materialize
+from faultcast.sources.storage import Folder
 from faultcast.sources.tables import read_table
 
 TRAINING_MIX = Mix(weights=(5, 2, 1), total_share=1.5, max_copies=2)
+MIN_QUALITY = 0.3
+END_ID = 2
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group at a similarity of 80%."""
+    return JaccardJoin().run(_texts(spark, data_dir)).documents
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of their ids and of those decoded."""
+    return with_decoded(with_token_ids(_texts(spark, data_dir)).drop("text")).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) as n_tokens",
+        "sha2(array_join(cast(token_ids as array<string>), ' '), 256) as ids_sha256",
+        "sha2(decoded, 256) as decoded_sha256",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the chunks of lines that stand earlier in the corpus."""
+    return without_repeated_chunks(_texts(spark, data_dir))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +50,54 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = TRAINING_MIX.plan(read_table(spark, data_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether its label was held out from training."""
+    docs = _texts(spark, data_dir)
+    scored = fit_quality_model(docs, read_table(spark, data_dir, "labels")).score(docs)
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing every repeated string of 400 bytes takes from each document."""
+    return without_repeated_strings(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "length(kept_bytes) + n_removed as n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) as n_spans",
+        "sha2(kept_bytes, 256) as kept_sha256",
+        "removed_spans",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and tokeniser fertility, and whether the quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    measured = materialize(with_measures(docs).drop("text"))
+    judged = with_verdicts(measured, language_bands(measured))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    return judged.select(*leading, *judged.drop(*leading).columns)
+
+
+def token_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as records of token ids, and describe each as read back."""
+    files = RecordFiles(Folder.for_job(spark, output_dir))
+    files.write(_texts(spark, data_dir), END_ID)
+    n_tokens = "bigint(size(token_ids)) as n_tokens"
+    return files.read().selectExpr("doc_id", "start", n_tokens, "ids_crc32")
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn ``labels.quality``, leaving a fifth of the ids aside for evaluation."""
+    return train(docs, labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
