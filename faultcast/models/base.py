@@ -25,6 +25,13 @@ class Learner(Protocol):
         """Train on prepared examples, separately for every ``fit_id``."""
 
 
+def held_out_scores(learner: Learner, examples: DataFrame, rows: DataFrame) -> DataFrame:
+    """Score ``rows`` with a model that is needed for nothing else, and so may go unstored."""
+    if hasattr(learner, "score_once"):
+        return learner.score_once(examples, rows)
+    return learner.fit(examples).score(rows)
+
+
 @dataclass(frozen=True)
 class Fitted:
     """Enters a model that has been trained already into a comparison of learners."""

@@ -24,7 +24,7 @@ from faultcast.models.newton import STATE, TERMS, Newton, derivative_terms
 from faultcast.operators.blocks import extended_schema, map_groups, map_with_lookup
 from faultcast.operators.joins import Lookup
 from faultcast.operators.labelled import class_counts
-from faultcast.runtime import materialize, task_rows
+from faultcast.runtime import task_rows
 from faultcast.schema import SEED
 
 _LOG = logging.getLogger(__name__)
@@ -101,12 +101,15 @@ class LogisticModel:
 
 def _fit_to_all_rows(newton: Newton, states: DataFrame, examples: DataFrame) -> DataFrame:
     current = Lookup(states, ["fit_id"], n_open=F.count_if("is_open"))
-    rows = materialize(current.join(examples).where("is_open").select(*examples.columns))
+    unfinished = Lookup(current.table.where("is_open").select("fit_id"), ["fit_id"])
+    rows = unfinished.join(examples, "left_semi")
     schema = extended_schema(rows.select("fit_id"), TERMS)
     while current.facts["n_open"]:
         terms = map_with_lookup(rows, current, derivative_terms, schema)
         sums = terms.groupBy("fit_id", "term").agg(F.sum("amount").alias("amount"))
         stepped = map_groups(current.join(sums), ["fit_id"], newton.step, STATE)
         states = stepped.unionByName(current.table.where("not is_open"))
-        current = Lookup(states.hint("rebalance"), ["fit_id"], n_open=F.count_if("is_open"))
+        following = Lookup(states.hint("rebalance"), ["fit_id"], n_open=F.count_if("is_open"))
+        current.release()
+        current = following
     return current.table

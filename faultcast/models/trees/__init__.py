@@ -5,11 +5,12 @@ machine, as MLlib keeps its trees. MLlib also stops at depth 30 and has no minim
 
 Here a tree is grown in two parts. Its *trunk* consists of the nodes with more rows than a task
 should hold; they are split level by level with Spark aggregations. Each node below the trunk is
-shuffled to a task, which finishes it as a *branch* with exact thresholds. Scoring sends rows down
-the trunk with joins and lets them meet their branch by key.
+shuffled to a task, which finishes it as a *branch*. Scoring sends rows down the trunk with joins
+and lets them meet their branch by key.
 
-The trees of a forest are dealt into *groves*. A grove shares one trunk, so that the training rows
-are shuffled once per grove rather than once per tree (Gieseke and Igel, "Training Big Random
-Forests with Little Resources", KDD 2018). A data set that fits into a task has no trunk, and its
-trees are fully independent.
+Both parts use the same sample, try the same features, rate every threshold and break ties alike, so
+the trees are the same wherever the line between them is drawn.
+
+A *grove* is a set of trees whose rows travel together. Trees with a trunk are each a grove of their
+own. Those of a data set that needs none share a few, and so a few shuffled copies of its rows.
 """

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from faultcast.models.trees.settings import Shape
-from faultcast.operators.blocks import flattened
+from faultcast.operators.blocks import flattened, matrix
 
 LEAF = -1
 BRANCH = """
@@ -48,16 +48,16 @@ class _Nodes(NamedTuple):
 
 
 def summed_shares(
-    values: np.ndarray, branches: pa.Table, shapes: Sequence[Shape], unit: int
+    rows: pa.Table, branches: pa.Table, shapes: Sequence[Shape], unit: int
 ) -> np.ndarray:
     """Per shape and row: the defective share where the row ends up, summed over the branches.
 
     A shape uses the first trees only, and stops them where they would have stopped growing. Shares
     are whole multiples of ``1 / unit``, so that they add up to the same total in any order.
     """
-    nodes = _Nodes.of(branches)
+    nodes, values = _Nodes.of(branches), matrix(rows)
     limits = sorted({(shape.depth_limit, shape.min_split) for shape in shapes})
-    shares = _stopped_shares(nodes, branches["lineage"][0].as_py() or [], *np.array(limits).T)
+    shares = _stopped_shares(nodes, rows["lineage"][0].as_py() or [], *np.array(limits).T)
     shares = np.rint(shares * unit).astype(np.int64)
 
     trees, step = branches["tree"].to_numpy(), max(_WALKS_AT_ONCE // branches.num_rows, 1)

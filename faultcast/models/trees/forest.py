@@ -4,74 +4,92 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultcast.models.trees.branches import BRANCH, LEAF, node_paths, summed_shares
-from faultcast.models.trees.growing import grow_branches
+from faultcast.models.trees.branches import BRANCH, LEAF, node_paths
+from faultcast.models.trees.groves import Stand, mean_shares, share_sums, stands, tree_batches
 from faultcast.models.trees.settings import Growth, Shape
-from faultcast.models.trees.trunk import NODE, descend, grow_trunks, no_splits
-from faultcast.operators.blocks import (
-    extended_schema,
-    map_batches,
-    map_groups,
-    map_with_partner,
-    matrix,
-    with_arrays,
-)
+from faultcast.models.trees.trunk import NODE
+from faultcast.operators.blocks import map_batches, map_groups
 from faultcast.operators.joins import Lookup
-from faultcast.runtime import materialize, task_rows
+from faultcast.runtime import materialize, measured
 from faultcast.schema import SEED
 
-# A small forest is grown in fewer groves, each with about this many points times trees.
-_WORK_PER_GROVE = 2**15
 
+class TreeLearner:
+    """What a single tree and a forest have in common. Examples must have no gaps."""
 
-@dataclass(frozen=True)
-class RandomForest:
-    """Trees on bootstrap samples; the score is the mean defective share of the leaves reached.
+    growth: Growth
+
+    def fit(self, examples: DataFrame) -> ForestModel:
+        """Grow the trees and keep them."""
+
+        def tables(stand: Stand) -> tuple[DataFrame, ...]:
+            branches = map_groups(stand.points, NODE, stand.grow, BRANCH, stand.n_points)
+            return stand.groves, stand.trunks, materialize(branches)
+
+        parts = zip(*map(tables, stands(examples, self.growth)), strict=True)
+        return ForestModel(*(reduce(DataFrame.unionByName, part) for part in parts))
 
-    More ``groves`` make the tops of the trees more varied on large data, at the price of one more
-    shuffled copy of the training rows each.
-    """
+    def score_once(self, examples: DataFrame, rows: DataFrame) -> DataFrame:
+        """The same as ``fit(examples).score(rows)``, without ever storing the trees."""
+        return _single_score(self.score_shapes_once(examples, rows, [self.growth.shape]))
+
+    def score_shapes_once(
+        self, examples: DataFrame, rows: DataFrame, shapes: Sequence[Shape]
+    ) -> DataFrame:
+        """Likewise for ``score_shapes``: the rows go to the tasks in which their branches grow."""
+        _require_contained(shapes, self.growth.shape.n_trees)
+        sums = [
+            materialize(share_sums(rows, stand.groves, stand.trunks, stand.points, shapes, stand.grow))
+            for stand in stands(examples, self.growth)
+        ]
+        return mean_shares(sums, shapes)
+
+
+@dataclass(frozen=True)
+class RandomForest(TreeLearner):
+    """Trees on bootstrap samples; the score is the mean defective share of the leaves reached."""
 
     shape: Shape = Shape()
     seed: int = SEED
-    groves: int = 8
 
-    def fit(self, examples: DataFrame) -> ForestModel:
-        """Train on examples without gaps."""
-        return _fit(examples, Growth(self.shape, True, self.seed), self.groves)
+    @property
+    def growth(self) -> Growth:
+        """Each tree draws its own rows, and each node its own features."""
+        return Growth(self.shape, True, self.seed)
 
 
 @dataclass(frozen=True)
-class DecisionTree:
+class DecisionTree(TreeLearner):
     """One tree, grown until its leaves are pure or no split improves them."""
 
     max_depth: int | None = None
     min_split: int = 2
     seed: int = SEED
 
-    def fit(self, examples: DataFrame) -> ForestModel:
-        """Train on examples without gaps."""
-        return _fit(examples, Growth(Shape(1, self.max_depth, self.min_split), False, self.seed), 1)
+    @property
+    def growth(self) -> Growth:
+        """The tree sees every row and tries every feature."""
+        return Growth(Shape(1, self.max_depth, self.min_split), False, self.seed)
 
 
 class ForestModel:
-    """Per data set its number of trees and groves, the splits of the trunks, and the branches."""
+    """Each data set's groves with their ``trees``, the splits of the trunks, and the branches."""
 
-    def __init__(self, forests: DataFrame, trunks: DataFrame, branches: DataFrame):
-        self._forests = Lookup(forests, ["fit_id"], n_trees=F.max("n_trees"))
-        self._trunks = Lookup(trunks, NODE, height=F.max(F.length("path") + 1))
+    def __init__(self, groves: DataFrame, trunks: DataFrame, branches: DataFrame):
+        self._groves, sizes = measured(groves, last_tree=F.max(F.array_max("trees")))
+        self._trunks, splits = measured(trunks, n=F.count("*"))
         self._branches = branches
-        self._n_trees = self._forests.facts["n_trees"] or 1
+        self._n_trees, self._has_trunks = (sizes["last_tree"] or 0) + 1, splits["n"] > 0
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score a table."""
-        scored = self.score_shapes(rows, [Shape(self._n_trees)])
-        return scored.withColumn("score", F.col("scores")[0]).drop("scores")
+        return _single_score(self.score_shapes(rows, [Shape(self._n_trees)]))
 
     def score_shapes(self, rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         """Replace ``features`` by ``scores``: what a forest of each smaller shape would have said.
@@ -79,34 +97,23 @@ class ForestModel:
         Such a forest is contained in this one, as its first trees cut short, so a grid search
         needs to grow only its largest candidate.
         """
-        if any(shape.n_trees > self._n_trees for shape in shapes):
-            raise ValueError(f"This forest has only {self._n_trees} trees")
-        placed = _at_roots(rows, self._forests)
-        for depth in range(self._trunks.facts["height"] or 0):
-            placed = descend(placed, self._trunks, depth)
-
-        kept = rows.drop("features")
-        sums = [f"_sum_{index}" for index in range(len(shapes))]
-        unit = 2 ** (62 - self._n_trees.bit_length())
-
-        def walk(block: pa.Table, branches: pa.Table) -> pa.Table:
-            shares = summed_shares(matrix(block), branches, shapes, unit)
-            return with_arrays(block, **dict(zip(sums, shares, strict=True)))
-
-        schema = extended_schema(kept, ", ".join(f"{name} long" for name in sums))
-        per_grove = map_with_partner(placed, self._branches_with_lineage(), NODE, walk, schema)
-        divisors = [unit * shape.n_trees for shape in shapes]
-        means = ", ".join(map("sum({}) / {}".format, sums, divisors))
-        return per_grove.groupBy(*kept.columns).agg(F.expr(f"array({means}) as scores"))
+        _require_contained(shapes, self._n_trees)
+        rows, size = measured(rows, n_rows=F.count("*"))
+        tables = (self._groves, self._trunks, self._branches.drop("decrease_by_slot"))
+        if not self._has_trunks:
+            return mean_shares([share_sums(rows, *tables, shapes)], shapes)
+        sums = []
+        for trees in tree_batches(rows.sparkSession, self._n_trees, size["n_rows"]):
+            own = (table.where(F.col("grove").between(trees[0], trees[-1])) for table in tables)
+            sums.append(materialize(share_sums(rows, *own, shapes)))
+        return mean_shares(sums, shapes)
 
     def importances(self) -> DataFrame:
         """Per data set and ``slot``: its mean share of a tree's total Gini decrease."""
         in_branches = self._branches.selectExpr(
             "fit_id", "tree", "posexplode(decrease_by_slot) as (slot, decrease)"
         )
-        in_trunks = self._forests.join(self._trunks.table).selectExpr(
-            "fit_id", "explode(sequence(grove, n_trees - 1, n_groves)) as tree", "slot", "decrease"
-        )
+        in_trunks = self._trunks.selectExpr("fit_id", "grove as tree", "slot", "decrease")
         return (
             in_branches.unionByName(in_trunks)
             .where("decrease > 0")
@@ -118,9 +125,9 @@ class ForestModel:
 
     def nodes(self) -> DataFrame:
         """Every node as a readable rule: rows with ``slot`` at or below ``threshold`` go left."""
-        in_trunks = self._forests.join(self._trunks.table).selectExpr(
+        in_trunks = self._trunks.selectExpr(
             "fit_id",
-            "explode(sequence(grove, n_trees - 1, n_groves)) as tree",
+            "grove as tree",
             "path",
             "slot",
             "threshold",
@@ -139,61 +146,16 @@ class ForestModel:
 
     def tables(self) -> dict[str, DataFrame]:
         """The fitted state."""
-        return {
-            "forests": self._forests.table,
-            "trunks": self._trunks.table,
-            "branches": self._branches,
-        }
-
-    def _branches_with_lineage(self) -> DataFrame:
-        branches = self._branches.drop("decrease_by_slot")
-        parents = branches.selectExpr(
-            "fit_id", "grove", "left(path, length(path) - 1) as path", "struct(*) as branch"
-        )
-        return self._trunks.join(parents, "left").select("branch.*", "lineage")
-
-
-def _fit(examples: DataFrame, growth: Growth, groves: int) -> ForestModel:
-    spark, n_trees = examples.sparkSession, growth.shape.n_trees
-    limit = task_rows(spark)
-    # Copies of a vector always travel together, so they become one weighted point up front.
-    points = materialize(
-        examples.groupBy("fit_id", "features").agg(
-            F.min("row_id").alias("row_id"),
-            F.count("*").alias("n_rows"),
-            F.sum("label").alias("n_defective"),
-        )
-    )
-    wanted = f"if(count(*) > {limit}, {groves}, ceil(count(*) * {n_trees} / {_WORK_PER_GROVE}))"
-    sizes = points.groupBy("fit_id").agg(
-        F.lit(n_trees).alias("n_trees"),
-        F.expr(f"int(least({wanted}, {groves}, {n_trees})) as n_groves"),
-        F.count("*").alias("n_points"),
-        F.expr("array(struct(sum(n_rows) as n_rows, sum(n_defective) as n_defective)) as lineage"),
-    )
-    n_placed = F.expr("zeroifnull(sum(n_points * n_groves))")
-    forests = Lookup(sizes, ["fit_id"], largest=F.max("n_points"), n_placed=n_placed)
-
-    trunks, placed = no_splits(spark), _at_roots(points, forests)
-    if (forests.facts["largest"] or 0) > limit:
-        roots = _in_every_grove(forests.table).select(*NODE, "n_points", "lineage")
-        trunks, placed = grow_trunks(placed, roots, growth)
-
-    def grow(block: pa.Table) -> pa.Table:
-        trees = range(block["grove"][0].as_py(), n_trees, block["n_groves"][0].as_py())
-        return grow_branches(block, trees, growth)
-
-    in_nodes = forests.join(placed).select(*placed.columns, "n_groves")
-    branches = materialize(map_groups(in_nodes, NODE, grow, BRANCH, forests.facts["n_placed"]))
-    return ForestModel(forests.table.select("fit_id", "n_trees", "n_groves"), trunks, branches)
+        return {"groves": self._groves, "trunks": self._trunks, "branches": self._branches}
 
 
-def _in_every_grove(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "'' as path", "explode(sequence(0, n_groves - 1)) as grove")
+def _require_contained(shapes: Sequence[Shape], n_trees: int) -> None:
+    if any(shape.n_trees > n_trees for shape in shapes):
+        raise ValueError(f"This forest has only {n_trees} trees")
 
 
-def _at_roots(rows: DataFrame, forests: Lookup) -> DataFrame:
-    return _in_every_grove(forests.join(rows)).select(*rows.columns, "path", "grove")
+def _single_score(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("score", F.col("scores")[0]).drop("scores")
 
 
 def _share_of_sum(amount: str, within: Sequence[str]) -> Column:

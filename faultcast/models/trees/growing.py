@@ -7,7 +7,6 @@ Counts are held as ``rows + defective * 1j``, so that one lookup and one running
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from faultcast.models.trees.branches import LEAF
+from faultcast.models.trees.draws import SIDES, node_keys, slot_order, times_drawn, xxhash64
 from faultcast.models.trees.settings import ACROSS_GAP, Growth
 from faultcast.operators.blocks import array_column, matrix
 
@@ -40,34 +40,38 @@ class _Entries(NamedTuple):
 
 # A node's `key` seeds its draws, and `size` is its number of entries.
 _NODE = np.dtype(
-    [("tree", "i4"), ("depth", "i4"), ("key", "u8"), ("counts", "c16"), ("size", "i8")]
+    [("tree", "i4"), ("depth", "i4"), ("key", "i8"), ("counts", "c16"), ("size", "i8")]
 )
 
-# A cut runs between two ranks; `counts` and `size` describe its left side.
+# A cut runs between two ranks; `counts` and `size` describe its left side. Its `gain` is the
+# row-weighted Gini decrease times half the node's rows.
 _CUT = np.dtype(
-    [("decrease", "f8"), ("counts", "c16")]
+    [("gain", "f8"), ("counts", "c16")]
     + [(name, "i8") for name in ("size", "slot", "below", "above")]
 )
 
 
 def grow_branches(points: pa.Table, trees: Sequence[int], growth: Growth) -> pa.Table:
-    """Grow the branch of each of the ``trees`` that starts at the node holding ``points``."""
-    points = points.sort_by("row_id")
-    features = matrix(points)
+    """Grow the branch of each of the ``trees`` that starts at the node holding ``points``.
+
+    Points that still have their ``row_id`` are a whole data set, which has yet to be sampled.
+    """
+    features, path = matrix(points), points["path"][0].as_py()
     values, ranks = _ranked(features if features.size else np.zeros((len(features), 1)))
-    defective = points["n_defective"].to_numpy()
-    counts = np.array([points["n_rows"].to_numpy() - defective, defective])
-    path = points["path"][0].as_py()
-    seed = [growth.seed % 2**64, zlib.crc32(path.encode())]
-    resample = _bootstrap_each_class if path else _bootstrap
+    # Copies of a vector always stay together, so they become one point.
+    _, firsts, merged = np.unique(ranks.view(f"V{ranks[0].nbytes}").ravel(), True, True)
+    counts = [points[name].to_numpy() for name in ("n_rows", "n_defective")]
 
-    branches, step = [], max(_AT_ONCE // len(ranks), 1)
+    branches, step = [], max(_AT_ONCE // len(firsts), 1)
     for start in range(0, len(trees), step):
-        batch = trees[start : start + step]
-        sources = [np.random.default_rng([*seed, tree]) for tree in batch]
-        keys = np.array([random.integers(2**63) for random in sources], np.uint64)
-        drawn = [resample(counts, random) if growth.randomised else counts for random in sources]
-        grown = _grow(values, ranks, np.array(drawn), keys, len(path), growth)
+        batch = np.array(trees[start : start + step])
+        times = np.ones((len(batch), 1))
+        if growth.randomised and "row_id" in points.column_names:
+            times = times_drawn(growth.seed, batch, points["row_id"].to_numpy())
+            times[~times.any(axis=1)] = 1
+        samples = np.array([[np.bincount(merged, own * count) for count in counts] for own in times])
+        keys = node_keys(growth.seed, batch, path)
+        grown = _grow(values, ranks[firsts], samples, keys, len(path), growth)
         branches.append(grown.append_column("tree", pa.array(batch)))
     return pa.concat_tables(branches)
 
@@ -82,18 +86,6 @@ def _ranked(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values, ranks
 
 
-def _bootstrap(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    sample, occupied = np.zeros_like(counts), counts > 0
-    if occupied.any():
-        sample[occupied] = random.multinomial(counts.sum(), counts[occupied] / counts.sum())
-    return sample
-
-
-def _bootstrap_each_class(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Below a trunk, a sample keeps the class totals on which the trunk was split."""
-    return np.array([_bootstrap(one_class, random) for one_class in counts])
-
-
 def _grow(
     values: np.ndarray,
     ranks: np.ndarray,
@@ -102,9 +94,9 @@ def _grow(
     depth: int,
     growth: Growth,
 ) -> pa.Table:
-    """Grow one tree per sample, which counts each point's clean and defective rows."""
+    """Grow one tree per sample, which counts each point's rows and defective rows."""
     n_trees, width = len(samples), ranks.shape[1]
-    counts = samples.sum(axis=1) + 1j * samples[:, 1]
+    counts = samples[:, 0] + 1j * samples[:, 1]
     tree, point = np.nonzero(counts)
     tallies, tally = np.unique_inverse(counts[tree, point])
     entries = _Entries(tree, point * width, tally)
@@ -113,7 +105,7 @@ def _grow(
     while len(nodes):
         cuts = _chosen_cuts(ranks, tallies, entries, nodes, growth)
         levels.append((nodes, cuts))
-        is_inner = cuts["decrease"] > 0
+        is_inner = cuts["gain"] > 0
         entries, nodes = _split(ranks, entries.of(is_inner), nodes[is_inner], cuts[is_inner])
     return _as_branches(values, *map(np.concatenate, zip(*levels, strict=True)))
 
@@ -121,32 +113,35 @@ def _grow(
 def _chosen_cuts(
     ranks: np.ndarray, tallies: np.ndarray, entries: _Entries, nodes: np.ndarray, growth: Growth
 ) -> np.ndarray:
-    """Each node's cut, with a decrease of 0 for a leaf."""
+    """Each node's cut, with a gain of 0 for a leaf."""
     rows, defective = nodes["counts"].real, nodes["counts"].imag
     is_open = (0 < defective) & (defective < rows) & (nodes["size"] > 1)
     is_open &= (rows >= growth.shape.min_split) & (nodes["depth"] < growth.shape.depth_limit)
-    slots = np.arange(ranks.shape[1], dtype=np.uint64)
-    n_tries = math.isqrt(len(slots)) if growth.randomised else len(slots)
+    width = ranks.shape[1]
+    n_drawn = math.isqrt(width) if growth.randomised else width
     cuts = np.zeros(len(nodes), _CUT)
-    # A node that the features it drew cannot improve falls back on all the others.
-    for turn in (slots[:n_tries], slots[n_tries:]):
-        if turn.size and is_open.any():
+    # A node that the features it drew cannot improve takes the next one in its order that can.
+    for turns, take_first in ((range(n_drawn), False), (range(n_drawn, width), True)):
+        if turns and is_open.any():
             searched = nodes[is_open]
-            tried = _mixed(searched["key"][:, None] + slots).argsort(axis=1).T[turn]
-            cuts[is_open] = _best_cuts(ranks, tallies, entries.of(is_open), searched, tried)
-            is_open &= cuts["decrease"] == 0
+            tried = slot_order(searched["key"], width).T[turns]
+            rated = _best_cuts(ranks, tallies, entries.of(is_open), searched, tried)
+            turn = (rated[0] > 0 if take_first else rated[0]).argmax(axis=0)
+            chosen = turn * len(searched) + np.arange(len(searched))
+            cuts[is_open] = _records(_CUT, *(field.take(chosen) for field in rated))
+            is_open &= cuts["gain"] == 0
     return cuts
 
 
 def _best_cuts(
     ranks: np.ndarray, tallies: np.ndarray, entries: _Entries, nodes: np.ndarray, tried: np.ndarray
-) -> np.ndarray:
-    """Per node, the cut with the greatest row-weighted Gini decrease among its ``tried`` slots."""
+) -> list[np.ndarray]:
+    """The fields of the cut with the greatest gain, and of those the highest, per slot and node."""
     totals, ends = nodes["counts"], np.cumsum(nodes["size"])
     starts, places = ends - nodes["size"], np.arange(ends[-1])
     rows, defective = (np.repeat(part, nodes["size"]) for part in (totals.real, totals.imag))
     # Node, rank and tally share one integer, so a plain sort orders each node's entries by value.
-    tally_bits, rank_bits, place_bits = (len(a).bit_length() for a in (tallies, ranks, places))
+    tally_bits, rank_bits = len(tallies).bit_length(), len(ranks).bit_length()
     node_and_tally = (entries.node << (rank_bits + tally_bits)) | entries.tally
 
     rated, step = [], max(_AT_ONCE // len(places), 1)
@@ -165,17 +160,12 @@ def _best_cuts(
         both_sides[:, ends - 1] = np.inf
         gain = np.square(left.imag * rows - left.real * defective) / both_sides
         gain[:, :-1] *= ordered[:, 1:] != ordered[:, :-1]
-        # Positive floats sort like their bits; with the place in the last bits, max is argmax too.
-        tagged = (gain.view(np.int64) & -(1 << place_bits)) | places
-        place = _low_bits(np.maximum.reduceat(tagged, starts, axis=1), place_bits)
+        is_best = gain == np.repeat(np.maximum.reduceat(gain, starts, axis=1), nodes["size"], axis=1)
+        place = np.maximum.reduceat(is_best * places, starts, axis=1)
         at = place + len(places) * np.arange(len(slots))[:, None]
         around = (_low_bits(ordered.take(at + side, mode="clip"), rank_bits) for side in (0, 1))
-        decrease = 2 * gain.take(at) / totals.real
-        rated.append((decrease, left.take(at), place + 1 - starts, slots, *around))
-
-    fields = [np.concatenate(parts) for parts in zip(*rated, strict=True)]
-    best = fields[0].argmax(axis=0) * len(nodes) + np.arange(len(nodes))
-    return _records(_CUT, *(field.take(best) for field in fields))
+        rated.append((gain.take(at), left.take(at), place + 1 - starts, slots, *around))
+    return [np.concatenate(parts) for parts in zip(*rated, strict=True)]
 
 
 def _split(
@@ -183,7 +173,7 @@ def _split(
 ) -> tuple[_Entries, np.ndarray]:
     children = np.repeat(nodes, 2)
     children["depth"] += 1
-    children["key"] = _mixed(~nodes["key"][:, None] - np.arange(2, dtype=np.uint64)).ravel()
+    children["key"] = xxhash64(nodes["key"][:, None], np.array([*SIDES.values()])).ravel()
     for field in ("counts", "size"):
         children[field][::2] = cuts[field]
         children[field][1::2] -= cuts[field]
@@ -196,13 +186,13 @@ def _as_branches(values: np.ndarray, nodes: np.ndarray, cuts: np.ndarray) -> pa.
     low, high = (values[cuts[side], cuts["slot"]] for side in ("below", "above"))
     middle = low + ACROSS_GAP * (high - low)
     arrays = {
-        "slot": np.where(cuts["decrease"] > 0, cuts["slot"], LEAF),
+        "slot": np.where(cuts["gain"] > 0, cuts["slot"], LEAF),
         "threshold": np.where(middle < high, middle, low),
         "n_rows": nodes["counts"].real,
         "n_defective": nodes["counts"].imag,
     }
     by_slot = np.zeros((len(sizes), values.shape[1]))
-    np.add.at(by_slot, (nodes["tree"], cuts["slot"]), cuts["decrease"])
+    np.add.at(by_slot, (nodes["tree"], cuts["slot"]), 2 * cuts["gain"] / nodes["counts"].real)
     columns = {name: array_column(array[by_tree], sizes) for name, array in arrays.items()}
     return pa.table(columns | {"decrease_by_slot": list(by_slot)})
 
@@ -216,14 +206,3 @@ def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
 
 def _low_bits(values: np.ndarray, n_bits: int) -> np.ndarray:
     return values & ((1 << n_bits) - 1)
-
-
-def _mixed(keys: np.ndarray) -> np.ndarray:
-    """The SplitMix64 hash.
-
-    A node's draws follow from its parent's key and not from the order of work, so a tree that is
-    stopped early equals the top of the same tree grown in full.
-    """
-    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9
-    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB
-    return keys ^ (keys >> 31)

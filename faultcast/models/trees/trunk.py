@@ -1,8 +1,13 @@
-"""Split the nodes that are too large for one task, a whole level of all trees at a time.
+"""Split the nodes that are too large for one task, a whole level of several trees at a time.
 
-*Points* are distinct feature vectors, with the ``n_rows`` and ``n_defective`` they stand for. A
+*Points* are the rows in a tree's sample, with the ``n_rows`` and ``n_defective`` they count for. A
 node is named by its ``path`` from the root in ``L`` and ``R``. Its ``lineage`` lists those two
 counts for every node from the root down to itself.
+
+The best split is exact, but only the values near it are sorted. A first scan counts points in coarse
+bins. The Gini gain is convex in the class counts to the left, so no cut within a bin beats taking
+all of one class of that bin and none of the other. A second scan counts value by value where this
+bound reaches the best cut between bins (Alsabti, Ranka and Singh, "CLOUDS", KDD 1998).
 """
 
 from __future__ import annotations
@@ -12,11 +17,11 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.functions.draws import draw, uniform
+from faultcast.models.trees.draws import SIDES, root_key_sql, slot_order_sql, times_drawn_sql
 from faultcast.models.trees.settings import ACROSS_GAP, Growth
 from faultcast.operators.joins import Lookup
-from faultcast.operators.ordered import ranked, top_rows, with_bin
-from faultcast.runtime import materialize, task_rows
+from faultcast.operators.ordered import SortedGroups, top_rows, with_bin
+from faultcast.runtime import materialize
 
 NODE = ["fit_id", "path", "grove"]
 
@@ -24,14 +29,9 @@ _SPLITS = """
     fit_id long, path string, grove int, slot int, threshold double, decrease double,
     lineage array<struct<n_rows long, n_defective long>>
 """
-
-# Thresholds are tried next to about this many random points of a node, and rated on all its points.
-_THRESHOLDS = 64
-
-# Where possible a split leaves this share of the points on each side. Every level is a scan, and
-# slivers can still be cut off in the branches, where that is cheap.
-_SMALLEST_SIDE = 0.05
-
+_COUNTS = ("points", "rows", "defective")
+_TRIAL = [*NODE, "round", "turn", "slot"]
+_BINS = 256
 _LEVELS_PER_CHECKPOINT = 8
 
 
@@ -40,113 +40,171 @@ def no_splits(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], _SPLITS).limit(0)
 
 
-def grow_trunks(points: DataFrame, roots: DataFrame, growth: Growth) -> tuple[DataFrame, DataFrame]:
-    """Split until every node fits into a task; return the splits and the points in their nodes.
+def bin_edges(examples: DataFrame) -> Lookup:
+    """Rough quantiles of each data set's features. They decide the work, and never a split."""
+    values = examples.selectExpr("fit_id", "posexplode(features) as (slot, value)")
+    shares = f"array({', '.join(f'{n / _BINS}D' for n in range(1, _BINS))})"
+    edges = F.expr(f"array_distinct(percentile_approx(value, {shares}, {2 * _BINS})) as edges")
+    return Lookup(values.groupBy("fit_id", "slot").agg(edges), ["fit_id", "slot"])
 
-    A large node that must not be split, because it is pure or too deep, is a leaf. Its points are
-    replaced by a single one that stands for all of them.
+
+def grow_trunks(
+    examples: DataFrame, edges: Lookup, trees: range, growth: Growth, limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split until no node has over ``limit`` points; return the splits and the points in nodes.
+
+    A large node that cannot be split, or must not be, is a leaf. Its points are replaced by a
+    single one that stands for all of them.
     """
-    limit = task_rows(points.sparkSession)
-    trunk, nodes, large_leaves = no_splits(points.sparkSession), roots, roots.limit(0)
-    drawn = points.withColumn("chance", uniform(growth.seed, "thresholds", "grove", "row_id"))
-    landmarks = materialize(drawn.where(F.col("chance") * limit < _THRESHOLDS))
-    for depth in itertools.count():
-        may_split = F.lit(depth < growth.shape.depth_limit) & F.expr(f"""
-            lineage[{depth}].n_defective between 1 and lineage[{depth}].n_rows - 1
-            and lineage[{depth}].n_rows >= {growth.shape.min_split}
-        """)
+    points = _samples(examples, trees, growth)
+    nodes = Lookup(_roots(points, growth), NODE).table
+    trunk, large_leaves = no_splits(examples.sparkSession), nodes.limit(0)
+    may_split = (F.length("path") < growth.shape.depth_limit) & F.expr(f"""
+        lineage[length(path)].n_defective between 1 and lineage[length(path)].n_rows - 1
+        and lineage[length(path)].n_rows >= {growth.shape.min_split} and n_tried < width
+    """)
+    for level in itertools.count():
         large = nodes.where(F.col("n_points") > limit)
         large_leaves = large_leaves.unionByName(large.where(~may_split))
-        splitting = Lookup(large.where(may_split), NODE)
+        splitting = Lookup(_with_trials(large.where(may_split), growth), NODE)
         if splitting.is_empty:
             break
-        histograms = _histograms(points, _candidates(landmarks, splitting, growth))
-        splits = Lookup(splitting.join(_best_splits(histograms)), NODE)
+        trials = splitting.join(points).select(*points.columns, F.inline("trials"))
+        best = _best_splits(points, _promising_ranges(trials, edges))
+        splits = Lookup(splitting.join(best), NODE)
         trunk = trunk.unionByName(splits.table.select(*trunk.columns))
-        points, landmarks = descend(points, splits, depth), descend(landmarks, splits, depth)
-        nodes = _children(splits.table)
+        points = descend(points, splits, level)
+        unsplit = splits.join(splitting.table, "left_anti")
+        retried = unsplit.withColumn("n_tried", F.expr("n_tried + size(trials)")).drop("trials")
+        nodes = _children(splits.table).unionByName(retried)
 
     leaves = Lookup(large_leaves, NODE)
     if not leaves.is_empty:
         stand_ins = leaves.table.selectExpr(
-            *NODE, "0L as row_id", "array(0D) as features", "inline(slice(lineage, -1, 1))"
+            *NODE, "array(0D) as features", "inline(slice(lineage, -1, 1))"
         )
         points = leaves.join(points, "left_anti").unionByName(stand_ins)
     return trunk, points
 
 
-def descend(rows: DataFrame, splits: Lookup, depth: int) -> DataFrame:
+def descend(rows: DataFrame, splits: Lookup, level: int) -> DataFrame:
     """Move the rows that are at one of the ``splits`` down a level; the others stay."""
     turn = "if(slot is null, '', if(features[slot] <= threshold, 'L', 'R'))"
     moved = splits.join(rows, "left").withColumn("path", F.expr(f"path || {turn}"))
     moved = moved.select(*rows.columns)
     # Broadcast joins are cheap to repeat on every scan; shuffles and long plans are not.
-    is_cheap = splits.is_small and (depth + 1) % _LEVELS_PER_CHECKPOINT != 0
+    is_cheap = splits.is_small and (level + 1) % _LEVELS_PER_CHECKPOINT != 0
     return moved if is_cheap else materialize(moved)
 
 
-def _candidates(landmarks: DataFrame, nodes: Lookup, growth: Growth) -> Lookup:
-    """Per node: the features to try, among those that vary, each with the ``edges`` of its bins."""
-    sample = nodes.join(landmarks).where(f"chance * n_points < {_THRESHOLDS}")
-    n_tries = "floor(sqrt(size(features)))" if growth.randomised else "size(features)"
-    varying = (
-        sample.selectExpr(*NODE, f"{n_tries} as n_tries", "posexplode(features) as (slot, value)")
-        .repartition(*NODE)
-        .groupBy(*NODE, "n_tries", "slot")
-        .agg(F.sort_array(F.collect_set("value")).alias("edges"))
-        .where("size(edges) > 1")
+def _samples(examples: DataFrame, trees: range, growth: Growth) -> DataFrame:
+    times = times_drawn_sql(growth.seed, "grove") if growth.randomised else "1"
+    in_trees = examples.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) as grove")
+    drawn = in_trees.selectExpr("*", "'' as path", f"bigint({times}) as n_rows").where("n_rows > 0")
+    return drawn.selectExpr(*NODE, "features", "n_rows", "n_rows * label as n_defective")
+
+
+def _roots(points: DataFrame, growth: Growth) -> DataFrame:
+    return points.groupBy(*NODE).agg(
+        F.count("*").alias("n_points"),
+        F.expr("array(struct(sum(n_rows) as n_rows, sum(n_defective) as n_defective)) as lineage"),
+        F.expr(root_key_sql(growth.seed, "grove")).alias("key"),
+        F.max(F.size("features")).alias("width"),
+        F.lit(0).alias("n_tried"),
     )
-    shuffled = ranked(varying, NODE, [draw(growth.seed, "features", "grove", "path", "slot")])
-    tried = shuffled.where("rank <= n_tries").groupBy(*NODE)
-    return Lookup(tried.agg(F.expr("collect_list(struct(slot, edges)) as tried")), NODE)
 
 
-def _histograms(points: DataFrame, candidates: Lookup) -> DataFrame:
-    values = (
-        candidates.join(points)
-        .select("*", F.inline("tried"))
-        .selectExpr(*NODE, "slot", "edges", "features[slot] as value", "n_rows", "n_defective")
+def _with_trials(nodes: DataFrame, growth: Growth) -> DataFrame:
+    """Add the features to try next. Those of a ``round`` compete, and an earlier round wins.
+
+    The drawn features form round 0. If none of them splits, each other is a round of its own.
+    """
+    n_drawn = "floor(sqrt(width))" if growth.randomised else "width"
+    trial = f"struct(if(turn < {n_drawn}, 0, turn) as round, turn as turn, slot as slot)"
+    every = f"transform({slot_order_sql('key', 'width')}, (slot, turn) -> {trial})"
+    return nodes.selectExpr("*", f"filter({every}, t -> (t.round = 0) = (n_tried = 0)) as trials")
+
+
+def _gain(left_rows: str, left_defective: str) -> str:
+    """SQL for a cut's Gini decrease times half the node's rows; null if a side is empty."""
+    excess = f"(double({left_defective}) * rows_total - double({left_rows}) * defective_total)"
+    return f"try_divide({excess} * {excess}, double({left_rows}) * (rows_total - ({left_rows})))"
+
+
+def _promising_ranges(trials: DataFrame, edges: Lookup) -> Lookup:
+    """Per node: the trials that may hold its best cut, which lies between ``low`` and ``high``."""
+    values = edges.join(trials.withColumn("value", F.expr("features[slot]")).drop("features"))
+    bins = (
+        with_bin(values, "value", "edges", _BINS - 1)
+        .groupBy(*_TRIAL, "bin")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_defective").alias("n_defective"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+        )
+    )
+    of_trial = f"partition by {', '.join(_TRIAL)}"
+    in_order = f"over ({of_trial} order by bin)"
+    summed = bins.repartition(*NODE).selectExpr(
+        "*",
+        *(f"sum(n_{count}) {in_order} as left_{count}" for count in _COUNTS[1:]),
+        *(f"sum(n_{count}) over ({of_trial}) as {count}_total" for count in _COUNTS[1:]),
+        f"nvl(lag(greatest) {in_order}, least) as low",
+        f"nvl(lead(least) {in_order}, greatest) as high",
+    )
+    after_bin = _gain("left_rows", "left_defective")
+    after_its_clean = _gain("left_rows - n_defective", "left_defective - n_defective")
+    after_its_defective = _gain("left_rows - n_rows + n_defective", "left_defective")
+    within_bin = f"if(least < greatest, greatest({after_its_clean}, {after_its_defective}), 0)"
+    rated = summed.selectExpr(
+        "*",
+        f"greatest({after_bin}, {within_bin}) as bound",
+        f"max({after_bin}) over (partition by {', '.join(NODE)}, round) as attained",
     )
-    return (
-        with_bin(values, "value", "edges", 2 * _THRESHOLDS - 1)
-        .groupBy(*NODE, "slot", "bin")
+    # The margin covers the rounding of both figures.
+    promising = rated.where("bound > 0 and bound * (1 + 1e-6) >= zeroifnull(attained)")
+    ranges = promising.groupBy(*_TRIAL).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    listed = F.collect_list(F.struct(*ranges.drop(*NODE).columns)).alias("trials")
+    return Lookup(ranges.groupBy(*NODE).agg(listed), NODE)
+
+
+def _best_splits(points: DataFrame, ranges: Lookup) -> DataFrame:
+    """Per node, the cut with the greatest gain; ties go to the earlier turn, then the higher cut."""
+    clamped = F.expr("greatest(low, least(features[slot], high)) as value")
+    tallies = materialize(
+        ranges.join(points)
+        .select(*points.columns, F.inline("trials"))
+        .groupBy(*_TRIAL, clamped)
         .agg(
-            F.count("*").alias("points"),
-            F.sum("n_rows").alias("rows"),
-            F.sum("n_defective").alias("defective"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
+            F.count("*").alias("n_points"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_defective").alias("n_defective"),
         )
     )
-
-
-def _best_splits(histograms: DataFrame) -> DataFrame:
-    """Per node, the cut between two bins with the greatest row-weighted Gini decrease."""
-    bins = f"partition by {', '.join(NODE)}, slot"
-    columns = ["slot", "high", f"lead(low) over ({bins} order by bin) - high as gap"]
-    for count in ("points", "rows", "defective"):
-        left, total = f"sum(`{count}`) over ({bins} order by bin)", f"sum(`{count}`) over ({bins})"
-        columns += [f"{left} as left_{count}", f"{total} - {left} as right_{count}"]
-    cuts = histograms.repartition(*NODE).selectExpr(*NODE, *columns)
-    decrease = """
-        2D * left_rows * right_rows / (left_rows + right_rows)
-        * pow(left_defective / left_rows - right_defective / right_rows, 2) as decrease
-    """
-    rated = cuts.where("right_points > 0").selectExpr(
+    cuts = (
+        SortedGroups.of(tallies, _TRIAL, "value")
+        .with_running_sums(**{count: F.col(f"n_{count}") for count in _COUNTS})
+        .with_next("above", F.col("value"))
+    )
+    rated = cuts.rows.selectExpr(
         "*",
-        decrease,
-        f"high + {ACROSS_GAP}D * gap as middle",
-        "if(middle - high < gap, middle, high) as threshold",
-        "least(left_points, right_points) / (left_points + right_points) as smaller_side",
-        f"smaller_side >= {_SMALLEST_SIDE} as even",
+        f"{_gain('`rows`', 'defective')} as gain",
+        "2 * gain / rows_total as decrease",
+        f"value + {ACROSS_GAP}D * (above - value) as middle",
+        "if(middle < above, middle, value) as threshold",
     )
-    return top_rows(rated, NODE, [F.desc("even"), F.desc("decrease"), "slot", "threshold"], 1)
+    best = top_rows(rated.where("gain > 0"), NODE, ["round", F.desc("gain"), "turn", F.desc("value")], 1)
+    return best.drop(*(f"n_{count}" for count in _COUNTS))
 
 
 def _children(splits: DataFrame) -> DataFrame:
-    def child(side: str) -> str:
-        counts = f"named_struct('n_rows', {side}_rows, 'n_defective', {side}_defective)"
-        return f"path || '{side[0].upper()}', {side}_points, array_append(lineage, {counts})"
-
-    both = f"stack(2, {child('left')}, {child('right')}) as (path, n_points, lineage)"
-    return splits.selectExpr("fit_id", "grove", both)
+    def child(side: str, count: str) -> str:
+        points, rows, defective = (count.format(name) for name in _COUNTS)
+        lineage = f"array_append(lineage, struct({rows} as n_rows, {defective} as n_defective))"
+        return f"path || '{side}', {points}, {lineage}, xxhash64(key, {SIDES[side]}L)"
+
+    both = f"stack(2, {child('L', '`{0}`')}, {child('R', '{0}_total - `{0}`')})"
+    return splits.selectExpr(
+        "fit_id", "grove", f"{both} as (path, n_points, lineage, key)", "width", "0 as n_tried"
+    )

@@ -105,22 +105,21 @@ def map_with_partner(
 
     The partner's groups must be bounded, and may be empty. Groups of ``rows`` may have any size:
     large ones are cut into pieces by ``row_id``, and each piece gets its own copy of the partner.
+    ``rows`` is computed twice, first only to count its keys, and never stored.
     """
     limit = min(task_rows(rows.sparkSession), max_rows)
-    rows, size = measured(rows, n_rows=F.count("*"))
-    n_rows = size["n_rows"]
-    if n_rows > limit:
-        fair_share = n_rows / shuffle_width(rows.sparkSession)
-        piece_rows = min(limit, max(fair_share, limit / 8))
-        needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("_piece"))
+    sizes, facts = measured(rows.groupBy(*keys).count(), total=F.sum("count"), most=F.max("count"))
+    n_rows = facts["total"] or 0
+    piece_rows = min(limit, max(2 * n_rows / shuffle_width(rows.sparkSession), limit / 8))
+    if (facts["most"] or 0) > piece_rows:
+        needed = sizes.select(*keys, F.ceil(F.col("count") / piece_rows).alias("_piece"))
         large = Lookup(needed.where("_piece > 1"), keys)
-        if not large.is_empty:
-            n_pieces = F.coalesce("_piece", F.lit(1))
-            own_piece = F.pmod(F.xxhash64("row_id"), n_pieces)
-            every_piece = F.explode(F.sequence(F.lit(0), n_pieces - 1))
-            rows = large.join(rows, "left").withColumn("_piece", own_piece)
-            partner = large.join(partner, "left").withColumn("_piece", every_piece)
-            keys = [*keys, "_piece"]
+        n_pieces = F.coalesce("_piece", F.lit(1))
+        own_piece = F.pmod(F.xxhash64("row_id"), n_pieces)
+        every_piece = F.explode(F.sequence(F.lit(0), n_pieces - 1))
+        rows = large.join(rows, "left").withColumn("_piece", own_piece)
+        partner = large.join(partner, "left").withColumn("_piece", every_piece)
+        keys = [*keys, "_piece"]
     arrow_schema = to_arrow_schema(schema)
 
     def run(block, partner_block):
@@ -140,7 +139,7 @@ def map_with_lookup(
     keys = lookup.keys
     if not lookup.is_small:
         return map_with_partner(rows, lookup.table, keys, kernel, schema, _BATCH_ROWS)
-    shipped = rows.sparkSession.sparkContext.broadcast(lookup.table.toArrow())
+    shipped = lookup.for_kernels
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -50,6 +51,16 @@ class Lookup:
             return join_on(rows, self.table, self.keys, how)
         return self._salted_join(rows, how)
 
+    @cached_property
+    def for_kernels(self) -> Broadcast:
+        """A small table in Arrow form, which is sent to the Python workers once."""
+        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
+
+    def release(self) -> None:
+        """Take the table back from the Python workers, once no plan needs it there."""
+        if shipped := vars(self).pop("for_kernels", None):
+            shipped.destroy()
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         spark = rows.sparkSession
         width = shuffle_width(spark)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.quality import COUNTS, prediction
-from faultcast.models.base import Learner
+from faultcast.models.base import Learner, held_out_scores
 from faultcast.models.knn import NearestNeighbours
 from faultcast.models.logistic import LogisticRegression
 from faultcast.models.naive_bayes import NaiveBayes
@@ -80,7 +80,7 @@ class Holdout:
         """Train the learners side by side, and write their test scores, divided by ``model``."""
 
         def test_scores(learner: Learner) -> DataFrame:
-            return learner.fit(self.train).score(self.test).select("*", prediction())
+            return held_out_scores(learner, self.train, self.test).select("*", prediction())
 
         builds = {f"model={name}": partial(test_scores, learners[name]) for name in learners}
         return stacked("model", dict(zip(learners, output.tables(**builds), strict=True)))

@@ -4,12 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from faultcast.models.trees.draws import times_drawn
 from faultcast.models.trees.forest import DecisionTree, RandomForest
 from faultcast.models.trees.settings import Shape
 from faultcast.queries import classifiers
 from faultcast.runtime import TASK_ROWS
 from faultcast.schema import METRICS
-from tests.support import column, examples, f1_of, pairwise_auc, settings
+from tests.support import column, examples, f1_of, pairwise_auc, settings, tuples
 
 
 def noisy_data(n_rows=600):
@@ -65,8 +66,7 @@ def test_every_split_is_the_best_and_every_leaf_beyond_improvement(spark, task_r
     with settings(spark, {TASK_ROWS: task_rows}):
         model = DecisionTree().fit(examples(spark, values, labels))
     nodes = model.nodes().toPandas()
-    in_trunk = {row.path for row in model.tables()["trunks"].collect()}
-    assert bool(in_trunk) == (task_rows < 400)
+    assert model.tables()["trunks"].isEmpty() == (task_rows > len(labels))
 
     members = members_by_path(nodes, values)
     for node in nodes.itertuples():
@@ -74,19 +74,65 @@ def test_every_split_is_the_best_and_every_leaf_beyond_improvement(spark, task_r
         assert (node.n_rows, node.n_defective) == (len(own), own.sum())
         is_leaf = np.isnan(node.slot)
         achieved = 0 if is_leaf else decrease(own, rows[:, int(node.slot)] <= node.threshold)
-        if node.path not in in_trunk:
-            assert achieved == pytest.approx(best_decrease(rows, own), abs=1e-9)
-        elif node.path == "":
-            assert achieved > 0.95 * best_decrease(rows, own)
+        assert achieved == pytest.approx(best_decrease(rows, own), abs=1e-9)
 
 
-@pytest.mark.parametrize("task_rows", [1000, 200])
+@pytest.mark.parametrize("learner", [DecisionTree(), RandomForest(Shape(7))], ids=["tree", "forest"])
+def test_the_model_is_the_same_wherever_its_nodes_are_split(spark, monkeypatch, learner):
+    monkeypatch.setattr("faultcast.models.trees.trunk._BINS", 8)
+    monkeypatch.setattr("faultcast.models.trees.groves._WAVES_PER_BATCH", 2)
+    values, labels = noisy_data()
+    # A repeated feature makes ties, and constant ones make nodes draw further features.
+    rows = examples(spark, values[:, [0, 1, 2, 0, 3, 3, 3, 3]], labels)
+
+    def outcome(task_rows):
+        with settings(spark, {TASK_ROWS: task_rows}):
+            model = learner.fit(rows)
+            assert model.tables()["trunks"].isEmpty() == (task_rows > len(labels))
+            scores = list(column(model.score(rows), "score"))
+            return tuples(model.nodes()), scores, column(model.importances(), "importance", "slot")
+
+    (*in_tasks, importances), (*with_trunks, trunk_importances) = map(outcome, (1_000_000, 200))
+    assert in_tasks == with_trunks
+    assert importances == pytest.approx(trunk_importances, rel=1e-12)
+    assert list(column(learner.score_once(rows, rows), "score")) == in_tasks[1]
+
+
+def test_a_root_too_large_for_a_task_cuts_off_a_rare_class(spark):
+    uniform = "pmod(xxhash64(id, {}), 1000000007) / 1000000007"
+    rows = spark.range(135_000).selectExpr(
+        "id & 0 as fit_id",
+        "id as row_id",
+        f"array({uniform.format(0)}, {uniform.format(1)}) as features",
+        "int(features[0] > 0.98) as label",
+    )
+    root, *leaves = DecisionTree().fit(rows).nodes().sort("path").collect()
+    assert (root.slot, root.threshold) == (0, pytest.approx(0.98, abs=1e-4))
+    assert [leaf.gini for leaf in leaves] == [0, 0]
+
+
+def test_unstored_trees_with_trunks_score_like_stored_ones(spark):
+    rows, forest = examples(spark, *noisy_data()), RandomForest(Shape(3))
+    shapes = [Shape(3), Shape(2, 1), Shape(3, None, 350)]
+    with settings(spark, {TASK_ROWS: 330}):
+        once = column(forest.score_shapes_once(rows, rows, shapes), "scores")
+    assert (once == column(forest.fit(rows).score_shapes(rows, shapes), "scores")).all()
+
+
+def test_bootstrap_samples_are_independent_and_leave_out_a_third():
+    times = times_drawn(42, np.arange(2), np.arange(50_000))
+    assert [times.mean(), times.var()] == pytest.approx([1, 1], abs=0.02)
+    assert (times == 0).mean() == pytest.approx(np.exp(-1), abs=0.01)
+    assert abs(np.corrcoef(times)[0, 1]) < 0.02
+
+
+@pytest.mark.parametrize("task_rows", [1000, 300])
 def test_scores_and_importances_follow_from_the_listed_rules(spark, task_rows):
     values, labels = noisy_data()
     rows = examples(spark, values, labels)
     shapes = [Shape(6), Shape(2), Shape(6, 0), Shape(5, 1), Shape(6, 4, 10), Shape(6, None, 350)]
     with settings(spark, {TASK_ROWS: task_rows}):
-        model = RandomForest(Shape(6), groves=3).fit(rows)
+        model = RandomForest(Shape(6)).fit(rows)
         scores = column(model.score_shapes(rows, shapes), "scores")
     nodes = model.nodes().toPandas()
     for shape, found in zip(shapes, scores.T, strict=True):
