@@ -1,6 +1,7 @@
 """Text counts against SQL, fertility against the tokenizer itself, and the bands."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -54,14 +55,15 @@ def test_each_band_rejects_its_kind_of_junk(spark):
     undecodable = " ".join(word + "" for word in words(1, 200))
     spelled_out = " ".join("7".join(word) for word in words(2, 200))
     barred = " | ".join(words(3, 200))
-    texts = [undecodable, spelled_out, "too short", barred, barred]
+    few_words = " ".join(random.Random(0).choices("ab ad am an as at be by do go the and".split(), k=200))
+    texts = [undecodable, spelled_out, "too short", barred, barred, few_words]
     docs = documents(spark, texts + [prose(seed, 200) for seed in range(60)])
     docs = with_clashes(docs.withColumn("lang", F.when(docs.doc_id != 4, "en")))
     measured = with_measures(docs).checkpoint()
     reasons = [row.rejected_by for row in collected(with_verdicts(measured, language_bands(measured)))]
     assert reasons[:4] == ["fallback_share", "chars_per_token", "base", "chars_per_token"]
-    assert reasons[4] == "token_entropy"
-    assert reasons[5:] == [None] * 60
+    assert reasons[4] is None, "without a language, only the script's wide band applies"
+    assert reasons[5:] == ["token_entropy"] + [None] * 60
 
 
 def test_no_documents(spark):
