@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.faultcast.broadcastBytes"
 TASK_ROWS = "spark.faultcast.taskRows"
+BATCH_BYTES = "spark.faultcast.batchBytes"
 
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 _CONCURRENT_JOBS = 8
 _ROW_GROUP_BYTES = 32 * 2**20
 _CHECKPOINT_SETUP = threading.Lock()
@@ -27,7 +29,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("faultcast")
@@ -50,6 +51,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The input that is worked through between two commits: a gigabyte per task, unless set."""
+    return int(spark.conf.get(BATCH_BYTES, str(2**30 * shuffle_width(spark))))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -70,9 +76,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into the shared folder and cut its lineage.
+
+    Spark removes the files once no plan refers to them, unless the session forbids that.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    if spark.conf.get(_CLEAN_CHECKPOINTS, None) is None:
+        # The setting is fixed when a session starts, so enrol just this checkpoint instead.
+        cleaner, rdd = spark._jsc.sc().cleaner(), stored._jdf.queryExecution().analyzed().rdd()
+        if cleaner.isDefined():
+            cleaner.get().registerRDDCheckpointDataForCleanup(rdd, rdd.id())
+    return stored
 
 
 def measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,12 +1,14 @@
 """Outputs appear whole or not at all, are reused on a rerun, and never replace anything."""
 
+import gc
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from faultcast.runtime import shared_folder
+from faultcast.runtime import materialize, shared_folder
 from faultcast.sources.keyed_table import KeyedTable
 from faultcast.sources.storage import Folder
 from tests.support import frame, tuples
@@ -22,6 +24,23 @@ def test_a_failed_write_leaves_nothing_behind(spark, output):
     assert output.names() == []
 
 
+def test_a_checkpoint_lasts_as_long_as_a_plan_needs_it(spark):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    derived = materialize(spark.range(5)).where("id > 0")
+    (files,) = set(shared.iterdir()) - before
+
+    def is_collected():
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+        return not files.exists()
+
+    assert not is_collected() and derived.count() == 4
+    del derived
+    assert any(is_collected() for _ in range(30))
+
+
 def test_a_finished_table_is_not_built_again(spark, output):
     output.table(lambda: spark.range(3))
     assert output.table(lambda: pytest.fail("built twice")).count() == 3
