@@ -24,6 +24,7 @@ from faultcast.operators.blocks import (
     with_arrays,
 )
 from faultcast.operators.joins import Lookup
+from faultcast.operators.ordered import top_rows
 from faultcast.runtime import materialize, measured, task_rows
 
 CELL = ["fit_id", "cell"]
@@ -49,24 +50,17 @@ class Cells:
     levels: list[Lookup]
 
     @classmethod
-    def of(cls, points: DataFrame) -> Cells:
-        """Partition each data set's points. The caller must have bounded the copies of a vector."""
+    def of(cls, points: DataFrame, n_copies: int = 1) -> Cells:
+        """Partition each data set's points, keeping the ``n_copies`` lowest ids of each vector."""
         capacity = min(_MAX_CELL_POINTS, task_rows(points.sparkSession))
-        points, size = measured(_at_root(points), n_points=F.count("*"))
-        levels = []
+        levels = _next_level(_at_root(points), capacity, 0)
+        placed = _descend(_at_root(_first_copies(points, n_copies)), levels, None)
+        points, size = measured(placed, n_points=F.count("*"))
         while size["n_points"] > capacity and len(levels) < _MAX_LEVELS:
-            crowded = Lookup(points.groupBy(*CELL).count().where(F.col("count") > capacity), CELL)
-            if crowded.is_empty:
+            if not (level := _next_level(points, capacity, len(levels))):
                 break
-            halvings = f"least(ceil(log2(count / {capacity * _TARGET_FILL})), {_MAX_HALVINGS})"
-            rate = F.expr(f"{_SAMPLE_PER_CELL} * pow(2, halvings) / count")
-            members = crowded.join(points).withColumn("halvings", F.expr(halvings))
-            sample = members.where(uniform(len(levels), "walls", "row_id") < rate)
-            walls = Lookup(map_groups(sample, CELL, _build_walls, _WALLS), CELL)
-            if walls.is_empty:
-                break
-            levels.append(walls)
-            points = materialize(_descend(points, [walls], None))
+            levels += level
+            points = materialize(_descend(points, level, None))
         return cls(points, levels)
 
     def locate(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
@@ -74,6 +68,26 @@ class Cells:
         return _descend(_at_root(rows), self.levels, within)
 
 
+def _next_level(points: DataFrame, capacity: int, depth: int) -> list[Lookup]:
+    """The walls that cut the crowded cells, or nothing if there are none to cut."""
+    crowded = Lookup(points.groupBy(*CELL).count().where(F.col("count") > capacity), CELL)
+    if crowded.is_empty:
+        return []
+    halvings = f"least(ceil(log2(count / {capacity * _TARGET_FILL})), {_MAX_HALVINGS})"
+    rate = F.expr(f"{_SAMPLE_PER_CELL} * pow(2, halvings) / count")
+    members = crowded.join(points).withColumn("halvings", F.expr(halvings))
+    sample = members.where(uniform(depth, "walls", "row_id") < rate)
+    walls = Lookup(map_groups(sample, CELL, _build_walls, _WALLS), CELL)
+    return [] if walls.is_empty else [walls]
+
+
+def _first_copies(points: DataFrame, n_copies: int) -> DataFrame:
+    # With the hash in front, sorting rarely has to compare two arrays.
+    hashed = points.withColumn("hash", F.xxhash64("fit_id", "features"))
+    firsts = top_rows(hashed, ["hash", "fit_id", "features"], ["row_id"], n_copies)
+    return firsts.select(*points.columns)
+
+
 def _at_root(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.lit(0).cast("long"))
 

@@ -7,56 +7,41 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from faultcast.operators.blocks import matrix, with_arrays
+from faultcast.operators.blocks import array_column, matrix, with_arrays
 
 # Distances are compared at 9 decimals, so that rounding noise does not break ties; ids do.
 TIE_SCALE = 1e9
 
+FOUND = "_found array<struct<neighbour_id long, neighbour_label int, distance double>>"
+
 _PAIRS_AT_ONCE = 2**19
 
 
-def with_radius(needed: int, probes: pa.Table, cell: pa.Table) -> pa.Table:
-    """Set each probe's ``radius`` so that it holds ``needed`` points of the cell."""
-    if not cell.num_rows:
-        return probes
-    places, points = matrix(probes), matrix(cell)
-    chunks = _lower_bounds(places, points)
-    radii = [_radius(places[chunk], points, bounds, needed) for chunk, bounds in chunks]
-    return with_arrays(probes, radius=np.concatenate(radii))
-
-
-def nearest_in_cell(
-    k: int, exclude_self: bool, with_features: bool, probes: pa.Table, cell: pa.Table
-) -> pa.Table | None:
-    """Pair each probe with the up to ``k`` nearest points of the cell within its ``radius``."""
-    if not cell.num_rows:
-        return None
-    places, points = matrix(probes), matrix(cell)
-    probe_ids, point_ids = probes["row_id"].to_numpy(), cell["row_id"].to_numpy()
-    radii, found = probes["radius"].to_numpy(), []
-    for chunk, bounds in _lower_bounds(places, points):
-        radius = radii[chunk]
-        if np.isinf(radius).any():
-            radius = np.minimum(radius, _radius(places[chunk], points, bounds, k + exclude_self))
-        ruled_out = bounds > np.square(radius).astype(np.float32)[:, None]
-        probe, point = np.divmod(np.flatnonzero(~ruled_out), len(points))
-        probe += chunk.start
-        if exclude_self:
-            other = probe_ids[probe] != point_ids[point]
-            probe, point = probe[other], point[other]
-        distance = np.linalg.norm(places[probe] - points[point], axis=1)
-        order = np.lexsort((point_ids[point], np.rint(distance * TIE_SCALE), probe))
-        best = order[np.arange(probe.size) - np.searchsorted(probe, probe) < k]
-        found.append((probe[best], point[best], distance[best]))
+def search_cell(k: int, probes: pa.Table, cell: pa.Table) -> pa.Table:
+    """List as ``_found`` each probe's up to ``k`` nearest points of the cell within its ``radius``.
+
+    An infinite radius shrinks to one that holds ``k`` points, and all that tie with them.
+    """
+    radii = probes["radius"].to_numpy().copy()
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    if cell.num_rows:
+        places, points, point_ids = matrix(probes), matrix(cell), cell["row_id"].to_numpy()
+        for chunk, bounds in _lower_bounds(places, points):
+            if np.isinf(radii[chunk]).any():
+                radii[chunk] = np.minimum(radii[chunk], _radius(places[chunk], points, bounds, k))
+            ruled_out = bounds > np.square(radii[chunk]).astype(np.float32)[:, None]
+            probe, point = np.divmod(np.flatnonzero(~ruled_out), len(points))
+            probe += chunk.start
+            distance = np.linalg.norm(places[probe] - points[point], axis=1)
+            order = np.lexsort((point_ids[point], np.rint(distance * TIE_SCALE), probe))
+            best = order[np.arange(probe.size) - np.searchsorted(probe, probe) < k]
+            found.append((probe[best], point[best], distance[best]))
 
     probe, point, distance = map(np.concatenate, zip(*found, strict=True))
-    neighbours = {"neighbour_id": cell["row_id"], "neighbour_label": cell["label"]}
-    if with_features:
-        neighbours["neighbour_features"] = cell["features"]
-    else:
-        probes = probes.drop_columns("features")
-    taken = {name: column.take(point) for name, column in neighbours.items()}
-    return with_arrays(probes.take(probe), distance=distance, **taken)
+    ids, labels = (cell[name].take(point).combine_chunks() for name in ("row_id", "label"))
+    neighbours = pa.record_batch({"neighbour_id": ids, "neighbour_label": labels, "distance": distance})
+    lists = array_column(neighbours.to_struct_array(), np.bincount(probe, minlength=len(radii)))
+    return with_arrays(probes, radius=radii, _found=lists)
 
 
 def _radius(places: np.ndarray, points: np.ndarray, bounds: np.ndarray, needed: int) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Nearest neighbours by Euclidean distance, without comparing everything with everything.
 
 The candidates are partitioned into cells. A row's own cell gives it a radius that is sure to hold
-its nearest neighbours, and only the cells which that radius touches are searched.
+its nearest neighbours, and only the other cells which that radius touches are searched next. Equal
+vectors are searched once, and the copies that visit other cells are never stored.
 """
 
 from __future__ import annotations
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 
 from faultcast.operators.blocks import extended_schema, map_with_partner
 from faultcast.operators.cells import CELL, Cells
-from faultcast.operators.distances import TIE_SCALE, nearest_in_cell, with_radius
+from faultcast.operators.distances import FOUND, TIE_SCALE, search_cell
+from faultcast.operators.joins import Lookup
 from faultcast.operators.ordered import top_rows
+from faultcast.runtime import materialize
 
 EXACT = 1.0
 APPROXIMATE = 0.5
 
+_VECTOR = ["fit_id", "_digest", "_check"]
+
 
 @dataclass(frozen=True)
 class NeighbourSearch:
@@ -34,7 +39,6 @@ class NeighbourSearch:
     k: int = 5
     reach: float = EXACT
     exclude_self: bool = False
-    with_features: bool = False
 
     def __post_init__(self) -> None:
         if self.k < 1 or not 0 <= self.reach <= EXACT:
@@ -43,31 +47,41 @@ class NeighbourSearch:
     def join(self, rows: DataFrame, examples: DataFrame) -> DataFrame:
         """Pair each row with its nearest ``examples``, or with all of them if there are fewer.
 
-        Adds ``neighbour_id``, ``neighbour_label``, ``distance`` and ``rank``; ties go to the lower
-        id. ``exclude_self`` skips the example that has the row's own ``row_id``. ``features`` is
-        dropped unless ``with_features`` is set, which also adds ``neighbour_features``.
+        Replaces ``features`` by ``neighbour_id``, ``neighbour_label``, ``distance`` and ``rank``;
+        ties go to the lower id. ``exclude_self`` skips the example with the row's own ``row_id``.
         """
+        vectors = _with_digest(rows.select("fit_id", "features").distinct())
+        nearest = Lookup(self._nearest(vectors, examples), _VECTOR)
+        others = "filter(_found, n -> n.neighbour_id != row_id)" if self.exclude_self else "_found"
+        ranked = f"transform(slice({others}, 1, {self.k}), (n, index) -> struct(n, index + 1))"
+        kept = rows.drop("features").columns
+        pairs = nearest.join(_with_digest(rows).drop("features"))
+        pairs = pairs.select(*kept, F.expr(f"inline({ranked}) as (_neighbour, rank)"))
+        return pairs.select(*kept, "_neighbour.*", "rank")
+
+    def _nearest(self, vectors: DataFrame, examples: DataFrame) -> DataFrame:
+        """Per vector, its nearest examples in order as ``_found``."""
         needed = self.k + self.exclude_self
-        cells = Cells.of(_first_copies(examples, needed))
-
-        probes = cells.locate(rows.withColumn("radius", F.lit(math.inf)))
-        if cells.levels:
-            bound = partial(with_radius, needed)
-            bounded = map_with_partner(probes, cells.points, CELL, bound, extended_schema(probes))
-            probes = cells.locate(bounded, within=F.col("radius") * self.reach)
-
-        kept = rows if self.with_features else rows.drop("features")
-        added = "neighbour_id long, neighbour_label int, distance double"
-        added += ", neighbour_features array<double>" if self.with_features else ""
-        search = partial(nearest_in_cell, self.k, self.exclude_self, self.with_features)
-        pairs = map_with_partner(probes, cells.points, CELL, search, extended_schema(kept, added))
-        nearest_first = [F.rint(F.col("distance") * TIE_SCALE), "neighbour_id"]
-        return top_rows(pairs, ["fit_id", "row_id"], nearest_first, self.k)
-
-
-def _first_copies(examples: DataFrame, n_copies: int) -> DataFrame:
-    """Among copies of a vector only those with the lowest ids can be anyone's neighbours."""
-    columns = ["fit_id", "row_id", "label", "features"]
-    # With the hash in front, sorting rarely has to compare two arrays.
-    hashed = examples.select(*columns, F.xxhash64("fit_id", "features").alias("hash"))
-    return top_rows(hashed, ["hash", "fit_id", "features"], ["row_id"], n_copies).select(*columns)
+        cells = Cells.of(examples.select("fit_id", "row_id", "label", "features"), needed)
+
+        def searched(probes: DataFrame, *kept: str) -> DataFrame:
+            schema = extended_schema(probes.select(*_VECTOR, *kept), FOUND)
+            return map_with_partner(probes, cells.points, CELL, partial(search_cell, needed), schema)
+
+        unbounded = vectors.withColumns({"row_id": F.col("_digest"), "radius": F.lit(math.inf)})
+        at_home = materialize(cells.locate(unbounded))
+        if not cells.levels:
+            return searched(at_home)
+        bounded = materialize(searched(at_home, "row_id", "features", "radius", "cell"))
+        leaving = bounded.drop("_found").withColumnRenamed("cell", "home")
+        visits = cells.locate(leaving, within=F.col("radius") * self.reach).where("cell != home")
+        lists = searched(visits).union(bounded.select(*_VECTOR, "_found"))
+        pairs = lists.select(*_VECTOR, F.explode("_found").alias("n"))
+        best = top_rows(pairs, _VECTOR, [F.rint(pairs.n.distance * TIE_SCALE), "n.neighbour_id"], needed)
+        in_order = F.expr("sort_array(collect_list(struct(rank, n))).n as _found")
+        return best.groupBy(*_VECTOR).agg(in_order)
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    """Name each vector by 128 bits, so that results find their rows without carrying it along."""
+    return rows.selectExpr("*", "xxhash64(features) as _digest", "xxhash64(1, features) as _check")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.draws import draw, uniform
-from faultcast.operators.joins import Lookup
+from faultcast.operators.joins import Lookup, join_on
 from faultcast.operators.labelled import class_counts
 from faultcast.operators.neighbours import EXACT, NeighbourSearch
 from faultcast.operators.ordered import SortedGroups
@@ -42,8 +42,8 @@ def synthetic_rows(
 
     minority = SortedGroups.of(_minority(prepared, shortfalls), ["fit_id"], "row_id")
     bases = minority.numbered("place").rows.select(*_EXAMPLE, "place")
-    search = NeighbourSearch(k, reach, exclude_self=True, with_features=True)
-    segments = search.join(bases, minority.source).withColumnRenamed("row_id", "base_id")
+    graph = NeighbourSearch(k, reach, exclude_self=True).join(bases, minority.source)
+    segments = graph.selectExpr("fit_id", "place", "rank", "label", "row_id base_id", "neighbour_id")
 
     draws = _numbered_up_to(shortfalls.table, "n_missing").select(
         "fit_id",
@@ -52,8 +52,11 @@ def synthetic_rows(
         (F.pmod(draw(seed, "neighbour", "row_id"), F.lit(k)) + 1).cast("int").alias("rank"),
         uniform(seed, "share", "row_id").alias("u"),
     )
-    between = "zip_with(features, neighbour_features, (a, b) -> a + u * (b - a)) as features"
-    drawn = Lookup(segments, ["fit_id", "place", "rank"]).join(draws)
+    drawn = join_on(draws, segments, ["fit_id", "place", "rank"])
+    for end in ("neighbour", "base"):
+        vectors = minority.source.selectExpr("fit_id", f"row_id as {end}_id", f"features as {end}")
+        drawn = join_on(drawn, vectors, ["fit_id", f"{end}_id"])
+    between = "zip_with(base, neighbour, (a, b) -> a + u * (b - a)) as features"
     return drawn.selectExpr("fit_id", "row_id", "label", "base_id", "neighbour_id", "u", between)
 
 
