@@ -15,6 +15,13 @@ WHITE_SPACE = (
 CSV_MISSING = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 ARFF_MISSING = "?"
 
+# Those, and what spreadsheets, data frame libraries and C runtimes write for one.
+USUAL_MISSING = (
+    *CSV_MISSING,
+    *("n/a", "#N/A", "#N/A N/A", "#NA", "<NA>"),
+    *("-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -46,6 +53,11 @@ def is_decimal(text: Column) -> Column:
     return text.rlike(_DECIMAL)
 
 
+def is_infinity(text: Column) -> Column:
+    """Whether the text is ``inf`` or ``infinity``, in any case and with an optional sign."""
+    return text.rlike(r"(?i)\A[+-]?inf(?:inity)?\z")
+
+
 def is_boolean(text: Column) -> Column:
     """Whether the text is true or false, in any case."""
     return F.lower(text).isin("true", "false")

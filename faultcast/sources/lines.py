@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.text import to_decimal
 from faultcast.operators.joins import Lookup
-from faultcast.runtime import materialize
+from faultcast.operators.ordered import SortedGroups
+from faultcast.runtime import batch_bytes, materialize, measured
+from faultcast.schema import DataError
+from faultcast.sources.storage import Folder
 from faultcast.sources.tables import require_input
 
+# A quote that stays open for more lines than this is taken for a stray one.
+_MAX_RECORD_LINES = 100_000
+
 
 def list_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """The catalogue of the ``*.<file_format>`` files at or below ``path``."""
-    reader = spark.read.format("binaryFile").options(**_options(file_format))
-    return with_origin(reader.load(require_input(spark, path))).select(
+    """The catalogue of the file at ``path``, or of the ``*.<file_format>`` files below it."""
+    reader = spark.read.format("binaryFile").options(**_options(spark, path, file_format))
+    return with_origin(reader.load(path)).select(
         "file_id",
         F.col("path").alias("file_name"),
         F.lit(file_format).alias("file_format"),
@@ -29,15 +35,40 @@ def list_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """The line table of the ``*.<file_format>`` files at or below ``path``."""
-    text = spark.read.options(**_options(file_format)).text(require_input(spark, path))
+    """The line table of the same files. It is an error if they have no line at all."""
+    text = spark.read.options(**_options(spark, path, file_format)).text(path)
+    if text.isEmpty():
+        raise FileNotFoundError(f"No .{file_format} file with any content found at {path}")
     return to_line_table(with_origin(text))
 
 
 def stream_text(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """The text of files as they land; pass each micro-batch to :func:`to_line_table`."""
-    reader = spark.readStream.options(**_options(file_format))
-    return with_origin(reader.text(require_input(spark, path)))
+    reader = spark.readStream.options(**_options(spark, path, file_format))
+    return with_origin(reader.option("maxBytesPerTrigger", batch_bytes(spark)).text(path))
+
+
+def with_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Join the lines of each CSV record that has line breaks within quotes, under its first number.
+
+    Such a record begins and ends at a line with an odd number of quotes. Only those lines are put in
+    order, so unlike with Spark's multi-line mode, a huge file is still read by many tasks.
+    """
+    n_quotes = F.length("line_text") - F.length(F.replace("line_text", F.lit('"')))
+    odd, size = measured(lines.where(n_quotes % 2 == 1).drop("line_text"), n_rows=F.count("*"))
+    if not size["n_rows"]:
+        return lines
+    in_order = SortedGroups.of(odd, ["file_id"], "line_no").numbered("place")
+    spans = in_order.with_next("last", F.col("line_no")).rows.where("place % 2 = 1")
+    is_runaway = f"last is null or last - line_no > {_MAX_RECORD_LINES}"
+    spans, found = measured(spans, runaway=F.expr(f"min(if({is_runaway}, line_no, null))"))
+    if found["runaway"] is not None:
+        raise DataError(f"A quote in line {found['runaway']} of a CSV file is never closed")
+    members = spans.selectExpr("file_id", "line_no as first", "explode(sequence(line_no, last)) line_no")
+    continued = Lookup(members, ["file_id", "line_no"])
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text
+    records = continued.join(lines).groupBy("file_id", "first").agg(F.array_join(texts, "\n"))
+    return continued.join(lines, "left_anti").union(materialize(records))
 
 
 def to_line_table(text: DataFrame) -> DataFrame:
@@ -85,5 +116,7 @@ def width_flaw() -> Column:
     return F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields")
 
 
-def _options(file_format: str) -> dict[str, str]:
-    return {"pathGlobFilter": f"*.{file_format}", "recursiveFileLookup": "true", "lineSep": "\n"}
+def _options(spark: SparkSession, path: str, file_format: str) -> dict[str, str]:
+    is_file = Folder(spark, require_input(spark, path)).is_file()
+    names = "*" if is_file else f"*.{file_format}{{,.gz,.bz2}}"
+    return {"pathGlobFilter": names, "recursiveFileLookup": "true", "lineSep": "\n"}

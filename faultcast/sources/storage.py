@@ -69,6 +69,11 @@ class Folder:
         file_system, path = self._resolved()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether a single file is at this place."""
+        file_system, path = self._resolved()
+        return file_system.isFile(path)
+
     def is_finished(self) -> bool:
         """Whether a write to this folder ran to its end."""
         return (self / _FINISHED).exists()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultcast.runtime import batch_bytes
 from faultcast.sources.storage import Folder
 
 
@@ -19,8 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(require_input(spark, f"{data_dir}/{name}.parquet"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A warehouse table as a stream of its present and future files."""
-    schema = read_table(spark, data_dir, name).schema
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
+    """A warehouse table as a stream of its present and future files.
+
+    If it is ``bounded``, a backlog is worked off in micro-batches of a limited size.
+    """
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if bounded:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # A file stream refuses the path of a single file, but takes a glob that matches it or a folder.
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -44,7 +44,7 @@ def _ingest(
         target = Batches(output)[number]
         if target.is_finished():
             return
-        files = CsvFiles(to_lines(batch))
+        files = CsvFiles(to_lines(batch), parse_once=True)
         with target.publishing() as draft:
             draft.write_tables(
                 labelled=files.accepted(),

@@ -17,12 +17,16 @@ def run(spark, capsys):
     return invoke
 
 
-def test_convert_then_train_then_score(run, tmp_path):
+def test_convert_then_load_then_train_then_score(run, tmp_path):
     header = ["@attribute id integer", "@attribute loc real", "@attribute class x", "@data"]
     (tmp_path / "a.arff").write_text("\n".join(header + ROWS))
     assert "converted" in run("convert", tmp_path / "a.arff", tmp_path / "csv")
     assert "skipped" in run("convert", tmp_path / "a.arff", tmp_path / "csv")
 
+    run("load", tmp_path / "csv", tmp_path / "loaded")
+    assert len(pd.read_parquet(tmp_path / "loaded" / "labelled")) == len(ROWS)
+    assert "No .csv file" in run("load", tmp_path / "loaded", tmp_path / "nothing", status=1)
+
     (table,) = tmp_path.glob("csv/batch=0/file_id=*")
     model, scores = tmp_path / "model", tmp_path / "scores"
     run("train", table, model, "--learner", "decision_tree", "--ids", "id")

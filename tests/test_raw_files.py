@@ -1,6 +1,8 @@
 """Reading, converting and exporting real files. The file contents are made up for these tests."""
 
 import csv
+import gzip
+import math
 from pathlib import Path
 
 import pytest
@@ -9,9 +11,9 @@ from pyspark.errors import PySparkException
 from faultcast.operators.labelled import LabelledTable
 from faultcast.plans.conversion import convert_arff, converted_records
 from faultcast.queries import ingest
-from faultcast.runtime import TASK_ROWS
+from faultcast.runtime import BATCH_BYTES, TASK_ROWS
 from faultcast.schema import DataError
-from faultcast.sources.csv_table import export_csv, read_csv, read_export
+from faultcast.sources.csv_table import CsvTable, export_csv, read_csv, read_export
 from faultcast.sources.lines import list_files, read_lines
 from faultcast.sources.storage import Folder
 from tests.support import frame, line_table, settings, tuples
@@ -43,7 +45,7 @@ def test_a_long_file_becomes_ordered_parts_that_are_each_a_headed_csv(spark, out
     with settings(spark, {TASK_ROWS: 50}):
         assert tuples(convert_arff(lines, output)) == [(1, "converted", 2, 40)]
 
-    parts = sorted(Path(output.path).rglob("*.txt"), key=lambda path: int(path.parent.name[13:]))
+    parts = sorted(Path(output.path).rglob("*.csv"), key=lambda path: int(path.parent.name[13:]))
     tables = [list(csv.reader(part.read_text().splitlines())) for part in parts]
     assert len(tables) == 3
     assert all(table[0] == ["loc", "defects"] for table in tables)
@@ -65,7 +67,7 @@ def test_conversion_skips_finished_files_and_redoes_those_of_a_stopped_run(
         convert_arff(lines, output, catalogue)
     assert written_files(output) == first_run
 
-    left_by_a_crash = Path(output.path, "_draft-0/batch=1/file_id=2/first_record=1/part-0.txt")
+    left_by_a_crash = Path(output.path, "_draft-0/batch=1/file_id=2/first_record=1/part-0.csv")
     left_by_a_crash.parent.mkdir(parents=True)
     left_by_a_crash.write_text("loc,defects\n2,fa")
     assert tuples(convert_arff(lines, output, catalogue)) == [
@@ -82,6 +84,31 @@ def test_conversion_skips_finished_files_and_redoes_those_of_a_stopped_run(
     ]
 
 
+def test_fields_reach_the_csv_unchanged_whatever_they_hold(spark, output):
+    records = [["#1", "a\rb"], ["x\\y", 'a\x01"\x01b'], ["", "é z\x00z"], ["\x01"]]
+    convert_arff(line_table(spark, {1: HEADER + "\n".join(map(",".join, records))}), output)
+    (part,) = Path(output.path).rglob("*.csv")
+    with part.open(newline="") as text:
+        assert list(filter(None, csv.reader(text))) == [["loc", "defects"], *records]
+    assert tuples(converted_records(output), "record_no", "fields")[1:] == list(enumerate(records, 1))
+
+
+def test_a_stopped_run_keeps_the_groups_of_files_that_it_finished(spark, output, monkeypatch):
+    text, write = HEADER + "1,true", Folder.write
+    lines = line_table(spark, dict.fromkeys(range(5), text))
+    with settings(spark, {BATCH_BYTES: 2 * len(text)}):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(
+                Folder, "write", lambda to, *rest: 1 / 0 if "batch=1" in to.path else write(to, *rest)
+            )
+            convert_arff(lines, output)
+        first_group = written_files(output)
+        report = convert_arff(lines, output)
+    assert [row[1] for row in tuples(report)] == ["skipped"] * 2 + ["converted"] * 3
+    assert first_group.items() <= written_files(output).items()
+    assert sorted(output.names()) == ["_reports", "batch=0", "batch=1", "batch=2"]
+
+
 def test_only_the_report_is_written_when_no_file_declares_attributes(spark, output):
     report = convert_arff(line_table(spark, {1: "@data\n1"}), output)
     assert tuples(report) == [(1, "failed", None, None)]
@@ -131,6 +158,52 @@ def test_a_csv_table_is_typed_from_all_rows(spark, tmp_path):
     assert LabelledTable.of(read_csv(spark, str(path), ["NA"])).features == ("v(g)",)
 
 
+def test_csv_columns_are_matched_by_name_and_wide_records_set_aside(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('loc,effort,defects\n1,10,0\n2,5,0,1\n2,5,0,\n"x"y,1,0\n4\n')
+    (tmp_path / "b.csv").write_bytes(b"\xef\xbb\xbfdefects,effort,loc\r\n\r\n1,3000,3\r\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"loc,extra\n5,x"))
+    table = CsvTable.read(spark, str(tmp_path))
+    assert table.rows.columns == ["loc", "effort", "defects", "extra"]
+    assert tuples(table.rows) == [
+        (1, 10, 0, None),
+        (3, 3000, 1, None),
+        (4, None, None, None),
+        (5, None, None, "x"),
+    ]
+    reasons = [(3, "too_many_fields"), (4, "too_many_fields"), (5, "broken_quoting")]
+    assert tuples(table.rejected, "line_no", "reason") == reasons
+    with pytest.raises(DataError, match=r"3 unreadable CSV records; line 3 of .*a\.csv"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_an_export_with_line_breaks_reads_back_in_many_splits(spark, output):
+    names = ["a\nb", '"\n\n"', " padded, quoted ", 'x,"y"\r\nz', "plain"] * 20
+    table = frame(spark, list(enumerate(names)), "module_id long, name string")
+    export_csv(table.coalesce(1), output)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        assert tuples(read_csv(spark, output.path)) == tuples(table)
+
+
+def test_an_odd_spelling_costs_one_value_and_not_its_column(spark, tmp_path):
+    path = tmp_path / "table.txt"
+    path.write_text(f'id,a,b,c\n1,n/a,inf,{2**70}\n2,"#N/A",-Infinity,<NA>\n3,7,-nan,1\n')
+    assert tuples(read_csv(spark, str(path))) == [
+        (1, None, math.inf, 2.0**70),
+        (2, None, -math.inf, None),
+        (3, 7, None, 1.0),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [('a,b\n1,"x\n2,y\n', "never closed"), ("a,a\n1,2\n", "twice"), ('"a"b\n1\n', "broken quoting")],
+)
+def test_a_csv_file_that_cannot_be_understood_is_refused(spark, tmp_path, text, complaint):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(DataError, match=complaint):
+        read_csv(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("kind", "values"),
     [("string", [" True", "0", None]), ("int", [1, 0, None]), ("double", [1, 0, float("nan")])],
