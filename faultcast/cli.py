@@ -17,6 +17,7 @@ from faultcast.plans.exploration import explore
 from faultcast.plans.holdout import default_learners
 from faultcast.plans.loading import load_labelled
 from faultcast.plans.raw_files import study_raw_files
+from faultcast.plans.selection import select_model
 from faultcast.queries import (
     classifiers,
     evaluation,
@@ -104,7 +105,10 @@ def _explore(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _experiment(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Profile a labelled table, then cross-validate, tune, rebalance and rank five classifiers."""
     experiment = Experiment(arguments.target, tuple(arguments.ids), arguments.seed)
-    results = experiment.run(_read(spark, arguments), arguments.output, arguments.format == "csv")
+    if arguments.format == "csv":
+        results = experiment.run_on_csv(spark, arguments.input, arguments.output)
+    else:
+        results = experiment.run(_read(spark, arguments), arguments.output)
     return results.orderBy("stage", "rank")
 
 
@@ -124,6 +128,15 @@ def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return predictor.preparation.statistics(table.features).drop("fit_id")
 
 
+def _select(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Rank five classifiers with and without SMOTE, and save the best under model."""
+    frame = _read(spark, arguments)
+    roles = (arguments.target, arguments.ids, arguments.seed)
+    output = Folder.for_job(spark, arguments.output, frame, settings=roles)
+    table = LabelledTable.of(frame, arguments.target, arguments.ids)
+    return select_model(table, output, arguments.seed).ranking.orderBy("rank")
+
+
 def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Score a table with a saved classifier."""
     predictor = Predictor.load(Folder(spark, arguments.model))
@@ -151,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=50, help="how many result rows to print")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for command in (_convert, _load, _watch, _explore, _experiment, _study, _train, _score, _run):
+    on_files = (_convert, _load, _watch, _explore, _experiment, _study, _train, _select, _score)
+    for command in (*on_files, _run):
         name, summary = command.__name__.lstrip("_"), command.__doc__
         commands[command] = subparsers.add_parser(name, help=summary, description=summary)
         commands[command].set_defaults(command=command)
@@ -159,18 +173,18 @@ def _parser() -> argparse.ArgumentParser:
             commands[command].add_argument("input", help="a file or folder to read")
             commands[command].add_argument("output", help="the folder to write to")
 
-    for command in (_explore, _experiment, _train, _score):
+    for command in (_explore, _experiment, _train, _select, _score):
         commands[command].add_argument("--format", choices=["csv", "parquet"], default="csv")
-    for command in (_explore, _experiment, _train):
+    for command in (_explore, _experiment, _train, _select):
         commands[command].add_argument("--target", default=TARGET, help="the true/false column")
         commands[command].add_argument(
             "--ids", nargs="+", default=[], help="numeric non-features, the unique key first"
         )
-    for command in (_experiment, _study, _train):
+    for command in (_experiment, _study, _train, _select):
         commands[command].add_argument("--seed", type=int, default=SEED)
     commands[_watch].add_argument("--interval", help="keep running, e.g. every '1 minute'")
     commands[_train].add_argument("--learner", choices=default_learners(), default="random_forest")
-    commands[_score].add_argument("--model", required=True, help="a folder written by train")
+    commands[_score].add_argument("--model", required=True, help="a model saved by train or select")
     commands[_score].add_argument("--id", required=True, help="the unique integer key")
     commands[_run].add_argument("job", choices=warehouse_jobs(), metavar="JOB", help="%(choices)s")
     commands[_run].add_argument("data_dir", help="a folder with one <table>.parquet per table")
