@@ -84,4 +84,5 @@ def _decoded(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     ids = lists.values
     in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
     pieces = tokens.take(pc.if_else(in_range, ids, None))
-    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, pieces, mask=lists.is_null()), b"")
+    per_row = pa.ListArray.from_arrays(lists.offsets, pieces, mask=lists.is_null())
+    return pc.binary_join(per_row, b"")

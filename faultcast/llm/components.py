@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     and only ids that are not yet part of a plain star take part in the joins.
     """
     left, right = links.columns
-    edges = links.select(F.greatest(left, right).alias("child"), F.least(left, right).alias("parent"))
+    edges = links.select(F.greatest(left, right), F.least(left, right)).toDF("child", "parent")
     while True:
         edges, size = measured(edges.where("child != parent").distinct(), n_rows=F.count("*"))
         edges = edges.coalesce(1 + size["n_rows"] // task_rows(links.sparkSession))

@@ -87,7 +87,7 @@ class MinHash:
             probed = [F.xxhash64(at, F.lit(attempt)) for attempt in range(_DIRECT_PROBES)]
             probes = [F.get(minima, F.pmod(to, F.lit(self.n_bins)).cast("int")) for to in probed]
             turns = F.transform(
-                filled, lambda value: F.struct(F.xxhash64(at, self._bin(value)), value.alias("hash"))
+                filled, lambda own: F.struct(F.xxhash64(at, self._bin(own)), own.alias("hash"))
             )
             return F.coalesce(*probes, F.array_min(turns)["hash"])
 

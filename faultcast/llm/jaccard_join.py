@@ -6,8 +6,8 @@ prefixes enumerate their subsets of two and meet under those keys, while heavy o
 inverted lists of their shingles. The boundary is the one with the least estimated cost.
 
 Candidate pairs are never rows. Sets are dealt to bounded tiles near the hub of their longest list,
-and each tile is linked in a task. Then only sets that a list holds outside its hub's group visit the
-other tiles on that list, which completes the result.
+and each tile is linked in a task. Then only sets that a list holds outside its hub's group visit
+the other tiles on that list, which completes the result.
 """
 
 from __future__ import annotations
@@ -59,8 +59,8 @@ class JaccardJoin:
     no link and no component; rows that share an id are one vertex.
 
     Unless ``every_link`` is set, links are returned only as far as they connect each component, as
-    all of them can be quadratically many. ``boundary`` overrides the cost model. ``block_bytes`` and
-    ``tile_shingles`` size the work of a task. None of the four changes a component.
+    all of them can be quadratically many. ``boundary`` overrides the cost model. ``block_bytes``
+    and ``tile_shingles`` size the work of a task. None of the four changes a component.
     """
 
     n_words: int = 5
@@ -124,7 +124,7 @@ class JaccardJoin:
         def entry(key: str, at: str, weight: int, is_active: str) -> str:
             overlap = f"size - n_own - greatest({at} - 1, 0)"
             room = f"({overlap}) * {100 + self.percent} div {self.percent} - size"
-            return f"struct({key} as key, {room} as room, {weight} as weight, {is_active} as is_active)"
+            return f"struct({key} key, {room} room, {weight} weight, {is_active} is_active)"
 
         is_heavy = f"size(prefix) > {boundary}"
         subset = entry("xxhash64(earlier, shingle)", "at", PREFIX_OVERLAP, "true")
@@ -146,7 +146,7 @@ class JaccardJoin:
         hosts = homes.selectExpr("doc_id", "size", "tile", "doc_id as group")
         if not self.every_link:
             known = hosts.join(connected_components(_to_roots(within)), "doc_id", "left")
-            hosts = known.withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id")
+            hosts = known.selectExpr("doc_id", "size", "tile", "nvl(component_id, doc_id) as group")
         visits = materialize(self._visits(sets.drop("size", "packed").join(hosts, "doc_id")))
         visited = hosts.drop("size").join(visits.select("tile", "part").distinct(), "tile")
         seats = visited.withColumn("listed", F.lit(True)).unionByName(
@@ -221,7 +221,8 @@ def _cost(boundary: int) -> Column:
 def _with_partners(postings: DataFrame, having: str, **facts: Column) -> DataFrame:
     """The postings that their lists' sizes leave a chance, with ``facts`` about those lists."""
     limits = {"smallest": F.min("size"), "roomiest": F.max("room"), "is_read": F.max("is_active")}
-    listed = with_group_facts(postings, ["key"], "doc_id", f"is_read and {having}", **facts, **limits)
+    having = f"is_read and {having}"
+    listed = with_group_facts(postings, ["key"], "doc_id", having, **facts, **limits)
     return listed.where("room >= smallest and size <= roomiest").drop(*limits)
 
 

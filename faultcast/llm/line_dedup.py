@@ -19,6 +19,7 @@ from faultcast.llm.groups import with_group_facts
 from faultcast.llm.spans import find_spans, with_content, without_spans
 from faultcast.runtime import materialize
 
+_CHUNKS = "start int, length int, fingerprint long"
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 2**61 - 1
 
@@ -61,7 +62,8 @@ class LineChunker:
             hashes.append(xxhash.xxh3_64_intdigest(line))
             rolling = (rolling * _BASE + hashes[-1] - hashes[-1 - self.window] * leaving) % _MODULUS
             n_lines, end = n_lines + 1, offset - 1
-            if n_lines == self.max_lines or n_lines >= self.min_lines and rolling % self.divisor == 0:
+            is_boundary = n_lines >= self.min_lines and rolling % self.divisor == 0
+            if is_boundary or n_lines == self.max_lines:
                 ends.append(end)
                 n_lines = 0
         return [*ends[:-1], end] if ends else []
@@ -75,7 +77,7 @@ def without_repeated_chunks(docs: DataFrame, chunker: LineChunker = LineChunker(
     (bytes). A null text stays null, one with fewer than ``min_lines`` lines is never changed, and a
     later copy of a whole document is left without words. Rows equal in id and text count once.
     """
-    chunks = materialize(find_spans(docs, chunker.chunks, "start int, length int, fingerprint long"))
+    chunks = materialize(find_spans(docs, chunker.chunks, _CHUNKS))
     suspects = with_group_facts(chunks, ["fingerprint"], "doc", "n > 1", n=F.count("*")).drop("n")
     fetched = materialize(with_content(suspects, docs))
     place = F.struct("doc", "start")

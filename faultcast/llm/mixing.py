@@ -115,7 +115,7 @@ class Mix:
         return in_order.source.select(*sources.columns, target.alias("target"))
 
     def _rounded(self, rows: DataFrame, n_nodes: int) -> DataFrame:
-        """Make ``copies`` whole. Each node of a source's tree passes up one fractional row at most."""
+        """Make ``copies`` whole. A node of a source's tree passes up one fractional row at most."""
         schema = extended_schema(rows)
         is_whole = F.col("copies") == F.floor("copies")
         settled = []
@@ -132,7 +132,9 @@ class Mix:
         return every_row.withColumn("copies", F.round("copies").cast("long"))
 
 
-def pivotal_rounding(copies: np.ndarray, size: np.ndarray, coins: np.random.Generator) -> np.ndarray:
+def pivotal_rounding(
+    copies: np.ndarray, size: np.ndarray, coins: np.random.Generator
+) -> np.ndarray:
     """Round all but one of ``copies``, keeping each one's expectation and ``copies @ size``."""
     whole = np.floor(copies)
     mass = (copies - whole) * size

@@ -58,7 +58,7 @@ class PrefixTable:
         self._last: list[int] = []
 
     def tokens(self, n_bytes: int | None = None) -> list[int]:
-        """The encoding of the first ``n_bytes``, by default of all, read backwards off the table."""
+        """The encoding of the first ``n_bytes``, by default of all."""
         last, lengths = self._last, self.vocabulary.lengths
         end = len(last) if n_bytes is None else n_bytes
         backwards = []

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the columns of the corpus jobs which do not depend on a model or a draw."""
+"""DuckDB SQL for the columns of the corpus jobs that depend on no model, vocabulary or draw."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 

@@ -61,7 +61,9 @@ class RecordFiles:
 
     folder: Folder
 
-    def write(self, docs: DataFrame, end_id: int, tokenizer_file: str = TOKENIZER_FILE) -> DataFrame:
+    def write(
+        self, docs: DataFrame, end_id: int, tokenizer_file: str = TOKENIZER_FILE
+    ) -> DataFrame:
         """Tokenize each text, append ``end_id``, write one record per row and return the manifest.
 
         ``tokenizer_file`` is one of the ``tokenizers`` library, which adds no special tokens here.
@@ -83,7 +85,8 @@ class RecordFiles:
             )
             in_order = SortedGroups.of(materialize(shards), [], "shard")
             summed = in_order.with_running_sums(end=F.col("n_tokens")).rows
-            (draft / "manifest").write(summed.selectExpr(*shards.columns, "end - n_tokens as start"))
+            manifest = summed.selectExpr(*shards.columns, "end - n_tokens as start")
+            (draft / "manifest").write(manifest)
         return self.manifest()
 
     def manifest(self) -> DataFrame:
@@ -123,7 +126,7 @@ class RecordFiles:
         return map_batches(self.index() if entries is None else entries, sequences, _SEQUENCES)
 
     def read_shuffled(self, seed: int) -> DataFrame:
-        """All records in a random order fixed by ``seed``. Only the index is sorted, not the ids."""
+        """All records in a random order fixed by ``seed``. Only the index is shuffled."""
         return self.read(self.index().orderBy(draw(seed, "epoch", "start")))
 
 

@@ -116,7 +116,9 @@ def _numbers(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint32), offsets // 4
 
 
-def _profiles(block: pa.Table, sets: ShingleSets, frequencies: np.ndarray, percent: int) -> list[dict]:
+def _profiles(
+    block: pa.Table, sets: ShingleSets, frequencies: np.ndarray, percent: int
+) -> list[dict]:
     n_shared = np.diff(arrays.offsets_of(frequencies[sets.members] > 1)[sets.offsets])
     needed = -(-sets.sizes * percent // 100)
     rows = [{"doc_id": i, "size": n} for i, n in zip(block["doc_id"].to_pylist(), sets.sizes)]

@@ -33,7 +33,7 @@ def document_key() -> Column:
 def find_spans(
     docs: DataFrame, find: Callable[[bytes], Iterable[tuple[int, ...]]], columns: str
 ) -> DataFrame:
-    """A row with its ``doc`` for each tuple of integer ``columns`` that ``find`` gives for a text."""
+    """A row, with its ``doc``, for each tuple of integer ``columns`` that ``find`` gives."""
     texts = docs.select(document_key().alias("doc"), text_bytes().alias("data"))
     names = StructType.fromDDL(columns).names
 
@@ -42,7 +42,7 @@ def find_spans(
             found = [list(find(data)) for data in batch["data"].to_pylist()]
             numbers = np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int64)
             doc = batch["doc"].take(owners(np.array(list(map(len, found)))))
-            yield pa.record_batch({"doc": doc} | dict(zip(names, numbers.reshape(-1, len(names)).T)))
+            yield pa.record_batch([doc, *numbers.reshape(-1, len(names)).T], ["doc", *names])
 
     return map_batches(texts, kernel, f"doc struct<id: long, variant: int>, {columns}")
 
@@ -65,7 +65,7 @@ def unpack(values: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 
 def with_content(spans: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``content``: the ``length`` bytes from offset ``start`` of each distinct span's ``doc``."""
+    """Add to each distinct span its ``content``: ``length`` bytes of ``doc`` from ``start``."""
 
     @F.arrow_udf("binary")
     def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -73,7 +73,7 @@ def with_content(spans: DataFrame, docs: DataFrame) -> DataFrame:
 
     def filled(data: Column) -> Column:
         return F.transform(
-            "spans", lambda span: span.withField("content", data.substr(span.start + 1, span.length))
+            "spans", lambda at: at.withField("content", data.substr(at.start + 1, at.length))
         )
 
     span = F.struct(*spans.drop("doc").columns)
@@ -87,7 +87,7 @@ def with_content(spans: DataFrame, docs: DataFrame) -> DataFrame:
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Cut the byte spans ``[start, end)``, which may overlap, out of their ``doc``.
 
-    Returns ``docs`` boxed, with the maximal ``removed`` spans, ``n_removed`` and the ``kept`` bytes.
+    Returns ``docs`` boxed, with the maximal ``removed`` spans, ``n_removed`` and ``kept`` bytes.
     """
     # Pairing the sorted starts with the sorted ends covers the same bytes, without nested spans.
     bounds = [F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")]

@@ -71,7 +71,8 @@ class Windows:
             stretch = data[base : base + _WINDOWS_AT_ONCE + overhang]
             anchors = self._anchors(stretch)
             starts = np.flatnonzero(begins_run(anchors)).tolist()
-            for start, end, at in zip(starts, [*starts[1:], len(anchors)], anchors[starts].tolist()):
+            ends = [*starts[1:], len(anchors)]
+            for start, end, at in zip(starts, ends, anchors[starts].tolist()):
                 bucket = xxh3_64_intdigest(stretch[at : at + q]) - 2**63
                 digest = xxh3_64_intdigest(stretch[start : end + overhang]) - 2**63
                 yield base + start, end + overhang - start, bucket, digest, at - start
@@ -87,7 +88,9 @@ class Windows:
         return least & 2**31 - 1
 
 
-def shared_suffixes(data: np.ndarray, column: np.ndarray, room: np.ndarray, depth: int) -> np.ndarray:
+def shared_suffixes(
+    data: np.ndarray, column: np.ndarray, room: np.ndarray, depth: int
+) -> np.ndarray:
     """The suffixes whose first ``depth`` bytes equal those of another in the same ``column``.
 
     This is bucket-pointer refinement (Schuermann and Stoye, 2007), stopped at ``depth``. Suffixes

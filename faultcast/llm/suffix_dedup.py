@@ -31,7 +31,9 @@ _BYTES_PER_CALL = 2**18
 _PART = ["bucket", "doc", "start", "lead", "content"]
 
 
-def without_repeated_strings(docs: DataFrame, length: int = 400, max_bucket: int = 1024) -> DataFrame:
+def without_repeated_strings(
+    docs: DataFrame, length: int = 400, max_bucket: int = 1024
+) -> DataFrame:
     """Remove each byte of ``text`` that a string of ``length`` bytes covers which occurs twice.
 
     All occurrences go, the first too, whether they overlap, share a document or not. Strings never
@@ -98,9 +100,8 @@ def _split(segments: DataFrame, windows: Windows, stride: int) -> DataFrame:
     all of that overlap. With a stride of 1 it is the window itself.
     """
     last_lead = f"lead - (length(content) - {windows.length})"
-    bands = segments.withColumn(
-        "low", F.expr(f"explode(sequence(int(({last_lead}) div {stride} * {stride}), lead, {stride}))")
-    )
+    lowest = f"int(({last_lead}) div {stride} * {stride})"
+    bands = segments.withColumn("low", F.expr(f"explode(sequence({lowest}, lead, {stride}))"))
     high = F.least(F.col("low") + stride - 1, F.lit(windows.n_leads - 1))
     lead, low, content = F.col("lead"), F.col("low"), F.col("content")
     own_lead = F.least(lead, high)

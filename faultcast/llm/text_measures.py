@@ -83,8 +83,10 @@ class TextMeter:
         a, b, c = (data.take(leads + i, mode="clip").astype(np.int32) for i in range(3))
         points = np.where(a < 0xE0, (a & 31) << 6 | b & 63, (a & 15) << 12 | (b & 63) << 6 | c & 63)
         letters = np.zeros((len(offsets) - 1, len(SCRIPTS) + 1), np.int64)
-        np.add.at(letters, (np.searchsorted(offsets, leads, "right") - 1, self._script_of[points]), 1)
-        letters[:, SCRIPTS.index("Latin")] += _count_per_text((data | 32) - np.uint8(97) < 26, offsets)
+        texts = np.searchsorted(offsets, leads, "right") - 1
+        np.add.at(letters, (texts, self._script_of[points]), 1)
+        is_ascii_letter = (data | 32) - np.uint8(97) < 26
+        letters[:, SCRIPTS.index("Latin")] += _count_per_text(is_ascii_letter, offsets)
         return letters[:, :-1].argmax(axis=1)
 
 

@@ -27,7 +27,9 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ.get("TOKENIZER_DIR", ""), name).read_bytes()
 
 
-def per_worker(spark: SparkSession, source: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:
+def per_worker(
+    spark: SparkSession, source: Any, build: Callable[[Any], Built]
+) -> Callable[[], Built]:
     """A function for tasks that gives ``build(source)``, built once in each Python worker.
 
     ``source`` is broadcast, so it must be plain data of a fixed size, such as a vocabulary file.
@@ -84,8 +86,8 @@ class WordCache:
         new = np.flatnonzero(place < 0)
         new = new[pc.sort_indices(words.take(new))]
         place[new] = len(self._words) + np.arange(len(new))
-        calls = [words.take(new[at:][:_WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        ids = [pa.array(self._encode(call.to_pylist()), TOKEN_IDS) for call in calls]
+        calls = [words.take(some) for some in np.array_split(new, 1 + len(new) // _WORDS_PER_CALL)]
+        ids = [pa.array(self._encode(call.to_pylist()), TOKEN_IDS) for call in calls if call]
         self._words = pa.concat_arrays([self._words, *calls])
         self._ids = pa.concat_arrays([self._ids, *ids])
         return self._ids.take(place)

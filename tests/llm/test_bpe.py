@@ -105,6 +105,7 @@ def test_the_job_digests_ids_and_bytes(spark, warehouse):
     wanted = []
     for doc in collected(read_table(spark, warehouse, "documents")):
         ids = library().encode_ordinary(doc.text)
-        digests = (hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), doc.text))
+        digested = (" ".join(map(str, ids)), doc.text)
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in digested)
         wanted.append((doc.doc_id, len(ids), *digests))
     assert collected(queries.bpe_round_trip(spark, warehouse)) == wanted

@@ -70,7 +70,8 @@ def test_held_out_labels_and_partitioning_leave_the_model_alone(spark):
 
 def test_without_labels_every_score_is_a_half(spark):
     docs = documents(spark, ["some text", None])
-    assert [row.score for row in train(docs, labels_of(spark, [])).score(docs).collect()] == [0.5] * 2
+    scored = train(docs, labels_of(spark, [])).score(docs)
+    assert [row.score for row in scored.collect()] == [0.5, 0.5]
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, warehouse):

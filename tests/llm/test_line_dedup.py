@@ -48,7 +48,7 @@ def test_later_occurrences_go(spark, monkeypatch, colliding):
             return chunks.withColumn("fingerprint", chunks.fingerprint % 2)
 
         monkeypatch.setattr(line_dedup, "find_spans", with_few_fingerprints)
-    texts = [f"{prose(seed, 9 * seed)}\né{PASSAGE}\n{prose(-seed - 50, 20)}" for seed in range(1, 9)]
+    texts = [f"{prose(n, 9 * n)}\né{PASSAGE}\n{prose(n + 50, 20)}" for n in range(1, 9)]
     texts += [texts[2], "again\n\n" * 90, prose(77, 100_000), *ODD_TEXTS, *ODD_TEXTS]
     rows = collected(without_repeated_chunks(with_clashes(documents(spark, texts))))
     assert [row.text for row in rows] == list(by_walking(texts))

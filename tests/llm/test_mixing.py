@@ -33,7 +33,8 @@ def assert_on_target(rows):
     order = sorted(sizes, key=lambda source: (source is None, source))
     targets = by_resharing(sizes, dict(zip(order, cycle((5, 2, 1)))))
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.copies - row.target / row.source_size) < 1 if row.size else row.copies == 0
         assert abs(taken[row.source] - row.target) <= longest[row.source] / 2 + 1e-6
 

@@ -31,7 +31,8 @@ def test_the_job_counts_like_sql_and_keeps_good_documents(spark, warehouse):
 
 
 def test_odd_texts_count_like_sql(spark, tmp_path):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "a b c d a b c\n#<>\n \n#<>\n \n#<>\r\n#<>", "x x x x", prose(1, 3000)]
+    repeats = ["a b c d a b c\n#<>\n \n#<>\n \n#<>\r\n#<>", "x x x x"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *repeats, prose(1, 3000)]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     assert_counts_match_sql(spark, str(tmp_path))
 
@@ -47,7 +48,8 @@ def test_fertility_is_that_of_the_words(spark):
         assert row.chars_per_token * len(ids) == pytest.approx(row.word_chars)
         assert row.fallback_share * len(ids) == pytest.approx(sum(map(pieces.is_byte, ids)))
         assert row.token_entropy == pytest.approx(-sum(p * math.log2(p) for p in shares))
-    assert [row.script for row in rows[-6:]] == ["Cyrillic", "Greek", "Other", "Han", "Other", "Latin"]
+    scripts = [row.script for row in rows[-6:]]
+    assert scripts == ["Cyrillic", "Greek", "Other", "Han", "Other", "Latin"]
 
 
 def test_each_band_rejects_its_kind_of_junk(spark):
@@ -55,12 +57,14 @@ def test_each_band_rejects_its_kind_of_junk(spark):
     undecodable = " ".join(word + "" for word in words(1, 200))
     spelled_out = " ".join("7".join(word) for word in words(2, 200))
     barred = " | ".join(words(3, 200))
-    few_words = " ".join(random.Random(0).choices("ab ad am an as at be by do go the and".split(), k=200))
+    vocabulary = "ab ad am an as at be by do go the and".split()
+    few_words = " ".join(random.Random(0).choices(vocabulary, k=200))
     texts = [undecodable, spelled_out, "too short", barred, barred, few_words]
     docs = documents(spark, texts + [prose(seed, 200) for seed in range(60)])
     docs = with_clashes(docs.withColumn("lang", F.when(docs.doc_id != 4, "en")))
     measured = with_measures(docs).checkpoint()
-    reasons = [row.rejected_by for row in collected(with_verdicts(measured, language_bands(measured)))]
+    judged = with_verdicts(measured, language_bands(measured))
+    reasons = [row.rejected_by for row in collected(judged)]
     assert reasons[:4] == ["fallback_share", "chars_per_token", "base", "chars_per_token"]
     assert reasons[4] is None, "without a language, only the script's wide band applies"
     assert reasons[5:] == ["token_entropy"] + [None] * 60

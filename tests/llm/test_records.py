@@ -10,7 +10,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from faultcast.llm import queries
-from faultcast.llm.records import TOKENIZER_FILE, CorruptRecordError, RecordFiles, framed, read_payload
+from faultcast.llm.records import (
+    TOKENIZER_FILE,
+    CorruptRecordError,
+    RecordFiles,
+    framed,
+    read_payload,
+)
 from faultcast.llm.word_cache import read_vocabulary
 from faultcast.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, collected, documents, prose, with_clashes
@@ -18,7 +24,8 @@ from tests.llm.corpus import ODD_TEXTS, collected, documents, prose, with_clashe
 
 def expected(rows, tokenizer_file=TOKENIZER_FILE, end_id=2):
     tokenizer = Tokenizer.from_buffer(read_vocabulary(tokenizer_file))
-    lists = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
+    encoded = (tokenizer.encode(text or "", add_special_tokens=False) for _, text in rows)
+    lists = [[*encoding.ids, end_id] for encoding in encoded]
     return [
         (doc_id, start, ids, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
         for (doc_id, _), ids, start in zip(rows, lists, accumulate(map(len, lists), initial=0))
@@ -43,7 +50,9 @@ def test_every_flipped_or_missing_byte_is_noticed():
                 read_payload(pa.BufferReader(damaged), 0)
 
 
-@pytest.mark.parametrize("tokenizer_file, end_id", [(TOKENIZER_FILE, 2), ("word_bpe_49k.json", 70_000)])
+@pytest.mark.parametrize(
+    "tokenizer_file, end_id", [(TOKENIZER_FILE, 2), ("word_bpe_49k.json", 70_000)]
+)
 def test_odd_rows_come_back_in_order_or_shuffled(spark, output, tokenizer_file, end_id):
     texts = [*ODD_TEXTS, "a  <|endoftext|> b", prose(1, 20_000)]
     rows = [(None, "nameless"), (-(2**63), "a"), (-5, "a"), (-5, "a"), (-5, "b"), *enumerate(texts)]

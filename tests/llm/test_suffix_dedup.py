@@ -53,7 +53,8 @@ def test_excerpts_of_shared_passages(spark, length, max_bucket):
     ]
     exact, just_short, halves = prose(50, 90)[:400], prose(51, 90)[:399], prose(52, 120)[:600]
     texts += [f"<{exact}>", f"[{exact}]", f"<{just_short}>", f"[{just_short}]"]
-    texts += [halves, halves[:300], halves[300:], "z" * 400, "y" * 401, prose(53, 70) * 2, *ODD_TEXTS]
+    texts += [halves, halves[:300], halves[300:], "z" * 400, "y" * 401, prose(53, 70) * 2]
+    texts += ODD_TEXTS
     found = without_repeated_strings(documents(spark, texts), length, max_bucket)
     assert results(found) == list(by_counting(texts, length))
 
@@ -64,7 +65,8 @@ def test_long_texts_repeated_rows_and_missing_ids(spark):
     ids, texts = zip(*rows)
     found = without_repeated_strings(with_clashes(documents(spark, texts, ids))).checkpoint()
     assert results(found) == list(by_counting(texts, 400))
-    assert [row.text for row in collected(found)] == ["", long[:261_900] + long[262_700:], "", "", None]
+    shortened = long[:261_900] + long[262_700:]
+    assert [row.text for row in collected(found)] == ["", shortened, "", "", None]
 
 
 def test_no_documents(spark):

@@ -41,7 +41,8 @@ LOG = [
 
 def test_a_log_becomes_intervals(spark):
     intervals = validity_intervals(entries_of(spark, LOG))
-    assert tuples(intervals.selectExpr("pattern", "day(valid_from)", "day(valid_to)", "action")) == [
+    in_days = intervals.selectExpr("pattern", "day(valid_from)", "day(valid_to)", "action")
+    assert tuples(in_days) == [
         ("bad.example", 2, 5, "block"),
         ("bad.example", 5, 8, "remove"),
         ("bad.example", 8, 10, "block"),
@@ -66,7 +67,7 @@ def test_captures_are_judged_as_of_their_fetch(spark):
         (None, 3, False),
         ("", 3, False),
     ]
-    captures = with_clashes(captures_of(spark, cases)).selectExpr("*", "0 as moment", "0 as blocked")
+    captures = with_clashes(captures_of(spark, cases)).selectExpr("*", "0 moment", "0 blocked")
     rows = collected(with_url_verdicts(captures, entries_of(spark, LOG)))
     assert [row.blocked for row in rows] == [blocked for *_, blocked in cases]
     assert (rows[13].matched_list, rows[13].matched_pattern) == (None, "bad.example/ok")
