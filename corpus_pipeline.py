@@ -33,10 +33,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated chunks of lines and update ``n_chars``. A document that loses all words goes."""
-    others = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")).withColumn(
-        "row", F.col("row").withField("text", F.lit(""))
-    )
-    left = without_repeated_chunks(others).where((F.col("n_removed") == 0) | F.rlike("text", F.lit(WORD)))
+    rows = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+    is_left = (F.col("n_removed") == 0) | F.col("text").rlike(WORD)
+    left = without_repeated_chunks(rows).where(is_left)
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
