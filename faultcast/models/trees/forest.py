@@ -15,7 +15,6 @@ from faultcast.models.trees.groves import Stand, mean_shares, share_sums, stands
 from faultcast.models.trees.settings import Growth, Shape
 from faultcast.models.trees.trunk import NODE
 from faultcast.operators.blocks import map_batches, map_groups
-from faultcast.operators.joins import Lookup
 from faultcast.runtime import materialize, measured
 from faultcast.schema import SEED
 
@@ -45,8 +44,8 @@ class TreeLearner:
         """Likewise for ``score_shapes``: the rows go to the tasks in which their branches grow."""
         _require_contained(shapes, self.growth.shape.n_trees)
         sums = [
-            materialize(share_sums(rows, stand.groves, stand.trunks, stand.points, shapes, stand.grow))
-            for stand in stands(examples, self.growth)
+            materialize(share_sums(rows, groves, trunks, points, shapes, grow))
+            for groves, trunks, points, _, grow in stands(examples, self.growth)
         ]
         return mean_shares(sums, shapes)
 

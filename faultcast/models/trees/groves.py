@@ -56,7 +56,8 @@ def stands(examples: DataFrame, growth: Growth) -> Iterator[Stand]:
         points = _in_every_grove(small.join(examples)).selectExpr(
             *NODE, "n_groves", "row_id", "features", "1 as n_rows", "label as n_defective"
         )
-        yield Stand(_groves(forests, n_trees), no_splits(spark), points, small.facts["n_points"], grow)
+        groves = _groves(forests, n_trees)
+        yield Stand(groves, no_splits(spark), points, small.facts["n_points"], grow)
 
     if most > limit:
         forests = sizes.where(f"count > {limit}").withColumn("n_groves", F.lit(n_trees))

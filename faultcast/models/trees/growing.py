@@ -69,7 +69,7 @@ def grow_branches(points: pa.Table, trees: Sequence[int], growth: Growth) -> pa.
         if growth.randomised and "row_id" in points.column_names:
             times = times_drawn(growth.seed, batch, points["row_id"].to_numpy())
             times[~times.any(axis=1)] = 1
-        samples = np.array([[np.bincount(merged, own * count) for count in counts] for own in times])
+        samples = np.array([[np.bincount(merged, own * n) for n in counts] for own in times])
         keys = node_keys(growth.seed, batch, path)
         grown = _grow(values, ranks[firsts], samples, keys, len(path), growth)
         branches.append(grown.append_column("tree", pa.array(batch)))
@@ -160,7 +160,8 @@ def _best_cuts(
         both_sides[:, ends - 1] = np.inf
         gain = np.square(left.imag * rows - left.real * defective) / both_sides
         gain[:, :-1] *= ordered[:, 1:] != ordered[:, :-1]
-        is_best = gain == np.repeat(np.maximum.reduceat(gain, starts, axis=1), nodes["size"], axis=1)
+        greatest = np.maximum.reduceat(gain, starts, axis=1)
+        is_best = gain == np.repeat(greatest, nodes["size"], axis=1)
         place = np.maximum.reduceat(is_best * places, starts, axis=1)
         at = place + len(places) * np.arange(len(slots))[:, None]
         around = (_low_bits(ordered.take(at + side, mode="clip"), rank_bits) for side in (0, 1))

@@ -4,7 +4,7 @@
 node is named by its ``path`` from the root in ``L`` and ``R``. Its ``lineage`` lists those two
 counts for every node from the root down to itself.
 
-The best split is exact, but only the values near it are sorted. A first scan counts points in coarse
+The best split is exact, but only values near it are sorted. A first scan counts points in coarse
 bins. The Gini gain is convex in the class counts to the left, so no cut within a bin beats taking
 all of one class of that bin and none of the other. A second scan counts value by value where this
 bound reaches the best cut between bins (Alsabti, Ranka and Singh, "CLOUDS", KDD 1998).
@@ -170,7 +170,7 @@ def _promising_ranges(trials: DataFrame, edges: Lookup) -> Lookup:
 
 
 def _best_splits(points: DataFrame, ranges: Lookup) -> DataFrame:
-    """Per node, the cut with the greatest gain; ties go to the earlier turn, then the higher cut."""
+    """Per node, the cut with the greatest gain; ties go to the earlier turn and the higher cut."""
     clamped = F.expr("greatest(low, least(features[slot], high)) as value")
     tallies = materialize(
         ranges.join(points)
@@ -194,7 +194,8 @@ def _best_splits(points: DataFrame, ranges: Lookup) -> DataFrame:
         f"value + {ACROSS_GAP}D * (above - value) as middle",
         "if(middle < above, middle, value) as threshold",
     )
-    best = top_rows(rated.where("gain > 0"), NODE, ["round", F.desc("gain"), "turn", F.desc("value")], 1)
+    best_first = ["round", F.desc("gain"), "turn", F.desc("value")]
+    best = top_rows(rated.where("gain > 0"), NODE, best_first, 1)
     return best.drop(*(f"n_{count}" for count in _COUNTS))
 
 

@@ -14,6 +14,7 @@ TIE_SCALE = 1e9
 
 FOUND = "_found array<struct<neighbour_id long, neighbour_label int, distance double>>"
 
+_NEIGHBOUR = ["neighbour_id", "neighbour_label", "distance"]
 _PAIRS_AT_ONCE = 2**19
 
 
@@ -39,7 +40,7 @@ def search_cell(k: int, probes: pa.Table, cell: pa.Table) -> pa.Table:
 
     probe, point, distance = map(np.concatenate, zip(*found, strict=True))
     ids, labels = (cell[name].take(point).combine_chunks() for name in ("row_id", "label"))
-    neighbours = pa.record_batch({"neighbour_id": ids, "neighbour_label": labels, "distance": distance})
+    neighbours = pa.record_batch([ids, labels, distance], _NEIGHBOUR)
     lists = array_column(neighbours.to_struct_array(), np.bincount(probe, minlength=len(radii)))
     return with_arrays(probes, radius=radii, _found=lists)
 

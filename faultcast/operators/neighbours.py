@@ -66,7 +66,8 @@ class NeighbourSearch:
 
         def searched(probes: DataFrame, *kept: str) -> DataFrame:
             schema = extended_schema(probes.select(*_VECTOR, *kept), FOUND)
-            return map_with_partner(probes, cells.points, CELL, partial(search_cell, needed), schema)
+            kernel = partial(search_cell, needed)
+            return map_with_partner(probes, cells.points, CELL, kernel, schema)
 
         unbounded = vectors.withColumns({"row_id": F.col("_digest"), "radius": F.lit(math.inf)})
         at_home = materialize(cells.locate(unbounded))
@@ -77,7 +78,8 @@ class NeighbourSearch:
         visits = cells.locate(leaving, within=F.col("radius") * self.reach).where("cell != home")
         lists = searched(visits).union(bounded.select(*_VECTOR, "_found"))
         pairs = lists.select(*_VECTOR, F.explode("_found").alias("n"))
-        best = top_rows(pairs, _VECTOR, [F.rint(pairs.n.distance * TIE_SCALE), "n.neighbour_id"], needed)
+        nearest_first = [F.rint(F.col("n.distance") * TIE_SCALE), "n.neighbour_id"]
+        best = top_rows(pairs, _VECTOR, nearest_first, needed)
         in_order = F.expr("sort_array(collect_list(struct(rank, n))).n as _found")
         return best.groupBy(*_VECTOR).agg(in_order)
 

@@ -43,7 +43,7 @@ def synthetic_rows(
     minority = SortedGroups.of(_minority(prepared, shortfalls), ["fit_id"], "row_id")
     bases = minority.numbered("place").rows.select(*_EXAMPLE, "place")
     graph = NeighbourSearch(k, reach, exclude_self=True).join(bases, minority.source)
-    segments = graph.selectExpr("fit_id", "place", "rank", "label", "row_id base_id", "neighbour_id")
+    segments = graph.drop("distance", "neighbour_label").withColumnRenamed("row_id", "base_id")
 
     draws = _numbered_up_to(shortfalls.table, "n_missing").select(
         "fit_id",

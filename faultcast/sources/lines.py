@@ -51,8 +51,8 @@ def stream_text(spark: SparkSession, path: str, file_format: str) -> DataFrame:
 def with_quoted_breaks(lines: DataFrame) -> DataFrame:
     """Join the lines of each CSV record that has line breaks within quotes, under its first number.
 
-    Such a record begins and ends at a line with an odd number of quotes. Only those lines are put in
-    order, so unlike with Spark's multi-line mode, a huge file is still read by many tasks.
+    Such a record begins and ends at a line with an odd number of quotes. Only those lines are put
+    in order, so unlike with Spark's multi-line mode, a huge file is still read by many tasks.
     """
     n_quotes = F.length("line_text") - F.length(F.replace("line_text", F.lit('"')))
     odd, size = measured(lines.where(n_quotes % 2 == 1).drop("line_text"), n_rows=F.count("*"))
@@ -64,7 +64,8 @@ def with_quoted_breaks(lines: DataFrame) -> DataFrame:
     spans, found = measured(spans, runaway=F.expr(f"min(if({is_runaway}, line_no, null))"))
     if found["runaway"] is not None:
         raise DataError(f"A quote in line {found['runaway']} of a CSV file is never closed")
-    members = spans.selectExpr("file_id", "line_no as first", "explode(sequence(line_no, last)) line_no")
+    each_line = "explode(sequence(line_no, last)) as line_no"
+    members = spans.selectExpr("file_id", "line_no as first", each_line)
     continued = Lookup(members, ["file_id", "line_no"])
     texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text
     records = continued.join(lines).groupBy("file_id", "first").agg(F.array_join(texts, "\n"))

@@ -90,7 +90,8 @@ def test_fields_reach_the_csv_unchanged_whatever_they_hold(spark, output):
     (part,) = Path(output.path).rglob("*.csv")
     with part.open(newline="") as text:
         assert list(filter(None, csv.reader(text))) == [["loc", "defects"], *records]
-    assert tuples(converted_records(output), "record_no", "fields")[1:] == list(enumerate(records, 1))
+    _, *read_back = tuples(converted_records(output), "record_no", "fields")
+    assert read_back == list(enumerate(records, 1))
 
 
 def test_a_stopped_run_keeps_the_groups_of_files_that_it_finished(spark, output, monkeypatch):
@@ -99,7 +100,7 @@ def test_a_stopped_run_keeps_the_groups_of_files_that_it_finished(spark, output,
     with settings(spark, {BATCH_BYTES: 2 * len(text)}):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
             patch.setattr(
-                Folder, "write", lambda to, *rest: 1 / 0 if "batch=1" in to.path else write(to, *rest)
+                Folder, "write", lambda to, rows: 1 / 0 if "batch=1" in to.path else write(to, rows)
             )
             convert_arff(lines, output)
         first_group = written_files(output)
@@ -196,7 +197,7 @@ def test_an_odd_spelling_costs_one_value_and_not_its_column(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("text", "complaint"),
-    [('a,b\n1,"x\n2,y\n', "never closed"), ("a,a\n1,2\n", "twice"), ('"a"b\n1\n', "broken quoting")],
+    [('a,b\n1,"x\n2,y\n', "never closed"), ("a,a\n1,2\n", "twice"), ('"a"b\n1\n', "quoting")],
 )
 def test_a_csv_file_that_cannot_be_understood_is_refused(spark, tmp_path, text, complaint):
     (tmp_path / "a.csv").write_text(text)

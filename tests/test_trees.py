@@ -77,7 +77,7 @@ def test_every_split_is_the_best_and_every_leaf_beyond_improvement(spark, task_r
         assert achieved == pytest.approx(best_decrease(rows, own), abs=1e-9)
 
 
-@pytest.mark.parametrize("learner", [DecisionTree(), RandomForest(Shape(7))], ids=["tree", "forest"])
+@pytest.mark.parametrize("learner", [DecisionTree(), RandomForest(Shape(7))], ids=["one", "forest"])
 def test_the_model_is_the_same_wherever_its_nodes_are_split(spark, monkeypatch, learner):
     monkeypatch.setattr("faultcast.models.trees.trunk._BINS", 8)
     monkeypatch.setattr("faultcast.models.trees.groves._WAVES_PER_BATCH", 2)
