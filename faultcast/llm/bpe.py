@@ -1,19 +1,21 @@
-"""Byte-level BPE encoding and decoding of a corpus. Neither moves a row."""
+"""Byte-level BPE encoding and decoding of a corpus. No row is moved."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.llm.arrays import bounded_slices
+from faultcast.llm.arrays import bounded_slices, raw_bytes
 from faultcast.llm.columns import valid_text
 from faultcast.llm.prefix_table import PrefixTable, Vocabulary, parse_ranks
-from faultcast.llm.word_cache import WordCache, per_worker, read_vocabulary
+from faultcast.llm.word_cache import TOKEN_IDS, WordCache, is_safe_cut, per_worker, read_vocabulary
 
 # The split pattern of the public byte-level vocabularies. No token reaches across two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,6 +57,41 @@ def with_decoded(sequences: DataFrame, rank_file: str = RANK_FILE) -> DataFrame:
     return sequences.withColumn("decoded", decode("token_ids"))
 
 
+def with_revised_token_ids(docs: DataFrame, rank_file: str = RANK_FILE) -> DataFrame:
+    """Bring ``token_ids``, the encoding of an earlier version of ``text``, up to date.
+
+    The result equals that of :func:`with_token_ids`, but only the words from the first change to
+    the last are encoded. So appending to a long text costs little. Null ids count as none.
+    """
+    spark, source = docs.sparkSession, read_vocabulary(rank_file)
+    cache = per_worker(spark, source, _cached_encoder)
+    vocabulary = per_worker(spark, source, _tokens_by_id)
+
+    @F.arrow_udf("array<int>")
+    def revise(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, lists in batches:
+            for rows in bounded_slices(texts):
+                old = (ids.values or pa.array([], pa.int32()) for ids in lists[rows])
+                new = texts[rows].cast(pa.binary()).to_pylist()
+                parts = [_around_change(*row, vocabulary()) for row in zip(old, new)]
+                middles = cache().encode_texts(pa.array([part[1] for part in parts]))
+                joined = ([a, ids.values, b] for (a, _, b), ids in zip(parts, middles))
+                yield pa.array(map(np.concatenate, joined), TOKEN_IDS)
+
+    return docs.withColumn("token_ids", revise(valid_text(), "token_ids"))
+
+
+def _around_change(ids: pa.Array, new: bytes, tokens: pa.Array) -> tuple[pa.Array, bytes, pa.Array]:
+    """The old ids that still begin the new text, the bytes that follow, and the ids that end it."""
+    old, offsets = raw_bytes(tokens.take(ids))
+    n_before = len(os.path.commonprefix((old.tobytes(), new)))
+    n_after = len(os.path.commonprefix((old[n_before:][::-1].tobytes(), new[n_before:][::-1])))
+    head = np.flatnonzero(is_safe_cut(old[:n_before])).max(initial=0)
+    tail = n_after - np.flatnonzero(is_safe_cut(old[len(old) - n_after :])).min(initial=n_after)
+    first, last = np.searchsorted(offsets, [head, len(old) - tail])
+    return ids[:first], new[head : len(new) - tail], ids[last:]
+
+
 def _cached_encoder(rank_file: bytes) -> WordCache:
     vocabulary = Vocabulary(parse_ranks(rank_file))
     split = regex.compile(SPLIT_PATTERN).findall

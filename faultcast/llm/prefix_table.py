@@ -73,10 +73,15 @@ class PrefixTable:
         self._fill(len(self.data))
 
     def rewrite(self, data: bytes) -> None:
-        """Take other bytes, keeping the entries of the prefix that they share with the old ones."""
-        del self._last[len(os.path.commonprefix((self.data, data))) :]
-        self.data = data
-        self._fill(len(data))
+        """Take other bytes, keeping the entries that the change from the old ones leaves valid."""
+        start = len(os.path.commonprefix((self.data, data)))
+        if len(data) - start > self.vocabulary.longest:
+            n_after = len(os.path.commonprefix((self.data[start:][::-1], data[start:][::-1])))
+            self.replace(start, len(self.data) - n_after, data[start : len(data) - n_after])
+        else:
+            self.data = data[:start]
+            del self._last[start:]
+            self.append(data[start:])
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Replace ``data[start:end]``, and return the number of entries that had to be computed.

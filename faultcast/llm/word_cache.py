@@ -45,6 +45,19 @@ def per_worker(
     return built
 
 
+def is_safe_cut(data: np.ndarray) -> np.ndarray:
+    """For each offset, the end included, whether both sides can be tokenized on their own.
+
+    The byte-level split pattern starts a new match at every space that is not inside a run of white
+    space. Those are taken for which an ASCII neighbour proves this.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    after_visible = data[:-2] - np.uint8(33) < 94
+    before_letter = (data[2:] | 32) - np.uint8(97) < 26
+    is_cut[1:-2] = (data[1:-1] == 32) & (after_visible | before_letter)
+    return is_cut
+
+
 class WordCache:
     """Remembers the ids that ``encode`` gave for byte strings, up to a fixed amount of memory."""
 
@@ -60,16 +73,9 @@ class WordCache:
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(counts)), ids.values)
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of whole texts, for a tokenizer with the byte-level split pattern.
-
-        That pattern always starts a new match at a space that is not inside a run of white space.
-        Texts are cut only where an ASCII neighbour proves this.
-        """
+        """The ids of whole texts, for a tokenizer with the byte-level split pattern."""
         data, offsets = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        after_visible = data[:-2] - np.uint8(33) < 94
-        before_letter = (data[2:] | 32) - np.uint8(97) < 26
-        is_cut[1:-2] = (data[1:-1] == 32) & (after_visible | before_letter)
+        is_cut = is_safe_cut(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return self.encode_words(binary_array(data, cuts), np.diff(np.searchsorted(cuts, offsets)))

@@ -1,6 +1,7 @@
 """Byte-pair encoding by prefixes, against the tiktoken library."""
 
 import hashlib
+import random
 from functools import cache
 
 import pyarrow as pa
@@ -10,7 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from faultcast.llm import queries
-from faultcast.llm.bpe import RANK_FILE, SPLIT_PATTERN, with_decoded, with_token_ids
+from faultcast.llm.bpe import (
+    RANK_FILE,
+    SPLIT_PATTERN,
+    with_decoded,
+    with_revised_token_ids,
+    with_token_ids,
+)
 from faultcast.llm.prefix_table import PrefixTable, Vocabulary, parse_ranks
 from faultcast.llm.word_cache import WordCache, read_vocabulary
 from faultcast.sources.tables import read_table
@@ -57,6 +64,8 @@ def test_an_edit_is_encoded_anew_only_nearby(start, n_replaced, new):
     n_computed = table.replace(start, start + n_replaced, new)
     assert table.tokens() == merged(old[:start] + new + old[start + n_replaced :])
     assert n_computed <= len(new) + 2 * vocabulary().longest
+    table.rewrite(old)
+    assert table.tokens() == merged(old)
 
 
 def test_tokens_that_no_merge_reaches_are_never_chosen():
@@ -93,6 +102,17 @@ def test_odd_texts_encode_like_the_library_and_decode_again(spark, rank_file):
         assert row.decoded == (text or "").encode()
 
 
+def test_revised_ids_equal_those_of_encoding_afresh(spark):
+    pick, rows = random.Random(0), [("new", None), (None, [64]), ("a", [64])]
+    for seed in range(300):
+        old = prose(seed, pick.randrange(12)).replace("ka", " ").replace("lo", "é'")
+        start, end = sorted(pick.choices(range(len(old) + 1), k=2))
+        new = old[:start] + "".join(pick.choices(" \nsé", k=pick.randrange(4))) + old[end:]
+        rows.append((new, library().encode_ordinary(old)))
+    revised = with_revised_token_ids(frame(spark, rows, "text string, token_ids array<int>"))
+    assert revised.collect() == [(text, library().encode_ordinary(text or "")) for text, _ in rows]
+
+
 def test_broken_bytes_and_unknown_ids(spark):
     broken = spark.sql("select cast(x'61ff' as string) as text")
     assert with_decoded(with_token_ids(broken)).first().decoded == "a�".encode()
