@@ -23,7 +23,7 @@ _MAX_GROVES = 8
 _WORK_PER_GROVE = 2**15
 
 # A node is split further only to occupy idle cores while it has more rows than this.
-_SMALLEST_LIMIT = 2**14
+_SMALLEST_LIMIT = 2**15
 
 # Trees with a trunk are handled in batches whose copies of the rows fill so many waves of tasks.
 _WAVES_PER_BATCH = 16
