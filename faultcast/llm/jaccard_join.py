@@ -40,9 +40,9 @@ class Matches(NamedTuple):
     """The result of a join.
 
     ``documents`` has ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
-    reach. ``links`` has ``doc_id``, ``other_id`` and ``similarity``: a link from each document to
-    the first with an equal set, and links between those firsts. ``boundary`` is the longest prefix
-    that counted as light.
+    reach; also ``n_links`` if every link was asked for. ``links`` has ``doc_id``, ``other_id`` and
+    ``similarity``: a link from each document to the first with an equal set, and links between
+    those firsts. ``boundary`` is the longest prefix that counted as light.
     """
 
     documents: DataFrame
@@ -91,13 +91,16 @@ class JaccardJoin:
         )
         found = self._links(keyed, n_tiles=math.ceil((totals["load"] or 1) / self.tile_shingles))
 
-        equal = contenders.select("doc_id", "digest")
-        copies = with_group_facts(equal, ["digest"], "doc_id", other_id=F.min("doc_id"))
-        copies = copies.where("doc_id != other_id").select("doc_id", "other_id")
+        facts = {"other_id": F.min("doc_id"), "n_equal": F.count("*")}
+        members = with_group_facts(contenders["doc_id", "digest"], ["digest"], "doc_id", **facts)
+        copies = members.where("doc_id != other_id").select("doc_id", "other_id")
         components = connected_components(_to_roots(found).union(copies))
         documents = sets.join(components.hint("merge"), "doc_id", "left").selectExpr(
             "doc_id", "size as n_shingles", "coalesce(component_id, doc_id) as component_id"
         )
+        if self.every_link:
+            counts = _link_counts(members, found.select("doc_id", "other_id").distinct())
+            documents = documents.join(counts, "doc_id", "left").fillna(0, "n_links")
         links = found.drop("root").union(copies.withColumn("similarity", F.lit(1.0)))
         return Matches(documents, links.distinct(), boundary)
 
@@ -226,6 +229,15 @@ def _with_partners(postings: DataFrame, having: str, **facts: Column) -> DataFra
     return listed.where("room >= smallest and size <= roomiest").drop(*limits)
 
 
+def _link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """How many documents each links with, from the links between the firsts of equal sets."""
+    sizes = members.where("doc_id = other_id").selectExpr("doc_id as partner", "n_equal").distinct()
+    ends = links.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) as (other_id, partner)")
+    unequal = ends.join(sizes, "partner").groupBy("other_id").agg(F.sum("n_equal").alias("n_other"))
+    n_links = F.expr("max(n_equal - 1 + zeroifnull(n_other)) as n_links")
+    return members.join(unequal, "other_id", "left").groupBy("doc_id").agg(n_links)
+
+
 def _to_roots(links: DataFrame) -> DataFrame:
     """Both ends of each link, tied to their tile's root, which keeps paths short."""
     return links.select(F.explode(F.array("doc_id", "other_id")), "root")

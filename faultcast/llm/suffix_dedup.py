@@ -4,7 +4,7 @@ A suffix array of the corpus would take eight times its size. It is enough to kn
 share a bucket at the wanted depth, so only buckets with company are ever refined:
 
 1. Suffixes are bucketed by a q-gram, some hundred neighbours to a row (see ``suffix_buckets``).
-2. Rows with equal bytes are combined, and buckets with one row are finished.
+2. Rows whose bytes have the same hash are combined, and buckets with one row are finished.
 3. The others fetch their bytes. Those too large for a task are split by longer q-grams.
 4. Tasks finish the buckets by bucket-pointer refinement.
 """
