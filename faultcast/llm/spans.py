@@ -67,10 +67,6 @@ def unpack(values: pa.Array | pa.ChunkedArray) -> pa.Array:
 def with_content(spans: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each distinct span its ``content``: ``length`` bytes of ``doc`` from ``start``."""
 
-    @F.arrow_udf("binary")
-    def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(unpack, _in_small_batches(batches))
-
     def filled(data: Column) -> Column:
         return F.transform(
             "spans", lambda at: at.withField("content", data.substr(at.start + 1, at.length))
@@ -80,24 +76,30 @@ def with_content(spans: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = spans.groupBy("doc").agg(F.collect_set(span).alias("spans"))
     texts = docs.select(document_key().alias("doc"), packed(text_bytes()).alias("packed"))
     found = top_rows(texts.join(wanted.hint("merge"), "doc"), ["doc"], [F.size("spans")], 1)
-    readable = found.select("doc", "spans", unpacked("packed").alias("data"))
+    readable = found.select("doc", "spans", _unpacked("packed").alias("data"))
     return readable.select("doc", F.inline(let(F.col("data"), filled)))
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Cut the byte spans ``[start, end)``, which may overlap, out of their ``doc``.
 
-    Returns ``docs`` boxed, with the maximal ``removed`` spans, ``n_removed`` and ``kept`` bytes.
+    Returns ``docs`` boxed, with any text emptied, next to the maximal ``removed`` spans,
+    ``n_removed`` and the ``kept`` bytes.
     """
     # Pairing the sorted starts with the sorted ends covers the same bytes, without nested spans.
-    bounds = [F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")]
+    bounds = [F.sort_array(F.col("spans")[name]).alias(name) for name in ("start", "end")]
+    listed = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     merged = let(F.arrays_zip("start", "end"), _merged)
-    per_doc = spans.groupBy("doc").agg(*bounds).select("doc", merged.alias("removed"))
-    rows = boxed(docs, doc=document_key()).join(per_doc.hint("merge"), "doc", "left")
-    n_bytes = F.octet_length("row.text")
-    within_text = F.transform("removed", lambda s: s.withField("end", F.least(s.end, n_bytes)))
-    rows = rows.withColumn("removed", F.coalesce(within_text, F.array()))
-    removed = F.col("removed")
+    per_doc = listed.select("doc", *bounds).select("doc", merged.alias("removed"))
+
+    rows = boxed(docs, doc=document_key(), packed=packed(text_bytes()))
+    rows = rows.withColumn("row", F.col("row").withField("text", F.left("row.text", F.lit(0))))
+    rows = rows.join(per_doc.hint("merge"), "doc", "left").withColumn("data", _unpacked("packed"))
+    within_text = let(
+        F.length("data"),
+        lambda end: F.transform("removed", lambda at: at.withField("end", F.least(at.end, end))),
+    )
+    rows, removed = rows.withColumn("removed", F.coalesce(within_text, F.array())), F.col("removed")
 
     def between_spans(data: Column) -> Column:
         starts = F.array_prepend(removed["end"], 0)
@@ -105,11 +107,19 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         pieces = F.zip_with(starts, ends, lambda a, b: data.substr(a + 1, b - a).cast("string"))
         return F.array_join(pieces, "").cast("binary")
 
-    kept = let(F.coalesce("row.text", F.lit("")).cast("binary"), between_spans)
-    n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    kept = let(F.col("data"), between_spans)
+    n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, at: n + at.end - at.start)
     return rows.select("row", "removed", n_removed.alias("n_removed"), kept.alias("kept"))
 
 
+def _unpacked(column: str) -> Column:
+    @F.arrow_udf("binary")
+    def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(unpack, _in_small_batches(batches))
+
+    return unpacked(column)
+
+
 def _merged(spans: Column) -> Column:
     def opens(span: Column, at: Column) -> Column:
         return (at == 0) | (span.start > F.get(spans, at - 1).end)
