@@ -68,7 +68,7 @@ class JaccardJoin:
     every_link: bool = False
     boundary: int | None = None
     block_bytes: int = 2**22
-    tile_shingles: int = 2**19
+    tile_shingles: int = 2**17
 
     def __post_init__(self) -> None:
         if self.n_words < 1 or not 50 < self.percent <= 100:

@@ -1,4 +1,4 @@
-"""Shingle sets of documents, and their rarest shingles by exact counts over the whole corpus.
+"""Shingle sets of documents, and their rarest shingles by counts over the whole corpus.
 
 Order all shingles by how many documents have them. Two sets that are similar enough, and not equal,
 then share at least two shingles within their prefixes: the first ``size - needed overlap + 2``. A
@@ -23,6 +23,7 @@ from faultcast.llm.columns import text_bytes
 from faultcast.llm.groups import dealt_to
 from faultcast.llm.spans import packed, unpack
 
+_LEVELS_PER_DOUBLING = 8
 _PROFILES = (
     "doc_id long, size long, digest binary, packed binary, n_own long, prefix array<long>, "
     "centrality double, list_reads double, subset_reads double"
@@ -59,7 +60,7 @@ def profiles(docs: DataFrame, n_words: int, percent: int, block_bytes: int) -> D
     (``n_own``), the rest of its ``prefix``, how common those are (``centrality``), and the list
     entries it would read as a heavy set (``list_reads``) or as a light one (``subset_reads``).
 
-    Documents are counted in blocks. A block asks once about each of its distinct shingles, in four
+    Documents are counted in blocks. A block asks once about each of its distinct shingles, in five
     bytes, so a shingle that every document has is no more work than any other.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -74,7 +75,8 @@ def profiles(docs: DataFrame, n_words: int, percent: int, block_bytes: int) -> D
 
     def finish(block, answers):
         sets = ShingleSets.of(block["packed"], n_words)
-        frequencies, _ = _numbers(answers.sort_by("counter")["counts"])
+        levels, _ = arrays.raw_bytes(answers.sort_by("counter")["counts"].combine_chunks())
+        frequencies = np.exp2(np.arange(256) / _LEVELS_PER_DOUBLING)[levels]
         return pa.Table.from_pylist(_profiles(block, sets, frequencies, percent), arrow_schema)
 
     questions = blocks.applyInArrow(ask, "block long, counter long, keys binary, counts binary")
@@ -87,35 +89,32 @@ def profiles(docs: DataFrame, n_words: int, percent: int, block_bytes: int) -> D
 def _questions(block: pa.Table, sets: ShingleSets, n_counters: int) -> pa.Table:
     """A row for each counter. A hash's upper half picks the counter and its lower half is the key.
 
-    Shingles that meet under one key look more common than they are, to all blocks alike. That only
-    changes the order, and any order gives the same links.
+    Shingles that meet under one key look more common than they are, and large counts are blurred to
+    fit a byte, for all blocks alike. That only changes the order, and any gives the same links.
     """
     counter = ((sets.shingles >> 32) * n_counters >> 32).astype(np.int64)
     firsts = np.flatnonzero(arrays.begins_run(counter))
     offsets = np.append(firsts, len(counter))
+    counts = np.minimum(np.bincount(sets.members), 255).astype(np.uint8)
     return pa.table(
         {
             "block": pa.repeat(block["block"][0], len(firsts)),
             "counter": counter[firsts],
             "keys": arrays.binary_array(sets.shingles.astype(np.uint32), offsets),
-            "counts": arrays.binary_array(np.bincount(sets.members).astype(np.uint32), offsets),
+            "counts": arrays.binary_array(counts, offsets),
         }
     )
 
 
 def _answers(questions: pa.Table) -> pa.Table:
-    (keys, offsets), (counts, _) = _numbers(questions["keys"]), _numbers(questions["counts"])
-    key = np.unique(keys, return_inverse=True)[1]
-    totals = np.minimum(np.bincount(key, counts), 2**32 - 1).astype(np.uint32)
-    answers = arrays.binary_array(totals[key], offsets)
+    keys, _ = arrays.raw_bytes(questions["keys"].combine_chunks())
+    counts, offsets = arrays.raw_bytes(questions["counts"].combine_chunks())
+    key = np.unique(keys.view(np.uint32), return_inverse=True)[1]
+    levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(np.bincount(key, counts)), 255)
+    answers = arrays.binary_array(np.rint(levels).astype(np.uint8)[key], offsets)
     return questions.select(["block", "counter"]).append_column("counts", answers)
 
 
-def _numbers(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = arrays.raw_bytes(column.combine_chunks())
-    return data.view(np.uint32), offsets // 4
-
-
 def _profiles(
     block: pa.Table, sets: ShingleSets, frequencies: np.ndarray, percent: int
 ) -> list[dict]:
