@@ -20,6 +20,7 @@ BATCH_BYTES = "spark.faultcast.batchBytes"
 
 _CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 _CONCURRENT_JOBS = 8
+_UNKNOWN_SIZE = 2**63 - 1
 _ROW_GROUP_BYTES = 32 * 2**20
 _CHECKPOINT_SETUP = threading.Lock()
 
@@ -83,11 +84,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     shared_folder(spark)
     stored = frame.checkpoint()
+    leaf = stored._jdf.queryExecution().analyzed()
     if spark.conf.get(_CLEAN_CHECKPOINTS, None) is None:
         # The setting is fixed when a session starts, so enrol just this checkpoint instead.
-        cleaner, rdd = spark._jsc.sc().cleaner(), stored._jdf.queryExecution().analyzed().rdd()
+        cleaner = spark._jsc.sc().cleaner()
         if cleaner.isDefined():
-            cleaner.get().registerRDDCheckpointDataForCleanup(rdd, rdd.id())
+            cleaner.get().registerRDDCheckpointDataForCleanup(leaf.rdd(), leaf.rdd().id())
+    # A checkpoint inherits its plan's estimated size, and joins multiply estimates. In a loop their
+    # digits would grow exponentially and stall the planner, so an absurd one is reset to "unknown".
+    if leaf.stats().sizeInBytes() > _UNKNOWN_SIZE:
+        forgetful = spark._jsparkSession.internalCreateDataFrame(leaf.rdd(), leaf.schema(), False)
+        return DataFrame(forgetful, spark)
     return stored
 
 

@@ -41,6 +41,13 @@ def test_a_checkpoint_lasts_as_long_as_a_plan_needs_it(spark):
     assert any(is_collected() for _ in range(30))
 
 
+def test_a_long_loop_of_joins_stays_cheap_to_plan(spark):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(16):
+        rows = materialize(rows.join(rows, "id").join(rows, "id").join(rows, "id"))
+    assert tuples(rows) == [(0,), (1,), (2,)]
+
+
 def test_a_finished_table_is_not_built_again(spark, output):
     output.table(lambda: spark.range(3))
     assert output.table(lambda: pytest.fail("built twice")).count() == 3
