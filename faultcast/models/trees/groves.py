@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faultcast.models.trees.branches import summed_shares
 from faultcast.models.trees.growing import grow_branches
 from faultcast.models.trees.settings import Growth, Shape
-from faultcast.models.trees.trunk import NODE, bin_edges, descend, grow_trunks, no_splits
+from faultcast.models.trees.trunk import NODE, Outline, descend, grow_trunks, no_splits
 from faultcast.operators.blocks import extended_schema, map_with_partner, with_arrays
 from faultcast.operators.joins import Lookup
 from faultcast.runtime import measured, shuffle_width, spread, task_rows
@@ -63,9 +63,9 @@ def stands(examples: DataFrame, growth: Growth) -> Iterator[Stand]:
         forests = sizes.where(f"count > {limit}").withColumn("n_groves", F.lit(n_trees))
         large = Lookup(forests, ["fit_id"], n_rows=F.sum("count"))
         rows, n_rows = large.join(spread(examples, "row_id"), "left_semi"), large.facts["n_rows"]
-        edges = bin_edges(rows)
+        outline = Outline.of(rows, limit)
         for trees in tree_batches(spark, n_trees, n_rows):
-            trunks, points = grow_trunks(rows, edges, trees, growth, limit)
+            trunks, points = grow_trunks(rows, outline, trees, growth, limit)
             groves = _groves(forests, n_trees).where(F.col("grove").between(trees[0], trees[-1]))
             points = points.withColumn("n_groves", F.lit(n_trees))
             yield Stand(groves, trunks, points, n_rows * len(trees), grow)

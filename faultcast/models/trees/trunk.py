@@ -13,6 +13,7 @@ bound reaches the best cut between bins (Alsabti, Ranka and Singh, "CLOUDS", KDD
 from __future__ import annotations
 
 import itertools
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from faultcast.models.trees.draws import SIDES, root_key_sql, slot_order_sql, ti
 from faultcast.models.trees.settings import ACROSS_GAP, Growth
 from faultcast.operators.joins import Lookup
 from faultcast.operators.ordered import SortedGroups, top_rows, with_bin
-from faultcast.runtime import materialize
+from faultcast.runtime import in_parallel, materialize
 
 NODE = ["fit_id", "path", "grove"]
 
@@ -31,6 +32,7 @@ _SPLITS = """
 """
 _COUNTS = ("points", "rows", "defective")
 _TRIAL = [*NODE, "round", "turn", "slot"]
+_VECTOR = "xxhash64(features) as vector"
 _BINS = 256
 _LEVELS_PER_CHECKPOINT = 8
 
@@ -40,23 +42,36 @@ def no_splits(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], _SPLITS).limit(0)
 
 
-def bin_edges(examples: DataFrame) -> Lookup:
-    """Rough quantiles of each data set's features. They decide the work, and never a split."""
-    values = examples.selectExpr("fit_id", "posexplode(features) as (slot, value)")
-    shares = f"array({', '.join(f'{n / _BINS}D' for n in range(1, _BINS))})"
-    edges = F.expr(f"array_distinct(percentile_approx(value, {shares}, {2 * _BINS})) as edges")
-    return Lookup(values.groupBy("fit_id", "slot").agg(edges), ["fit_id", "slot"])
+class Outline(NamedTuple):
+    """Facts about the examples that all trunks share. They decide the work, and never a split."""
+
+    edges: Lookup
+    common: Lookup
+
+    @classmethod
+    def of(cls, examples: DataFrame, limit: int) -> Outline:
+        """Find rough quantiles of the features, and the vectors whose copies would crowd a node."""
+        values = examples.selectExpr("fit_id", "posexplode(features) as (slot, value)")
+        shares = f"array({', '.join(f'{n / _BINS}D' for n in range(1, _BINS))})"
+        edges = F.expr(f"array_distinct(percentile_approx(value, {shares}, {2 * _BINS})) as edges")
+        copies = examples.groupBy("fit_id", F.expr(_VECTOR)).count()
+        lookups = in_parallel(
+            examples.sparkSession,
+            lambda: Lookup(values.groupBy("fit_id", "slot").agg(edges), ["fit_id", "slot"]),
+            lambda: Lookup(copies.where(f"count > {limit // 8}"), ["fit_id", "vector"]),
+        )
+        return cls(*lookups)
 
 
 def grow_trunks(
-    examples: DataFrame, edges: Lookup, trees: range, growth: Growth, limit: int
+    examples: DataFrame, outline: Outline, trees: range, growth: Growth, limit: int
 ) -> tuple[DataFrame, DataFrame]:
     """Split until no node has over ``limit`` points; return the splits and the points in nodes.
 
     A large node that cannot be split, or must not be, is a leaf. Its points are replaced by a
     single one that stands for all of them.
     """
-    points = _samples(examples, trees, growth)
+    points = _points(examples, outline.common, trees, growth)
     nodes = Lookup(_roots(points, growth), NODE).table
     trunk, large_leaves = no_splits(examples.sparkSession), nodes.limit(0)
     may_split = (F.length("path") < growth.shape.depth_limit) & F.expr(f"""
@@ -70,7 +85,7 @@ def grow_trunks(
         if splitting.is_empty:
             break
         trials = splitting.join(points).select(*points.columns, F.inline("trials"))
-        best = _best_splits(points, _promising_ranges(trials, edges))
+        best = _best_splits(points, _promising_ranges(trials, outline.edges))
         splits = Lookup(splitting.join(best), NODE)
         trunk = trunk.unionByName(splits.table.select(*trunk.columns))
         points = descend(points, splits, level)
@@ -97,6 +112,17 @@ def descend(rows: DataFrame, splits: Lookup, level: int) -> DataFrame:
     return moved if is_cheap else materialize(moved)
 
 
+def _points(examples: DataFrame, common: Lookup, trees: range, growth: Growth) -> DataFrame:
+    """The trees' samples, with the copies of each common vector added up to one point per tree."""
+    if common.is_empty:
+        return _samples(examples, trees, growth)
+    rare, copies = (
+        _samples(common.join(examples.selectExpr("*", _VECTOR), how), trees, growth)
+        for how in ("left_anti", "left_semi")
+    )
+    return rare.union(materialize(copies.groupBy(*NODE, "features").sum("n_rows", "n_defective")))
+
+
 def _samples(examples: DataFrame, trees: range, growth: Growth) -> DataFrame:
     times = times_drawn_sql(growth.seed, "grove") if growth.randomised else "1"
     in_trees = examples.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) as grove")
