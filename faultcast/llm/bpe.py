@@ -108,7 +108,7 @@ def _cached_encoder(rank_file: bytes) -> WordCache:
                 ids += table.tokens()
         return ids
 
-    return WordCache(lambda words: list(map(encode, words)))
+    return WordCache(lambda words: pa.array(map(encode, words.to_numpy(False)), TOKEN_IDS))
 
 
 def _tokens_by_id(rank_file: bytes) -> pa.Array:

@@ -30,12 +30,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from faultcast.functions.draws import draw
-from faultcast.llm.arrays import bounded_slices
+from faultcast.llm.arrays import binary_array, bounded_slices, offsets_of, raw_bytes
 from faultcast.llm.columns import valid_text
-from faultcast.llm.word_cache import TOKEN_IDS, WordCache, per_worker, read_vocabulary
-from faultcast.operators.blocks import map_batches
+from faultcast.llm.word_cache import TOKEN_IDS, WordCache, is_safe_cut, per_worker, read_vocabulary
+from faultcast.operators.blocks import array_column, map_batches
 from faultcast.operators.ordered import SortedGroups
 from faultcast.runtime import materialize, shuffle_width
 from faultcast.sources.storage import Folder
@@ -48,6 +49,8 @@ _DOCUMENT = "<q?B"
 _INDEX_ENTRY = "<QQ"
 _MASK_DELTA = 0xA282EAD8
 _RECORDS_PER_BATCH = 256
+_WORDS_PER_RUN = 128
+_ENCODED_AT_ONCE = 2**22
 _SEQUENCES = "doc_id long, start long, token_ids array<int>, ids_crc32 long"
 
 
@@ -164,7 +167,7 @@ def _serialized(doc_id: int | None, ids: np.ndarray) -> bytes:
 def _write_shard(
     batches: Iterator[pa.RecordBatch], uri: str, encoder: Callable[[], Callable], end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    parts = (batch[rows] for batch in batches for rows in bounded_slices(batch["text"]))
+    parts = (b[rows] for b in batches for rows in bounded_slices(b["text"], _ENCODED_AT_ONCE))
     if (first := next(parts, None)) is None:
         return
     files, folder = _opened(uri)
@@ -218,16 +221,37 @@ def _library_encoder(tokenizer_file: bytes) -> Callable[[pa.Array], pa.ListArray
     def encode(texts: list[str]) -> list[list[int]]:
         return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if _splits_at_spaces(json.loads(tokenizer_file)):
-        return WordCache(lambda words: encode([word.decode() for word in words])).encode_texts
-    return lambda texts: pa.array(encode(texts.to_pylist()), TOKEN_IDS)
+    if not _respects_cuts(json.loads(tokenizer_file)):
+        return lambda texts: pa.array(encode(texts.to_pylist()), TOKEN_IDS)
 
+    # A byte-level vocabulary spells each byte as one character.
+    n_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int32)
+    for token, number in tokenizer.get_vocab().items():
+        n_bytes[number] = len(token)
 
-def _splits_at_spaces(setup: dict) -> bool:
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        """Pass the words in runs, which halves the library's time, and part the ids by length."""
+        data, offsets = raw_bytes(words)
+        ends_run = ~is_safe_cut(data)[offsets]
+        ends_run[::_WORDS_PER_RUN] = True
+        runs = encode(binary_array(data, offsets[ends_run]).cast(pa.string()).to_pylist())
+        ids = np.fromiter(chain.from_iterable(runs), np.int32)
+        return array_column(ids, np.diff(np.searchsorted(offsets_of(n_bytes[ids]), offsets)))
+
+    return WordCache(encode_words).encode_texts
+
+
+def _respects_cuts(setup: dict) -> bool:
+    """Whether a tokenizer keeps every byte, and has no token that reaches across a safe cut."""
     byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    takes_spaces = (
-        " " in token["content"] or token["lstrip"] or token["rstrip"]
+    spans_a_cut = (
+        is_safe_cut(np.frombuffer(f" {token['content']}a".encode(), np.uint8)).any()
+        or not token["content"].isascii()
+        or any(token[flag] for flag in ("lstrip", "rstrip", "single_word"))
         for token in setup["added_tokens"]
     )
     is_byte_level = byte_level.items() <= (setup["pre_tokenizer"] or {}).items()
-    return is_byte_level and setup["normalizer"] is None and not any(takes_spaces)
+    model = setup["model"]
+    affixes = model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")
+    is_complete = model["type"] == "BPE" and model["vocab"].keys() >= set(ByteLevel.alphabet())
+    return is_byte_level and is_complete and not any([setup["normalizer"], *affixes, *spans_a_cut])

@@ -9,7 +9,7 @@ import regex
 from sentencepiece import SentencePieceProcessor
 
 from faultcast.llm import arrays
-from faultcast.llm.word_cache import WordCache
+from faultcast.llm.word_cache import TOKEN_IDS, WordCache
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -42,7 +42,9 @@ class TextMeter:
 
     def __init__(self, model_file: bytes):
         pieces = SentencePieceProcessor(model_proto=model_file)
-        self._cache = WordCache(lambda words: pieces.encode(words, num_threads=1))
+        self._cache = WordCache(
+            lambda words: pa.array(pieces.encode(words.to_pylist(), num_threads=1), TOKEN_IDS)
+        )
         self._is_fallback = np.array(pieces.is_byte(list(range(pieces.vocab_size()))))
         self._script_of = _scripts_of_basic_plane()
 

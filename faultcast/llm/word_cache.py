@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 from typing import Any, TypeVar
@@ -19,7 +20,13 @@ Built = TypeVar("Built")
 TOKEN_IDS = pa.list_(pa.int32())
 
 _CACHE_BYTES = 2**25
-_WORDS_PER_CALL = 2**15
+_WORDS_PER_CALL = 2**13
+
+_OTHER, _SPACE, _PUNCTUATION, _LETTER = range(4)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[list(b" \t\r\n")] = _SPACE
+_KINDS[list(b".,;:!?)#$%&*")] = _PUNCTUATION
+_KINDS[list(string.ascii_letters.encode() + string.digits.encode())] = _LETTER
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -48,20 +55,21 @@ def per_worker(
 def is_safe_cut(data: np.ndarray) -> np.ndarray:
     """For each offset, the end included, whether both sides can be tokenized on their own.
 
-    The byte-level split pattern starts a new match at every space that is not inside a run of white
-    space. Those are taken for which an ASCII neighbour proves this.
+    The byte-level split pattern always starts a new match where white space follows a visible
+    character, where punctuation follows a letter or digit, and at a space before one. Only ASCII
+    characters are relied on to show this.
     """
+    kinds = _KINDS.take(data)
     is_cut = np.zeros(len(data) + 1, bool)
-    after_visible = data[:-2] - np.uint8(33) < 94
-    before_letter = (data[2:] | 32) - np.uint8(97) < 26
-    is_cut[1:-2] = (data[1:-1] == 32) & (after_visible | before_letter)
+    is_cut[1:-1] = (kinds[1:] < kinds[:-1]) & (kinds[1:] != _OTHER)
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & (kinds[1:] == _LETTER)
     return is_cut
 
 
 class WordCache:
     """Remembers the ids that ``encode`` gave for byte strings, up to a fixed amount of memory."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
         self._encode = encode
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], TOKEN_IDS)
@@ -93,7 +101,7 @@ class WordCache:
         new = new[pc.sort_indices(words.take(new))]
         place[new] = len(self._words) + np.arange(len(new))
         calls = [words.take(some) for some in np.array_split(new, 1 + len(new) // _WORDS_PER_CALL)]
-        ids = [pa.array(self._encode(call.to_pylist()), TOKEN_IDS) for call in calls if call]
+        ids = [self._encode(call) for call in calls if call]
         self._words = pa.concat_arrays([self._words, *calls])
         self._ids = pa.concat_arrays([self._ids, *ids])
         return self._ids.take(place)

@@ -19,7 +19,7 @@ from faultcast.llm.bpe import (
     with_token_ids,
 )
 from faultcast.llm.prefix_table import PrefixTable, Vocabulary, parse_ranks
-from faultcast.llm.word_cache import WordCache, read_vocabulary
+from faultcast.llm.word_cache import TOKEN_IDS, WordCache, read_vocabulary
 from faultcast.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, collected, documents, prose, with_clashes, words
 from tests.support import frame
@@ -39,6 +39,10 @@ def library(rank_file=RANK_FILE, pattern=SPLIT_PATTERN):
     return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def cache_of(encode):
+    return WordCache(lambda words: pa.array(map(encode, words.to_pylist()), TOKEN_IDS))
+
+
 def merged(piece):
     return library(pattern="(?s).+").encode_ordinary(piece.decode())
 
@@ -78,16 +82,16 @@ def test_tokens_that_no_merge_reaches_are_never_chosen():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t \x85\x1c'sa1.é", max_size=14), max_size=4))
-def test_cutting_at_spaces_changes_no_token(texts):
-    by_word = WordCache(lambda cut: [library().encode_ordinary(word.decode()) for word in cut])
+@given(st.lists(st.text(" \n\t \x85\x1c'sa1.,-é", max_size=14), max_size=4))
+def test_cutting_into_words_changes_no_token(texts):
+    by_word = cache_of(lambda word: library().encode_ordinary(word.decode()))
     found = by_word.encode_texts(pa.array(texts, pa.string())).to_pylist()
     assert found == [library().encode_ordinary(text) for text in texts]
 
 
 def test_a_full_cache_forgets_words_and_stays_right(monkeypatch):
     monkeypatch.setattr("faultcast.llm.word_cache._CACHE_BYTES", 500)
-    by_byte = WordCache(lambda cut: list(map(list, cut)))
+    by_byte = cache_of(list)
     for text in (prose(seed, 80) for seed in range(6)):
         assert by_byte.encode_texts(pa.array([text])).to_pylist() == [list(text.encode())]
 
