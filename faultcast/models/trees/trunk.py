@@ -31,7 +31,7 @@ _SPLITS = """
     lineage array<struct<n_rows long, n_defective long>>
 """
 _COUNTS = ("points", "rows", "defective")
-_TRIAL = [*NODE, "round", "turn", "slot"]
+_TRIAL = [*NODE, "tier", "turn", "slot"]
 _VECTOR = "xxhash64(features) as vector"
 _BINS = 256
 _LEVELS_PER_CHECKPOINT = 8
@@ -141,14 +141,14 @@ def _roots(points: DataFrame, growth: Growth) -> DataFrame:
 
 
 def _with_trials(nodes: DataFrame, growth: Growth) -> DataFrame:
-    """Add the features to try next. Those of a ``round`` compete, and an earlier round wins.
+    """Add the features to try next. Those of a ``tier`` compete, and an earlier tier wins.
 
-    The drawn features form round 0. If none of them splits, each other is a round of its own.
+    The drawn features form tier 0. If none of them splits, each other is a tier of its own.
     """
     n_drawn = "floor(sqrt(width))" if growth.randomised else "width"
-    trial = f"struct(if(turn < {n_drawn}, 0, turn) as round, turn as turn, slot as slot)"
+    trial = f"struct(if(turn < {n_drawn}, 0, turn) as tier, turn as turn, slot as slot)"
     every = f"transform({slot_order_sql('key', 'width')}, (slot, turn) -> {trial})"
-    return nodes.selectExpr("*", f"filter({every}, t -> (t.round = 0) = (n_tried = 0)) as trials")
+    return nodes.selectExpr("*", f"filter({every}, t -> (t.tier = 0) = (n_tried = 0)) as trials")
 
 
 def _gain(left_rows: str, left_defective: str) -> str:
@@ -186,7 +186,7 @@ def _promising_ranges(trials: DataFrame, edges: Lookup) -> Lookup:
     rated = summed.selectExpr(
         "*",
         f"greatest({after_bin}, {within_bin}) as bound",
-        f"max({after_bin}) over (partition by {', '.join(NODE)}, round) as attained",
+        f"max({after_bin}) over (partition by {', '.join(NODE)}, tier) as attained",
     )
     # The margin covers the rounding of both figures.
     promising = rated.where("bound > 0 and bound * (1 + 1e-6) >= zeroifnull(attained)")
@@ -220,7 +220,7 @@ def _best_splits(points: DataFrame, ranges: Lookup) -> DataFrame:
         f"value + {ACROSS_GAP}D * (above - value) as middle",
         "if(middle < above, middle, value) as threshold",
     )
-    best_first = ["round", F.desc("gain"), "turn", F.desc("value")]
+    best_first = ["tier", F.desc("gain"), "turn", F.desc("value")]
     best = top_rows(rated.where("gain > 0"), NODE, best_first, 1)
     return best.drop(*(f"n_{count}" for count in _COUNTS))
 
