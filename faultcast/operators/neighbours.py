@@ -49,6 +49,7 @@ class NeighbourSearch:
 
         Replaces ``features`` by ``neighbour_id``, ``neighbour_label``, ``distance`` and ``rank``;
         ties go to the lower id. ``exclude_self`` skips the example with the row's own ``row_id``.
+        Both tables are read more than once, and must give the same values each time.
         """
         vectors = _with_digest(rows.select("fit_id", "features").distinct())
         nearest = Lookup(self._nearest(vectors, examples), _VECTOR)

@@ -163,6 +163,7 @@ def test_csv_columns_are_matched_by_name_and_wide_records_set_aside(spark, tmp_p
     (tmp_path / "a.csv").write_text('loc,effort,defects\n1,10,0\n2,5,0,1\n2,5,0,\n"x"y,1,0\n4\n')
     (tmp_path / "b.csv").write_bytes(b"\xef\xbb\xbfdefects,effort,loc\r\n\r\n1,3000,3\r\n")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"loc,extra\n5,x"))
+    (tmp_path / "blank.csv").write_text("\n \n")
     table = CsvTable.read(spark, str(tmp_path))
     assert table.rows.columns == ["loc", "effort", "defects", "extra"]
     assert tuples(table.rows) == [
