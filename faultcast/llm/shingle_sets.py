@@ -23,7 +23,10 @@ from faultcast.llm.columns import text_bytes
 from faultcast.llm.groups import dealt_to
 from faultcast.llm.spans import packed, unpack
 
+# Counts travel as one byte on a logarithmic scale, on which 1 and 2 are exact.
 _LEVELS_PER_DOUBLING = 8
+_COUNT_AT_LEVEL = np.exp2(np.arange(256) / _LEVELS_PER_DOUBLING)
+
 _PROFILES = (
     "doc_id long, size long, digest binary, packed binary, n_own long, prefix array<long>, "
     "centrality double, list_reads double, subset_reads double"
@@ -76,7 +79,7 @@ def profiles(docs: DataFrame, n_words: int, percent: int, block_bytes: int) -> D
     def finish(block, answers):
         sets = ShingleSets.of(block["packed"], n_words)
         levels, _ = arrays.raw_bytes(answers.sort_by("counter")["counts"].combine_chunks())
-        frequencies = np.exp2(np.arange(256) / _LEVELS_PER_DOUBLING)[levels]
+        frequencies = _COUNT_AT_LEVEL[levels]
         return pa.Table.from_pylist(_profiles(block, sets, frequencies, percent), arrow_schema)
 
     questions = blocks.applyInArrow(ask, "block long, counter long, keys binary, counts binary")
@@ -95,7 +98,7 @@ def _questions(block: pa.Table, sets: ShingleSets, n_counters: int) -> pa.Table:
     counter = ((sets.shingles >> 32) * n_counters >> 32).astype(np.int64)
     firsts = np.flatnonzero(arrays.begins_run(counter))
     offsets = np.append(firsts, len(counter))
-    counts = np.minimum(np.bincount(sets.members), 255).astype(np.uint8)
+    counts = _levels(np.bincount(sets.members))
     return pa.table(
         {
             "block": pa.repeat(block["block"][0], len(firsts)),
@@ -110,11 +113,14 @@ def _answers(questions: pa.Table) -> pa.Table:
     keys, _ = arrays.raw_bytes(questions["keys"].combine_chunks())
     counts, offsets = arrays.raw_bytes(questions["counts"].combine_chunks())
     key = np.unique(keys.view(np.uint32), return_inverse=True)[1]
-    levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(np.bincount(key, counts)), 255)
-    answers = arrays.binary_array(np.rint(levels).astype(np.uint8)[key], offsets)
+    answers = arrays.binary_array(_levels(np.bincount(key, _COUNT_AT_LEVEL[counts]))[key], offsets)
     return questions.select(["block", "counter"]).append_column("counts", answers)
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(np.rint(_LEVELS_PER_DOUBLING * np.log2(counts)), 255).astype(np.uint8)
+
+
 def _profiles(
     block: pa.Table, sets: ShingleSets, frequencies: np.ndarray, percent: int
 ) -> list[dict]:
