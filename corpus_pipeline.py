@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.llm.bpe import with_decoded, with_token_ids
+from faultcast.llm.bpe import with_round_trip
 from faultcast.llm.columns import WORD, boxed, unboxed, valid_text
 from faultcast.llm.jaccard_join import JaccardJoin
 from faultcast.llm.line_dedup import without_repeated_chunks
@@ -59,7 +59,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         "n_tokens": F.size("token_ids").cast("long"),
         "is_lossless": F.col("decoded") == valid_text().cast("binary"),
     }
-    return with_decoded(with_token_ids(docs)).withColumns(results).drop("text", "decoded")
+    return with_round_trip(docs).withColumns(results).drop("text", "decoded")
 
 
 STAGES = [

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.llm.arrays import bounded_slices, raw_bytes
-from faultcast.llm.columns import valid_text
+from faultcast.llm.columns import boxed, unboxed, valid_text
 from faultcast.llm.prefix_table import PrefixTable, Vocabulary, parse_ranks
 from faultcast.llm.word_cache import TOKEN_IDS, WordCache, is_safe_cut, per_worker, read_vocabulary
 
@@ -57,6 +57,25 @@ def with_decoded(sequences: DataFrame, rank_file: str = RANK_FILE) -> DataFrame:
     return sequences.withColumn("decoded", decode("token_ids"))
 
 
+def with_round_trip(docs: DataFrame, rank_file: str = RANK_FILE) -> DataFrame:
+    """Do :func:`with_token_ids` and :func:`with_decoded` with one Python worker per task."""
+    spark, source = docs.sparkSession, read_vocabulary(rank_file)
+    cache = per_worker(spark, source, _cached_encoder)
+    vocabulary = per_worker(spark, source, _tokens_by_id)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in bounded_slices(texts):
+                ids = cache().encode_texts(texts[rows])
+                both = {"token_ids": ids, "decoded": _decoded(ids, vocabulary())}
+                yield pa.record_batch(both).to_struct_array()
+        pa.default_memory_pool().release_unused()
+
+    rows = boxed(docs, both=round_trip(valid_text()))
+    return unboxed(rows, token_ids=F.col("both.token_ids"), decoded=F.col("both.decoded"))
+
+
 def with_revised_token_ids(docs: DataFrame, rank_file: str = RANK_FILE) -> DataFrame:
     """Bring ``token_ids``, the encoding of an earlier version of ``text``, up to date.
 

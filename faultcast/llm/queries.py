@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.llm.bpe import with_decoded, with_token_ids
+from faultcast.llm.bpe import with_round_trip
 from faultcast.llm.classifier import QualityModel, train
 from faultcast.llm.jaccard_join import JaccardJoin
 from faultcast.llm.line_dedup import without_repeated_chunks
@@ -32,7 +32,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of their ids and of those decoded."""
-    return with_decoded(with_token_ids(_texts(spark, data_dir)).drop("text")).selectExpr(
+    return with_round_trip(_texts(spark, data_dir)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) as n_tokens",
         "sha2(array_join(cast(token_ids as array<string>), ' '), 256) as ids_sha256",

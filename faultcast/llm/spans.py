@@ -117,7 +117,8 @@ def _unpacked(column: str) -> Column:
     def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(unpack, _in_small_batches(batches))
 
-    return unpacked(column)
+    # Otherwise a filter on the result would get a copy of this step, and a second Python worker.
+    return unpacked.asNondeterministic()(column)
 
 
 def _merged(spans: Column) -> Column:
