@@ -8,17 +8,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.llm.arrays import bounded_slices, raw_bytes
 from faultcast.llm.columns import boxed, unboxed, valid_text
+from faultcast.llm.pieces import split_pieces
 from faultcast.llm.prefix_table import PrefixTable, Vocabulary, parse_ranks
 from faultcast.llm.word_cache import TOKEN_IDS, WordCache, is_safe_cut, per_worker, read_vocabulary
 
-# The split pattern of the public byte-level vocabularies. No token reaches across two matches.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _DECODED_AT_ONCE = 256
@@ -113,13 +111,12 @@ def _around_change(ids: pa.Array, new: bytes, tokens: pa.Array) -> tuple[pa.Arra
 
 def _cached_encoder(rank_file: bytes) -> WordCache:
     vocabulary = Vocabulary(parse_ranks(rank_file))
-    split = regex.compile(SPLIT_PATTERN).findall
     # New words arrive sorted, so most are a short append to a prefix of the one before.
     table = PrefixTable(vocabulary)
 
     def encode(word: bytes) -> list[int]:
         ids = []
-        for piece in map(str.encode, split(word.decode())):
+        for piece in map(str.encode, split_pieces(word.decode())):
             if piece in vocabulary.ranks:
                 ids.append(vocabulary.ranks[piece])
             else:

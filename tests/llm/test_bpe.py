@@ -11,13 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from faultcast.llm import queries
-from faultcast.llm.bpe import (
-    RANK_FILE,
-    SPLIT_PATTERN,
-    with_decoded,
-    with_revised_token_ids,
-    with_token_ids,
-)
+from faultcast.llm.bpe import RANK_FILE, with_decoded, with_revised_token_ids, with_token_ids
+from faultcast.llm.pieces import SPLIT_PATTERN
 from faultcast.llm.prefix_table import PrefixTable, Vocabulary, parse_ranks
 from faultcast.llm.word_cache import TOKEN_IDS, WordCache, read_vocabulary
 from faultcast.sources.tables import read_table
@@ -72,6 +67,14 @@ def test_an_edit_is_encoded_anew_only_nearby(start, n_replaced, new):
     assert table.tokens() == merged(old)
 
 
+def test_characters_of_any_version_of_unicode_are_split_as_by_the_library(spark):
+    points = [point for point in range(0, 0x40000, 23) if not 0xD800 <= point <= 0xDFFF]
+    # A symbol takes the apostrophe into its own piece, while a letter or digit leaves it.
+    text = " ".join(f"{chr(point)}'s" for point in points)
+    (row,) = with_token_ids(documents(spark, [text])).collect()
+    assert row.token_ids == library().encode_ordinary(text)
+
+
 def test_tokens_that_no_merge_reaches_are_never_chosen():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"xyz": 257}
     table = PrefixTable(Vocabulary(ranks))
