@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from faultcast.functions.dates import utc_day
 from faultcast.functions.quality import COUNTS, measures, prediction
 from faultcast.operators.evaluation import compared, confusion, fold_summary, ranked_by
+from faultcast.operators.joins import Lookup
 from faultcast.operators.ordered import SortedGroups
 from faultcast.operators.roc import evaluate
 from faultcast.runtime import materialize
@@ -122,7 +123,7 @@ def missed_by_all(
     """The defects that all models of a run's ``stage`` missed, and who finds them on ``retry``."""
     in_stage = F.col("run_stage") == stage
     is_catch = (F.col("run_stage") == retry) & (prediction() == 1)
-    missed = (
+    missed = materialize(
         log.where(F.expr(f"{_HAS_SCORE} and defects") & (in_stage | is_catch))
         .groupBy("run_id", "module_id")
         .agg(
@@ -132,7 +133,10 @@ def missed_by_all(
         )
         .where(prediction("max_score") == 0)
     )
-    return missed.join(modules, "module_id", "left").select(
+    # One module may be missed in every run, so its name comes by a join that splits busy keys.
+    named = modules.join(missed.select("module_id").distinct(), "module_id", "left_semi")
+    names = Lookup(named.select("module_id", "codebase_id", "module_name"), ["module_id"])
+    return names.join(missed, "left").select(
         "run_id", "module_id", "codebase_id", "module_name", "n_models", "max_score", "caught_by"
     )
 
