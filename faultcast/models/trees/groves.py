@@ -16,7 +16,7 @@ from faultcast.models.trees.settings import Growth, Shape
 from faultcast.models.trees.trunk import NODE, Outline, descend, grow_trunks, no_splits
 from faultcast.operators.blocks import extended_schema, map_with_partner, with_arrays
 from faultcast.operators.joins import Lookup
-from faultcast.runtime import measured, shuffle_width, spread, task_rows
+from faultcast.runtime import materialize, measured, shuffle_width, spread, task_rows
 
 # Trees without a trunk share up to so many groves, each with at least so many rows times trees.
 _MAX_GROVES = 8
@@ -63,6 +63,8 @@ def stands(examples: DataFrame, growth: Growth) -> Iterator[Stand]:
         forests = sizes.where(f"count > {limit}").withColumn("n_groves", F.lit(n_trees))
         large = Lookup(forests, ["fit_id"], n_rows=F.sum("count"))
         rows, n_rows = large.join(spread(examples, "row_id"), "left_semi"), large.facts["n_rows"]
+        # Every level scans the rows twice. A task's worth is cheaper to store than to derive anew.
+        rows = materialize(rows) if n_rows <= task_rows(spark) else rows
         outline = Outline.of(rows, limit)
         for trees in tree_batches(spark, n_trees, n_rows):
             trunks, points = grow_trunks(rows, outline, trees, growth, limit)

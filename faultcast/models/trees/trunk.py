@@ -13,6 +13,7 @@ bound reaches the best cut between bins (Alsabti, Ranka and Singh, "CLOUDS", KDD
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from faultcast.models.trees.draws import SIDES, root_key_sql, slot_order_sql, times_drawn_sql
 from faultcast.models.trees.settings import ACROSS_GAP, Growth
-from faultcast.operators.joins import Lookup
+from faultcast.operators.joins import Lookup, join_on
 from faultcast.operators.ordered import SortedGroups, top_rows, with_bin
-from faultcast.runtime import in_parallel, materialize
+from faultcast.runtime import in_parallel, materialize, task_rows
 
 NODE = ["fit_id", "path", "grove"]
 
@@ -32,6 +33,7 @@ _SPLITS = """
 """
 _COUNTS = ("points", "rows", "defective")
 _TRIAL = [*NODE, "tier", "turn", "slot"]
+_OF_TRIAL = f"partition by {', '.join(_TRIAL)}"
 _VECTOR = "xxhash64(features) as vector"
 _BINS = 256
 _LEVELS_PER_CHECKPOINT = 8
@@ -72,29 +74,29 @@ def grow_trunks(
     single one that stands for all of them.
     """
     points = _points(examples, outline.common, trees, growth)
-    nodes = Lookup(_roots(points, growth), NODE).table
-    trunk, large_leaves = no_splits(examples.sparkSession), nodes.limit(0)
+    nodes, trunk, large_leaves = _roots(points, growth), no_splits(examples.sparkSession), []
     may_split = (F.length("path") < growth.shape.depth_limit) & F.expr(f"""
         lineage[length(path)].n_defective between 1 and lineage[length(path)].n_rows - 1
         and lineage[length(path)].n_rows >= {growth.shape.min_split} and n_tried < width
     """)
+    kinds = {"n_open": F.count_if(may_split), "n_leaves": F.count_if(~may_split)}
     for level in itertools.count():
-        large = nodes.where(F.col("n_points") > limit)
-        large_leaves = large_leaves.unionByName(large.where(~may_split))
-        splitting = Lookup(_with_trials(large.where(may_split), growth), NODE)
-        if splitting.is_empty:
+        large = Lookup(_with_trials(nodes.where(F.col("n_points") > limit), growth), NODE, **kinds)
+        if large.facts["n_leaves"]:
+            large_leaves.append(large.table.where(~may_split))
+        if not large.facts["n_open"]:
             break
-        trials = splitting.join(points).select(*points.columns, F.inline("trials"))
+        trials = large.join(points).where(may_split).select(*points.columns, F.inline("trials"))
         best = _best_splits(points, _promising_ranges(trials, outline.edges))
-        splits = Lookup(splitting.join(best), NODE)
+        splits = Lookup(join_on(best, large.table.hint("merge"), NODE), NODE)
         trunk = trunk.unionByName(splits.table.select(*trunk.columns))
         points = descend(points, splits, level)
-        unsplit = splits.join(splitting.table, "left_anti")
+        unsplit = splits.join(large.table.where(may_split), "left_anti")
         retried = unsplit.withColumn("n_tried", F.expr("n_tried + size(trials)")).drop("trials")
         nodes = _children(splits.table).unionByName(retried)
 
-    leaves = Lookup(large_leaves, NODE)
-    if not leaves.is_empty:
+    if large_leaves:
+        leaves = Lookup(reduce(DataFrame.unionByName, large_leaves), NODE)
         stand_ins = leaves.table.selectExpr(
             *NODE, "array(0D) as features", "inline(slice(lineage, -1, 1))"
         )
@@ -158,7 +160,10 @@ def _gain(left_rows: str, left_defective: str) -> str:
 
 
 def _promising_ranges(trials: DataFrame, edges: Lookup) -> Lookup:
-    """Per node: the trials that may hold its best cut, which lies between ``low`` and ``high``."""
+    """Per node: the trials that may hold its best cut, which lies between ``low`` and ``high``.
+
+    The ranges of no node hold more distinct values than the fact ``most_values``.
+    """
     values = edges.join(trials.withColumn("value", F.expr("features[slot]")).drop("features"))
     bins = (
         with_bin(values, "value", "edges", _BINS - 1)
@@ -168,14 +173,14 @@ def _promising_ranges(trials: DataFrame, edges: Lookup) -> Lookup:
             F.sum("n_defective").alias("n_defective"),
             F.min("value").alias("least"),
             F.max("value").alias("greatest"),
+            F.expr("if(min(value) < max(value), count(*), 1) as n_values"),
         )
     )
-    of_trial = f"partition by {', '.join(_TRIAL)}"
-    in_order = f"over ({of_trial} order by bin)"
+    in_order = f"over ({_OF_TRIAL} order by bin)"
     summed = bins.repartition(*NODE).selectExpr(
         "*",
-        *(f"sum(n_{count}) {in_order} as left_{count}" for count in _COUNTS[1:]),
-        *(f"sum(n_{count}) over ({of_trial}) as {count}_total" for count in _COUNTS[1:]),
+        *(f"sum(n_{count}) {in_order} as left_{count}" for count in ("values", *_COUNTS[1:])),
+        *(f"sum(n_{count}) over ({_OF_TRIAL}) as {count}_total" for count in _COUNTS[1:]),
         f"nvl(lag(greatest) {in_order}, least) as low",
         f"nvl(lead(least) {in_order}, greatest) as high",
     )
@@ -190,15 +195,22 @@ def _promising_ranges(trials: DataFrame, edges: Lookup) -> Lookup:
     )
     # The margin covers the rounding of both figures.
     promising = rated.where("bound > 0 and bound * (1 + 1e-6) >= zeroifnull(attained)")
-    ranges = promising.groupBy(*_TRIAL).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    listed = F.collect_list(F.struct(*ranges.drop(*NODE).columns)).alias("trials")
-    return Lookup(ranges.groupBy(*NODE).agg(listed), NODE)
+    ranges = promising.groupBy(*_TRIAL).agg(
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.expr("max(left_values) - min(left_values - n_values) + 2 as n_values"),
+    )
+    per_node = ranges.groupBy(*NODE).agg(
+        F.collect_list(F.struct("tier", "turn", "slot", "low", "high")).alias("trials"),
+        F.sum("n_values").alias("n_values"),
+    )
+    return Lookup(per_node, NODE, most_values=F.zeroifnull(F.max("n_values")))
 
 
 def _best_splits(points: DataFrame, ranges: Lookup) -> DataFrame:
     """Per node, the cut with the greatest gain; ties go to the earlier turn and the higher cut."""
     clamped = F.expr("greatest(low, least(features[slot], high)) as value")
-    tallies = materialize(
+    tallies = (
         ranges.join(points)
         .select(*points.columns, F.inline("trials"))
         .groupBy(*_TRIAL, clamped)
@@ -208,12 +220,7 @@ def _best_splits(points: DataFrame, ranges: Lookup) -> DataFrame:
             F.sum("n_defective").alias("n_defective"),
         )
     )
-    cuts = (
-        SortedGroups.of(tallies, _TRIAL, "value")
-        .with_running_sums(**{count: F.col(f"n_{count}") for count in _COUNTS})
-        .with_next("above", F.col("value"))
-    )
-    rated = cuts.rows.selectExpr(
+    rated = _cuts(tallies, ranges.facts["most_values"]).selectExpr(
         "*",
         f"{_gain('`rows`', 'defective')} as gain",
         "2 * gain / rows_total as decrease",
@@ -225,6 +232,24 @@ def _best_splits(points: DataFrame, ranges: Lookup) -> DataFrame:
     return best.drop(*(f"n_{count}" for count in _COUNTS))
 
 
+def _cuts(tallies: DataFrame, most_values: int) -> DataFrame:
+    """Add the counts up to each value, their totals, and the next value ``above`` it.
+
+    The bins leave most nodes few values. Only more than a task holds are sorted across tasks.
+    """
+    if most_values > task_rows(tallies.sparkSession):
+        sliced = SortedGroups.of(materialize(tallies), _TRIAL, "value")
+        summed = sliced.with_running_sums(**{count: F.col(f"n_{count}") for count in _COUNTS})
+        return summed.with_next("above", F.col("value")).rows
+    in_order = f"over ({_OF_TRIAL} order by value)"
+    return tallies.repartition(*NODE).selectExpr(
+        "*",
+        *(f"sum(n_{count}) {in_order} as `{count}`" for count in _COUNTS),
+        *(f"sum(n_{count}) over ({_OF_TRIAL}) as {count}_total" for count in _COUNTS),
+        f"lead(value) {in_order} as above",
+    )
+
+
 def _children(splits: DataFrame) -> DataFrame:
     def child(side: str, count: str) -> str:
         points, rows, defective = (count.format(name) for name in _COUNTS)

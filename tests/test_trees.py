@@ -1,5 +1,7 @@
 """Trees against brute-force split search, and forests against the trees they list."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from faultcast.models.trees.draws import times_drawn
 from faultcast.models.trees.forest import DecisionTree, RandomForest
 from faultcast.models.trees.settings import Shape
+from faultcast.operators.ordered import SortedGroups
 from faultcast.queries import classifiers
 from faultcast.runtime import TASK_ROWS
 from faultcast.schema import METRICS
@@ -98,6 +101,21 @@ def test_the_model_is_the_same_wherever_its_nodes_are_split(spark, monkeypatch,
     assert list(column(learner.score_once(rows, rows), "score")) == in_tasks[1]
 
 
+# The root has 600 rows and three features that vary, so at most 1,800 cuts.
+@pytest.mark.parametrize(("task_rows", "is_sliced"), [(2000, False), (100, True)])
+def test_only_more_cuts_than_a_task_holds_are_sliced(spark, monkeypatch, task_rows, is_sliced):
+    rows, stump = examples(spark, *noisy_data()), DecisionTree(max_depth=1)
+    in_one_task = tuples(stump.fit(rows).nodes())
+    monkeypatch.setattr("faultcast.models.trees.trunk._BINS", 2)
+    monkeypatch.setattr("faultcast.models.trees.groves._SMALLEST_LIMIT", 100)
+    monkeypatch.setattr(SortedGroups, "of", mock.Mock(wraps=SortedGroups.of))
+    with settings(spark, {TASK_ROWS: task_rows}):
+        model = stump.fit(rows)
+    assert model.tables()["trunks"].count() == 1
+    assert SortedGroups.of.called == is_sliced
+    assert tuples(model.nodes()) == in_one_task
+
+
 def test_a_root_too_large_for_a_task_cuts_off_a_rare_class(spark):
     uniform = "pmod(xxhash64(id, {}), 1000000007) / 1000000007"
     rows = spark.range(135_000).selectExpr(
