@@ -66,7 +66,7 @@ class LineChunker:
             if is_boundary or n_lines == self.max_lines:
                 ends.append(end)
                 n_lines = 0
-        return [*ends[:-1], end] if ends else []
+        return [*ends[:-1], end] if ends or n_lines >= self.min_lines else []
 
 
 def without_repeated_chunks(docs: DataFrame, chunker: LineChunker = LineChunker()) -> DataFrame:

@@ -57,6 +57,13 @@ def test_later_occurrences_go(spark, monkeypatch, colliding):
     assert rows[8].n_removed == len(texts[8].encode())
 
 
+def test_every_later_copy_of_a_short_text_goes(spark):
+    texts = [prose(100 * n + seed, 9 * n) for n in range(2, 8) for seed in range(100)]
+    rows = collected(without_repeated_chunks(documents(spark, texts * 2)))
+    assert [row.text for row in rows] == texts + [""] * len(texts)
+    assert [row.n_removed for row in rows] == [0] * len(texts) + list(map(len, texts))
+
+
 def test_repeated_rows_and_shared_or_missing_ids(spark):
     other = prose(5, 90)
     docs = documents(spark, [PASSAGE, PASSAGE, other, other], ids=[1, 1, 1, None])
