@@ -28,8 +28,9 @@ _MODULUS = 2**61 - 1
 class LineChunker:
     """Ends a chunk where the hash of the last ``window`` lines is a multiple of ``divisor``.
 
-    A chunk has at least ``min_lines`` lines and is ended by force at ``max_lines``; too short a
-    rest joins the last chunk. Blank lines count for none of this, and go with the line after them.
+    A chunk has at least ``min_lines`` lines and is ended by force at ``max_lines`` or at the end of
+    the text; only a rest of fewer than ``min_lines`` joins the chunk before it. Blank lines count
+    for none of this, and go with the line after them.
     """
 
     window: int = 2
@@ -66,7 +67,9 @@ class LineChunker:
             if is_boundary or n_lines == self.max_lines:
                 ends.append(end)
                 n_lines = 0
-        return [*ends[:-1], end] if ends or n_lines >= self.min_lines else []
+        if n_lines >= self.min_lines:
+            return [*ends, end]
+        return [*ends[:-1], end] if ends else []
 
 
 def without_repeated_chunks(docs: DataFrame, chunker: LineChunker = LineChunker()) -> DataFrame:

@@ -64,6 +64,16 @@ def test_every_later_copy_of_a_short_text_goes(spark):
     assert [row.n_removed for row in rows] == [0] * len(texts) + list(map(len, texts))
 
 
+def test_only_too_short_a_rest_joins_the_chunk_before_it(spark):
+    # With so large a divisor, chunks end only by force.
+    in_fours = LineChunker(divisor=2**61, max_lines=4)
+    head, other_head, tail, other_tail = prose(1, 36), prose(2, 36), prose(3, 18), prose(4, 27)
+    parts = [(head, tail), (head, other_tail), (other_head, tail), (head, prose(5, 9))]
+    texts = ["\n".join(both) for both in parts]
+    rows = collected(without_repeated_chunks(documents(spark, texts), in_fours))
+    assert [row.text for row in rows] == [texts[0], other_tail, f"{other_head}\n", texts[3]]
+
+
 def test_repeated_rows_and_shared_or_missing_ids(spark):
     other = prose(5, 90)
     docs = documents(spark, [PASSAGE, PASSAGE, other, other], ids=[1, 1, 1, None])
