@@ -83,14 +83,20 @@ def with_measures(docs: DataFrame, model_file: str = MODEL_FILE) -> DataFrame:
 def language_bands(measured: DataFrame, min_docs: int = 50, slack: float = 0.08) -> DataFrame:
     """A band for each ``lang`` and ``script`` in which ``min_docs`` texts pass the base rules.
 
+    The band with a null ``lang`` is taken over all texts of its script, whatever their language.
+
     The lower limits are Tukey's fences over all those texts, but at least the share ``slack`` below
     the lower quartile. Text that suits the vocabulary unusually well is seldom bad, so the upper
     limits are much wider. Values are rounded, which bounds the memory for the quartiles.
     """
     names = ("chars_per_token", "fallback_share", "evenness")
     quartiles = [F.percentile(F.round(name, 3), [0.25, 0.75]).alias(name) for name in names]
-    usable = measured.where("lang is not null and not base_failed")
-    groups = usable.groupBy("lang", "script").agg(F.count("*").alias("n_docs"), *quartiles)
+    groups = (
+        measured.where("not base_failed")
+        .groupingSets([["lang", "script"], ["script"]], "lang", "script")
+        .agg(F.grouping("lang").alias("pooled"), F.count("*").alias("n_docs"), *quartiles)
+        .where("lang is not null or pooled = 1")
+    )
 
     def lower_fence(name: str) -> Column:
         low, high = F.col(name)[0], F.col(name)[1]
@@ -111,16 +117,20 @@ def with_verdicts(
 ) -> DataFrame:
     """Add whether each measured text is ``kept``, and else the first rule it is ``rejected_by``.
 
-    A text whose ``lang`` is null or has no band is held to the band of its script, and if that has
-    none either, to the base rules alone. Repeated rows stay repeated.
+    A text whose ``lang`` is null or has no band is held to the band measured over its whole script.
+    Failing that it gets the fixed one in ``by_script``, and failing that the base rules alone.
+    Repeated rows stay repeated.
     """
     facts = ("lang", "script", "base_failed", "chars_per_token", "fallback_share", "evenness")
     rows = boxed(measured, **{name: F.col(name) for name in facts})
-    rows = Lookup(by_language, ["lang", "script"]).join(rows, "left")
+    bands = Lookup(by_language, ["lang", "script"])
+    pooled = bands.table.where("lang is null")
+    pooled = Lookup(pooled.select("script", F.struct(*Band._fields).alias("pooled")), ["script"])
+    rows = pooled.join(bands.join(rows, "left"), "left")
 
     def limit(name: str) -> Column:
         cases = (F.when(F.col("script") == key, getattr(by_script[key], name)) for key in by_script)
-        return F.coalesce(name, *cases)
+        return F.coalesce(name, F.col("pooled")[name], *cases)
 
     band = Band(*map(limit, Band._fields))
     in_range = F.col("chars_per_token").between(band.min_chars_per_token, band.max_chars_per_token)

@@ -66,10 +66,23 @@ def test_each_band_rejects_its_kind_of_junk(spark):
     judged = with_verdicts(measured, language_bands(measured))
     reasons = [row.rejected_by for row in collected(judged)]
     assert reasons[:4] == ["fallback_share", "chars_per_token", "base", "chars_per_token"]
-    assert reasons[4] is None, "without a language, only the script's wide band applies"
+    assert reasons[4] == "chars_per_token", "without a language, the script's fences apply"
     assert reasons[5:] == ["token_entropy"] + [None] * 60
 
 
+@pytest.mark.parametrize(("n_good", "reason"), [(47, "chars_per_token"), (46, None)])
+def test_rare_languages_share_the_fences_of_a_script_with_fifty_texts(spark, n_good, reason):
+    # Deliberately corrupted texts, made up for the test.
+    barred = " | ".join(words(3, 200))
+    undecodable = " ".join(word + "\x80\x81\x82\U000f0000" for word in words(1, 200))
+    docs = documents(spark, [barred, barred, undecodable] + [prose(n, 200) for n in range(n_good)])
+    docs = docs.withColumn("lang", F.expr("if(doc_id = 0, null, 'rare' || (doc_id % 5))"))
+    measured = with_measures(docs).checkpoint()
+    judged = with_verdicts(measured, language_bands(measured))
+    reasons = [row.rejected_by for row in collected(judged)]
+    assert reasons == [reason, reason, "fallback_share"] + [None] * n_good
+
+
 def test_no_documents(spark):
     measured = with_measures(documents(spark, []))
     assert with_verdicts(measured, language_bands(measured)).collect() == []
