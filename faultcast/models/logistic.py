@@ -5,8 +5,8 @@ them again for every fold or code base. Newton's method needs a handful, shared
 tasks sum the loss, gradient and Hessian of their rows, Spark adds those up per data set, and each
 data set takes a step. Its cost grows with the square of the number of features.
 
-A data set that fits into one task is solved there outright. A larger one starts from the solution
-for a pilot sample and is then fitted to all its rows.
+Every data set starts from the solution for a small pilot sample, which one task finds, and is then
+fitted to all its rows.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from faultcast.schema import SEED
 
 _LOG = logging.getLogger(__name__)
 
+# The size of the pilot decides how many scans a fit takes, and never its optimum.
+_PILOT_ROWS = 2**12
+
 
 @dataclass(frozen=True)
 class LogisticRegression:
@@ -44,19 +47,18 @@ class LogisticRegression:
     def fit(self, examples: DataFrame) -> LogisticModel:
         """Train on prepared examples. A data set with only one class gets no model."""
         newton = Newton(1 / self.c, self.max_iterations, self.tolerance)
-        limit = task_rows(examples.sparkSession)
+        limit = min(task_rows(examples.sparkSession), _PILOT_ROWS)
         examples = examples.select("fit_id", "row_id", "label", "features")
         counts = class_counts(examples).where("n_clean > 0 and n_defective > 0")
-        sizes = Lookup(counts, ["fit_id"], largest=F.expr("max(n_clean + n_defective)"))
+        sizes = Lookup(counts, ["fit_id"])
         rate = f"""
             if(n_clean + n_defective <= {limit}, 1,
                least({limit} / 2 / if(label = 1, n_defective, n_clean), 1))
         """
         rated = sizes.join(examples).withColumn("rate", F.expr(rate))
         pilot = rated.where(uniform(SEED, "pilot", "row_id") < F.col("rate"))
-        states = map_groups(pilot, ["fit_id"], newton.solve, STATE)
-        if (sizes.facts["largest"] or 0) > limit:
-            states = _fit_to_all_rows(newton, states, examples)
+        starts = map_groups(pilot, ["fit_id"], newton.start, STATE)
+        states = _fit_to_all_rows(newton, starts, examples)
         return LogisticModel(
             sizes.join(states).selectExpr(
                 *sizes.table.columns,

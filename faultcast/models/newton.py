@@ -36,8 +36,8 @@ class Newton:
     max_iterations: int
     tolerance: float
 
-    def solve(self, pilot: pa.Table) -> pa.Table:
-        """Fit rows sampled at ``rate``. Unless they are all rows, the result is only a start."""
+    def start(self, pilot: pa.Table) -> pa.Table:
+        """An open fit whose first trial is the solution for rows sampled at ``rate``."""
         pilot = pilot.sort_by("row_id")
         design, labels = _design(pilot), pilot["label"].to_numpy()
         stands_for = 1 / pilot["rate"].to_numpy()
@@ -45,9 +45,7 @@ class Newton:
         while state.is_open:
             sums = _derivatives(design, labels, state.trial, stands_for / stands_for.mean())
             state = self._advanced(state, sums)
-        if (stands_for > 1).any():
-            state = State(state.best, state.best)
-        return pa.Table.from_pylist([state._asdict()])
+        return pa.Table.from_pylist([State(state.best, state.best)._asdict()])
 
     def step(self, terms: pa.Table) -> pa.Table:
         """Advance a fit, given its state next to each summed term of :func:`derivative_terms`."""

@@ -1,10 +1,13 @@
 """Naive Bayes and logistic regression against their definitions; saving and loading."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import classification
 
+from faultcast.models import logistic
 from faultcast.models.logistic import LogisticRegression
 from faultcast.models.mllib import MllibLearner
 from faultcast.models.naive_bayes import NaiveBayes
@@ -66,6 +69,17 @@ def test_every_data_set_reaches_its_logistic_optimum(spark, task_rows):
         assert_is_optimum(*sets[fit.fit_id], fit.weights, fit.intercept, fit.objective)
 
 
+@pytest.mark.parametrize("n_rows", [100, 12_000])
+def test_a_task_fits_only_a_pilot_and_sums_over_all_rows_finish(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(logistic, "map_groups", mock.Mock(wraps=logistic.map_groups))
+    data = collinear_data(n_rows)
+    (fit,) = LogisticRegression().fit(examples(spark, *data)).coefficients.collect()
+    pilot, *steps = (call.args[0] for call in logistic.map_groups.call_args_list)
+    assert pilot.count() < 5000
+    assert fit.converged and len(steps) == fit.iterations > 0
+    assert_is_optimum(*data, fit.weights, fit.intercept, fit.objective)
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, caplog):
     model = LogisticRegression(max_iterations=2).fit(examples(spark, *collinear_data(100)))
     assert tuples(model.coefficients, "iterations", "converged") == [(2, False)]
