@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from faultcast.llm.bpe import with_round_trip
 from faultcast.llm.classifier import QualityModel, train
+from faultcast.llm.columns import text_bytes, valid_text
+from faultcast.llm.exact_dedup import with_copy_groups
 from faultcast.llm.jaccard_join import JaccardJoin
 from faultcast.llm.line_dedup import without_repeated_chunks
 from faultcast.llm.mixing import Mix
+from faultcast.llm.periodic_runs import with_collapsed_runs
 from faultcast.llm.quality_rules import language_bands, with_measures, with_verdicts
 from faultcast.llm.records import RecordFiles
 from faultcast.llm.suffix_dedup import without_repeated_strings
@@ -90,6 +93,38 @@ def token_records(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return files.read().selectExpr("doc_id", "start", n_tokens, "ids_crc32")
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: how many have the very same text, and which of them stays."""
+    digest = F.sha2(text_bytes(), 256).alias("text_sha256")
+    grouped = with_copy_groups(_texts(spark, data_dir))
+    return grouped.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one that repeats most often, and digests.
+
+    Those are of all its runs, a line to each, and of the words that are left, joined by one space.
+    """
+    stronger = "if(run.length * best.period > best.length * run.period, run, best)"
+    line = r"concat_ws(',', run.start, run.length, run.period) || '\n'"
+    spaced = F.trim(F.regexp_replace(valid_text(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    collapsed = with_collapsed_runs(docs.select("doc_id", "text")).withColumns(
+        {
+            "best": F.expr(f"aggregate(runs, get(runs, 0), (best, run) -> {stronger})"),
+            "collapsed_sha256": F.sha2(spaced, 256),
+        }
+    )
+    return collapsed.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) as n_runs",
+        "best.*",
+        "1000 * best.length div best.period as exponent_milli",
+        f"sha2(array_join(transform(runs, run -> {line}), ''), 256) as runs_sha256",
+        "collapsed_sha256",
+        "n_dropped",
+    )
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn ``labels.quality``, leaving a fifth of the ids aside for evaluation."""
     return train(docs, labels.where(~_is_held_out()))
