@@ -13,15 +13,10 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.text import to_decimal
 from faultcast.operators.joins import Lookup
-from faultcast.operators.ordered import SortedGroups
-from faultcast.runtime import batch_bytes, materialize, measured
-from faultcast.schema import DataError
+from faultcast.runtime import batch_bytes, materialize
 from faultcast.sources.storage import Folder
 from faultcast.sources.tables import require_input
 
-# A quote that stays open for more lines than this is taken for a stray one.
-_MAX_RECORD_LINES = 100_000
-
 
 def list_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """The catalogue of the file at ``path``, or of the ``*.<file_format>`` files below it."""
@@ -48,30 +43,6 @@ def stream_text(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     return with_origin(reader.option("maxBytesPerTrigger", batch_bytes(spark)).text(path))
 
 
-def with_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Join the lines of each CSV record that has line breaks within quotes, under its first number.
-
-    Such a record begins and ends at a line with an odd number of quotes. Only those lines are put
-    in order, so unlike with Spark's multi-line mode, a huge file is still read by many tasks.
-    """
-    n_quotes = F.length("line_text") - F.length(F.replace("line_text", F.lit('"')))
-    odd, size = measured(lines.where(n_quotes % 2 == 1).drop("line_text"), n_rows=F.count("*"))
-    if not size["n_rows"]:
-        return lines
-    in_order = SortedGroups.of(odd, ["file_id"], "line_no").numbered("place")
-    spans = in_order.with_next("last", F.col("line_no")).rows.where("place % 2 = 1")
-    is_runaway = f"last is null or last - line_no > {_MAX_RECORD_LINES}"
-    spans, found = measured(spans, runaway=F.expr(f"min(if({is_runaway}, line_no, null))"))
-    if found["runaway"] is not None:
-        raise DataError(f"A quote in line {found['runaway']} of a CSV file is never closed")
-    each_line = "explode(sequence(line_no, last)) as line_no"
-    members = spans.selectExpr("file_id", "line_no as first", each_line)
-    continued = Lookup(members, ["file_id", "line_no"])
-    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text
-    records = continued.join(lines).groupBy("file_id", "first").agg(F.array_join(texts, "\n"))
-    return continued.join(lines, "left_anti").union(materialize(records))
-
-
 def to_line_table(text: DataFrame) -> DataFrame:
     """Number the lines of a text scan that has been through :func:`with_origin`."""
     return with_line_no(text).select("file_id", "line_no", F.col("value").alias("line_text"))
