@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from faultcast.operators.training_sets import TrainingSets
+
 
 class Model(Protocol):
     """One fitted classifier per ``fit_id``."""
@@ -25,11 +28,16 @@ class Learner(Protocol):
         """Train on prepared examples, separately for every ``fit_id``."""
 
 
-def held_out_scores(learner: Learner, examples: DataFrame, rows: DataFrame) -> DataFrame:
-    """Score ``rows`` with a model that is needed for nothing else, and so may go unstored."""
-    if hasattr(learner, "score_once"):
-        return learner.score_once(examples, rows)
-    return learner.fit(examples).score(rows)
+class BlockLearner(ABC):
+    """A learner that scans packed rows, which it can share with other learners and across folds."""
+
+    @abstractmethod
+    def fit(self, examples: DataFrame | TrainingSets) -> Model:
+        """Train on prepared examples, separately for every ``fit_id``."""
+
+    def score_once(self, examples: DataFrame | TrainingSets, rows: DataFrame) -> DataFrame:
+        """Score ``rows`` with a model that is needed for nothing else, and so need not be kept."""
+        return self.fit(examples).score(rows)
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,9 @@
 """L2-penalised logistic regression for many data sets at once, by Newton's method.
 
 Code metrics are so collinear that a gradient method needs hundreds of scans, and MLlib would make
-them again for every fold or code base. Newton's method needs a handful, shared by all data sets:
-tasks sum the loss, gradient and Hessian of their rows, Spark adds those up per data set, and each
-data set takes a step. Its cost grows with the square of the number of features.
-
-Every data set starts from the solution for a small pilot sample, which one task finds, and is then
-fitted to all its rows.
+them again for every fold or code base. Newton's method needs a handful, shared by all data sets.
+The rows are packed and stored once. In each step, tasks sum the loss, gradient and Hessian of their
+blocks, and a reduction tree adds those up. The cost is quadratic in the number of features.
 """
 
 from __future__ import annotations
@@ -17,24 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.functions.draws import uniform
 from faultcast.functions.numbers import sigmoid
 from faultcast.functions.unrolled import limited_feature, unrolled_sum
-from faultcast.models.newton import STATE, TERMS, Newton, derivative_terms
-from faultcast.operators.blocks import extended_schema, map_groups, map_with_lookup
+from faultcast.models.base import BlockLearner
+from faultcast.models.newton import COEFFICIENTS, Newton, coefficients
 from faultcast.operators.joins import Lookup
-from faultcast.operators.labelled import class_counts
-from faultcast.runtime import task_rows
-from faultcast.schema import SEED
+from faultcast.operators.sweeps import States
+from faultcast.operators.training_sets import TrainingSets
 
 _LOG = logging.getLogger(__name__)
 
-# The size of the pilot decides how many scans a fit takes, and never its optimum.
-_PILOT_ROWS = 2**12
-
 
 @dataclass(frozen=True)
-class LogisticRegression:
+class LogisticRegression(BlockLearner):
     """Minimises the summed log loss plus ``|weights|^2 / (2 c)``; the intercept is not penalised.
 
     A fit has converged once the objective is within a share ``tolerance`` of its minimum.
@@ -44,31 +36,13 @@ class LogisticRegression:
     max_iterations: int = 1000
     tolerance: float = 1e-11
 
-    def fit(self, examples: DataFrame) -> LogisticModel:
+    def fit(self, examples: DataFrame | TrainingSets) -> LogisticModel:
         """Train on prepared examples. A data set with only one class gets no model."""
-        newton = Newton(1 / self.c, self.max_iterations, self.tolerance)
-        limit = min(task_rows(examples.sparkSession), _PILOT_ROWS)
-        examples = examples.select("fit_id", "row_id", "label", "features")
-        counts = class_counts(examples).where("n_clean > 0 and n_defective > 0")
-        sizes = Lookup(counts, ["fit_id"])
-        rate = f"""
-            if(n_clean + n_defective <= {limit}, 1,
-               least({limit} / 2 / if(label = 1, n_defective, n_clean), 1))
-        """
-        rated = sizes.join(examples).withColumn("rate", F.expr(rate))
-        pilot = rated.where(uniform(SEED, "pilot", "row_id") < F.col("rate"))
-        starts = map_groups(pilot, ["fit_id"], newton.start, STATE)
-        states = _fit_to_all_rows(newton, starts, examples)
-        return LogisticModel(
-            sizes.join(states).selectExpr(
-                *sizes.table.columns,
-                "best[0] as intercept",
-                "slice(best, 2, size(best)) as weights",
-                "objective",
-                "iterations",
-                "converged",
-            )
-        )
+        sets = TrainingSets.of(examples)
+        newton = Newton(1 / self.c, self.max_iterations, self.tolerance, sets.view)
+        with_both_classes = sets.fits.where("n_clean > 0 and n_defective > 0")
+        fits = States.fitted(with_both_classes, newton.start, newton, sets.blocks)
+        return LogisticModel(fits.flat_map(coefficients, COEFFICIENTS))
 
 
 class LogisticModel:
@@ -99,19 +73,3 @@ class LogisticModel:
     def tables(self) -> dict[str, DataFrame]:
         """The fitted state."""
         return {"coefficients": self.coefficients}
-
-
-def _fit_to_all_rows(newton: Newton, states: DataFrame, examples: DataFrame) -> DataFrame:
-    current = Lookup(states, ["fit_id"], n_open=F.count_if("is_open"))
-    unfinished = Lookup(current.table.where("is_open").select("fit_id"), ["fit_id"])
-    rows = unfinished.join(examples, "left_semi")
-    schema = extended_schema(rows.select("fit_id"), TERMS)
-    while current.facts["n_open"]:
-        terms = map_with_lookup(rows, current, derivative_terms, schema)
-        sums = terms.groupBy("fit_id", "term").agg(F.sum("amount").alias("amount"))
-        stepped = map_groups(current.join(sums), ["fit_id"], newton.step, STATE)
-        states = stepped.unionByName(current.table.where("not is_open"))
-        following = Lookup(states.hint("rebalance"), ["fit_id"], n_open=F.count_if("is_open"))
-        current.release()
-        current = following
-    return current.table

@@ -1,101 +1,90 @@
-"""The arithmetic that tasks do for logistic regression: derivatives of a block, and one step."""
+"""Newton's method for logistic regression: the derivatives of a block of rows, and one step."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from types import SimpleNamespace
 
 import numpy as np
-import pyarrow as pa
 
-from faultcast.operators.blocks import flattened, matrix
+from faultcast.operators.sweeps import Record
+from faultcast.operators.training_sets import Rows, View
 
-STATE = """
-    best array<double>, trial array<double>, objective double, iterations int,
-    converged boolean, is_open boolean
+COEFFICIENTS = """
+    fit_id long, n_clean long, n_defective long, intercept double, weights array<double>,
+    objective double, iterations int, converged boolean
 """
-TERMS = "term int, amount double"
 
-
-class State(NamedTuple):
-    """A fit's ``best`` point so far and the ``trial`` to evaluate next, intercept first."""
-
-    best: np.ndarray
-    trial: np.ndarray
-    objective: float = np.inf
-    iterations: int = 0
-    converged: bool = False
-    is_open: bool = True
+# Far outliers make full steps overshoot, so each scan rates a step at several lengths.
+_STEP_LENGTHS = np.array([[1.0], [0.5], [0.25]])
 
 
 @dataclass(frozen=True)
 class Newton:
-    """Newton's method on the summed log loss plus ``penalty / 2`` times the squared weights."""
+    """Minimises the summed log loss plus ``penalty / 2`` times the squared weights.
+
+    A fit's state has its ``best`` point so far and the ``trials`` to rate next, intercept first.
+    """
 
     penalty: float
     max_iterations: int
     tolerance: float
-
-    def start(self, pilot: pa.Table) -> pa.Table:
-        """An open fit whose first trial is the solution for rows sampled at ``rate``."""
-        pilot = pilot.sort_by("row_id")
-        design, labels = _design(pilot), pilot["label"].to_numpy()
-        stands_for = 1 / pilot["rate"].to_numpy()
-        state = State(*np.zeros((2, design.shape[1])))
-        while state.is_open:
-            sums = _derivatives(design, labels, state.trial, stands_for / stands_for.mean())
-            state = self._advanced(state, sums)
-        return pa.Table.from_pylist([State(state.best, state.best)._asdict()])
-
-    def step(self, terms: pa.Table) -> pa.Table:
-        """Advance a fit, given its state next to each summed term of :func:`derivative_terms`."""
-        state = State(**terms.select(State._fields).slice(0, 1).to_pylist()[0])
-        state = self._advanced(state, terms.sort_by("term")["amount"].to_numpy())
-        return pa.Table.from_pylist([state._asdict()])
-
-    def _advanced(self, state: State, sums: np.ndarray) -> State:
-        """Step on from the trial point, or go back halfway if it made things worse."""
-        best, trial = np.asarray(state.best), np.asarray(state.trial)
-        penalties = np.append(0.0, np.full(len(trial) - 1, self.penalty))
-        loss, gradient, hessian = np.split(sums, [1, 1 + len(trial)])
-        objective = loss[0] + penalties @ trial**2 / 2
-        converged = False
-        if objective <= state.objective * (1 + self.tolerance / 10):
-            gradient = gradient + penalties * trial
-            hessian = hessian.reshape(len(trial), -1) + np.diag(penalties + 1e-10)
-            step = np.linalg.solve(hessian, gradient)
-            expected_gain = gradient @ step / 2
-            converged = bool(expected_gain <= self.tolerance * max(objective, 1.0))
-            best, trial = trial, trial - step
-            if converged:
-                best, objective = trial, objective - expected_gain
-        else:
-            trial, objective = (best + trial) / 2, state.objective
-        iterations = state.iterations + 1
-        is_open = not converged and iterations < self.max_iterations
-        return State(best, trial, objective, iterations, converged, is_open)
-
-
-def derivative_terms(rows: pa.Table, state: pa.Table) -> pa.Table | None:
-    """The rows' share of the loss and its derivatives at the trial point, as numbered terms."""
-    if not state["is_open"][0].as_py():
-        return None
-    sums = _derivatives(_design(rows), rows["label"].to_numpy(), flattened(state, "trial"))
-    return pa.table({"term": np.arange(len(sums)), "amount": sums})
-
-
-def _design(rows: pa.Table) -> np.ndarray:
-    return np.column_stack([np.ones(rows.num_rows), matrix(rows)])
-
-
-def _derivatives(
-    design: np.ndarray, labels: np.ndarray, point: np.ndarray, weights: np.ndarray | float = 1.0
-) -> np.ndarray:
+    view: View
+
+    def start(self, fit: Record) -> Iterator[SimpleNamespace]:
+        """A fit whose first trial gives every row the share of defective ones."""
+        point = np.append(math.log(fit["n_defective"] / fit["n_clean"]), np.zeros(fit["width"]))
+        progress = {"objective": math.inf, "iterations": 0, "converged": False}
+        yield SimpleNamespace(best=point, trials=point[None], **fit, **progress)
+
+    def summary_bytes(self, fit: SimpleNamespace) -> int:
+        """The size of the loss and its derivatives, until the fit has converged or must stop."""
+        is_open = not fit.converged and fit.iterations < self.max_iterations
+        return 8 * len(fit.trials) * (fit.width + 2) ** 2 if is_open else 0
+
+    def summarise(self, block: Rows, fits: list[SimpleNamespace]) -> Iterator[np.ndarray]:
+        """Per fit: the block's share of the loss and its derivatives at each trial."""
+        for fit in fits:
+            rows = self.view(block, fit.fit_id)
+            design = np.column_stack([np.ones(len(rows["label"])), rows["features"]])
+            yield np.array([_derivatives(design, rows["label"], trial) for trial in fit.trials])
+
+    def merge(self, summaries: list[np.ndarray]) -> np.ndarray:
+        """Their sum."""
+        return np.sum(summaries, axis=0)
+
+    def advance(self, fit: SimpleNamespace, sums: np.ndarray) -> None:
+        """Step on from the best trial, or try shorter steps if all made things worse."""
+        penalties = np.append(0.0, np.full(fit.width, self.penalty))
+        objectives = sums[:, 0] + fit.trials**2 @ penalties / 2
+        chosen = objectives.argmin()
+        fit.iterations += 1
+        if not objectives[chosen] <= fit.objective * (1 + self.tolerance / 10):
+            fit.trials = fit.best + _STEP_LENGTHS * (fit.trials[-1] - fit.best) / 2
+            return
+        fit.best, fit.objective = fit.trials[chosen], objectives[chosen]
+        gradient, hessian = np.split(sums[chosen, 1:], [len(penalties)])
+        gradient = gradient + penalties * fit.best
+        hessian = hessian.reshape(len(penalties), -1) + np.diag(penalties + 1e-10)
+        step = np.linalg.solve(hessian, gradient)
+        fit.trials, expected_gain = fit.best - _STEP_LENGTHS * step, gradient @ step / 2
+        fit.converged = bool(expected_gain <= self.tolerance * max(fit.objective, 1.0))
+        if fit.converged:
+            fit.best, fit.objective = fit.trials[0], fit.objective - expected_gain
+
+
+def coefficients(fit: SimpleNamespace) -> Iterator[Record]:
+    """A finished fit as a row of ``COEFFICIENTS``."""
+    yield vars(fit) | {"intercept": fit.best[0], "weights": fit.best[1:]}
+
+
+def _derivatives(design: np.ndarray, labels: np.ndarray, point: np.ndarray) -> np.ndarray:
     """The log loss, its gradient and its Hessian, end to end."""
     log_odds = design @ point
     softplus = np.logaddexp(0, log_odds)
     probability = np.exp(log_odds - softplus)
-    loss = np.sum(weights * (softplus - labels * log_odds))
-    gradient = (weights * (probability - labels)) @ design
-    hessian = (design.T * (weights * probability * (1 - probability))) @ design
-    return np.concatenate([[loss], gradient, hessian.ravel()])
+    gradient = (probability - labels) @ design
+    hessian = (design.T * (probability * (1 - probability))) @ design
+    return np.concatenate([[np.sum(softplus - labels * log_odds)], gradient, hessian.ravel()])

@@ -1,16 +1,16 @@
-"""Unpruned Gini trees and random forests whose nodes live in tables.
+"""Unpruned Gini trees and random forests whose nodes live in a table.
 
 An unpruned tree has about as many nodes as it has training rows, so it cannot be kept on one
 machine, as MLlib keeps its trees. MLlib also stops at depth 30 and has no minimum split size.
 
-Here a tree is grown in two parts. Its *trunk* consists of the nodes with more rows than a task
-should hold; they are split level by level with Spark aggregations. Each node below the trunk is
-shuffled to a task, which finishes it as a *branch*. Scoring sends rows down the trunk with joins
-and lets them meet their branch by key.
+Here a tree consists of *branches*. The top one, its *trunk*, is split from histograms that tasks
+fill for many trees in one scan of the stored rows. The nodes at which a trunk ends are handed to
+tasks, each of which finishes a branch. A node that is still too large for that is stored on its
+own, and gets a trunk of the next *stage*.
 
-Both parts use the same sample, try the same features, rate every threshold and break ties alike, so
-the trees are the same wherever the line between them is drawn.
+Trunks and tasks use the same sample, try the same features, rate every threshold and break ties
+alike, so the trees are the same wherever the line between them is drawn.
 
-A *grove* is a set of trees whose rows travel together. Trees with a trunk are each a grove of their
-own. Those of a data set that needs none share a few, and so a few shuffled copies of its rows.
+A *grove* is a set of branches whose rows travel together, once for all of them. Trees whose trunks
+cut along the same features share their groves, as they end in nearly the same rows.
 """

@@ -1,74 +1,134 @@
-"""The parts of trees below their trunks, and how a task walks them.
+"""The parts that trees are stored in, and how a task walks them.
 
 A branch is one table row with an array entry per node: the ``slot`` that the node tests (``LEAF``
 for none), its ``threshold``, ``n_rows`` and ``n_defective``. Nodes are listed level by level, so
-the children of the ``i``-th inner node are entries ``2i + 1`` and ``2i + 2``.
+the children of the ``i``-th inner node are entries ``2i + 1`` and ``2i + 2``. The branch starts at
+``path``, and ``lineage`` has those two counts for each node above. At its ``exits`` the tree goes
+on in a grove of the next ``stage``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from faultcast.models.trees.settings import Shape
-from faultcast.operators.blocks import flattened, matrix
+from faultcast.operators.blocks import flattened
 
 LEAF = -1
+GROVE = ["fit_id", "grove"]
 BRANCH = """
-    tree int, slot array<int>, threshold array<double>, n_rows array<long>,
-    n_defective array<long>, decrease_by_slot array<double>
+    stage int, tree int, path string, lineage array<array<long>>, slot array<int>,
+    threshold array<double>, n_rows array<long>, n_defective array<long>,
+    decrease_by_slot array<double>, exits array<struct<node int, grove string, n_points long>>
 """
+NODE_BYTES = 28
 
-_WALKS_AT_ONCE = 2**16
+_WALKS_AT_ONCE = 2**14
+_STEPS_AT_ONCE = 4
 
 
-class _Nodes(NamedTuple):
-    """The nodes of several branches end to end, with their ``left`` children and ``roots``."""
+def share_unit(shapes: Sequence[Shape]) -> int:
+    """Shares are whole multiples of one over this, so that they add up alike in any order."""
+    return 2 ** (62 - max(shape.n_trees for shape in shapes).bit_length())
 
-    slot: np.ndarray
-    threshold: np.ndarray
-    n_rows: np.ndarray
-    n_defective: np.ndarray
-    left: np.ndarray
-    roots: np.ndarray
-
-    @classmethod
-    def of(cls, branches: pa.Table) -> _Nodes:
-        """Unpack the rows of a branch table."""
-        slot, *others = (flattened(branches, name) for name in cls._fields[:4])
-        sizes = pc.list_value_length(branches["slot"]).to_numpy()
-        roots, inner = np.cumsum(sizes) - sizes, np.flatnonzero(slot != LEAF)
-        left = np.zeros(len(slot), np.int64)
-        left[inner] = 2 * np.arange(len(inner)) + np.searchsorted(roots, inner, side="right")
-        return cls(slot, *others, left, roots)
 
+class Walker:
+    """Branches of one data set, with their nodes end to end and linked as far as they are present.
 
-def summed_shares(
-    rows: pa.Table, branches: pa.Table, shapes: Sequence[Shape], unit: int
-) -> np.ndarray:
-    """Per shape and row: the defective share where the row ends up, summed over the branches.
-
-    A shape uses the first trees only, and stops them where they would have stopped growing. Shares
-    are whole multiples of ``1 / unit``, so that they add up to the same total in any order.
+    Rows enter at the branches of the earliest stage, of which each of the ``trees`` has one. A
+    shape uses the first trees only, and stops them where they would have stopped growing.
     """
-    nodes, values = _Nodes.of(branches), matrix(rows)
-    limits = sorted({(shape.depth_limit, shape.min_split) for shape in shapes})
-    shares = _stopped_shares(nodes, rows["lineage"][0].as_py() or [], *np.array(limits).T)
-    shares = np.rint(shares * unit).astype(np.int64)
-
-    trees, step = branches["tree"].to_numpy(), max(_WALKS_AT_ONCE // branches.num_rows, 1)
-    sums = np.zeros((len(shapes), len(values)), np.int64)
-    for start in range(0, len(values), step):
-        reached = shares[_leaves_reached(nodes, values[start : start + step])]
-        by_size = {n: reached[trees < n].sum(axis=0) for n in {shape.n_trees for shape in shapes}}
-        for index, shape in enumerate(shapes):
-            limit = limits.index((shape.depth_limit, shape.min_split))
-            sums[index, start : start + step] = by_size[shape.n_trees][:, limit]
-    return sums
+
+    def __init__(self, branches: pa.Table, shapes: Sequence[Shape]):
+        self._shapes = shapes
+        self._limits = sorted({(shape.depth_limit, shape.min_split) for shape in shapes})
+        sizes = pc.list_value_length(branches["slot"]).to_numpy()
+        roots, self._slot = np.cumsum(sizes) - sizes, flattened(branches, "slot").astype(np.intp)
+        inner = np.flatnonzero(self._slot != LEAF)
+        # A leaf leads to itself, so walks that have ended may take a few more steps.
+        self._threshold = np.where(self._slot == LEAF, np.inf, flattened(branches, "threshold"))
+        self._left = np.arange(len(self._slot))
+        self._left[inner] = 2 * np.arange(len(inner)) + np.searchsorted(roots, inner, side="right")
+        self.next_groves, self._onward = self._linked(branches, roots)
+
+        is_entry = pc.equal(branches["stage"], pc.min(branches["stage"]))
+        entries = branches.select(["tree", "lineage"]).filter(is_entry)
+        self.trees, self._roots = entries["tree"].to_numpy(), roots[is_entry.to_numpy()]
+        shares = self._stopped_shares(branches, entries["lineage"].to_pylist())
+        self._shares = np.rint(shares * share_unit(shapes)).astype(np.int64)
+        self._shares[self._onward >= 0] = 0
+
+    def walk(self, values: np.ndarray, enters: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """Send rows down all the trees, or where ``enters`` is set for the tree and row.
+
+        Returns per row and shape the summed defective shares where it ends up, and per tree and
+        row the index among ``next_groves`` at which it has to go on, or -1.
+        """
+        counts = sorted({shape.n_trees for shape in self._shapes})
+        sums = np.zeros((len(counts) + 1, len(values), len(self._limits)), np.int64)
+        onward = np.full((len(self.trees), len(values)), -1, np.int32)
+        enters = np.ones(onward.shape, bool) if enters is None else enters
+        for entry, rows, ends in self._ends(np.ascontiguousarray(values), enters):
+            sums[np.searchsorted(counts, self.trees[entry], "right"), rows] += self._shares[ends]
+            onward[entry, rows] = self._onward[ends]
+        sizes = [counts.index(shape.n_trees) for shape in self._shapes]
+        limits = [self._limits.index((own.depth_limit, own.min_split)) for own in self._shapes]
+        return sums.cumsum(axis=0)[sizes, :, limits].T, onward
+
+    def _ends(self, values: np.ndarray, enters: np.ndarray) -> Iterator[tuple]:
+        """Per entry: the rows that take it and their leaves. Few trees at a time stay in cache."""
+        step = max(_WALKS_AT_ONCE // max(len(values), 1), 1)
+        for first in range(0, len(enters), step):
+            entries, rows = np.nonzero(enters[first : first + step])
+            ends = self._roots[first + entries]
+            moving = np.arange(len(ends))
+            while (moving := moving[self._slot[ends[moving]] != LEAF]).size:
+                node, offset = ends[moving], rows[moving] * values.shape[1]
+                for _ in range(_STEPS_AT_ONCE):
+                    value = values.take(offset + self._slot.take(node))
+                    node = self._left.take(node) + (value > self._threshold.take(node))
+                ends[moving] = node
+            bounds = np.searchsorted(entries, np.arange(min(step, len(enters) - first) + 1))
+            for entry, (start, end) in enumerate(zip(bounds, bounds[1:]), first):
+                yield entry, rows[start:end], ends[start:end]
+
+    def _linked(self, branches: pa.Table, roots: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """Make exits act as the roots that continue them, and note where the other exits lead."""
+        trees, groves, exits = (branches[name].to_pylist() for name in ("tree", "grove", "exits"))
+        root_of, absent = dict(zip(zip(trees, groves), roots)), {}
+        onward = np.full(len(self._slot), -1, np.int32)
+        for tree, root, own in zip(trees, roots, exits):
+            for way in own or []:
+                node, following = root + way["node"], root_of.get((tree, way["grove"]))
+                if following is None:
+                    onward[node] = absent.setdefault(way["grove"], len(absent))
+                else:
+                    for field in (self._slot, self._threshold, self._left):
+                        field[node] = field[following]
+        return list(absent), onward
+
+    def _stopped_shares(self, branches: pa.Table, lineages: list[list]) -> np.ndarray:
+        """Per node and pair of limits: the defective share of the ancestor where growth stops."""
+        depth_limit, min_split = np.array(self._limits).T
+        n_rows, n_defective = (flattened(branches, name) for name in ("n_rows", "n_defective"))
+        shares = np.repeat((n_defective / n_rows)[:, None], len(min_split), axis=1)
+        if self._limits == [(np.inf, 2)]:
+            return shares
+        level, depth = self._roots, len(lineages[0])
+        for above in reversed(range(depth)):
+            rows, defective = np.array([lineage[above] for lineage in lineages]).T[:, :, None]
+            stopped = (above >= depth_limit) | (rows < min_split)
+            shares[level] = np.where(stopped, defective / rows, shares[level])
+        while (level := level[self._slot[level] != LEAF]).size:
+            stopped = (depth >= depth_limit) | (n_rows[level, None] < min_split)
+            children = np.array([self._left[level], self._left[level] + 1])
+            shares[children] = np.where(stopped, shares[level], shares[children])
+            level, depth = children.T.ravel(), depth + 1
+        return shares
 
 
 def node_paths(root: str, slots: Sequence[int]) -> list[str]:
@@ -78,31 +138,3 @@ def node_paths(root: str, slots: Sequence[int]) -> list[str]:
         if slot != LEAF:
             paths += [paths[index] + "L", paths[index] + "R"]
     return paths
-
-
-def _stopped_shares(
-    nodes: _Nodes, lineage: list[dict[str, int]], depth_limit: np.ndarray, min_split: np.ndarray
-) -> np.ndarray:
-    """Per node and pair of limits: the defective share of the ancestor at which growth stops."""
-    shares = np.repeat((nodes.n_defective / nodes.n_rows)[:, None], len(min_split), axis=1)
-    for depth, in_trunk in reversed(list(enumerate(lineage))):
-        stopped = (depth >= depth_limit) | (in_trunk["n_rows"] < min_split)
-        shares[:, stopped] = in_trunk["n_defective"] / in_trunk["n_rows"]
-    level, depth = nodes.roots, len(lineage)
-    while (level := level[nodes.slot[level] != LEAF]).size:
-        stopped = (depth >= depth_limit) | (nodes.n_rows[level, None] < min_split)
-        children = np.array([nodes.left[level], nodes.left[level] + 1])
-        shares[children] = np.where(stopped, shares[level], shares[children])
-        level, depth = children.T.ravel(), depth + 1
-    return shares
-
-
-def _leaves_reached(nodes: _Nodes, values: np.ndarray) -> np.ndarray:
-    """Per branch and row, the leaf that the row falls into."""
-    ends = np.repeat(nodes.roots, len(values))
-    moving, node = np.arange(ends.size), ends
-    while (moving := moving[nodes.slot[node] != LEAF]).size:
-        node = ends[moving]
-        goes_right = values[moving % len(values), nodes.slot[node]] > nodes.threshold[node]
-        node = ends[moving] = nodes.left[node] + goes_right
-    return ends.reshape(len(nodes.roots), -1)

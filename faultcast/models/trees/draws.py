@@ -1,4 +1,4 @@
-"""The random choices of a tree, each stated for Spark and for NumPy with the same outcome.
+"""The random choices of a tree.
 
 They are hashes of the seed, the tree, and a row's id or a node's path. So a tree does not depend on
 where its nodes are split, and one that is stopped early is the top of the one grown in full.
@@ -12,70 +12,39 @@ from itertools import accumulate
 import numpy as np
 
 # A bootstrap sample takes each row a Poisson(1) number of times: once for every bound that its
-# hash, read as a signed number, exceeds.
+# hash exceeds.
 _POISSON_BOUNDS = [
-    int(chance * 2**64) - 2**63
+    np.uint64(chance * 2**64)
     for chance in accumulate(math.exp(-1) / math.factorial(k) for k in range(12))
 ]
 
-# The primes and the default seed of Spark's xxhash64.
-_PRIMES = (
-    0x9E3779B185EBCA87,
-    0xC2B2AE3D27D4EB4F,
-    0x165667B19E3779F9,
-    0x85EBCA77C2B2AE63,
-    0x27D4EB2F165667C5,
-)
-_SPARK_SEED = 42
-
 SIDES = {"L": -1, "R": -2}
 
 
-def root_key_sql(seed: int, tree: str) -> str:
-    """SQL for the key of a tree's root; a child's is the hash of its parent's and its side."""
-    return f"xxhash64({seed}L, bigint({tree}))"
-
-
-def node_keys(seed: int, trees: np.ndarray, path: str) -> np.ndarray:
-    """The key of the node at ``path`` in each of the trees."""
-    keys = xxhash64(np.array([seed]), trees)
-    for turn in path:
-        keys = xxhash64(keys, np.array([SIDES[turn]]))
-    return keys
-
-
-def times_drawn_sql(seed: int, tree: str) -> str:
-    """SQL for how often a tree's bootstrap sample takes the row."""
-    lot = f"xxhash64(~{root_key_sql(seed, tree)}, bigint(row_id))"
-    cases = " ".join(f"when {lot} <= {bound}L then {k}" for k, bound in enumerate(_POISSON_BOUNDS))
-    return f"case {cases} else {len(_POISSON_BOUNDS)} end"
-
-
-def times_drawn(seed: int, trees: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
-    """Per tree and row, how often the bootstrap sample takes it."""
-    return np.searchsorted(_POISSON_BOUNDS, xxhash64(~node_keys(seed, trees, "")[:, None], row_ids))
+def node_key(seed: int, tree: int, path: str) -> np.ndarray:
+    """The key of a node, as an array of one; a child's is the hash of its parent's and its side."""
+    key = np.zeros(1, np.uint64)
+    for step in (seed, tree, *map(SIDES.get, path)):
+        key = hashed(key, np.array([step]))
+    return key
 
 
-def slot_order_sql(key: str, width: str) -> str:
-    """SQL for the order in which a node tries its ``width`` features."""
-    lots = f"(_, slot) -> struct(xxhash64({key}, bigint(slot)), slot as slot)"
-    return f"sort_array(transform(array_repeat(0, {width}), {lots})).slot"
+def times_drawn(seed: int, tree: int, row_ids: np.ndarray) -> np.ndarray:
+    """How often the tree's bootstrap sample takes each row."""
+    lots, times = hashed(~node_key(seed, tree, ""), row_ids), np.zeros(len(row_ids), np.uint8)
+    for bound in _POISSON_BOUNDS:
+        times += lots > bound
+    return times
 
 
 def slot_order(keys: np.ndarray, width: int) -> np.ndarray:
     """Per node, the order in which it tries the features."""
-    return xxhash64(keys[:, None], np.arange(width)).argsort(axis=1)
+    return hashed(keys[:, None], np.arange(width)).argsort(axis=1)
 
 
-def xxhash64(*columns: np.ndarray) -> np.ndarray:
-    """What Spark's function of this name gives for ``bigint`` columns."""
-    first, second, third, fourth, fifth = map(np.uint64, _PRIMES)
-    state = np.array([_SPARK_SEED], np.uint64)
-    for column in columns:
-        lane = column.astype(np.uint64) * second
-        state = (state + fifth + 8) ^ (lane << 31 | lane >> 33) * first
-        state = (state << 27 | state >> 37) * first + fourth
-        state = (state ^ state >> 33) * second
-        state = (state ^ state >> 29) * third
-        state ^= state >> 32
-    return state.view(np.int64)
+def hashed(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The outputs with these ``numbers`` of the SplitMix64 generators that start at ``keys``."""
+    state = keys + (numbers.astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
+    state = (state ^ state >> 30) * 0xBF58476D1CE4E5B9
+    state = (state ^ state >> 27) * 0x94D049BB133111EB
+    return state ^ state >> 31

@@ -6,47 +6,47 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultcast.models.trees.branches import BRANCH, LEAF, node_paths
-from faultcast.models.trees.groves import Stand, mean_shares, share_sums, stands, tree_batches
+from faultcast.models.base import BlockLearner
+from faultcast.models.trees.branches import LEAF, node_paths
+from faultcast.models.trees.groves import stands
+from faultcast.models.trees.scoring import StoredTrees, mean_shares
 from faultcast.models.trees.settings import Growth, Shape
-from faultcast.models.trees.trunk import NODE
-from faultcast.operators.blocks import map_batches, map_groups
-from faultcast.runtime import materialize, measured
-from faultcast.schema import SEED
+from faultcast.operators.blocks import map_batches
+from faultcast.operators.training_sets import TrainingSets
+from faultcast.runtime import BROADCAST_BYTES, materialize
+from faultcast.schema import SEED, DataError
 
+_NODES = """
+    fit_id long, tree int, path string, slot int, threshold double, n_rows long, n_defective long
+"""
 
-class TreeLearner:
+
+class TreeLearner(BlockLearner):
     """What a single tree and a forest have in common. Examples must have no gaps."""
 
     growth: Growth
 
-    def fit(self, examples: DataFrame) -> ForestModel:
+    def fit(self, examples: DataFrame | TrainingSets) -> ForestModel:
         """Grow the trees and keep them."""
+        tables = stands(TrainingSets.of(examples), self.growth)
+        return ForestModel(reduce(DataFrame.unionByName, tables))
 
-        def tables(stand: Stand) -> tuple[DataFrame, ...]:
-            branches = map_groups(stand.points, NODE, stand.grow, BRANCH, stand.n_points)
-            return stand.groves, stand.trunks, materialize(branches)
-
-        parts = zip(*map(tables, stands(examples, self.growth)), strict=True)
-        return ForestModel(*(reduce(DataFrame.unionByName, part) for part in parts))
-
-    def score_once(self, examples: DataFrame, rows: DataFrame) -> DataFrame:
-        """The same as ``fit(examples).score(rows)``, without ever storing the trees."""
+    def score_once(self, examples: DataFrame | TrainingSets, rows: DataFrame) -> DataFrame:
+        """The same as ``fit(examples).score(rows)``, keeping only a batch of trees at a time."""
         return _single_score(self.score_shapes_once(examples, rows, [self.growth.shape]))
 
     def score_shapes_once(
-        self, examples: DataFrame, rows: DataFrame, shapes: Sequence[Shape]
+        self, examples: DataFrame | TrainingSets, rows: DataFrame, shapes: Sequence[Shape]
     ) -> DataFrame:
-        """Likewise for ``score_shapes``: the rows go to the tasks in which their branches grow."""
+        """Likewise for ``score_shapes``."""
         _require_contained(shapes, self.growth.shape.n_trees)
-        sums = [
-            materialize(share_sums(rows, groves, trunks, points, shapes, grow))
-            for groves, trunks, points, _, grow in stands(examples, self.growth)
-        ]
+        batches = map(StoredTrees, stands(TrainingSets.of(examples), self.growth))
+        sums = [materialize(trees.share_sums(rows, shapes)) for trees in batches]
         return mean_shares(sums, shapes)
 
 
@@ -78,17 +78,15 @@ class DecisionTree(TreeLearner):
 
 
 class ForestModel:
-    """Each data set's groves with their ``trees``, the splits of the trunks, and the branches."""
+    """The branches of each data set's trees."""
 
-    def __init__(self, groves: DataFrame, trunks: DataFrame, branches: DataFrame):
-        self._groves, sizes = measured(groves, last_tree=F.max(F.array_max("trees")))
-        self._trunks, splits = measured(trunks, n=F.count("*"))
+    def __init__(self, branches: DataFrame):
         self._branches = branches
-        self._n_trees, self._has_trunks = (sizes["last_tree"] or 0) + 1, splits["n"] > 0
+        self._trees = StoredTrees(branches)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Score a table."""
-        return _single_score(self.score_shapes(rows, [Shape(self._n_trees)]))
+        """Score a table, or a stream if the trees are small enough to be sent to every task."""
+        return _single_score(self.score_shapes(rows, [Shape(self._trees.n_trees)]))
 
     def score_shapes(self, rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         """Replace ``features`` by ``scores``: what a forest of each smaller shape would have said.
@@ -96,25 +94,19 @@ class ForestModel:
         Such a forest is contained in this one, as its first trees cut short, so a grid search
         needs to grow only its largest candidate.
         """
-        _require_contained(shapes, self._n_trees)
-        rows, size = measured(rows, n_rows=F.count("*"))
-        tables = (self._groves, self._trunks, self._branches.drop("decrease_by_slot"))
-        if not self._has_trunks:
-            return mean_shares([share_sums(rows, *tables, shapes)], shapes)
-        sums = []
-        for trees in tree_batches(rows.sparkSession, self._n_trees, size["n_rows"]):
-            own = (table.where(F.col("grove").between(trees[0], trees[-1])) for table in tables)
-            sums.append(materialize(share_sums(rows, *own, shapes)))
-        return mean_shares(sums, shapes)
+        _require_contained(shapes, self._trees.n_trees)
+        if self._trees.batches is not None:
+            return self._trees.scores_in_place(rows, shapes)
+        if rows.isStreaming:
+            advice = f"raise {BROADCAST_BYTES}, or score each micro-batch in foreachBatch"
+            raise DataError(f"These trees are too large to score a stream; {advice}")
+        return mean_shares([self._trees.share_sums(materialize(rows), shapes)], shapes)
 
     def importances(self) -> DataFrame:
         """Per data set and ``slot``: its mean share of a tree's total Gini decrease."""
-        in_branches = self._branches.selectExpr(
-            "fit_id", "tree", "posexplode(decrease_by_slot) as (slot, decrease)"
-        )
-        in_trunks = self._trunks.selectExpr("fit_id", "grove as tree", "slot", "decrease")
+        each_slot = "posexplode(decrease_by_slot) as (slot, decrease)"
         return (
-            in_branches.unionByName(in_trunks)
+            self._branches.selectExpr("fit_id", "tree", each_slot)
             .where("decrease > 0")
             .groupBy("fit_id", "tree", "slot")
             .agg(_share_of_sum("decrease", ["fit_id", "tree"]).alias("share"))
@@ -124,18 +116,7 @@ class ForestModel:
 
     def nodes(self) -> DataFrame:
         """Every node as a readable rule: rows with ``slot`` at or below ``threshold`` go left."""
-        in_trunks = self._trunks.selectExpr(
-            "fit_id",
-            "grove as tree",
-            "path",
-            "slot",
-            "threshold",
-            "element_at(lineage, -1).n_rows as n_rows",
-            "element_at(lineage, -1).n_defective as n_defective",
-        )
-        columns = in_trunks.schema.toNullable().toDDL()
-        in_branches = map_batches(self._branches, _listed_nodes, columns)
-        return in_trunks.unionByName(in_branches).withColumns(
+        return map_batches(self._branches, _listed_nodes, _NODES).withColumns(
             {
                 "slot": F.expr(f"nullif(slot, {LEAF})"),
                 "threshold": F.expr(f"if(slot = {LEAF}, null, threshold)"),
@@ -145,7 +126,7 @@ class ForestModel:
 
     def tables(self) -> dict[str, DataFrame]:
         """The fitted state."""
-        return {"groves": self._groves, "trunks": self._trunks, "branches": self._branches}
+        return {"branches": self._branches}
 
 
 def _require_contained(shapes: Sequence[Shape], n_trees: int) -> None:
@@ -168,4 +149,6 @@ def _listed_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             nodes = {name: batch[name][row].values for name in arrays}
             paths = node_paths(batch["path"][row].as_py(), nodes["slot"].to_pylist())
             shared = {name: pa.repeat(batch[name][row], len(paths)) for name in ("fit_id", "tree")}
-            yield pa.record_batch({"path": paths} | nodes | shared)
+            exits = [way["node"] for way in batch["exits"][row].as_py() or []]
+            own = np.delete(np.arange(len(paths)), exits)
+            yield pa.record_batch({"path": paths} | nodes | shared).take(own)

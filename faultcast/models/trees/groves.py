@@ -1,22 +1,33 @@
-"""Dealing trees to groves, and bringing training and scored rows to the nodes below the trunks."""
+"""The Spark jobs that grow trees: trunks stage by stage, and groves in tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+import pickle
+from collections.abc import Iterator
 from functools import partial, reduce
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.models.trees.branches import summed_shares
+from faultcast.models.trees.binning import binned
+from faultcast.models.trees.branches import BRANCH, GROVE
+from faultcast.models.trees.draws import times_drawn
+from faultcast.models.trees.exits import PARCEL, Exits, as_branch, repacked
 from faultcast.models.trees.growing import grow_branches
-from faultcast.models.trees.settings import Growth, Shape
-from faultcast.models.trees.trunk import NODE, Outline, descend, grow_trunks, no_splits
-from faultcast.operators.blocks import extended_schema, map_with_partner, with_arrays
+from faultcast.models.trees.settings import Growth
+from faultcast.models.trees.trunk import SEED, TrunkGrowth
+from faultcast.operators.blocks import map_groups
 from faultcast.operators.joins import Lookup
-from faultcast.runtime import materialize, measured, shuffle_width, spread, task_rows
+from faultcast.operators.sweeps import BLOCK, Blocks, States
+from faultcast.operators.training_sets import BLOCK_ROWS, TrainingSets, View, joined
+from faultcast.runtime import materialize, measured, shuffle_width, task_rows
+
+# A data set with less than this share of the stored rows is a part of the table already, like a
+# node below a trunk. If a task can hold it, it needs no trunk.
+_SMALL_SHARE = 1 / 16
 
 # Trees without a trunk share up to so many groves, each with at least so many rows times trees.
 _MAX_GROVES = 8
@@ -25,120 +36,92 @@ _WORK_PER_GROVE = 2**15
 # A node is split further only to occupy idle cores while it has more rows than this.
 _SMALLEST_LIMIT = 2**15
 
-# Trees with a trunk are handled in batches whose copies of the rows fill so many waves of tasks.
-_WAVES_PER_BATCH = 16
-
-
-class Stand(NamedTuple):
-    """Groves whose trunks are finished, their ``points``, and how to ``grow`` those of a node."""
-
-    groves: DataFrame
-    trunks: DataFrame
-    points: DataFrame
-    n_points: int
-    grow: Callable[[pa.Table], pa.Table]
-
-
-def stands(examples: DataFrame, growth: Growth) -> Iterator[Stand]:
-    """First all trees that need no trunk, then the others in batches that bound the shuffle."""
-    spark, n_trees = examples.sparkSession, growth.shape.n_trees
-    examples = examples.select("fit_id", "row_id", "label", "features")
-    extremes = {"total": F.sum("count"), "fewest": F.min("count"), "most": F.max("count")}
-    sizes, facts = measured(examples.groupBy("fit_id").count(), **extremes)
-    total, fewest, most = (facts[name] or 0 for name in extremes)
-    limit = min(task_rows(spark), max(2 * total * n_trees // shuffle_width(spark), _SMALLEST_LIMIT))
-    grow = partial(_grow_grove, growth)
-
-    if fewest <= limit:
-        wanted = f"least(ceil(count * {n_trees} / {_WORK_PER_GROVE}), {_MAX_GROVES}, {n_trees})"
-        forests = sizes.where(f"count <= {limit}").selectExpr("*", f"int({wanted}) as n_groves")
-        small = Lookup(forests, ["fit_id"], n_points=F.expr("zeroifnull(sum(count * n_groves))"))
-        points = _in_every_grove(small.join(examples)).selectExpr(
-            *NODE, "n_groves", "row_id", "features", "1 as n_rows", "label as n_defective"
-        )
-        groves = _groves(forests, n_trees)
-        yield Stand(groves, no_splits(spark), points, small.facts["n_points"], grow)
-
-    if most > limit:
-        forests = sizes.where(f"count > {limit}").withColumn("n_groves", F.lit(n_trees))
-        large = Lookup(forests, ["fit_id"], n_rows=F.sum("count"))
-        rows, n_rows = large.join(spread(examples, "row_id"), "left_semi"), large.facts["n_rows"]
-        # Every level scans the rows twice. A task's worth is cheaper to store than to derive anew.
-        rows = materialize(rows) if n_rows <= task_rows(spark) else rows
-        outline = Outline.of(rows, limit)
-        for trees in tree_batches(spark, n_trees, n_rows):
-            trunks, points = grow_trunks(rows, outline, trees, growth, limit)
-            groves = _groves(forests, n_trees).where(F.col("grove").between(trees[0], trees[-1]))
-            points = points.withColumn("n_groves", F.lit(n_trees))
-            yield Stand(groves, trunks, points, n_rows * len(trees), grow)
-
-
-def tree_batches(spark: SparkSession, n_trees: int, n_rows: int) -> list[range]:
-    """Runs of trees that each take their own copy of ``n_rows`` rows."""
-    capacity = _WAVES_PER_BATCH * shuffle_width(spark) * task_rows(spark)
-    step = max(capacity // max(n_rows, 1), 1)
-    return [range(n_trees)[first : first + step] for first in range(0, n_trees, step)]
-
-
-def share_sums(
-    rows: DataFrame,
-    groves: DataFrame,
-    trunks: DataFrame,
-    at_nodes: DataFrame,
-    shapes: Sequence[Shape],
-    to_branches: Callable[[pa.Table], pa.Table] = lambda stored: stored,
-) -> DataFrame:
-    """Replace ``features`` by each shape's sum of leaf shares over the trees of these groves.
-
-    ``at_nodes`` holds the branches, or whatever ``to_branches`` makes a node's branches from.
-    """
-    listed = groves.groupBy("fit_id").agg(F.collect_list("grove").alias("_groves"))
-    placed = Lookup(listed, ["fit_id"]).join(rows)
-    placed = placed.select(*rows.columns, F.lit("").alias("path"), F.expr("explode(_groves) grove"))
-    splits = Lookup(trunks, NODE, height=F.max(F.length("path") + 1))
-    for level in range(splits.facts["height"] or 0):
-        placed = descend(placed, splits, level)
-    at_parents = placed.selectExpr(
-        "fit_id", "grove", "left(path, length(path) - 1) as path", "struct(*) as placed"
-    )
-    placed = splits.join(at_parents, "left").select("placed.*", "lineage")
-    names, unit = _sum_names(shapes), _unit(shapes)
-
-    def walk(block: pa.Table, at_node: pa.Table) -> pa.Table:
-        sums = summed_shares(block, to_branches(at_node), shapes, unit)
-        return with_arrays(block, **dict(zip(names, sums, strict=True)))
-
-    kept = rows.drop("features")
-    schema = extended_schema(kept, ", ".join(f"{name} long" for name in names))
-    per_grove = map_with_partner(placed, at_nodes, NODE, walk, schema)
-    return per_grove.groupBy(*kept.columns).agg(*[F.expr(f"sum({n}) as {n}") for n in names])
-
-
-def mean_shares(sums: Sequence[DataFrame], shapes: Sequence[Shape]) -> DataFrame:
-    """Combine the :func:`share_sums` of all groves into ``scores``, one for each shape."""
-    names = _sum_names(shapes)
-    divisors = [_unit(shapes) * shape.n_trees for shape in shapes]
-    means = F.expr(f"array({', '.join(map('sum({}) / {}'.format, names, divisors))}) as scores")
-    return reduce(DataFrame.unionByName, sums).groupBy(*sums[0].drop(*names).columns).agg(means)
-
-
-def _sum_names(shapes: Sequence[Shape]) -> list[str]:
-    return [f"_sum_{index}" for index in range(len(shapes))]
+# Seldom do more than one in so many trees begin with the same feature.
+_ROUTES = 4
 
+# Trees with a trunk are handled in batches whose samples together fill so many waves of tasks.
+_WAVES_PER_BATCH = 64
 
-def _unit(shapes: Sequence[Shape]) -> int:
-    return 2 ** (62 - max(shape.n_trees for shape in shapes).bit_length())
 
-
-def _grow_grove(growth: Growth, points: pa.Table) -> pa.Table:
-    first, step = points["grove"][0].as_py(), points["n_groves"][0].as_py()
-    return grow_branches(points, range(first, growth.shape.n_trees, step), growth)
-
-
-def _in_every_grove(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "'' as path", "explode(sequence(0, n_groves - 1)) as grove")
-
-
-def _groves(forests: DataFrame, n_trees: int) -> DataFrame:
-    trees = f"sequence(grove, {n_trees - 1}, n_groves) as trees"
-    return _in_every_grove(forests).selectExpr("fit_id", "grove", trees)
+def stands(sets: TrainingSets, growth: Growth) -> Iterator[DataFrame]:
+    """Stored tables of whole trees: those without a trunk, then batches that bound the shuffle."""
+    spark, n_trees = sets.fits.sparkSession, growth.shape.n_trees
+    n_cores, most_rows = shuffle_width(spark), task_rows(spark)
+    limit = min(most_rows, max(2 * sets.n_rows * n_trees // n_cores, _SMALLEST_LIMIT))
+    has_trunk = F.expr(f"width > 0 and n_rows > {min(limit, _SMALL_SHARE * sets.n_rows)}")
+    fits, sizes = measured(
+        sets.fits.withColumn("n_rows", F.expr("n_clean + n_defective")),
+        n_large=F.count_if(has_trunk),
+        large=F.sum(F.when(has_trunk, F.col("n_rows"))),
+        small=F.sum(F.when(~has_trunk, F.col("n_rows"))),
+    )
+    if sizes["small"] or not sizes["large"]:
+        yield _without_trunks(sets, fits.where(~has_trunk), growth)
+    if not sizes["large"]:
+        return
+
+    # Trees share a grove only if all the rows of their data set together are not too many for it.
+    together = math.ceil(_ROUTES * sizes["n_large"] * n_trees / n_cores)
+    seeds = fits.where(has_trunk).selectExpr(
+        "source",
+        "fit_id",
+        "width",
+        "0 as stage",
+        "'' as path",
+        "cast(array() as array<array<long>>) as lineage",
+        f"if(n_rows <= {most_rows}, {together}, 1) as trees_per_grove",
+    )
+    blocks, method = binned(sets.blocks, seeds, sets.view), TrunkGrowth(growth, limit, sets.view)
+    step = max(_WAVES_PER_BATCH * n_cores * most_rows // sizes["large"], 1)
+    for first in range(0, n_trees, step):
+        last = min(first + step, n_trees) - 1
+        batch = seeds.selectExpr("*", f"sequence({first}, {last}) as trees", f"'{first}' as grove")
+        stages = _stages(blocks, batch, method, sizes["large"] * (last + 1 - first))
+        yield reduce(DataFrame.unionByName, stages)
+
+
+def _stages(
+    blocks: Blocks, seeds: DataFrame, method: TrunkGrowth, n_points: int
+) -> Iterator[DataFrame]:
+    """Per stage: its trunks, and the branches that tasks grow from their exits."""
+    light, crowded = Exits(method, crowded=False), Exits(method, crowded=True)
+    while True:
+        trunks = States.fitted(seeds, method.start, method, blocks)
+        parcels = trunks.map_blocks(blocks, light.parcels, PARCEL)
+        grown = map_groups(parcels, GROVE, light.finished, BRANCH, n_points)
+        tops = trunks.flat_map(partial(as_branch, method.limit), grown.schema.toDDL())
+        fullest = F.zeroifnull(F.max(F.array_max("exits.n_points")))
+        branches, facts = measured(grown.union(tops), fullest=fullest)
+        yield branches
+        if facts["fullest"] <= method.limit:
+            return
+        parcels = trunks.map_blocks(blocks, crowded.parcels, PARCEL)
+        pieces = parcels.withColumn("piece", F.pmod(F.xxhash64("grove", "row_id"), "n_pieces"))
+        stored = materialize(map_groups(pieces, [*GROVE, "piece"], repacked, BLOCK, n_points))
+        n_pieces = math.ceil(facts["fullest"] / min(method.limit, BLOCK_ROWS))
+        seeds = materialize(trunks.flat_map(crowded.seeds, SEED))
+        blocks = binned(Blocks(stored, n_pieces), seeds, method.view)
+
+
+def _without_trunks(sets: TrainingSets, fits: DataFrame, growth: Growth) -> DataFrame:
+    n_trees = growth.shape.n_trees
+    wanted = f"least(ceil(n_rows * {n_trees} / {_WORK_PER_GROVE}), {_MAX_GROVES}, {n_trees})"
+    forests = fits.selectExpr("source", "fit_id", "n_rows", f"int({wanted}) as n_groves")
+    small = Lookup(forests, ["source"], n_points=F.expr("zeroifnull(sum(n_rows * n_groves))"))
+    blocks = small.join(sets.blocks.table.select("source", "block"))
+    copies = blocks.selectExpr("*", "explode(sequence(0, n_groves - 1)) as grove")
+    grow = partial(_whole_trees, growth, sets.view)
+    grown = map_groups(copies, GROVE, grow, BRANCH, small.facts["n_points"])
+    return materialize(grown.withColumn("grove", F.col("grove").cast("string")))
+
+
+def _whole_trees(growth: Growth, view: View, blocks: pa.Table) -> pa.Table:
+    fit_id, first, step = (blocks[name][0].as_py() for name in (*GROVE, "n_groves"))
+    rows = view(joined([pickle.loads(block.as_buffer()) for block in blocks["block"]]), fit_id)
+    trees = range(first, growth.shape.n_trees, step)
+    times = np.zeros((len(trees), len(rows["label"])), np.uint8)
+    if growth.randomised:
+        times[:] = [times_drawn(growth.seed, tree, rows["row_id"]) for tree in trees]
+    times[~times.any(axis=1)] = 1
+    roots = [{"tree": tree, "stage": 0, "path": "", "lineage": []} for tree in trees]
+    return grow_branches(roots, rows | {"weights": times.T}, growth)

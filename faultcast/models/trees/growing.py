@@ -7,16 +7,17 @@ Counts are held as ``rows + defective * 1j``, so that one lookup and one running
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from faultcast.models.trees.branches import LEAF
-from faultcast.models.trees.draws import SIDES, node_keys, slot_order, times_drawn, xxhash64
-from faultcast.models.trees.settings import ACROSS_GAP, Growth
-from faultcast.operators.blocks import array_column, matrix
+from faultcast.models.trees.draws import SIDES, hashed, node_key, slot_order
+from faultcast.models.trees.settings import Growth, threshold_between
+from faultcast.operators.blocks import array_column
+from faultcast.operators.sweeps import Record
+from faultcast.operators.training_sets import Rows
 
 # Small trees, and the features of small levels, are taken together to fill arrays of this length.
 _AT_ONCE = 2**15
@@ -40,7 +41,7 @@ class _Entries(NamedTuple):
 
 # A node's `key` seeds its draws, and `size` is its number of entries.
 _NODE = np.dtype(
-    [("tree", "i4"), ("depth", "i4"), ("key", "i8"), ("counts", "c16"), ("size", "i8")]
+    [("tree", "i4"), ("depth", "i4"), ("key", "u8"), ("counts", "c16"), ("size", "i8")]
 )
 
 # A cut runs between two ranks; `counts` and `size` describe its left side. Its `gain` is the
@@ -51,29 +52,31 @@ _CUT = np.dtype(
 )
 
 
-def grow_branches(points: pa.Table, trees: Sequence[int], growth: Growth) -> pa.Table:
-    """Grow the branch of each of the ``trees`` that starts at the node holding ``points``.
+def grow_branches(roots: list[Record], points: Rows, growth: Growth) -> pa.Table:
+    """Grow a branch from each root, which is a ``tree`` and a ``path``, all of the same length.
 
-    Points that still have their ``row_id`` are a whole data set, which has yet to be sampled.
+    The points have a column of ``weights`` per root: the rows that they stand for in that node.
     """
-    features, path = matrix(points), points["path"][0].as_py()
+    features = points["features"]
     values, ranks = _ranked(features if features.size else np.zeros((len(features), 1)))
     # Copies of a vector always stay together, so they become one point.
     _, firsts, merged = np.unique(ranks.view(f"V{ranks[0].nbytes}").ravel(), True, True)
-    counts = [points[name].to_numpy() for name in ("n_rows", "n_defective")]
-
-    branches, step = [], max(_AT_ONCE // len(firsts), 1)
-    for start in range(0, len(trees), step):
-        batch = np.array(trees[start : start + step])
-        times = np.ones((len(batch), 1))
-        if growth.randomised and "row_id" in points.column_names:
-            times = times_drawn(growth.seed, batch, points["row_id"].to_numpy())
-            times[~times.any(axis=1)] = 1
-        samples = np.array([[np.bincount(merged, own * n) for n in counts] for own in times])
-        keys = node_keys(growth.seed, batch, path)
-        grown = _grow(values, ranks[firsts], samples, keys, len(path), growth)
-        branches.append(grown.append_column("tree", pa.array(batch)))
-    return pa.concat_tables(branches)
+    ranks, is_defective = ranks[firsts], points["label"] == 1
+    keys = np.concatenate([node_key(growth.seed, root["tree"], root["path"]) for root in roots])
+
+    branches, depth = [], len(roots[0]["path"])
+    step = max(_AT_ONCE * len(roots) // np.count_nonzero(points["weights"]), 1)
+    for start in range(0, len(roots), step):
+        batch = slice(start, start + step)
+        samples = [
+            [np.bincount(merged, times), np.bincount(merged, times * is_defective)]
+            for times in points["weights"].T[batch]
+        ]
+        branches.append(_grow(values, ranks, np.array(samples), keys[batch], depth, growth))
+    grown = pa.concat_tables(branches).append_column("exits", pa.nulls(len(roots)))
+    for name in roots[0]:
+        grown = grown.append_column(name, pa.array([root[name] for root in roots]))
+    return grown
 
 
 def _ranked(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,34 +141,38 @@ def _best_cuts(
 ) -> list[np.ndarray]:
     """The fields of the cut with the greatest gain, and of those the highest, per slot and node."""
     totals, ends = nodes["counts"], np.cumsum(nodes["size"])
-    starts, places = ends - nodes["size"], np.arange(ends[-1])
+    starts, n_entries = ends - nodes["size"], ends[-1]
     rows, defective = (np.repeat(part, nodes["size"]) for part in (totals.real, totals.imag))
     # Node, rank and tally share one integer, so a plain sort orders each node's entries by value.
-    tally_bits, rank_bits = len(tallies).bit_length(), len(ranks).bit_length()
-    node_and_tally = (entries.node << (rank_bits + tally_bits)) | entries.tally
+    tally_bits, rank_bits = (len(tallies) - 1).bit_length(), (len(ranks) - 1).bit_length()
+    kind = np.uint32 if len(nodes) << (rank_bits + tally_bits) <= 2**32 else np.int64
+    node_and_tally = ((entries.node << (rank_bits + tally_bits)) | entries.tally).astype(kind)
 
-    rated, step = [], max(_AT_ONCE // len(places), 1)
+    rated, step = [], max(_AT_ONCE // n_entries, 1)
     for first in range(0, len(tried), step):
         slots = tried[first : first + step]
-        slot = slots.take(entries.node, axis=1, mode="clip")
-        rank = ranks.take(entries.offset + slot, mode="clip")
-        ordered = (rank.astype(np.int64) << tally_bits) | node_and_tally
+        cells = slots.take(entries.node, axis=1, mode="clip")
+        cells += entries.offset
+        ordered = np.left_shift(ranks.take(cells, mode="clip"), tally_bits, dtype=kind)
+        ordered |= node_and_tally
         ordered.sort()
         left = tallies.take(_low_bits(ordered, tally_bits), mode="clip")
         left[:, starts[1:]] -= totals[:-1]
         np.cumsum(left, axis=1, out=left)
         ordered >>= tally_bits
 
-        both_sides = left.real * (rows - left.real)
+        left_rows = left.real.copy()
+        both_sides = left_rows * (rows - left_rows)
         both_sides[:, ends - 1] = np.inf
-        gain = np.square(left.imag * rows - left.real * defective) / both_sides
+        gain = np.square(left.imag * rows - left_rows * defective)
+        gain /= both_sides
         gain[:, :-1] *= ordered[:, 1:] != ordered[:, :-1]
         greatest = np.maximum.reduceat(gain, starts, axis=1)
-        is_best = gain == np.repeat(greatest, nodes["size"], axis=1)
-        place = np.maximum.reduceat(is_best * places, starts, axis=1)
-        at = place + len(places) * np.arange(len(slots))[:, None]
+        best = np.flatnonzero(gain == np.repeat(greatest, nodes["size"], axis=1))
+        lines = n_entries * np.arange(len(slots))[:, None]
+        at = best[np.searchsorted(best, lines + ends) - 1]
         around = (_low_bits(ordered.take(at + side, mode="clip"), rank_bits) for side in (0, 1))
-        rated.append((gain.take(at), left.take(at), place + 1 - starts, slots, *around))
+        rated.append((greatest, left.take(at), at + 1 - lines - starts, slots, *around))
     return [np.concatenate(parts) for parts in zip(*rated, strict=True)]
 
 
@@ -174,7 +181,7 @@ def _split(
 ) -> tuple[_Entries, np.ndarray]:
     children = np.repeat(nodes, 2)
     children["depth"] += 1
-    children["key"] = xxhash64(nodes["key"][:, None], np.array([*SIDES.values()])).ravel()
+    children["key"] = hashed(nodes["key"][:, None], np.array([*SIDES.values()])).ravel()
     for field in ("counts", "size"):
         children[field][::2] = cuts[field]
         children[field][1::2] -= cuts[field]
@@ -185,10 +192,9 @@ def _split(
 def _as_branches(values: np.ndarray, nodes: np.ndarray, cuts: np.ndarray) -> pa.Table:
     by_tree, sizes = np.argsort(nodes["tree"], kind="stable"), np.bincount(nodes["tree"])
     low, high = (values[cuts[side], cuts["slot"]] for side in ("below", "above"))
-    middle = low + ACROSS_GAP * (high - low)
     arrays = {
         "slot": np.where(cuts["gain"] > 0, cuts["slot"], LEAF),
-        "threshold": np.where(middle < high, middle, low),
+        "threshold": threshold_between(low, high),
         "n_rows": nodes["counts"].real,
         "n_defective": nodes["counts"].imag,
     }

@@ -5,11 +5,19 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+
 from faultcast.schema import SEED
 
 # A threshold lies this far across the gap between two training values: a hair beyond the middle, so
 # that a value exactly in the middle goes left however scaling has rounded it.
-ACROSS_GAP = 0.500001
+_ACROSS_GAP = 0.500001
+
+
+def threshold_between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A threshold that sends ``low`` left and ``high`` right."""
+    middle = low + _ACROSS_GAP * (high - low)
+    return np.where(middle < high, middle, low)
 
 
 @dataclass(frozen=True)

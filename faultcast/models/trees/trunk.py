@@ -1,262 +1,190 @@
-"""Split the nodes that are too large for one task, a whole level of several trees at a time.
+"""Split the top nodes of many trees in the same sweeps over rows that stay where they are.
 
-*Points* are the rows in a tree's sample, with the ``n_rows`` and ``n_defective`` they count for. A
-node is named by its ``path`` from the root in ``L`` and ``R``. Its ``lineage`` lists those two
-counts for every node from the root down to itself.
+No row is copied for a tree. A task draws each tree's sample from the rows' ids, finds each row's
+node by following the tree's trunk so far, and counts what the open nodes ask for.
 
-The best split is exact, but only values near it are sorted. A first scan counts points in coarse
-bins. The Gini gain is convex in the class counts to the left, so no cut within a bin beats taking
-all of one class of that bin and none of the other. A second scan counts value by value where this
-bound reaches the best cut between bins (Alsabti, Ranka and Singh, "CLOUDS", KDD 1998).
+A node is named by its ``path`` from the root in ``L`` and ``R``. A trunk has a bounded number of
+them, so its histograms are bounded too. The nodes at which it stops unfinished are its *exits*.
 """
 
 from __future__ import annotations
 
-import itertools
-from functools import reduce
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from faultcast.models.trees.draws import SIDES, root_key_sql, slot_order_sql, times_drawn_sql
-from faultcast.models.trees.settings import ACROSS_GAP, Growth
-from faultcast.operators.joins import Lookup, join_on
-from faultcast.operators.ordered import SortedGroups, top_rows, with_bin
-from faultcast.runtime import in_parallel, materialize, task_rows
-
-NODE = ["fit_id", "path", "grove"]
-
-_SPLITS = """
-    fit_id long, path string, grove int, slot int, threshold double, decrease double,
-    lineage array<struct<n_rows long, n_defective long>>
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
+from types import SimpleNamespace
+
+import numpy as np
+
+from faultcast.models.trees import cuts
+from faultcast.models.trees.branches import LEAF
+from faultcast.models.trees.cuts import DEFECTIVE, POINTS, ROWS
+from faultcast.models.trees.draws import node_key, slot_order, times_drawn
+from faultcast.models.trees.settings import Growth
+from faultcast.operators.sweeps import Record
+from faultcast.operators.training_sets import Rows, View
+
+# The `trees` of a seed each start a trunk at `path`, below ancestors with the counts in `lineage`.
+SEED = """
+    source string, fit_id long, width int, stage int, grove string, trees array<int>, path string,
+    lineage array<array<long>>, trees_per_grove int
 """
-_COUNTS = ("points", "rows", "defective")
-_TRIAL = [*NODE, "tier", "turn", "slot"]
-_OF_TRIAL = f"partition by {', '.join(_TRIAL)}"
-_VECTOR = "xxhash64(features) as vector"
-_BINS = 256
-_LEVELS_PER_CHECKPOINT = 8
-
 
-def no_splits(spark: SparkSession) -> DataFrame:
-    """The trunk of trees that need none."""
-    return spark.createDataFrame([], _SPLITS).limit(0)
+Trunk = Node = Search = SimpleNamespace
 
+_MOST_BINS = 256
 
-class Outline(NamedTuple):
-    """Facts about the examples that all trunks share. They decide the work, and never a split."""
 
-    edges: Lookup
-    common: Lookup
+@dataclass(frozen=True)
+class TrunkGrowth:
+    """Splits each trunk's root, and then its nodes of over ``limit`` points while it has room."""
 
-    @classmethod
-    def of(cls, examples: DataFrame, limit: int) -> Outline:
-        """Find rough quantiles of the features, and the vectors whose copies would crowd a node."""
-        values = examples.selectExpr("fit_id", "posexplode(features) as (slot, value)")
-        shares = f"array({', '.join(f'{n / _BINS}D' for n in range(1, _BINS))})"
-        edges = F.expr(f"array_distinct(percentile_approx(value, {shares}, {2 * _BINS})) as edges")
-        copies = examples.groupBy("fit_id", F.expr(_VECTOR)).count()
-        lookups = in_parallel(
-            examples.sparkSession,
-            lambda: Lookup(values.groupBy("fit_id", "slot").agg(edges), ["fit_id", "slot"]),
-            lambda: Lookup(copies.where(f"count > {limit // 8}"), ["fit_id", "vector"]),
-        )
-        return cls(*lookups)
+    growth: Growth
+    limit: int
+    view: View
+    max_levels: int = 12
+    max_nodes: int = 128
 
+    def start(self, seed: Record) -> Iterator[Trunk]:
+        """The trunks of a seed. They learn the counts of their roots in the first sweep."""
+        shared = {name: value for name, value in seed.items() if name != "trees"}
+        for tree in seed["trees"]:
+            trunk = Trunk(**shared, tree=tree, is_sampled=self.growth.randomised, nodes={})
+            trunk.searches = {trunk.path: self._search(trunk, trunk.path)}
+            yield trunk
 
-def grow_trunks(
-    examples: DataFrame, outline: Outline, trees: range, growth: Growth, limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split until no node has over ``limit`` points; return the splits and the points in nodes.
-
-    A large node that cannot be split, or must not be, is a leaf. Its points are replaced by a
-    single one that stands for all of them.
-    """
-    points = _points(examples, outline.common, trees, growth)
-    nodes, trunk, large_leaves = _roots(points, growth), no_splits(examples.sparkSession), []
-    may_split = (F.length("path") < growth.shape.depth_limit) & F.expr(f"""
-        lineage[length(path)].n_defective between 1 and lineage[length(path)].n_rows - 1
-        and lineage[length(path)].n_rows >= {growth.shape.min_split} and n_tried < width
-    """)
-    kinds = {"n_open": F.count_if(may_split), "n_leaves": F.count_if(~may_split)}
-    for level in itertools.count():
-        large = Lookup(_with_trials(nodes.where(F.col("n_points") > limit), growth), NODE, **kinds)
-        if large.facts["n_leaves"]:
-            large_leaves.append(large.table.where(~may_split))
-        if not large.facts["n_open"]:
-            break
-        trials = large.join(points).where(may_split).select(*points.columns, F.inline("trials"))
-        best = _best_splits(points, _promising_ranges(trials, outline.edges))
-        splits = Lookup(join_on(best, large.table.hint("merge"), NODE), NODE)
-        trunk = trunk.unionByName(splits.table.select(*trunk.columns))
-        points = descend(points, splits, level)
-        unsplit = splits.join(large.table.where(may_split), "left_anti")
-        retried = unsplit.withColumn("n_tried", F.expr("n_tried + size(trials)")).drop("trials")
-        nodes = _children(splits.table).unionByName(retried)
-
-    if large_leaves:
-        leaves = Lookup(reduce(DataFrame.unionByName, large_leaves), NODE)
-        stand_ins = leaves.table.selectExpr(
-            *NODE, "array(0D) as features", "inline(slice(lineage, -1, 1))"
+    def summary_bytes(self, trunk: Trunk) -> int:
+        """The most that the histograms and cells of its open nodes take."""
+        return sum(
+            cuts.cell_bytes(search.opened) if search.spans else 24 * _MOST_BINS * len(search.slots)
+            for search in trunk.searches.values()
         )
-        points = leaves.join(points, "left_anti").unionByName(stand_ins)
-    return trunk, points
-
-
-def descend(rows: DataFrame, splits: Lookup, level: int) -> DataFrame:
-    """Move the rows that are at one of the ``splits`` down a level; the others stay."""
-    turn = "if(slot is null, '', if(features[slot] <= threshold, 'L', 'R'))"
-    moved = splits.join(rows, "left").withColumn("path", F.expr(f"path || {turn}"))
-    moved = moved.select(*rows.columns)
-    # Broadcast joins are cheap to repeat on every scan; shuffles and long plans are not.
-    is_cheap = splits.is_small and (level + 1) % _LEVELS_PER_CHECKPOINT != 0
-    return moved if is_cheap else materialize(moved)
-
 
-def _points(examples: DataFrame, common: Lookup, trees: range, growth: Growth) -> DataFrame:
-    """The trees' samples, with the copies of each common vector added up to one point per tree."""
-    if common.is_empty:
-        return _samples(examples, trees, growth)
-    rare, copies = (
-        _samples(common.join(examples.selectExpr("*", _VECTOR), how), trees, growth)
-        for how in ("left_anti", "left_semi")
+    def weights(self, trunk: Trunk, rows: Rows) -> np.ndarray:
+        """How many rows of the tree's sample each of the stored ones stands for."""
+        if "weights" in rows:
+            return rows["weights"][:, 0]
+        if trunk.is_sampled:
+            return times_drawn(self.growth.seed, trunk.tree, rows["row_id"])
+        return np.ones(len(rows["label"]), np.uint8)
+
+    def summarise(self, block: tuple[Rows, dict], trunks: list[Trunk]) -> Iterator[dict]:
+        """Per trunk and path: a histogram of the features to try, or the cells of opened spans."""
+        stored, by_fit = block
+        view = cache(lambda fit_id: self.view(stored, fit_id))
+        for trunk in trunks:
+            rows, binning = view(trunk.fit_id), by_fit[trunk.fit_id]
+            weights = self.weights(trunk, rows)
+            at_node = members(trunk, rows["features"], weights)
+            asked = {search.counted: search for search in trunk.searches.values()}
+            yield {
+                path: _counted(search, rows, binning, at_node[path], weights[at_node[path]])
+                for path, search in asked.items()
+            }
+
+    def merge(self, summaries: list[dict]) -> dict:
+        """Add up the histograms, and the cells, of each path."""
+
+        def combined(parts: list) -> np.ndarray | Rows:
+            if isinstance(parts[0], dict):
+                return cuts.merged_cells(parts)
+            return cuts.narrowed(sum(part.astype(np.int64) for part in parts))
+
+        return {path: combined([summary[path] for summary in summaries]) for path in summaries[0]}
+
+    def advance(self, trunk: Trunk, summary: dict) -> None:
+        """Narrow down each open node's best cut, and split the node once that is certain."""
+        searches, trunk.searches = trunk.searches, {}
+        if not trunk.nodes:
+            counts = summary[trunk.path][0].sum(axis=0, dtype=np.int64)
+            if not counts[POINTS]:
+                trunk.is_sampled, trunk.searches = False, searches
+                return
+            trunk.nodes[trunk.path] = _leaf(counts)
+            if not self._may_split(trunk.path, counts):
+                return
+        for path, search in searches.items():
+            spans = _learned(search, summary[search.counted])
+            search.spans = cuts.promising(spans, trunk.nodes[path].counts, search.is_retry)
+            search.opened = cuts.to_open(search.spans)
+            if search.opened["index"].size:
+                search.counted, trunk.searches[path] = path, search
+            elif search.spans["turn"].size:
+                self._split(trunk, path, search)
+            elif not search.is_retry and len(search.slots) < trunk.width:
+                trunk.searches[path] = self._search(trunk, path, is_retry=True)
+
+    def _search(self, trunk: Trunk, path: str, is_retry: bool = False) -> Search:
+        """A node tries the features that it draws, and only if none of them splits it the rest."""
+        order = slot_order(node_key(self.growth.seed, trunk.tree, path), trunk.width)[0]
+        n_drawn = math.isqrt(trunk.width) if self.growth.randomised else trunk.width
+        slots = order[n_drawn:] if is_retry else order[:n_drawn]
+        return Search(slots=slots, is_retry=is_retry, counted=path, histogram=None, spans=None)
+
+    def _split(self, trunk: Trunk, path: str, search: Search) -> None:
+        node = trunk.nodes[path]
+        cut = cuts.best_cut(search.spans, node.counts)
+        node.slot, node.threshold = int(search.slots[cut.turn]), cut.threshold
+        node.decrease = 2 * cut.gain / node.counts[ROWS]
+        children = {path + "L": cut.left, path + "R": node.counts - cut.left}
+        smaller = min(children, key=lambda child: children[child][POINTS])
+        level = len(path) + 1 - len(trunk.path)
+        has_room = level < self.max_levels and len(trunk.nodes) < self.max_nodes
+        for child, counts in children.items():
+            trunk.nodes[child] = _leaf(counts)
+            if not self._may_split(child, counts):
+                continue
+            if counts[POINTS] <= self.limit or not has_room:
+                trunk.nodes[child].is_exit = True
+                continue
+            trunk.searches[child] = own = self._search(trunk, child)
+            # Nodes that try every feature need only the smaller child counted.
+            if child != smaller and len(search.slots) == trunk.width:
+                own.counted, own.histogram = smaller, search.histogram
+
+    def _may_split(self, path: str, counts: np.ndarray) -> bool:
+        shape = self.growth.shape
+        is_mixed = 0 < counts[DEFECTIVE] < counts[ROWS]
+        return is_mixed and counts[ROWS] >= shape.min_split and len(path) < shape.depth_limit
+
+
+def members(trunk: Trunk, features: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+    """The positions of the sampled rows at each node of the trunk that is not split."""
+    at_node = {trunk.path: np.flatnonzero(weights)}
+    for path, node in trunk.nodes.items():
+        if node.slot != LEAF:
+            own = at_node.pop(path)
+            goes_left = features[own, node.slot] <= node.threshold
+            at_node[path + "L"], at_node[path + "R"] = own[goes_left], own[~goes_left]
+    return at_node
+
+
+def _leaf(counts: np.ndarray) -> Node:
+    return Node(counts=counts, slot=LEAF, threshold=0.0, decrease=0.0, is_exit=False)
+
+
+def _counted(
+    search: Search, rows: Rows, binning: SimpleNamespace, own: np.ndarray, weights: np.ndarray
+) -> np.ndarray | Rows:
+    labels = rows["label"][own]
+    if search.spans is None:
+        bins = binning.bins[np.sort(search.slots)].take(own, axis=1)
+        return cuts.histogram(bins, binning.edges.shape[1] - 1, weights, labels)
+    return cuts.cells_in(
+        search.spans,
+        search.opened,
+        binning.edges[search.slots],
+        binning.bins[search.slots].take(own, axis=1),
+        lambda turn, points: rows["features"][own[points], search.slots[turn]],
+        np.column_stack([np.ones_like(weights), weights, weights * (labels == 1)]),
     )
-    return rare.union(materialize(copies.groupBy(*NODE, "features").sum("n_rows", "n_defective")))
-
-
-def _samples(examples: DataFrame, trees: range, growth: Growth) -> DataFrame:
-    times = times_drawn_sql(growth.seed, "grove") if growth.randomised else "1"
-    in_trees = examples.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) as grove")
-    drawn = in_trees.selectExpr("*", "'' as path", f"bigint({times}) as n_rows").where("n_rows > 0")
-    return drawn.selectExpr(*NODE, "features", "n_rows", "n_rows * label as n_defective")
-
-
-def _roots(points: DataFrame, growth: Growth) -> DataFrame:
-    return points.groupBy(*NODE).agg(
-        F.count("*").alias("n_points"),
-        F.expr("array(struct(sum(n_rows) as n_rows, sum(n_defective) as n_defective)) as lineage"),
-        F.expr(root_key_sql(growth.seed, "grove")).alias("key"),
-        F.max(F.size("features")).alias("width"),
-        F.lit(0).alias("n_tried"),
-    )
-
-
-def _with_trials(nodes: DataFrame, growth: Growth) -> DataFrame:
-    """Add the features to try next. Those of a ``tier`` compete, and an earlier tier wins.
-
-    The drawn features form tier 0. If none of them splits, each other is a tier of its own.
-    """
-    n_drawn = "floor(sqrt(width))" if growth.randomised else "width"
-    trial = f"struct(if(turn < {n_drawn}, 0, turn) as tier, turn as turn, slot as slot)"
-    every = f"transform({slot_order_sql('key', 'width')}, (slot, turn) -> {trial})"
-    return nodes.selectExpr("*", f"filter({every}, t -> (t.tier = 0) = (n_tried = 0)) as trials")
-
-
-def _gain(left_rows: str, left_defective: str) -> str:
-    """SQL for a cut's Gini decrease times half the node's rows; null if a side is empty."""
-    excess = f"(double({left_defective}) * rows_total - double({left_rows}) * defective_total)"
-    return f"try_divide({excess} * {excess}, double({left_rows}) * (rows_total - ({left_rows})))"
 
 
-def _promising_ranges(trials: DataFrame, edges: Lookup) -> Lookup:
-    """Per node: the trials that may hold its best cut, which lies between ``low`` and ``high``.
-
-    The ranges of no node hold more distinct values than the fact ``most_values``.
-    """
-    values = edges.join(trials.withColumn("value", F.expr("features[slot]")).drop("features"))
-    bins = (
-        with_bin(values, "value", "edges", _BINS - 1)
-        .groupBy(*_TRIAL, "bin")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_defective").alias("n_defective"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-            F.expr("if(min(value) < max(value), count(*), 1) as n_values"),
-        )
-    )
-    in_order = f"over ({_OF_TRIAL} order by bin)"
-    summed = bins.repartition(*NODE).selectExpr(
-        "*",
-        *(f"sum(n_{count}) {in_order} as left_{count}" for count in ("values", *_COUNTS[1:])),
-        *(f"sum(n_{count}) over ({_OF_TRIAL}) as {count}_total" for count in _COUNTS[1:]),
-        f"nvl(lag(greatest) {in_order}, least) as low",
-        f"nvl(lead(least) {in_order}, greatest) as high",
-    )
-    after_bin = _gain("left_rows", "left_defective")
-    after_its_clean = _gain("left_rows - n_defective", "left_defective - n_defective")
-    after_its_defective = _gain("left_rows - n_rows + n_defective", "left_defective")
-    within_bin = f"if(least < greatest, greatest({after_its_clean}, {after_its_defective}), 0)"
-    rated = summed.selectExpr(
-        "*",
-        f"greatest({after_bin}, {within_bin}) as bound",
-        f"max({after_bin}) over (partition by {', '.join(NODE)}, tier) as attained",
-    )
-    # The margin covers the rounding of both figures.
-    promising = rated.where("bound > 0 and bound * (1 + 1e-6) >= zeroifnull(attained)")
-    ranges = promising.groupBy(*_TRIAL).agg(
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        F.expr("max(left_values) - min(left_values - n_values) + 2 as n_values"),
-    )
-    per_node = ranges.groupBy(*NODE).agg(
-        F.collect_list(F.struct("tier", "turn", "slot", "low", "high")).alias("trials"),
-        F.sum("n_values").alias("n_values"),
-    )
-    return Lookup(per_node, NODE, most_values=F.zeroifnull(F.max("n_values")))
-
-
-def _best_splits(points: DataFrame, ranges: Lookup) -> DataFrame:
-    """Per node, the cut with the greatest gain; ties go to the earlier turn and the higher cut."""
-    clamped = F.expr("greatest(low, least(features[slot], high)) as value")
-    tallies = (
-        ranges.join(points)
-        .select(*points.columns, F.inline("trials"))
-        .groupBy(*_TRIAL, clamped)
-        .agg(
-            F.count("*").alias("n_points"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_defective").alias("n_defective"),
-        )
-    )
-    rated = _cuts(tallies, ranges.facts["most_values"]).selectExpr(
-        "*",
-        f"{_gain('`rows`', 'defective')} as gain",
-        "2 * gain / rows_total as decrease",
-        f"value + {ACROSS_GAP}D * (above - value) as middle",
-        "if(middle < above, middle, value) as threshold",
-    )
-    best_first = ["tier", F.desc("gain"), "turn", F.desc("value")]
-    best = top_rows(rated.where("gain > 0"), NODE, best_first, 1)
-    return best.drop(*(f"n_{count}" for count in _COUNTS))
-
-
-def _cuts(tallies: DataFrame, most_values: int) -> DataFrame:
-    """Add the counts up to each value, their totals, and the next value ``above`` it.
-
-    The bins leave most nodes few values. Only more than a task holds are sorted across tasks.
-    """
-    if most_values > task_rows(tallies.sparkSession):
-        sliced = SortedGroups.of(materialize(tallies), _TRIAL, "value")
-        summed = sliced.with_running_sums(**{count: F.col(f"n_{count}") for count in _COUNTS})
-        return summed.with_next("above", F.col("value")).rows
-    in_order = f"over ({_OF_TRIAL} order by value)"
-    return tallies.repartition(*NODE).selectExpr(
-        "*",
-        *(f"sum(n_{count}) {in_order} as `{count}`" for count in _COUNTS),
-        *(f"sum(n_{count}) over ({_OF_TRIAL}) as {count}_total" for count in _COUNTS),
-        f"lead(value) {in_order} as above",
-    )
-
-
-def _children(splits: DataFrame) -> DataFrame:
-    def child(side: str, count: str) -> str:
-        points, rows, defective = (count.format(name) for name in _COUNTS)
-        lineage = f"array_append(lineage, struct({rows} as n_rows, {defective} as n_defective))"
-        return f"path || '{side}', {points}, {lineage}, xxhash64(key, {SIDES[side]}L)"
-
-    both = f"stack(2, {child('L', '`{0}`')}, {child('R', '{0}_total - `{0}`')})"
-    return splits.selectExpr(
-        "fit_id", "grove", f"{both} as (path, n_points, lineage, key)", "width", "0 as n_tried"
-    )
+def _learned(search: Search, counted: np.ndarray | Rows) -> Rows:
+    """The node's spans after a sweep. A histogram is its own, or else its sibling's."""
+    if search.spans is not None:
+        return cuts.refined(search.spans, counted)
+    counted = counted.astype(np.int64)
+    search.histogram = counted if search.histogram is None else search.histogram - counted
+    return cuts.spans_of_bins(search.histogram[search.slots.argsort().argsort()])

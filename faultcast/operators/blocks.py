@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 import faultcast
 from faultcast.operators.joins import Lookup
@@ -54,6 +54,17 @@ def with_arrays(block: pa.Table, **arrays: np.ndarray | pa.Array) -> pa.Table:
     return pa.table({name: block[name] for name in block.column_names} | arrays)
 
 
+def positions_by_key(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Array]]:
+    """Each distinct key of a table, with the positions of its rows."""
+    if all(len(table[key].unique()) == 1 for key in keys):
+        only_key = tuple(table[key][0].as_py() for key in keys)
+        return iter([(only_key, pa.array(np.arange(table.num_rows)))])
+    numbered = with_arrays(table.select(keys), position=np.arange(table.num_rows))
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("position", "list")])
+    key_values = zip(*(groups[key].to_pylist() for key in keys), strict=True)
+    return zip(key_values, (members.values for members in groups["position_list"]), strict=True)
+
+
 def extended_schema(frame: DataFrame, added: str = "") -> StructType:
     """A kernel's result schema: the frame's columns and then the ``added`` ones, given as DDL."""
     fields = [*frame.schema, *(StructType.fromDDL(added) if added else [])]
@@ -144,10 +155,10 @@ def map_with_lookup(
 
     def run(batches):
         entries = shipped.value
-        positions = dict(_positions_by_key(entries, keys))
+        positions = dict(positions_by_key(entries, keys))
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            for key, members in _positions_by_key(table, keys):
+            for key, members in positions_by_key(table, keys):
                 block = table.take(members)
                 entry = entries.take(positions[key]) if key in positions else entries.slice(0, 0)
                 yield from _conformed(kernel(block, entry), block, arrow_schema).to_batches()
@@ -156,27 +167,21 @@ def map_with_lookup(
 
 
 def _dealt(rows: DataFrame, keys: Sequence[str], n_rows: int) -> GroupedData:
-    """Deal groups to tasks by hash, but consecutive values of the last, integer key in turn.
+    """Deal groups to tasks by hash, but consecutive integers in the last key in turn.
 
     Kernels do much work on few bytes. Plain hashing would put several of a handful of groups into
     one task, and adaptive execution would merge those tasks further.
     """
     wave = shuffle_width(rows.sparkSession)
     width = wave * min(1 + n_rows // (wave * task_rows(rows.sparkSession)), _MAX_WAVES)
-    last = F.zeroifnull(keys[-1]).cast("long")
+    is_text = isinstance(rows.schema[keys[-1]].dataType, StringType)
+    last = (F.hash(keys[-1]) if is_text else F.zeroifnull(keys[-1])).cast("long")
     turn = F.pmod(last, F.lit(_DEALT_IN_TURN))
     start = F.pmod(F.xxhash64(*keys[:-1], last - turn), F.lit(width))
     with_task = rows.withColumn("_task", ((start + turn) % width).cast("int"))
     return with_task.repartitionById(width, "_task").groupBy("_task", *keys)
 
 
-def _positions_by_key(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Array]]:
-    numbered = with_arrays(table.select(keys), position=np.arange(table.num_rows))
-    groups = numbered.group_by(keys, use_threads=False).aggregate([("position", "list")])
-    key_values = zip(*(groups[key].to_pylist() for key in keys), strict=True)
-    return zip(key_values, (members.values for members in groups["position_list"]), strict=True)
-
-
 def _conformed(result: pa.Table | None, block: pa.Table, schema: pa.Schema) -> pa.Table:
     if result is None:
         return schema.empty_table()

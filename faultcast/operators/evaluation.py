@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.numbers import array_sum
 from faultcast.functions.quality import confusion_counts, measure, measures
 from faultcast.operators.joins import join_on
 from faultcast.operators.ordered import ranked
@@ -76,6 +77,17 @@ def ranked_by(
     return ranked(results, within, [F.round(figure, 12).desc_nulls_last(), ties], name)
 
 
+def ranked_candidates(fold_results: DataFrame, *settings: str) -> DataFrame:
+    """Per ``candidate`` of a grid: ``fold_f1`` in order, ``mean_f1``, and which ``is_best``."""
+    candidates = (
+        fold_results.groupBy("candidate", *settings)
+        .agg(F.expr("sort_array(collect_list(struct(fold, f1))).f1 as fold_f1"))
+        .withColumn("mean_f1", array_sum(F.col("fold_f1")) / F.size("fold_f1"))
+    )
+    ranking = ranked_by(candidates, "mean_f1", [], "candidate")
+    return ranking.withColumn("is_best", F.col("rank") == 1).drop("rank")
+
+
 def compared(
     before: DataFrame,
     after: DataFrame,

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.quality import COUNTS, prediction
-from faultcast.models.base import Learner, held_out_scores
+from faultcast.models.base import BlockLearner, Learner, Model
 from faultcast.models.knn import NearestNeighbours
 from faultcast.models.logistic import LogisticRegression
 from faultcast.models.naive_bayes import NaiveBayes
@@ -27,6 +27,8 @@ from faultcast.operators.smote import (
     with_synthetic,
 )
 from faultcast.operators.splits import with_split
+from faultcast.operators.training_sets import TrainingSets
+from faultcast.runtime import once
 from faultcast.schema import SEED
 from faultcast.sources.storage import Folder
 
@@ -74,13 +76,25 @@ class Holdout:
 
     def rebalanced(self, output: Folder, seed: int = SEED) -> Holdout:
         """The same test rows, with the training classes equalised by SMOTE."""
-        return replace(self, train=training_examples(rebalance(self.train, output, seed)))
+        balanced = training_examples(rebalance(self.train, output, seed))
+        return Holdout(balanced, self.test, self.preparation)
+
+    def packed(self) -> TrainingSets:
+        """The training rows, stored for learners that scan them many times."""
+        return TrainingSets.of(self.train)
+
+    def fit(self, learner: Learner) -> Model:
+        """Train a learner on the training rows."""
+        return learner.fit(self.train)
 
     def scores(self, learners: Mapping[str, Learner], output: Folder) -> DataFrame:
         """Train the learners side by side, and write their test scores, divided by ``model``."""
+        packed = once(self.packed)
 
         def test_scores(learner: Learner) -> DataFrame:
-            return held_out_scores(learner, self.train, self.test).select("*", prediction())
+            if isinstance(learner, BlockLearner):
+                return learner.score_once(packed(), self.test).select("*", prediction())
+            return self.fit(learner).score(self.test).select("*", prediction())
 
         builds = {f"model={name}": partial(test_scores, learners[name]) for name in learners}
         return stacked("model", dict(zip(learners, output.tables(**builds), strict=True)))

@@ -9,6 +9,7 @@ import tempfile
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -125,3 +126,14 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def once(build: Callable[[], Any]) -> Callable[[], Any]:
+    """A function that gives concurrent steps the same result, built when the first one asks."""
+    lock, cached = threading.Lock(), cache(build)
+
+    def shared() -> Any:
+        with lock:
+            return cached()
+
+    return shared

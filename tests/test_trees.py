@@ -1,18 +1,21 @@
 """Trees against brute-force split search, and forests against the trees they list."""
 
+import pickle
+from functools import partial
 from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from faultcast.models.trees import groves
 from faultcast.models.trees.draws import times_drawn
-from faultcast.models.trees.forest import DecisionTree, RandomForest
+from faultcast.models.trees.forest import DecisionTree, ForestModel, RandomForest
+from faultcast.models.trees.scoring import StoredTrees
 from faultcast.models.trees.settings import Shape
-from faultcast.operators.ordered import SortedGroups
-from faultcast.queries import classifiers
-from faultcast.runtime import TASK_ROWS
-from faultcast.schema import METRICS
+from faultcast.queries import classifiers, streams
+from faultcast.runtime import BROADCAST_BYTES, TASK_ROWS
+from faultcast.schema import METRICS, DataError
 from tests.support import column, examples, f1_of, pairwise_auc, settings, tuples
 
 
@@ -63,13 +66,18 @@ def scores_from_rules(nodes, values, shape):
     return total / shape.n_trees
 
 
+def splits_in_trunks(model):
+    trunks = model.tables()["branches"].where("exits is not null")
+    return trunks.selectExpr("zeroifnull(sum(size(slot) div 2))").first()[0]
+
+
 @pytest.mark.parametrize("task_rows", [1000, 120])
 def test_every_split_is_the_best_and_every_leaf_beyond_improvement(spark, task_rows):
     values, labels = noisy_data()
     with settings(spark, {TASK_ROWS: task_rows}):
         model = DecisionTree().fit(examples(spark, values, labels))
     nodes = model.nodes().toPandas()
-    assert model.tables()["trunks"].isEmpty() == (task_rows > len(labels))
+    assert (splits_in_trunks(model) == 1) == (task_rows > len(labels))
 
     members = members_by_path(nodes, values)
     for node in nodes.itertuples():
@@ -82,38 +90,69 @@ def test_every_split_is_the_best_and_every_leaf_beyond_improvement(spark, task_r
 
 @pytest.mark.parametrize("learner", [DecisionTree(), RandomForest(Shape(7))], ids=["one", "forest"])
 def test_the_model_is_the_same_wherever_its_nodes_are_split(spark, monkeypatch, learner):
-    monkeypatch.setattr("faultcast.models.trees.trunk._BINS", 8)
-    monkeypatch.setattr("faultcast.models.trees.groves._WAVES_PER_BATCH", 2)
+    monkeypatch.setattr("faultcast.models.trees.binning._BINS", 8)
+    monkeypatch.setattr(groves, "_WAVES_PER_BATCH", 2)
     values, labels = noisy_data()
     # A repeated feature makes ties, and constant ones make nodes draw further features.
     rows = examples(spark, values[:, [0, 1, 2, 0, 3, 3, 3, 3]], labels)
 
-    def outcome(task_rows):
-        with settings(spark, {TASK_ROWS: task_rows}):
+    def outcome(task_rows, small_share=0.0, max_levels=12):
+        with settings(spark, {TASK_ROWS: task_rows}), monkeypatch.context() as patch:
+            patch.setattr(groves, "_SMALL_SHARE", small_share)
+            patch.setattr(groves, "TrunkGrowth", partial(groves.TrunkGrowth, max_levels=max_levels))
             model = learner.fit(rows)
-            assert model.tables()["trunks"].isEmpty() == (task_rows > len(labels))
-            scores = list(column(model.score(rows), "score"))
-            return tuples(model.nodes()), scores, column(model.importances(), "importance", "slot")
-
-    (*in_tasks, importances), (*with_trunks, trunk_importances) = map(outcome, (1_000_000, 200))
-    assert in_tasks == with_trunks
-    assert importances == pytest.approx(trunk_importances, rel=1e-12)
+        assert (splits_in_trunks(model) == 0) == (small_share == 1)
+        scores = list(column(model.score(rows), "score"))
+        with settings(spark, {BROADCAST_BYTES: 0}):
+            assert list(column(ForestModel(**model.tables()).score(rows), "score")) == scores
+        return tuples(model.nodes()), scores, column(model.importances(), "importance", "slot")
+
+    *in_tasks, importances = outcome(1_000_000, small_share=1)
+    for *with_trunks, own in (outcome(1_000_000), outcome(200), outcome(230, max_levels=2)):
+        assert with_trunks == in_tasks
+        assert own == pytest.approx(importances, rel=1e-12)
     assert list(column(learner.score_once(rows, rows), "score")) == in_tasks[1]
 
 
-# The root has 600 rows and three features that vary, so at most 1,800 cuts.
-@pytest.mark.parametrize(("task_rows", "is_sliced"), [(2000, False), (100, True)])
-def test_only_more_cuts_than_a_task_holds_are_sliced(spark, monkeypatch, task_rows, is_sliced):
-    rows, stump = examples(spark, *noisy_data()), DecisionTree(max_depth=1)
-    in_one_task = tuples(stump.fit(rows).nodes())
-    monkeypatch.setattr("faultcast.models.trees.trunk._BINS", 2)
-    monkeypatch.setattr("faultcast.models.trees.groves._SMALLEST_LIMIT", 100)
-    monkeypatch.setattr(SortedGroups, "of", mock.Mock(wraps=SortedGroups.of))
-    with settings(spark, {TASK_ROWS: task_rows}):
-        model = stump.fit(rows)
-    assert model.tables()["trunks"].count() == 1
-    assert SortedGroups.of.called == is_sliced
-    assert tuples(model.nodes()) == in_one_task
+def test_every_root_is_split_by_spark_and_trees_share_the_rows_below(spark, monkeypatch):
+    monkeypatch.setattr(groves, "map_groups", mock.Mock(wraps=groves.map_groups))
+    model = RandomForest(Shape(200)).fit(examples(spark, *noisy_data()))
+    assert splits_in_trunks(model) == 200
+    parcels = groves.map_groups.call_args.args[0].toPandas()
+    parcels["n_rows"] = [len(pickle.loads(parcel)[1]["label"]) for parcel in parcels.parcel]
+    assert parcels.groupby("grove").n_rows.sum().max() < 600
+    assert parcels.n_rows.sum() < 10 * 600
+
+
+def test_trees_go_to_the_rows_in_batches_that_fit_a_broadcast(spark, tmp_path, capsys):
+    rows = examples(spark, *noisy_data())
+    model = RandomForest(Shape(9)).fit(rows)
+    branches, whole = model.tables()["branches"], list(column(model.score(rows), "score"))
+    with settings(spark, {BROADCAST_BYTES: 14_000}):
+        batches = StoredTrees(branches).batches
+        scores = ForestModel(branches).score(rows.union(examples(spark, *noisy_data(9), fit_id=5)))
+    assert len(batches) > 1 and [tree for batch in batches for tree in batch] == list(range(9))
+    assert list(column(scores, "score")) == whole
+    scores.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path))
+    with settings(spark, {BROADCAST_BYTES: 100}), pytest.raises(DataError, match="too large"):
+        ForestModel(branches).score(stream)
+
+
+def test_a_tree_that_draws_no_row_takes_them_all(spark):
+    rows = examples(spark, np.array([[0.0], [1.0]]), [0, 1])
+    roots = RandomForest(Shape(40)).fit(rows).nodes().where("path = ''")
+    drawn = [times_drawn(42, tree, np.arange(2)).sum() for tree in range(40)]
+    assert 0 in drawn and list(column(roots, "n_rows", "tree")) == [n or 2 for n in drawn]
+
+
+def test_without_examples_nothing_is_scored(spark):
+    rows = examples(spark, *noisy_data(5))
+    assert DecisionTree().fit(rows.limit(0)).score(rows).collect() == []
+    assert DecisionTree().score_once(rows.limit(0), rows).collect() == []
 
 
 def test_a_root_too_large_for_a_task_cuts_off_a_rare_class(spark):
@@ -138,7 +177,7 @@ def test_unstored_trees_with_trunks_score_like_stored_ones(spark):
 
 
 def test_bootstrap_samples_are_independent_and_leave_out_a_third():
-    times = times_drawn(42, np.arange(2), np.arange(50_000))
+    times = np.array([times_drawn(42, tree, np.arange(50_000)) for tree in range(2)])
     assert [times.mean(), times.var()] == pytest.approx([1, 1], abs=0.02)
     assert (times == 0).mean() == pytest.approx(np.exp(-1), abs=0.01)
     assert abs(np.corrcoef(times)[0, 1]) < 0.02
@@ -213,6 +252,9 @@ def test_forest_jobs_on_the_sample_warehouse(spark, warehouse):
     labels = held_out.defects.astype(int)
     assert pairwise_auc(labels, held_out.score) > max(pairwise_auc(labels, held_out["loc"]), 0.75)
 
+    streamed = streams.stream_forest_scores(spark, warehouse)
+    assert tuples(streamed, "scan_id", "score") == sorted(zip(scores.scan_id, scores.score))
+
     ranking = classifiers.feature_importance(spark, warehouse).toPandas().sort_values("rank")
     assert sorted(ranking.feature) == sorted(METRICS)
     assert ranking.importance.sum() == pytest.approx(1)
