@@ -7,7 +7,7 @@ from functools import partial, reduce
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.runtime import in_parallel, materialize
@@ -32,7 +32,7 @@ class MllibLearner:
         fit_ids = [row.fit_id for row in data_sets.take(self.max_fits + 1)]
         if not 0 < len(fit_ids) <= self.max_fits:
             raise DataError(f"An MLlib estimator needs between 1 and {self.max_fits} data sets")
-        fits = [partial(self.estimator.copy().fit, _vectors(examples, key)) for key in fit_ids]
+        fits = [partial(self.estimator.copy().fit, vectors_of(examples, key)) for key in fit_ids]
         models = in_parallel(examples.sparkSession, *fits)
         return MllibModel(dict(zip(fit_ids, models, strict=True)))
 
@@ -45,11 +45,29 @@ class MllibModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score a table."""
-        score = vector_to_array(F.col("probability"))[1].alias("score")
-        scored = [model.transform(_vectors(rows, key)) for key, model in self.models.items()]
-        return reduce(DataFrame.unionByName, scored).select(*rows.drop("features").columns, score)
+        scored = [model.transform(vectors_of(rows, key)) for key, model in self.models.items()]
+        kept = rows.drop("features").columns
+        return reduce(DataFrame.unionByName, scored).select(*kept, defect_probability())
 
 
-def _vectors(rows: DataFrame, fit_id: int | None) -> DataFrame:
+def vectors_of(rows: DataFrame, fit_id: int | None) -> DataFrame:
+    """One data set's rows, with their ``features`` as MLlib vectors."""
     own = rows.where(F.col("fit_id").eqNullSafe(fit_id))
     return own.withColumn("features", array_to_vector(F.col("features")))
+
+
+def defect_probability() -> Column:
+    """The ``score`` in a model's ``probability`` vector."""
+    return vector_to_array(F.col("probability"))[1].alias("score")
+
+
+def described(classifier: Estimator) -> tuple[str, dict[str, str]]:
+    """Its kind and given settings, without the ids and default seeds that differ by process."""
+    given = filter(classifier.isSet, classifier.params)
+    return type(classifier).__name__, {own.name: str(classifier.getOrDefault(own)) for own in given}
+
+
+def require_probabilities(classifier: Estimator) -> None:
+    """Refuse a classifier that cannot give scores, before any time is spent on fitting it."""
+    if not classifier.hasParam("probabilityCol"):
+        raise TypeError(f"A {type(classifier).__name__} gives no probabilities")

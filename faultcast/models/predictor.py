@@ -11,22 +11,17 @@ from pyspark.sql import functions as F
 from faultcast.functions.numbers import quoted
 from faultcast.functions.quality import prediction
 from faultcast.models.base import Learner, Model
-from faultcast.models.knn import NeighboursModel
-from faultcast.models.logistic import LogisticModel, LogisticRegression
+from faultcast.models.logistic import LogisticRegression
 from faultcast.models.naive_bayes import NaiveBayes, NaiveBayesModel, fit_from_raw_moments
-from faultcast.models.trees.forest import ForestModel
+from faultcast.models.saving import read_model, write_model
 from faultcast.operators.joins import Lookup, join_on
 from faultcast.operators.labelled import LabelledTable, as_examples
 from faultcast.operators.moments import class_moments
 from faultcast.operators.ordered import ranked
 from faultcast.operators.preparation import Preparation
-from faultcast.runtime import materialize
+from faultcast.runtime import in_parallel, materialize
 from faultcast.sources.storage import Folder
 
-# Each of these exposes its state through `tables()`, as the keyword arguments that rebuild it.
-_SAVED_KINDS = {
-    kind.__name__: kind for kind in (ForestModel, LogisticModel, NaiveBayesModel, NeighboursModel)
-}
 _DESCRIPTION = "model.json"
 
 
@@ -103,25 +98,21 @@ class Predictor:
         return nodes.selectExpr(*self._group(), "path", "feature", threshold, *counts)
 
     def save(self, output: Folder) -> None:
-        """Publish the predictor as a folder of Parquet tables."""
-        kind = type(self.model).__name__
-        if kind not in _SAVED_KINDS:
-            raise TypeError(f"A {kind} cannot be saved")
-        tables = self.model.tables()
+        """Publish the predictor as a folder."""
         with output.publishing() as draft:
-            draft.write_tables(preparation=self.preparation.table, **tables)
-            (draft / _DESCRIPTION).write_json(
-                {"kind": kind, "features": self.features, "by": self.by, "tables": list(tables)}
+            in_parallel(
+                output.spark,
+                lambda: write_model(self.model, draft),
+                lambda: (draft / "preparation").write(self.preparation.table),
             )
+            (draft / _DESCRIPTION).write_json({"features": self.features, "by": self.by})
 
     @classmethod
     def load(cls, saved: Folder) -> Predictor:
         """Read what :meth:`save` wrote."""
         description = (saved / _DESCRIPTION).read_json()
-        tables = {name: (saved / name).read() for name in description["tables"]}
-        model = _SAVED_KINDS[description["kind"]](**tables)
         preparation = Preparation((saved / "preparation").read())
-        return cls(description["features"], preparation, model, description["by"])
+        return cls(description["features"], preparation, read_model(saved), description["by"])
 
     def _group(self) -> list[str]:
         return [] if self.by is None else [f"fit_id as {quoted(self.by)}"]

@@ -17,10 +17,15 @@ from faultcast.operators.labelled import feature_name
 from faultcast.operators.moments import class_moments, standardised
 from faultcast.schema import DataError
 
+
+def scaled_sql(value: str, fill: str, scale: str) -> str:
+    """SQL for an imputed and scaled double."""
+    return f"if(abs({value}) < double('inf'), ({value} - {fill}) / {scale}, 0D)"
+
+
 _STEP = {"position": "int", "fill": "double", "scale": "double"}
-_IS_PRESENT = "abs(features[{position}]) < double('inf')"
-_IMPUTED = "if(" + _IS_PRESENT + ", features[{position}], {fill})"
-_SCALED = "if(" + _IS_PRESENT + ", (features[{position}] - {fill}) / {scale}, 0D)"
+_IMPUTED = "if(abs(features[{position}]) < double('inf'), features[{position}], {fill})"
+_SCALED = scaled_sql("features[{position}]", "{fill}", "{scale}")
 
 
 class Preparation:

@@ -1,21 +1,19 @@
 """Naive Bayes and logistic regression against their definitions; saving and loading."""
 
-from unittest import mock
-
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import classification
 
-from faultcast.models import logistic
 from faultcast.models.logistic import LogisticRegression
 from faultcast.models.mllib import MllibLearner
 from faultcast.models.naive_bayes import NaiveBayes
 from faultcast.models.predictor import Predictor
 from faultcast.operators.labelled import LabelledTable
+from faultcast.operators.training_sets import TrainingSets
 from faultcast.plans.holdout import default_learners
 from faultcast.queries import classifiers, experiments
-from faultcast.runtime import TASK_ROWS
+from faultcast.runtime import BROADCAST_BYTES, TASK_ROWS
 from faultcast.schema import METRICS, DataError
 from tests.support import column, examples, frame, scaled, settings, tuples
 
@@ -54,13 +52,13 @@ def gaussian_posterior(train, labels, rows):
     return np.exp(joint[1] - np.logaddexp(*joint))
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 200])
-def test_every_data_set_reaches_its_logistic_optimum(spark, task_rows):
+@pytest.mark.parametrize("limits", [{}, {TASK_ROWS: 200, BROADCAST_BYTES: 0}])
+def test_every_data_set_reaches_its_logistic_optimum(spark, limits):
     separable = np.array([[-1.0], [1.0]]), np.array([0, 1])
     rare = collinear_data(2000, 1)[0], np.arange(2000) < 2
     sets = {None: collinear_data(3000), 1: separable, 2: rare, 3: (np.ones((4, 2)), np.ones(4))}
     parts = [examples(spark, *data, fit_id) for fit_id, data in sets.items()]
-    with settings(spark, {TASK_ROWS: task_rows}):
+    with settings(spark, limits):
         model = LogisticRegression().fit(parts[0].union(parts[1]).union(parts[2]).union(parts[3]))
     fits = model.coefficients.collect()
     assert {fit.fit_id for fit in fits} == {None, 1, 2}
@@ -69,14 +67,32 @@ def test_every_data_set_reaches_its_logistic_optimum(spark, task_rows):
         assert_is_optimum(*sets[fit.fit_id], fit.weights, fit.intercept, fit.objective)
 
 
-@pytest.mark.parametrize("n_rows", [100, 12_000])
-def test_a_task_fits_only_a_pilot_and_sums_over_all_rows_finish(spark, monkeypatch, n_rows):
-    monkeypatch.setattr(logistic, "map_groups", mock.Mock(wraps=logistic.map_groups))
-    data = collinear_data(n_rows)
-    (fit,) = LogisticRegression().fit(examples(spark, *data)).coefficients.collect()
-    pilot, *steps = (call.args[0] for call in logistic.map_groups.call_args_list)
-    assert pilot.count() < 5000
-    assert fit.converged and len(steps) == fit.iterations > 0
+@pytest.mark.parametrize(
+    ("limits", "jobs_per_step"),
+    [({}, 1), ({TASK_ROWS: 100}, 2), ({BROADCAST_BYTES: 2000}, 3)],
+    ids=["few blocks", "a deeper reduction", "steps in tasks"],
+)
+def test_a_step_is_one_scan_of_rows_that_were_stored_once(spark, tmp_path, limits, jobs_per_step):
+    data, context = collinear_data(12_000), spark.sparkContext
+    n_derived = context.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_derived.add(batch.num_rows)
+            yield batch
+
+    def fitted(max_iterations):
+        context.setJobGroup(group := f"{tmp_path}/{max_iterations}", "")
+        (fit,) = LogisticRegression(max_iterations=max_iterations).fit(sets).coefficients.collect()
+        return fit, len(context.statusTracker().getJobIdsForGroup(group))
+
+    rows = examples(spark, *data)
+    with settings(spark, limits):
+        sets = TrainingSets.of(rows.mapInArrow(counted, rows.schema))
+        (_, n_jobs_for_one), (fit, n_jobs) = fitted(1), fitted(1000)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert fit.converged and n_derived.value == 12_000
+    assert n_jobs - n_jobs_for_one == jobs_per_step * (fit.iterations - 1)
     assert_is_optimum(*data, fit.weights, fit.intercept, fit.objective)
 
 
@@ -98,12 +114,13 @@ def test_scores_agree_with_mllib(spark, learner):
     assert column(learner.fit(rows).score(rows), "score") == pytest.approx(theirs, abs=1e-3)
 
 
-@pytest.mark.parametrize("name", default_learners())
+@pytest.mark.parametrize("name", [*default_learners(), "mllib"])
 def test_a_saved_predictor_scores_like_the_original_even_on_extreme_rows(spark, output, name):
     columns = "id long, x double, y double, void double, defects boolean"
     rows = [(n, n / 100, None if n % 7 == 0 else n % 3, None, n % 4 == 0) for n in range(40)]
     table = LabelledTable.of(frame(spark, rows, columns), ids=["id"])
-    predictor = Predictor.fit(table, default_learners()[name])
+    learners = default_learners() | {"mllib": MllibLearner(classification.DecisionTreeClassifier())}
+    predictor = Predictor.fit(table, learners[name])
     predictor.save(output)
 
     unusual = [(1, 1e140, -1e140), (2, None, np.nan), (3, -np.inf, 0.5), (4, 0.1, 1), (5, 0.1, 1)]
