@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py WAREHOUSE OUTPUT
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the warehouse, and all but the last
-return the columns that they were given. Odd rows are treated as the operators' docstrings say.
+return the columns that they were given, whatever their names. A null text counts as an empty one,
+texts are read to their end, and a table without rows gives one without rows.
 """
 
 from __future__ import annotations
@@ -25,14 +26,22 @@ from faultcast.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the warehouse's labels, and drop what it rejects."""
+    """Train the quality classifier on the warehouse's labels, and drop what it rejects.
+
+    Texts without words all get the same score, and repeated rows share their verdict. Without any
+    label, every document stays.
+    """
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     scored = model.score(boxed(docs, text=F.col("text")))
     return unboxed(scored.where(F.col("score") >= MIN_QUALITY))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines and update ``n_chars``. A document that loses all words goes."""
+    """Cut repeated chunks of lines and update ``n_chars``. A document that loses all words goes.
+
+    The first occurrence stays, a null id being the smallest. Texts that had no words stay too, and
+    rows equal in id and text count as one occurrence.
+    """
     rows = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     is_left = (F.col("n_removed") == 0) | F.col("text").rlike(WORD)
@@ -44,22 +53,35 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Texts without words and rows without an id are near nothing, and stay. Of rows that share an id,
+    the one with the first text stays.
+    """
     return JaccardJoin().one_per_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share. A repeat keeps its ``doc_id``."""
+    """Drop or repeat documents until each source has its share. A repeat keeps its ``doc_id``.
+
+    A null source is a source like the others, and comes last in the order of their weights.
+    """
     return TRAINING_MIX.apply(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids`` and ``n_tokens``; ``is_lossless`` if they decode to it."""
-    results = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "is_lossless": F.col("decoded") == valid_text().cast("binary"),
-    }
-    return with_round_trip(docs).withColumns(results).drop("text", "decoded")
+    """Replace each text by ``token_ids`` and ``n_tokens``; ``is_lossless`` if they decode to it.
+
+    A null or empty text has no ids, and repeated rows stay repeated. Other columns are kept unless
+    they have one of those three names.
+    """
+    rows = with_round_trip(boxed(docs, text=F.col("text")))
+    return unboxed(
+        rows,
+        token_ids=F.col("token_ids"),
+        n_tokens=F.size("token_ids").cast("long"),
+        is_lossless=F.col("decoded") == valid_text().cast("binary"),
+    ).drop("text")
 
 
 STAGES = [
