@@ -64,7 +64,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing every repeated string of 400 bytes takes from each document."""
+    """What removing every repeated string of 400 bytes takes from each text, and what it leaves."""
     return without_repeated_strings(_texts(spark, data_dir)).selectExpr(
         "doc_id",
         "length(kept_bytes) + n_removed as n_bytes",
@@ -72,6 +72,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed_spans)) as n_spans",
         "sha2(kept_bytes, 256) as kept_sha256",
         "removed_spans",
+        "zeroifnull(try_divide(n_removed, length(kept_bytes) + n_removed)) as removed_share",
+        "text",
     )
 
 
