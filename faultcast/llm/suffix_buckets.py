@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from faultcast.llm.arrays import begins_run, owners, raw_bytes, scrambled
 
-SEGMENTS = "start int, end int, times int, length int, bucket long, digest long, lead int"
+SEGMENTS = "start int, end int, times int, length int, bucket long, lead int"
 
 _BYTE_HASHES = scrambled(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _WINDOWS_AT_ONCE = 2**18
@@ -45,13 +45,27 @@ class Windows:
 
         Periodic text has the same segment many ``times`` in a row, from ``start`` to ``end``.
         """
-        for (length, *facts), equal in groupby(self._each_segment(data), lambda found: found[1:]):
-            start, times = next(equal)[0], 1 + sum(1 for _ in equal)
+        for (content, *facts), equal in groupby(self._each_segment(data), lambda found: found[1:]):
+            start, times, length = next(equal)[0], 1 + sum(1 for _ in equal), len(content)
             end = start + length + (times - 1) * (length - self.length + 1)
             yield start, end, times, length, *facts
 
     def repeated_spans(self, segments: pa.Table) -> pa.Table:
-        """The spans of the windows that occur twice among segments of the same ``bucket``."""
+        """The spans of the windows that occur twice among segments of the same ``bucket``.
+
+        Segments with the same bytes repeat as a whole, so only one of them needs refining, and only
+        if its bucket has different ones.
+        """
+        kinds = segments["content"].combine_chunks().dictionary_encode().indices.to_numpy()
+        is_copy = np.bincount(kinds, segments["times"].to_numpy())[kinds] > 1
+        copies = segments.select(["doc", "start", "end"]).filter(is_copy)
+        places = np.column_stack([segments["bucket"], segments["lead"], kinds])
+        distinct, firsts = np.unique(places, axis=0, return_index=True)
+        if not (mixed := _shared_buckets(firsts, distinct[:, 0])[0]).size:
+            return copies
+        return pa.concat_tables([copies, self._refined(segments.take(mixed)).cast(copies.schema)])
+
+    def _refined(self, segments: pa.Table) -> pa.Table:
         data, offsets = raw_bytes(segments["content"].combine_chunks())
         segment = owners(np.diff(offsets))
         bucket = np.unique(segments["bucket"].to_numpy(), return_inverse=True)[1]
@@ -65,7 +79,7 @@ class Windows:
         bounds = {"start": first + to_text, "end": last + to_text + self.length}
         return pa.table({"doc": segments["doc"].take(segment[first])} | bounds)
 
-    def _each_segment(self, data: bytes) -> Iterator[tuple[int, ...]]:
+    def _each_segment(self, data: bytes) -> Iterator[tuple[int, bytes, int, int]]:
         overhang, q = self.length - 1, self.anchor_length
         for base in range(0, len(data) - overhang, _WINDOWS_AT_ONCE):
             stretch = data[base : base + _WINDOWS_AT_ONCE + overhang]
@@ -74,8 +88,7 @@ class Windows:
             ends = [*starts[1:], len(anchors)]
             for start, end, at in zip(starts, ends, anchors[starts].tolist()):
                 bucket = xxh3_64_intdigest(stretch[at : at + q]) - 2**63
-                digest = xxh3_64_intdigest(stretch[start : end + overhang]) - 2**63
-                yield base + start, end + overhang - start, bucket, digest, at - start
+                yield base + start, stretch[start : end + overhang], bucket, at - start
 
     def _anchors(self, data: bytes) -> np.ndarray:
         """The position of each window's anchor; of equal hashes the leftmost wins."""

@@ -4,15 +4,16 @@ A suffix array of the corpus would take eight times its size. It is enough to kn
 share a bucket at the wanted depth, so only buckets with company are ever refined:
 
 1. Suffixes are bucketed by a q-gram, some hundred neighbours to a row (see ``suffix_buckets``).
-2. Rows whose bytes have the same hash are combined, and buckets with one row are finished.
-3. The others fetch their bytes. Those too large for a task are split by longer q-grams.
+2. Buckets with one row are finished. The others fetch their bytes.
+3. In buckets too large for a task, equal rows are combined and the rest split by longer q-grams.
 4. Tasks finish the buckets by bucket-pointer refinement.
+
+Hashes only bring suffixes together. Whether two are equal is decided by their bytes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,8 @@ from faultcast.operators.joins import Lookup
 from faultcast.runtime import materialize, measured
 
 _FAN_OUT = 8
-_BYTES_PER_CALL = 2**18
-_PART = ["bucket", "doc", "start", "lead", "content"]
+_BYTES_PER_CALL = 2**19
+_SEGMENT = ["bucket", "doc", "start", "end", "lead", "content", "times"]
 
 
 def without_repeated_strings(
@@ -58,39 +59,43 @@ def without_repeated_strings(
 
 def _repeated_spans(docs: DataFrame, windows: Windows, max_bucket: int) -> DataFrame:
     segments = materialize(find_spans(docs, windows.segments, SEGMENTS))
-    facts = {"n": F.sum("times"), "is_mixed": F.min("digest") != F.max("digest")}
-    in_company = materialize(with_group_facts(segments, ["bucket"], "doc", "n > 1", **facts))
-    copied, distinct = _combined(in_company, ["bucket", "digest"])
-    fetched = with_content(distinct.where("is_mixed").select("length", *_PART[:-1]), docs)
-    pending, size = measured(fetched.select(*_PART), n_bytes=F.sum(F.length("content")))
-
-    spans, bounded = [copied], []
-    for stride in _strides(windows.n_leads):
+    in_company = with_group_facts(segments, ["bucket"], "doc", "n > 1", n=F.sum("times"))
+    # Rows that are equal in id and text have the same segments, which are fetched once.
+    places = in_company.repartition("doc").groupBy(*segments.drop("times").columns)
+    fetched = with_content(places.agg(F.sum("times").alias("times")), docs)
+    pending, size = measured(fetched.select(*_SEGMENT), n_bytes=F.sum(F.length("content")))
+
+    spans, bounded = [], []
+    for stride in (None, *_strides(windows.n_leads)):
         sizes = pending.groupBy("bucket").count()
         crowded = Lookup(sizes.where(F.col("count") > max_bucket).drop("count"), ["bucket"])
         if crowded.is_empty:
             break
         bounded.append(crowded.join(pending, "left_anti"))
-        parts = materialize(_split(crowded.join(pending, "left_semi"), windows, stride))
-        copied, distinct = _combined(parts, ["bucket", "lead", "content"])
+        parts = crowded.join(pending, "left_semi")
+        if stride:
+            parts = materialize(_split(parts, windows, stride))
+        copied, pending = _combined(parts)
         spans.append(copied)
-        pending = distinct.select(*_PART)
 
     n_calls = 1 + (size["n_bytes"] or 0) // _BYTES_PER_CALL
     dealt = reduce(DataFrame.unionByName, bounded, pending).withColumn(
         "call", dealt_to(n_calls, "bucket")
     )
-    refined = map_groups(dealt, ["call"], windows.repeated_spans, copied.schema.toDDL())
+    columns = pending.select("doc", "start", "end").schema.toNullable().toDDL()
+    refined = map_groups(dealt, ["call"], windows.repeated_spans, columns)
     return reduce(DataFrame.unionByName, spans, refined.drop("call"))
 
 
-def _combined(segments: DataFrame, equal_in: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _combined(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The spans of the segments that have an equal, and the first segment of each kind."""
     place = F.struct("doc", "start")
     facts = {"copies": F.sum("times"), "first": F.min(place)}
-    counted = with_group_facts(segments, equal_in, "doc", **facts)
-    stored = materialize(counted.withColumn("first", F.col("first") == place))
-    return stored.where("copies > 1").select("doc", "start", "end"), stored.where("first")
+    counted = with_group_facts(segments, ["bucket", "lead", "content"], "doc", **facts)
+    kept_content = F.when(F.col("first") == place, F.col("content"))
+    stored = materialize(counted.withColumn("content", kept_content).drop("first"))
+    firsts = stored.where("content is not null").select(*_SEGMENT)
+    return stored.where("copies > 1").select("doc", "start", "end"), firsts
 
 
 def _split(segments: DataFrame, windows: Windows, stride: int) -> DataFrame:

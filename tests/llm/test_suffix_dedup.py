@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from faultcast.llm import queries
+from faultcast.llm import queries, suffix_buckets
 from faultcast.llm.suffix_buckets import shared_suffixes
 from faultcast.llm.suffix_dedup import without_repeated_strings
 from faultcast.sources.tables import read_table
@@ -59,6 +59,16 @@ def test_excerpts_of_shared_passages(spark, length, max_bucket):
     assert results(found) == list(by_counting(texts, length))
 
 
+@pytest.mark.parametrize("max_bucket", [1024, 5])
+def test_colliding_hashes_change_nothing(spark, monkeypatch, max_bucket):
+    monkeypatch.setattr(suffix_buckets, "xxh3_64_intdigest", lambda data: data[0] % 2)
+    passage = prose(0, 150)
+    texts = [prose(seed, 100) + passage[: 390 + 7 * seed] for seed in range(1, 20)]
+    texts += [texts[0], prose(50, 300), *ODD_TEXTS]
+    found = without_repeated_strings(documents(spark, texts), max_bucket=max_bucket)
+    assert results(found) == list(by_counting(texts, 400))
+
+
 def test_long_texts_repeated_rows_and_missing_ids(spark):
     long, twice = prose(1, 60_000), prose(2, 100)
     rows = [(None, long[261_900:262_700]), (1, long), (2, twice), (2, twice), (3, None)]
