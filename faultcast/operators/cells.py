@@ -1,8 +1,10 @@
-"""Partition feature space into boxes that each hold a bounded number of points.
+"""Partition feature space into cells that each hold a bounded number of points.
 
 A crowded cell is cut into up to 256 at the medians of a sample, along the sample's principal axes,
 which suits strongly correlated features. Cells that are still crowded are cut again, so a few
 levels handle any size. The sample only decides where the walls stand; every point is placed.
+
+Walls bound a cell along a few axes only. The box around its points bounds it along all of them.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from faultcast.operators.blocks import (
     matrix,
     with_arrays,
 )
-from faultcast.operators.joins import Lookup
+from faultcast.operators.joins import Lookup, join_on
 from faultcast.operators.ordered import top_rows
 from faultcast.runtime import materialize, measured, task_rows
 
@@ -63,8 +65,34 @@ class Cells:
             points = materialize(_descend(points, level, None))
         return cls(points, levels)
 
+    @property
+    def depth(self) -> int:
+        """How often space has been halved at most."""
+        return sum(walls.facts["halvings"] for walls in self.levels)
+
+    def with_boxes(self) -> Cells:
+        """The same cells, with the boxes around their points beside the walls, from one scan."""
+        values = self.points.select(*CELL, F.posexplode("features").alias("slot", "value"))
+        extents = values.selectExpr(*CELL, "slot", "value as low", "value as high")
+        outermost = (F.min("low").alias("low"), F.max("high").alias("high"))
+        levels, n_parts = [], 2 ** (_MAX_HALVINGS + 1)
+        for depth, walls in reversed(list(enumerate(self.levels))):
+            extents = materialize(extents.groupBy(*CELL, "slot").agg(*outermost))
+            halves = {"cell": F.expr(f"cell div {n_parts}"), "part": F.col("cell") % n_parts}
+            of_parents = extents.withColumns(halves | {"child": F.col("cell")})
+            here, earlier = (walls.join(of_parents, how) for how in ("left_semi", "left_anti"))
+            sides = F.collect_list(F.struct("part", "slot", "low", "high")).alias("boxes")
+            boxed = join_on(walls.table, here.groupBy(*CELL).agg(sides).hint("merge"), CELL)
+            levels.insert(0, Lookup(boxed, CELL, halvings=_halvings()))
+            extents = here.union(earlier.withColumn("cell", F.col("child")))
+        return Cells(self.points, levels)
+
     def locate(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
-        """Add each row's ``cell``, or repeat the row for every cell ``within`` a distance."""
+        """Add each row's ``cell``, or repeat the row for every cell ``within`` a distance.
+
+        Each repeat has a ``gap``: a distance within which its cell is sure to be listed too.
+        """
+        rows = rows if within is None else rows.withColumn("gap", F.lit(0.0))
         return _descend(_at_root(rows), self.levels, within)
 
 
@@ -77,10 +105,14 @@ def _next_level(points: DataFrame, capacity: int, depth: int) -> list[Lookup]:
     rate = F.expr(f"{_SAMPLE_PER_CELL} * pow(2, halvings) / count")
     members = crowded.join(points).withColumn("halvings", F.expr(halvings))
     sample = members.where(uniform(depth, "walls", "row_id") < rate)
-    walls = Lookup(map_groups(sample, CELL, _build_walls, _WALLS), CELL)
+    walls = Lookup(map_groups(sample, CELL, _build_walls, _WALLS), CELL, halvings=_halvings())
     return [] if walls.is_empty else [walls]
 
 
+def _halvings() -> Column:
+    return F.max(F.bit_count(F.size("axis") - 1) - 1)
+
+
 def _first_copies(points: DataFrame, n_copies: int) -> DataFrame:
     # With the hash in front, sorting rarely has to compare two arrays.
     hashed = points.withColumn("hash", F.xxhash64("fit_id", "features"))
@@ -135,13 +167,14 @@ def _pass_walls(rows: pa.Table, walls: pa.Table) -> pa.Table:
     # The slack covers the rounding error of the rotation.
     radius = rows["_within"].to_numpy() + 1e-12 * np.abs(places).sum(axis=1)
 
-    arrivals, subcells = [], []
+    arrivals, subcells, distances = [], [], []
     parts = [(1, np.arange(rows.num_rows), np.zeros_like(places))]
     while parts:
         part, members, gaps = parts.pop()
         if axis[part] == _UNCUT or not members.size:
             arrivals.append(members)
             subcells.append(np.full(members.size, part))
+            distances.append(np.sqrt(np.einsum("ij,ij->i", gaps, gaps)))
             continue
         offset = places[members, axis[part]] - wall[part]
         across = gaps.copy()
@@ -151,6 +184,18 @@ def _pass_walls(rows: pa.Table, walls: pa.Table) -> pa.Table:
             visits = reaches & ~is_own
             entering = np.concatenate([members[is_own], members[visits]])
             parts.append((2 * part + half, entering, np.vstack([gaps[is_own], across[visits]])))
+    arrivals, subcells, distances = map(np.concatenate, (arrivals, subcells, distances))
     first_id = rows["cell"][0].as_py() << (_MAX_HALVINGS + 1)
-    moved = rows.take(np.concatenate(arrivals))
-    return with_arrays(moved, cell=first_id + np.concatenate(subcells))
+    moved = with_arrays(rows.take(arrivals), cell=first_id + subcells)
+    if "boxes" not in walls.column_names or "gap" not in rows.column_names:
+        return moved
+    to_boxes = _distances_to_boxes(matrix(moved), subcells, walls["boxes"][0].values)
+    gap = np.maximum.reduce([moved["gap"].to_numpy(), distances, to_boxes])
+    return with_arrays(moved, gap=gap * (1 + 1e-12)).filter(~(to_boxes > radius[arrivals]))
+
+
+def _distances_to_boxes(values: np.ndarray, parts: np.ndarray, boxes: pa.StructArray) -> np.ndarray:
+    part, slot, *sides = (field.to_numpy() for field in boxes.flatten())
+    low, high = np.zeros((2, 2 ** (_MAX_HALVINGS + 1), values.shape[1]))
+    low[part, slot], high[part, slot] = sides
+    return np.linalg.norm(values - values.clip(low[parts], high[parts]), axis=1)

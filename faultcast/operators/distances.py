@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from faultcast.operators.blocks import array_column, matrix, with_arrays
 
@@ -45,13 +46,18 @@ def search_cell(k: int, probes: pa.Table, cell: pa.Table) -> pa.Table:
     return with_arrays(probes, radius=radii, _found=lists)
 
 
+def widened(distance: np.ndarray | Column) -> np.ndarray | Column:
+    """A radius that holds every point which ties with one at this distance."""
+    return distance * (1 + 1e-12) + 2 / TIE_SCALE
+
+
 def _radius(places: np.ndarray, points: np.ndarray, bounds: np.ndarray, needed: int) -> np.ndarray:
     """A distance within which each place has ``needed`` points, and all that tie with those."""
     if len(points) < needed:
         return np.full(len(places), np.inf)
     close = np.argpartition(bounds, needed - 1, axis=1)[:, :needed]
     farthest = np.linalg.norm(points[close] - places[:, None], axis=2).max(axis=1)
-    return farthest * (1 + 1e-12) + 2 / TIE_SCALE
+    return widened(farthest)
 
 
 def _lower_bounds(places: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:

@@ -3,6 +3,9 @@
 The candidates are partitioned into cells. A row's own cell gives it a radius that is sure to hold
 its nearest neighbours, and only the other cells which that radius touches are searched next. Equal
 vectors are searched once, and the copies that visit other cells are never stored.
+
+Where there are many cells, an exact search bounds each by the box around its points, and visits
+the nearest first. What they hold shrinks the radius, which spares some of the farther ones.
 """
 
 from __future__ import annotations
@@ -11,14 +14,13 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.operators.blocks import extended_schema, map_with_partner
 from faultcast.operators.cells import CELL, Cells
-from faultcast.operators.distances import FOUND, TIE_SCALE, search_cell
-from faultcast.operators.joins import Lookup
-from faultcast.operators.ordered import top_rows
+from faultcast.operators.distances import FOUND, TIE_SCALE, search_cell, widened
+from faultcast.operators.joins import Lookup, join_on
 from faultcast.runtime import materialize
 
 EXACT = 1.0
@@ -26,6 +28,11 @@ APPROXIMATE = 0.5
 
 _VECTOR = ["fit_id", "_digest", "_check"]
 
+# Cells within this share of the radius are visited first. With fewer halvings than these, that
+# would save too few visits to pay for its shuffle.
+_NEAR_SHARE = 1 / 3
+_MANY_HALVINGS = 5
+
 
 @dataclass(frozen=True)
 class NeighbourSearch:
@@ -75,14 +82,29 @@ class NeighbourSearch:
         if not cells.levels:
             return searched(at_home)
         bounded = materialize(searched(at_home, "row_id", "features", "radius", "cell"))
-        leaving = bounded.drop("_found").withColumnRenamed("cell", "home")
-        visits = cells.locate(leaving, within=F.col("radius") * self.reach).where("cell != home")
-        lists = searched(visits).union(bounded.select(*_VECTOR, "_found"))
-        pairs = lists.select(*_VECTOR, F.explode("_found").alias("n"))
-        nearest_first = [F.rint(F.col("n.distance") * TIE_SCALE), "n.neighbour_id"]
-        best = top_rows(pairs, _VECTOR, nearest_first, needed)
-        in_order = F.expr("sort_array(collect_list(struct(rank, n))).n as _found")
-        return best.groupBy(*_VECTOR).agg(in_order)
+        bounded, is_new = bounded.withColumnRenamed("cell", "home"), F.expr("cell != home")
+        if self.reach == EXACT and cells.depth >= _MANY_HALVINGS:
+            cells, is_new = cells.with_boxes(), is_new & F.expr("gap > near")
+            bounded = bounded.withColumn("near", F.col("radius") * _NEAR_SHARE)
+            nearby = cells.locate(bounded.drop("_found"), F.col("near")).where("cell != home")
+            so_far = _merged(searched(nearby), bounded, needed)
+            bounded = join_on(bounded.drop("_found"), so_far.hint("merge"), _VECTOR, "left")
+            shrunk = F.least("radius", widened(F.get("_found", needed - 1)["distance"]))
+            bounded = materialize(bounded.withColumn("radius", shrunk))
+        visits = cells.locate(bounded.drop("_found"), F.col("radius") * self.reach).where(is_new)
+        return _merged(searched(visits), bounded, needed)
+
+
+def _merged(found: DataFrame, known: DataFrame, needed: int) -> DataFrame:
+    """Per vector, the nearest examples in order, of those newly found and those known."""
+    lists = found.union(known.select(*found.columns))
+    pairs = lists.select(*_VECTOR, F.explode("_found").alias("n"))
+    nearest_first = (F.rint(F.col("n.distance") * TIE_SCALE), "n.neighbour_id")
+    # A cell at the very edge of the near ones may be searched twice, so an example may come twice.
+    rank = F.dense_rank().over(Window.partitionBy(*_VECTOR).orderBy(*nearest_first))
+    best = pairs.withColumn("rank", rank).where(F.col("rank") <= needed)
+    in_order = "array_distinct(sort_array(collect_list(struct(rank, n))).n) as _found"
+    return best.groupBy(*_VECTOR).agg(F.expr(in_order))
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:

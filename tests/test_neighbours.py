@@ -1,10 +1,13 @@
 """Neighbour search and SMOTE against brute force."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from faultcast.models.knn import NearestNeighbours
+from faultcast.operators.blocks import map_with_partner
 from faultcast.operators.cells import Cells
 from faultcast.operators.neighbours import NeighbourSearch
 from faultcast.operators.smote import synthetic_rows
@@ -68,6 +71,23 @@ def test_cells_stay_bounded_and_exact_over_several_levels(spark):
     assert tuples(pairs, "row_id", "rank", "neighbour_id") == brute_force(values[:12], values, 3)[0]
 
 
+@pytest.mark.parametrize("n_points", [1500, 6000])
+def test_boxes_and_a_shrinking_radius_save_visits(spark, monkeypatch, n_points):
+    values = np.random.default_rng(5).lognormal(size=(n_points + 300, 5))
+    places, points = (examples(spark, own, [0] * len(own)) for own in np.split(values, [300]))
+
+    def n_visits(many_halvings):
+        searches = mock.Mock(wraps=map_with_partner)
+        monkeypatch.setattr("faultcast.operators.neighbours.map_with_partner", searches)
+        monkeypatch.setattr("faultcast.operators.neighbours._MANY_HALVINGS", many_halvings)
+        with settings(spark, {TASK_ROWS: 40}):
+            found = tuples(NeighbourSearch().join(places, points), "row_id", "rank", "neighbour_id")
+        assert found == brute_force(values[:300], values[300:], 5)[0]
+        return sum(call.args[0].count() for call in searches.call_args_list[1:])
+
+    assert n_visits(5) < 0.9 * n_visits(99)
+
+
 def test_a_tie_for_the_last_vote_goes_to_the_lower_id(spark):
     voters = examples(spark, [[0], [0], [1], [-2], [3], [-3]], [1, 1, 0, 0, 1, 0])
     scored = NearestNeighbours().fit(voters).score(examples(spark, [[0]], [0]))
