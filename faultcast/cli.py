@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 
+from faultcast.ml.chain import chain_scores
 from faultcast.models.predictor import Predictor
 from faultcast.operators.labelled import LabelledTable
 from faultcast.plans.conversion import convert_arff
 from faultcast.plans.experiment import Experiment
 from faultcast.plans.exploration import explore
+from faultcast.plans.grid_search import GridSearch
 from faultcast.plans.holdout import default_learners
 from faultcast.plans.loading import load_labelled
 from faultcast.plans.raw_files import study_raw_files
@@ -137,10 +143,25 @@ def _select(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return select_model(table, output, arguments.seed).ranking.orderBy("rank")
 
 
+def _tune(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Search a grid of settings of any pyspark.ml classifier, and save the best as best_model."""
+    classifier, grid = arguments.classifier(), ParamGridBuilder()
+    for name, values in arguments.grid.items():
+        grid.addGrid(classifier.getParam(name), values)
+    if classifier.hasParam("seed"):
+        classifier.set(classifier.getParam("seed"), arguments.seed)
+    table = LabelledTable.of(_read(spark, arguments), arguments.target, arguments.ids)
+    search = GridSearch(classifier, grid.build(), arguments.folds, seed=arguments.seed)
+    return search.run(table, arguments.output).candidates.orderBy("candidate")
+
+
 def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Score a table with a saved classifier."""
-    predictor = Predictor.load(Folder(spark, arguments.model))
-    scores = predictor.score(_read(spark, arguments), arguments.id)
+    saved, rows = Folder(spark, arguments.model), _read(spark, arguments)
+    if (saved / "stages").exists():
+        scores = chain_scores(PipelineModel.load(saved.path), rows, arguments.id).drop("features")
+    else:
+        scores = Predictor.load(saved).score(rows, arguments.id)
     return Folder(spark, arguments.output).write(scores)
 
 
@@ -164,8 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=50, help="how many result rows to print")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    on_files = (_convert, _load, _watch, _explore, _experiment, _study, _train, _select, _score)
-    for command in (*on_files, _run):
+    training = (_experiment, _train, _select, _tune)
+    for command in (_convert, _load, _watch, _explore, _study, *training, _score, _run):
         name, summary = command.__name__.lstrip("_"), command.__doc__
         commands[command] = subparsers.add_parser(name, help=summary, description=summary)
         commands[command].set_defaults(command=command)
@@ -173,18 +194,25 @@ def _parser() -> argparse.ArgumentParser:
             commands[command].add_argument("input", help="a file or folder to read")
             commands[command].add_argument("output", help="the folder to write to")
 
-    for command in (_explore, _experiment, _train, _select, _score):
+    for command in (_explore, *training, _score):
         commands[command].add_argument("--format", choices=["csv", "parquet"], default="csv")
-    for command in (_explore, _experiment, _train, _select):
+    for command in (_explore, *training):
         commands[command].add_argument("--target", default=TARGET, help="the true/false column")
         commands[command].add_argument(
             "--ids", nargs="+", default=[], help="numeric non-features, the unique key first"
         )
-    for command in (_experiment, _study, _train, _select):
+    for command in (_study, *training):
         commands[command].add_argument("--seed", type=int, default=SEED)
     commands[_watch].add_argument("--interval", help="keep running, e.g. every '1 minute'")
     commands[_train].add_argument("--learner", choices=default_learners(), default="random_forest")
-    commands[_score].add_argument("--model", required=True, help="a model saved by train or select")
+    commands[_tune].add_argument(
+        "--classifier", required=True, type=pkgutil.resolve_name, help="its class's full name"
+    )
+    commands[_tune].add_argument(
+        "--grid", required=True, type=json.loads, help='such as {"maxDepth": [3, 5]}'
+    )
+    commands[_tune].add_argument("--folds", type=int, default=5)
+    commands[_score].add_argument("--model", required=True, help="saved by train, select or tune")
     commands[_score].add_argument("--id", required=True, help="the unique integer key")
     commands[_run].add_argument("job", choices=warehouse_jobs(), metavar="JOB", help="%(choices)s")
     commands[_run].add_argument("data_dir", help="a folder with one <table>.parquet per table")

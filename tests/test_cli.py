@@ -36,6 +36,17 @@ def test_convert_then_load_then_train_then_score(run, tmp_path):
     assert "already exists" in run("score", table, scores, "--model", model, "--id", "id", status=1)
 
 
+def test_tune_then_score(run, tmp_path):
+    table, scores = tmp_path / "a.csv", tmp_path / "scores"
+    table.write_text("\n".join(["id,loc,defects", *ROWS]))
+    search = ["--classifier", "pyspark.ml.classification.DecisionTreeClassifier", "--folds", 2]
+    grid = ["--grid", '{"maxDepth": [0, 2]}']
+    assert "maxDepth" in run("tune", table, tmp_path / "search", "--ids", "id", *search, *grid)
+    run("score", table, scores, "--model", tmp_path / "search" / "best_model", "--id", "id")
+    found = pd.read_parquet(scores).sort_values("id")
+    assert list(found.prediction) == [int(n % 10 > 6) for n in range(40)]
+
+
 def test_load_and_explore(run, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(["id,loc,defects", *ROWS]))
     assert "[id, loc]" in run("load", tmp_path / "a.csv", tmp_path / "loaded")
