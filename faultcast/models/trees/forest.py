@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +46,11 @@ class TreeLearner(BlockLearner):
     ) -> DataFrame:
         """Likewise for ``score_shapes``."""
         _require_contained(shapes, self.growth.shape.n_trees)
-        batches = map(StoredTrees, stands(TrainingSets.of(examples), self.growth))
-        sums = [materialize(trees.share_sums(rows, shapes)) for trees in batches]
+        stored = map(StoredTrees, stands(TrainingSets.of(examples), self.growth))
+        first, *second = islice(stored, 2)
+        if not second and first.batches is not None and len(first.batches) <= 1:
+            return first.scores_in_place(rows, shapes)
+        sums = [materialize(own.share_sums(rows, shapes)) for own in chain([first], second, stored)]
         return mean_shares(sums, shapes)
 
 

@@ -32,6 +32,7 @@ from faultcast.runtime import broadcast_bytes, materialize
 
 _MAX_BROADCASTS = 4
 _BRANCH_BYTES = 256
+_WALKS_PER_VISIT = 2**21
 
 
 class StoredTrees:
@@ -95,9 +96,10 @@ class StoredTrees:
             return _visited(block, Walker(branches.sort_by("tree"), shapes))
 
         last, ended = max((size.last_stage for size in self._sizes), default=0), []
+        keys, most_rows = ["_grove", "fit_id"], _WALKS_PER_VISIT / self.n_trees
         for stage in range(last + 1):
             groves = self._branches.where(f"stage = {stage}").withColumn("_grove", F.col("grove"))
-            walked = map_with_partner(placed, groves, ["_grove", "fit_id"], visit, schema)
+            walked = map_with_partner(placed, groves, keys, visit, schema, most_rows)
             walked = walked if stage == last else materialize(walked)
             ended.append(walked.where("_grove is null").select(*kept, "_sums"))
             placed = walked.where("_grove is not null").drop("_sums")

@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from faultcast.operators.blocks import map_with_partner
+from faultcast.operators.joins import Lookup
 from faultcast.runtime import broadcast_bytes, measured, shuffle_width
 
 Record = dict[str, Any]
@@ -120,11 +121,10 @@ class States:
         def run(some: list[Any], records: list[Record]) -> Iterable[Record]:
             return kernel(some, [pickle.loads(record["value"]) for record in records])
 
-        return self._with_blocks(blocks, run, columns, lambda record: True)
+        return self._with_blocks(blocks, run, columns, only_open=False)
 
     def _swept(self, blocks: Blocks, method: Method) -> States:
-        is_open = itemgetter("summary_bytes")
-        summaries = self._with_blocks(blocks, partial(_summaries, method), _VALUE, is_open)
+        summaries = self._with_blocks(blocks, partial(_summaries, method), _VALUE, only_open=True)
         n_parts = blocks.most
         while n_parts > _FAN_IN:
             n_parts = math.ceil(n_parts / _FAN_IN)
@@ -144,13 +144,13 @@ class States:
         return following
 
     def _with_blocks(
-        self, blocks: Blocks, kernel: BlockKernel, columns: str, is_wanted: Callable[[Record], bool]
+        self, blocks: Blocks, kernel: BlockKernel, columns: str, only_open: bool
     ) -> DataFrame:
         schema = StructType.fromDDL(columns)
         arrow_schema = to_arrow_schema(schema)
 
         def results(stored: Iterator[Record], records: list[Record]) -> Iterator[Record]:
-            wanted = list(filter(is_wanted, records))
+            wanted = [record for record in records if record["summary_bytes"] or not only_open]
             while wanted and (some := list(islice(stored, _BLOCKS_AT_ONCE))):
                 unpacked = [pickle.loads(block.pop("block")) for block in some]
                 yield from (some[0] | record for record in kernel(unpacked, wanted))
@@ -162,8 +162,10 @@ class States:
                 found = results(iter(stored.to_pylist()), states.to_pylist())
                 return pa.Table.from_batches(_batches(found, arrow_schema), arrow_schema)
 
-            keys = ["source"]
-            return map_with_partner(table, self._table, keys, on_meeting, schema, _BLOCKS_AT_ONCE)
+            states = self._table.where("summary_bytes > 0") if only_open else self._table
+            if (sources := Lookup(states.select("source").distinct(), ["source"])).is_small:
+                table = sources.join(table, "left_semi")
+            return map_with_partner(table, states, ["source"], on_meeting, schema, _BLOCKS_AT_ONCE)
         shipped = self._shipped
 
         def in_place(stored: Iterator[Record]) -> Iterator[Record]:
@@ -203,9 +205,9 @@ def map_records(
 
 
 def local_table(spark: SparkSession, records: list[Record], columns: str) -> DataFrame:
-    """A few records as a table with one partition."""
+    """A few records as a table."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def _batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
