@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from faultcast.models.base import BlockLearner
 from faultcast.models.trees.branches import LEAF, node_paths
-from faultcast.models.trees.groves import stands
-from faultcast.models.trees.scoring import StoredTrees, mean_shares
+from faultcast.models.trees.groves import stands, tree_batches
+from faultcast.models.trees.scoring import StoredTrees, visited_scores
 from faultcast.models.trees.settings import Growth, Shape
 from faultcast.operators.blocks import map_batches
 from faultcast.operators.training_sets import TrainingSets
-from faultcast.runtime import BROADCAST_BYTES, materialize
+from faultcast.runtime import BROADCAST_BYTES, measured
 from faultcast.schema import SEED, DataError
 
 _NODES = """
@@ -50,8 +50,7 @@ class TreeLearner(BlockLearner):
         first, *second = islice(stored, 2)
         if not second and first.batches is not None and len(first.batches) <= 1:
             return first.scores_in_place(rows, shapes)
-        sums = [materialize(own.share_sums(rows, shapes)) for own in chain([first], second, stored)]
-        return mean_shares(sums, shapes)
+        return visited_scores(rows, chain([first], second, stored), shapes)
 
 
 @dataclass(frozen=True)
@@ -104,7 +103,10 @@ class ForestModel:
         if rows.isStreaming:
             advice = f"raise {BROADCAST_BYTES}, or score each micro-batch in foreachBatch"
             raise DataError(f"These trees are too large to score a stream; {advice}")
-        return mean_shares([self._trees.share_sums(materialize(rows), shapes)], shapes)
+        rows, size = measured(rows, n_rows=F.count("*"))
+        batches = tree_batches(rows.sparkSession, self._trees.n_trees, size["n_rows"])
+        stored = (StoredTrees(self._branches.where(F.col("tree").between(*own))) for own in batches)
+        return visited_scores(rows, stored, shapes)
 
     def importances(self) -> DataFrame:
         """Per data set and ``slot``: its mean share of a tree's total Gini decrease."""

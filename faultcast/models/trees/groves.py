@@ -9,7 +9,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.models.trees.binning import binned
@@ -72,14 +72,18 @@ def stands(sets: TrainingSets, growth: Growth) -> Iterator[DataFrame]:
         f"if(n_rows <= {most_rows}, {together}, 1) as trees_per_grove",
     )
     blocks, method = binned(sets.blocks, seeds, sets.view), TrunkGrowth(growth, limit, sets.view)
-    step = max(_WAVES_PER_BATCH * n_cores * most_rows // sizes["large"], 1)
-    for first in range(0, n_trees, step):
-        last = min(first + step, n_trees) - 1
+    for first, last in tree_batches(spark, n_trees, sizes["large"]):
         batch = seeds.selectExpr("*", f"sequence({first}, {last}) as trees", f"'{first}' as grove")
         stages = _stages(blocks, batch, method, sizes["large"] * (last + 1 - first))
         yield reduce(DataFrame.unionByName, stages)
 
 
+def tree_batches(spark: SparkSession, n_trees: int, n_rows: int) -> list[tuple[int, int]]:
+    """The first and last tree of runs in which each may take its own copy of ``n_rows`` rows."""
+    step = max(_WAVES_PER_BATCH * shuffle_width(spark) * task_rows(spark) // max(n_rows, 1), 1)
+    return [(first, min(first + step, n_trees) - 1) for first in range(0, n_trees, step)]
+
+
 def _stages(
     blocks: Blocks, seeds: DataFrame, method: TrunkGrowth, n_points: int
 ) -> Iterator[DataFrame]:

@@ -7,7 +7,7 @@ Both ways add up the same whole numbers, so they give the same scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property, reduce
 
 import numpy as np
@@ -32,7 +32,10 @@ from faultcast.runtime import broadcast_bytes, materialize
 
 _MAX_BROADCASTS = 4
 _BRANCH_BYTES = 256
-_WALKS_PER_VISIT = 2**21
+
+# A visit takes so many rows times trees: fewer if each of them may send a copy of its row on.
+_WALKS_PER_VISIT = 2**22
+_COPIES_PER_VISIT = 2**19
 
 
 class StoredTrees:
@@ -96,10 +99,10 @@ class StoredTrees:
             return _visited(block, Walker(branches.sort_by("tree"), shapes))
 
         last, ended = max((size.last_stage for size in self._sizes), default=0), []
-        keys, most_rows = ["_grove", "fit_id"], _WALKS_PER_VISIT / self.n_trees
         for stage in range(last + 1):
             groves = self._branches.where(f"stage = {stage}").withColumn("_grove", F.col("grove"))
-            walked = map_with_partner(placed, groves, keys, visit, schema, most_rows)
+            n_rows = (_WALKS_PER_VISIT if stage == last else _COPIES_PER_VISIT) / len(self._sizes)
+            walked = map_with_partner(placed, groves, ["_grove", "fit_id"], visit, schema, n_rows)
             walked = walked if stage == last else materialize(walked)
             ended.append(walked.where("_grove is null").select(*kept, "_sums"))
             placed = walked.where("_grove is not null").drop("_sums")
@@ -126,8 +129,11 @@ class StoredTrees:
         return shipped
 
 
-def mean_shares(sums: Sequence[DataFrame], shapes: Sequence[Shape]) -> DataFrame:
-    """Combine the ``share_sums`` of all trees into ``scores``, one for each shape."""
+def visited_scores(
+    rows: DataFrame, batches: Iterable[StoredTrees], shapes: Sequence[Shape]
+) -> DataFrame:
+    """Replace ``features`` by ``scores``, one for each shape, visiting one batch after another."""
+    sums = [materialize(trees.share_sums(rows, shapes)) for trees in batches]
     names = _sum_names(shapes)
     divisors = [share_unit(shapes) * shape.n_trees for shape in shapes]
     means = F.expr(f"array({', '.join(map('sum({}) / {}'.format, names, divisors))}) as scores")

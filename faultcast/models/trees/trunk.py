@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 from types import SimpleNamespace
 
 import numpy as np
@@ -72,7 +72,7 @@ class TrunkGrowth:
     def summarise(self, block: tuple[Rows, dict], trunks: list[Trunk]) -> Iterator[dict]:
         """Per trunk and path: a histogram of the features to try, or the cells of opened spans."""
         stored, by_fit = block
-        view = cache(lambda fit_id: self.view(stored, fit_id))
+        view = lru_cache(1)(lambda fit_id: self.view(stored, fit_id))
         for trunk in trunks:
             rows, binning = view(trunk.fit_id), by_fit[trunk.fit_id]
             weights = self.weights(trunk, rows)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from faultcast.operators.blocks import map_with_partner
+from faultcast.operators.blocks import map_batches
 from faultcast.operators.joins import Lookup
 from faultcast.runtime import broadcast_bytes, measured, shuffle_width
 
@@ -44,6 +44,7 @@ _MEMBER = ("source", "member")
 _STATE_FIRST = -1
 _FAN_IN = 32
 _BLOCKS_AT_ONCE = 4
+_BLOCKS_PER_PIECE = 16
 _BATCH_BYTES = 2**23
 
 
@@ -146,33 +147,32 @@ class States:
     def _with_blocks(
         self, blocks: Blocks, kernel: BlockKernel, columns: str, only_open: bool
     ) -> DataFrame:
-        schema = StructType.fromDDL(columns)
-        arrow_schema = to_arrow_schema(schema)
-
-        def results(stored: Iterator[Record], records: list[Record]) -> Iterator[Record]:
+        def results(stored: Iterator[Record], records: Iterable[Record]) -> Iterator[Record]:
             wanted = [record for record in records if record["summary_bytes"] or not only_open]
+            wanted.sort(key=itemgetter("member"))
             while wanted and (some := list(islice(stored, _BLOCKS_AT_ONCE))):
                 unpacked = [pickle.loads(block.pop("block")) for block in some]
                 yield from (some[0] | record for record in kernel(unpacked, wanted))
 
         table = blocks.table.select("source", "row_id", "block")
-        if self._n_bytes > broadcast_bytes(self._spark):
+        if self._n_bytes <= broadcast_bytes(self._spark):
+            shipped = self._shipped
 
-            def on_meeting(stored: pa.Table, states: pa.Table) -> pa.Table:
-                found = results(iter(stored.to_pylist()), states.to_pylist())
-                return pa.Table.from_batches(_batches(found, arrow_schema), arrow_schema)
+            def in_place(stored: Iterator[Record]) -> Iterator[Record]:
+                for source, own in groupby(stored, itemgetter("source")):
+                    yield from results(own, shipped.value.get(source, []))
 
-            states = self._table.where("summary_bytes > 0") if only_open else self._table
-            if (sources := Lookup(states.select("source").distinct(), ["source"])).is_small:
-                table = sources.join(table, "left_semi")
-            return map_with_partner(table, states, ["source"], on_meeting, schema, _BLOCKS_AT_ONCE)
-        shipped = self._shipped
+            return map_records(table, in_place, columns)
 
-        def in_place(stored: Iterator[Record]) -> Iterator[Record]:
-            for source, own in groupby(stored, itemgetter("source")):
-                yield from results(own, shipped.value.get(source, []))
+        def on_meeting(records: Iterator[Record]) -> Iterator[Record]:
+            for _, piece in groupby(records, itemgetter("source", "piece")):
+                kinds = groupby(piece, lambda record: record["row_id"] == _STATE_FIRST)
+                states = list(next(kinds)[1])
+                for _, stored in kinds:
+                    yield from results(stored, states)
 
-        return map_records(table, in_place, columns)
+        states = self._table.where("summary_bytes > 0") if only_open else self._table
+        return map_records(_together(table, states), on_meeting, columns)
 
     @cached_property
     def _records(self) -> list[Record]:
@@ -194,14 +194,13 @@ def map_records(
     rows: DataFrame, kernel: Callable[[Iterator[Record]], Iterable[Record]], columns: str
 ) -> DataFrame:
     """Run ``kernel`` on each partition of a table whose rows are few and large."""
-    schema = StructType.fromDDL(columns)
-    arrow_schema = to_arrow_schema(schema)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = chain.from_iterable(batch.to_pylist() for batch in batches)
-        return _batches(kernel(records), arrow_schema)
+        return _batches(kernel(records), schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, columns)
 
 
 def local_table(spark: SparkSession, records: list[Record], columns: str) -> DataFrame:
@@ -222,6 +221,17 @@ def _batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.Record
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
+def _together(blocks: DataFrame, states: DataFrame) -> DataFrame:
+    """Pieces of the blocks of each source that has states, each piece after a copy of those."""
+    sizes = blocks.groupBy("source").agg(F.ceil(F.count("*") / _BLOCKS_PER_PIECE).alias("n_pieces"))
+    pieces = Lookup(sizes.join(states.select("source").distinct(), "source"), ["source"])
+    dealt = pieces.join(blocks).selectExpr("*", "pmod(xxhash64(row_id), n_pieces) as piece")
+    copies = pieces.join(states).selectExpr("*", "explode(sequence(0, n_pieces - 1)) as piece")
+    both = dealt.unionByName(copies, allowMissingColumns=True)
+    met = both.repartition(shuffle_width(blocks.sparkSession), "source", "piece")
+    return met.sortWithinPartitions("source", "piece", "row_id")
+
+
 def _reduced(
     values: DataFrame, keys: Iterable[str], combine: Callable[[list[Record]], Record]
 ) -> DataFrame:
