@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import unicodedata
-from functools import cache, lru_cache
 
 import regex
 import tiktoken
@@ -14,6 +13,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _LETTER, _DIGIT, _SYMBOL = "a0#"
 
+# Filled on the workers. A `functools.cache` is pickled by name, so they would need this package.
+_CLASS_FILTERS: dict[str, tiktoken.Encoding] = {}
+
 
 def split_pieces(text: str) -> list[str]:
     """The matches of the split pattern.
@@ -28,7 +30,6 @@ def split_pieces(text: str) -> list[str]:
     return [text[match.start() : match.end()] for match in matches]
 
 
-@lru_cache(2**12)
 def _stand_in(character: str) -> str:
     """A character of the same class, on which all versions of Unicode agree."""
     if unicodedata.category(character) != "Cn":
@@ -38,8 +39,11 @@ def _stand_in(character: str) -> str:
     return _DIGIT if _class_filter(r"\p{N}").encode_ordinary(character) else _SYMBOL
 
 
-@cache
 def _class_filter(pattern: str) -> tiktoken.Encoding:
     """An encoding without merges, which lets through only the bytes that ``pattern`` matches."""
-    ranks = {bytes([byte]): byte for byte in range(256)}
-    return tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    if pattern not in _CLASS_FILTERS:
+        ranks = {bytes([byte]): byte for byte in range(256)}
+        _CLASS_FILTERS[pattern] = tiktoken.Encoding(
+            pattern, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
+    return _CLASS_FILTERS[pattern]

@@ -136,3 +136,7 @@ def test_the_job_digests_ids_and_bytes(spark, warehouse):
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in digested)
         wanted.append((doc.doc_id, len(ids), *digests))
     assert collected(queries.bpe_round_trip(spark, warehouse)) == wanted
+
+
+def test_no_documents(spark):
+    assert queries.with_round_trip(documents(spark, [])).collect() == []
