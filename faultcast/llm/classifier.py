@@ -18,12 +18,10 @@ from faultcast.functions.draws import draw
 from faultcast.llm import arrays
 from faultcast.llm.columns import text_bytes
 from faultcast.operators.blocks import map_batches
-from faultcast.runtime import materialize, measured
+from faultcast.runtime import materialize
 from faultcast.sources.storage import Folder
 
 _INTERCEPT = 0
-_SHARD_ROWS = 2000
-_MAX_SHARDS = 6
 
 # A byte's kind: capitals, digits and other letters each count as one, and the rest as themselves.
 _KINDS = np.arange(256, dtype=np.uint64)
@@ -136,6 +134,7 @@ def train(
     ftrl: Ftrl = Ftrl(),
     n_epochs: int = 4,
     max_rows: int = 20_000,
+    n_shards: int = 4,
     seed: int = 42,
 ) -> QualityModel:
     """Learn the column ``label`` of ``labels`` from the texts with the same ``doc_id``.
@@ -143,22 +142,26 @@ def train(
     At most ``max_rows`` labelled documents are learned from, chosen by a hash of their ids. Labels
     other than 0 and 1, and those without an id or a document, are ignored. Several labels of one
     document count as their mean. Without any example every score is 0.5.
+
+    The same hash deals the examples to ``n_shards`` tasks, however few or many they are.
     """
-    examples = _examples(docs, labels.select("doc_id", F.col(label).alias("label")), max_rows, seed)
+    named = labels.select("doc_id", F.col(label).alias("label"))
+    examples = _examples(docs, named, max_rows, n_shards, seed)
     state = np.zeros((2, ftrl.features.n_slots))
     for _ in range(n_epochs):
         state = _after_epoch(examples, ftrl, state)
     return QualityModel(ftrl.features, ftrl.weights(*state))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
+def _examples(
+    docs: DataFrame, labels: DataFrame, max_rows: int, n_shards: int, seed: int
+) -> DataFrame:
     """Texts and labels, a shard to a partition, in a random order that every epoch repeats."""
     label = F.col("label").cast("double")
     means = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
     present = means.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = present.withColumn("lot", draw(seed, "examples", "doc_id"))
-    sample, size = measured(drawn.orderBy("lot").limit(max_rows), n_rows=F.count("*"))
-    n_shards = min(1 + size["n_rows"] // _SHARD_ROWS, _MAX_SHARDS)
+    sample = materialize(drawn.orderBy("lot").limit(max_rows))
     texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(sample), "doc_id")
     shards = texts.repartitionById(n_shards, F.pmod("lot", F.lit(n_shards)).cast("int"))
     return materialize(shards.sortWithinPartitions("lot", "text").select("text", "label"))

@@ -1,21 +1,24 @@
 """The quality classifier: its updates, its held-out accuracy and odd rows."""
 
 import math
+import re
 import zlib
-from collections import defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from faultcast.functions.draws import draw
 from faultcast.llm import queries
 from faultcast.llm.classifier import Ftrl, HashedNgrams, QualityModel, train
 from tests.llm.corpus import ODD_TEXTS, collected, documents, prose, with_clashes
-from tests.support import frame, pairwise_auc, run_sql
+from tests.support import frame, pairwise_auc, run_sql, tuples
 
 # Every third text is spam that is made up for the test.
 TEXTS = [prose(i, 60) if i % 3 else prose(i, 60).upper().replace(" ", "!! ") for i in range(90)]
 LABELS = [(i, int(i % 3 > 0)) for i in range(90)]
+FTRL = Ftrl(HashedNgrams(n_slots=64), alpha=0.5, beta=1.0, l1=0.05, l2=0.1)
 
 
 def labels_of(spark, rows):
@@ -28,25 +31,44 @@ def test_features_have_length_one_and_see_word_order():
     assert len(set(slots[rows == 0]) ^ set(slots[rows == 2])) == 4
 
 
-def test_updates_follow_the_published_rule():
-    ftrl = Ftrl(HashedNgrams(n_slots=64), alpha=0.5, beta=1.0, l1=0.05, l2=0.1)
-    z, n = defaultdict(float), defaultdict(float)
+def plain_weight(z, n):
+    rate = (FTRL.beta + math.sqrt(n)) / FTRL.alpha + FTRL.l2
+    return 0 if abs(z) <= FTRL.l1 else (math.copysign(FTRL.l1, z) - z) / rate
 
-    def weight(i):
-        rate = (ftrl.beta + math.sqrt(n[i])) / ftrl.alpha + ftrl.l2
-        return 0 if abs(z[i]) <= ftrl.l1 else (math.copysign(ftrl.l1, z[i]) - z[i]) / rate
 
-    for text, (_, label) in zip(TEXTS, LABELS):
-        x = dict(zip(*ftrl.features.of(pa.array([text]))[1:]))
-        error = 1 / (1 + math.exp(-sum(weight(i) * x[i] for i in x))) - label
+def plain_pass(state, doc_ids):
+    """The published update rule, one example and one slot at a time."""
+    z, n = map(list, state)
+    for doc_id in doc_ids:
+        x = dict(zip(*FTRL.features.of(pa.array([TEXTS[doc_id]]))[1:]))
+        weights = {i: plain_weight(z[i], n[i]) for i in x}
+        error = 1 / (1 + math.exp(-sum(weights[i] * x[i] for i in x))) - LABELS[doc_id][1]
         for i in x:
             gradient = error * x[i]
-            sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / ftrl.alpha
-            z[i], n[i] = z[i] + gradient - sigma * weight(i), n[i] + gradient**2
+            sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / FTRL.alpha
+            z[i], n[i] = z[i] + gradient - sigma * weights[i], n[i] + gradient**2
+    return z, n
 
+
+def test_features_are_the_roots_of_the_shares_of_words_pairs_and_classes():
+    some = "the cat saw the the Cat 42 saw the cat !".split()
+    shapes = [re.sub("[a-z]", "a", re.sub("[0-9]", "0", word[0] + word[-1])) for word in some]
+    classes = zip(shapes, map(str.__eq__, some, ["", *some]))
+    counts = Counter([*some, *zip(some, some[1:]), *classes])
+    wanted = [1, *(math.sqrt(count / counts.total()) for count in counts.values())]
+    assert sorted(HashedNgrams().of(pa.array([" ".join(some)]))[2]) == pytest.approx(sorted(wanted))
+
+
+@pytest.mark.parametrize("n_shards", [1, 4])
+def test_shards_follow_the_published_rule_and_are_averaged_each_epoch(spark, n_shards):
+    labels = labels_of(spark, LABELS)
+    lots = tuples(labels.select(draw(42, "examples", "doc_id"), "doc_id"))
+    shards = [[i for lot, i in lots if lot % n_shards == shard] for shard in range(n_shards)]
     state = np.zeros((2, 64))
-    ftrl.learn(state, pa.array(TEXTS), [label for _, label in LABELS])
-    assert ftrl.weights(*state) == pytest.approx([weight(i) for i in range(64)])
+    for _ in range(2):
+        state = np.mean([plain_pass(state, shard) for shard in shards], axis=0)
+    model = train(documents(spark, TEXTS), labels, ftrl=FTRL, n_epochs=2, n_shards=n_shards)
+    assert model.weights == pytest.approx(list(map(plain_weight, *state)), abs=1e-6)
 
 
 def test_odd_rows_train_and_score_and_the_model_reloads(spark, output):
@@ -80,3 +102,8 @@ def test_the_job_is_accurate_on_held_out_documents(spark, warehouse):
     assert list(scores.held_out) == [zlib.crc32(str(i).encode()) % 5 == 0 for i in scores.doc_id]
     assert (held_out.predicted == held_out.quality).mean() > 0.96
     assert pairwise_auc(held_out.quality, held_out.score) > 0.98
+
+
+def test_no_documents(spark):
+    docs = documents(spark, [])
+    assert train(docs, labels_of(spark, LABELS)).score(docs).collect() == []
