@@ -29,8 +29,8 @@ class LineChunker:
     """Ends a chunk where the hash of the last ``window`` lines is a multiple of ``divisor``.
 
     A chunk has at least ``min_lines`` lines and is ended by force at ``max_lines`` or at the end of
-    the text; only a rest of fewer than ``min_lines`` joins the chunk before it. Blank lines count
-    for none of this, and go with the line after them.
+    the text. A rest of fewer than ``min_lines`` is no chunk alone, so the chunk before it counts
+    both with and without it. Blank lines count for none of this, and go with the line after them.
     """
 
     window: int = 2
@@ -44,18 +44,17 @@ class LineChunker:
 
     def chunks(self, data: bytes) -> Iterator[tuple[int, int, int]]:
         """The start, length and fingerprint of each chunk, without its last line feed."""
-        ends = self._ends(data)
-        for start, end in zip([0, *(end + 1 for end in ends)], ends):
+        for start, end in self._bounds(data):
             yield start, end - start, self.fingerprint(data[start:end])
 
     def fingerprint(self, chunk: bytes) -> int:
         """A signed 64-bit hash. A collision costs a comparison, and never any text."""
         return xxhash.xxh3_64_intdigest(chunk) - 2**63
 
-    def _ends(self, data: bytes) -> list[int]:
+    def _bounds(self, data: bytes) -> list[tuple[int, int]]:
         leaving = pow(_BASE, self.window, _MODULUS)
-        hashes, ends = [0] * self.window, []
-        rolling = n_lines = offset = end = 0
+        hashes, bounds = [0] * self.window, []
+        rolling = n_lines = offset = start = end = 0
         for line in data.split(b"\n"):
             offset += len(line) + 1
             if not line.strip():
@@ -65,11 +64,13 @@ class LineChunker:
             n_lines, end = n_lines + 1, offset - 1
             is_boundary = n_lines >= self.min_lines and rolling % self.divisor == 0
             if is_boundary or n_lines == self.max_lines:
-                ends.append(end)
-                n_lines = 0
+                bounds.append((start, end))
+                n_lines, start = 0, offset
         if n_lines >= self.min_lines:
-            return [*ends, end]
-        return [*ends[:-1], end] if ends else []
+            bounds.append((start, end))
+        elif n_lines and bounds:
+            bounds.append((bounds[-1][0], end))
+        return bounds
 
 
 def without_repeated_chunks(docs: DataFrame, chunker: LineChunker = LineChunker()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Content-defined chunks of lines, and their removal against a walk through the corpus."""
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from faultcast.llm import line_dedup
 from faultcast.llm.line_dedup import LineChunker, without_repeated_chunks
@@ -15,20 +16,36 @@ def chunks_of(text):
     return [data[start : start + length] for start, length, _ in LineChunker().chunks(data)]
 
 
+def chunks_by_definition(lines):
+    """Ranges of lines, with the hash of each pair of filled lines worked out afresh."""
+    filled = [at for at, line in enumerate(lines) if line.strip()]
+    hashes = [0, *(xxh3_64_intdigest(lines[at]) for at in filled)]
+    chunks, first, n_filled = [], 0, 0
+    for at, earlier, own in zip(filled, hashes, hashes[1:]):
+        n_filled += 1
+        is_even = (earlier * 0x9E3779B97F4A7C15 + own) % (2**61 - 1) % 2 == 0
+        if n_filled == 16 or n_filled > 1 and (is_even or at == filled[-1]):
+            chunks.append(range(first, at + 1))
+            first, n_filled = at + 1, 0
+    return chunks + [range(last[0], filled[-1] + 1) for last in chunks[-1:] if n_filled]
+
+
 def by_walking(texts):
     seen = set()
     for text in texts:
-        data, kept, at = (text or "").encode(), b"", 0
-        for chunk in chunks_of(text or ""):
-            kept += b"" if chunk in seen else data[at : at + len(chunk) + 1]
-            at += len(chunk) + 1
-            seen.add(chunk)
-        yield text and (kept + data[at:]).decode()
+        lines, dropped = (text or "").encode().split(b"\n"), set()
+        for chunk in chunks_by_definition(lines):
+            content = tuple(lines[at] for at in chunk)
+            dropped.update(chunk if content in seen else [])
+            seen.add(content)
+        with_ends = [line + b"\n" for line in lines[:-1]] + lines[-1:]
+        kept = (line for at, line in enumerate(with_ends) if at not in dropped)
+        yield text and b"".join(kept).decode()
 
 
 def test_chunks_cover_the_text_and_have_several_lines():
     chunks = chunks_of(PASSAGE)
-    assert b"\n".join(chunks).decode() == PASSAGE
+    assert list(dict.fromkeys(b"\n".join(chunks).decode().split("\n"))) == PASSAGE.split("\n")
     assert all(b"\n" in chunk for chunk in chunks)
     assert chunks_of("a single line\n\n \n") == []
 
@@ -64,14 +81,14 @@ def test_every_later_copy_of_a_short_text_goes(spark):
     assert [row.n_removed for row in rows] == [0] * len(texts) + list(map(len, texts))
 
 
-def test_only_too_short_a_rest_joins_the_chunk_before_it(spark):
+def test_a_repeated_chunk_goes_whatever_follows_it(spark):
     # With so large a divisor, chunks end only by force.
     in_fours = LineChunker(divisor=2**61, max_lines=4)
     head, other_head, tail, other_tail = prose(1, 36), prose(2, 36), prose(3, 18), prose(4, 27)
     parts = [(head, tail), (head, other_tail), (other_head, tail), (head, prose(5, 9))]
     texts = ["\n".join(both) for both in parts]
     rows = collected(without_repeated_chunks(documents(spark, texts), in_fours))
-    assert [row.text for row in rows] == [texts[0], other_tail, f"{other_head}\n", texts[3]]
+    assert [row.text for row in rows] == [texts[0], other_tail, f"{other_head}\n", prose(5, 9)]
 
 
 def test_repeated_rows_and_shared_or_missing_ids(spark):
@@ -80,3 +97,7 @@ def test_repeated_rows_and_shared_or_missing_ids(spark):
     found = [(row.doc_id, row.text) for row in collected(without_repeated_chunks(docs))]
     assert found[0] == (None, other)
     assert sorted(found[1:]) == [(1, ""), (1, PASSAGE), (1, PASSAGE)]
+
+
+def test_no_documents(spark):
+    assert without_repeated_chunks(documents(spark, [])).collect() == []
