@@ -27,7 +27,7 @@ from faultcast.llm.shingle_sets import profiles
 from faultcast.llm.tiles import LINKS, PREFIX_OVERLAP, tile_links
 from faultcast.operators.blocks import map_groups
 from faultcast.operators.ordered import ranked
-from faultcast.runtime import materialize, measured
+from faultcast.runtime import materialize, measured, shuffle_width
 
 # The prefix lengths that are tried as the boundary, and the list reads that cost as much as a row.
 _BOUNDARIES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128)
@@ -59,8 +59,8 @@ class JaccardJoin:
     no link and no component; rows that share an id are one vertex.
 
     Unless ``every_link`` is set, links are returned only as far as they connect each component, as
-    all of them can be quadratically many. ``boundary`` overrides the cost model. ``block_bytes``
-    and ``tile_shingles`` size the work of a task. None of the four changes a component.
+    all of them can be quadratically many. ``boundary`` overrides the cost model. ``block_bytes``,
+    ``fan_out`` and ``tile_shingles`` size the work of a task. None of these changes a component.
     """
 
     n_words: int = 5
@@ -69,6 +69,7 @@ class JaccardJoin:
     boundary: int | None = None
     block_bytes: int = 2**22
     tile_shingles: int = 2**17
+    fan_out: int = 512
 
     def __post_init__(self) -> None:
         if self.n_words < 1 or not 50 < self.percent <= 100:
@@ -76,7 +77,8 @@ class JaccardJoin:
 
     def run(self, docs: DataFrame) -> Matches:
         """Join the documents with themselves."""
-        sets = materialize(profiles(docs, self.n_words, self.percent, self.block_bytes))
+        sizes = (self.block_bytes, self.fan_out)
+        sets = materialize(profiles(docs, self.n_words, self.percent, *sizes))
         contenders = sets.where("digest is not null and doc_id is not null")
         firsts = contenders.where(F.size("prefix") >= PREFIX_OVERLAP).groupBy("digest")
         distinct, totals = measured(
@@ -185,14 +187,17 @@ class JaccardJoin:
             "is_open",
             is_open=(F.min("tile") != F.max("tile")) & (F.min("group") != F.max("group")),
             main=F.max_by("group", F.struct("centrality", "doc_id")),
+            n_salts=F.least(self._n_parts(), F.lit(shuffle_width(hosts.sparkSession))),
         )
         unsettled = materialize(unsettled)
-        targets = unsettled.groupBy("key", F.col("tile").alias("target")).agg(
+        targets = unsettled.groupBy("key", "n_salts", F.col("tile").alias("target")).agg(
             F.min("size").alias("target_size"),
             F.max("room").alias("target_room"),
             F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
         )
-        promising = unsettled.where("group != main").join(targets, "key").where(
+        targets = targets.selectExpr("*", "explode(sequence(0, n_salts - 1)) as salt")
+        visitors = unsettled.withColumn("salt", dealt_to(F.col("n_salts"), "doc_id"))
+        promising = visitors.where("group != main").join(targets, ["key", "salt"]).where(
             "target != tile and room >= target_size and size <= target_room"
             " and not group <=> only_group"
         )

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from faultcast.llm import arrays
 from faultcast.llm.columns import text_bytes
 from faultcast.llm.groups import dealt_to
+from faultcast.llm.relay import PARCELS, Relay, opened
 from faultcast.llm.spans import packed, unpack
 
 # Counts travel as one byte on a logarithmic scale, on which 1 and 2 are exact.
@@ -56,7 +57,9 @@ class ShingleSets:
         return self.members[self.offsets[text] : self.offsets[text + 1]]
 
 
-def profiles(docs: DataFrame, n_words: int, percent: int, block_bytes: int) -> DataFrame:
+def profiles(
+    docs: DataFrame, n_words: int, percent: int, block_bytes: int, fan_out: int
+) -> DataFrame:
     """Each row's ``doc_id`` and set ``size``, and more if the set could be similar to another.
 
     These are its ``digest``, its ``packed`` text, the number of shingles that are its alone
@@ -64,7 +67,8 @@ def profiles(docs: DataFrame, n_words: int, percent: int, block_bytes: int) -> D
     entries it would read as a heavy set (``list_reads``) or as a light one (``subset_reads``).
 
     Documents are counted in blocks. A block asks once about each of its distinct shingles, in five
-    bytes, so a shingle that every document has is no more work than any other.
+    bytes, so a shingle that every document has is no more work than any other. Questions and
+    answers are relayed, so that a block shuffles at most ``fan_out`` rows in each hop.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + n_bytes // block_bytes
@@ -72,21 +76,26 @@ def profiles(docs: DataFrame, n_words: int, percent: int, block_bytes: int) -> D
     blocks = texts.withColumn("block", dealt_to(n_blocks, "doc_id", "packed")).groupBy("block")
     schema = StructType.fromDDL(_PROFILES)
     arrow_schema = to_arrow_schema(schema)
+    relay = Relay(n_blocks, fan_out)
 
     def ask(block):
-        return _questions(block, ShingleSets.of(block["packed"], n_words), n_blocks)
+        letters = _questions(block, ShingleSets.of(block["packed"], n_words), n_blocks)
+        return relay.posted(letters, block["block"][0].as_py(), "counter")
+
+    def answer(questions):
+        return relay.posted(_answers(opened(questions)), questions["receiver"][0].as_py(), "block")
 
     def finish(block, answers):
-        sets = ShingleSets.of(block["packed"], n_words)
-        levels, _ = arrays.raw_bytes(answers.sort_by("counter")["counts"].combine_chunks())
+        sets, levels = ShingleSets.of(block["packed"], n_words), np.zeros(0, np.uint8)
+        if answers.num_rows:
+            in_order = opened(answers).sort_by("counter")
+            levels, _ = arrays.raw_bytes(in_order["counts"].combine_chunks())
         frequencies = _COUNT_AT_LEVEL[levels]
         return pa.Table.from_pylist(_profiles(block, sets, frequencies, percent), arrow_schema)
 
-    questions = blocks.applyInArrow(ask, "block long, counter long, keys binary, counts binary")
-    answers = questions.groupBy("counter").applyInArrow(
-        _answers, "block long, counter long, counts binary"
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    questions = relay.delivered(blocks.applyInArrow(ask, PARCELS), "counter")
+    answers = relay.delivered(questions.applyInArrow(answer, PARCELS), "block")
+    return blocks.cogroup(answers).applyInArrow(finish, schema)
 
 
 def _questions(block: pa.Table, sets: ShingleSets, n_counters: int) -> pa.Table:
