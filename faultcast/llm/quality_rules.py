@@ -80,10 +80,11 @@ def with_measures(docs: DataFrame, model_file: str = MODEL_FILE) -> DataFrame:
     )
 
 
-def language_bands(measured: DataFrame, min_docs: int = 50, slack: float = 0.08) -> DataFrame:
-    """A band for each ``lang`` and ``script`` in which ``min_docs`` texts pass the base rules.
+def language_bands(measured: DataFrame, slack: float = 0.08) -> DataFrame:
+    """A band for each ``lang`` and ``script`` from its ``n_docs`` that pass the base rules.
 
     The band with a null ``lang`` is taken over all texts of its script, whatever their language.
+    Repeated rows each count.
 
     The lower limits are Tukey's fences over all those texts, but at least the share ``slack`` below
     the lower quartile. Text that suits the vocabulary unusually well is seldom bad, so the upper
@@ -108,29 +109,36 @@ def language_bands(measured: DataFrame, min_docs: int = 50, slack: float = 0.08)
         max_fallback_share=2 * F.col("fallback_share")[1] + slack,
         min_evenness=lower_fence("evenness"),
     )
-    known = groups.where(F.col("n_docs") >= min_docs)
-    return known.select("lang", "script", *aliased(band._asdict()))
+    return groups.select("lang", "script", "n_docs", *aliased(band._asdict()))
 
 
 def with_verdicts(
-    measured: DataFrame, by_language: DataFrame, by_script: Mapping[str, Band] = SCRIPT_BANDS
+    measured: DataFrame,
+    by_language: DataFrame,
+    by_script: Mapping[str, Band] = SCRIPT_BANDS,
+    trusted_docs: int = 50,
 ) -> DataFrame:
     """Add whether each measured text is ``kept``, and else the first rule it is ``rejected_by``.
 
-    A text whose ``lang`` is null or has no band is held to the band measured over its whole script.
-    Failing that it gets the fixed one in ``by_script``, and failing that the base rules alone.
-    Repeated rows stay repeated.
+    Quartiles of a few texts say little. So each text moves a limit an equal step from the broader
+    one towards the measured one, which ``trusted_docs`` of them reach. A language starts from its
+    script's limits, and a script from the fixed ones in ``by_script``. A text whose ``lang`` is
+    null has its script's, and one without any meets only the base rules. Repeated rows stay so.
     """
     facts = ("lang", "script", "base_failed", "chars_per_token", "fallback_share", "evenness")
     rows = boxed(measured, **{name: F.col(name) for name in facts})
-    bands = Lookup(by_language, ["lang", "script"])
-    pooled = bands.table.where("lang is null")
-    pooled = Lookup(pooled.select("script", F.struct(*Band._fields).alias("pooled")), ["script"])
-    rows = pooled.join(bands.join(rows, "left"), "left")
+    own = F.struct("n_docs", *Band._fields).alias("own")
+    bands = Lookup(by_language.select("lang", "script", own), ["lang", "script"])
+    pooled = bands.table.where("lang is null").selectExpr("script", "own as pooled")
+    rows = Lookup(pooled, ["script"]).join(bands.join(rows, "left"), "left")
 
     def limit(name: str) -> Column:
         cases = (F.when(F.col("script") == key, getattr(by_script[key], name)) for key in by_script)
-        return F.coalesce(name, F.col("pooled")[name], *cases)
+        broader = F.coalesce(*cases, F.col("pooled")[name], F.col("own")[name])
+        for band in (F.col("pooled"), F.when(F.isnotnull("lang"), F.col("own"))):
+            weight = F.least(F.zeroifnull(band["n_docs"]) / trusted_docs, F.lit(1))
+            broader = weight * F.zeroifnull(band[name]) + (1 - weight) * broader
+        return broader
 
     band = Band(*map(limit, Band._fields))
     in_range = F.col("chars_per_token").between(band.min_chars_per_token, band.max_chars_per_token)

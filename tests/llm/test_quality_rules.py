@@ -4,15 +4,22 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from faultcast.llm import queries, queries_sql
-from faultcast.llm.quality_rules import MODEL_FILE, language_bands, with_measures, with_verdicts
+from faultcast.llm.quality_rules import (
+    MODEL_FILE,
+    SCRIPT_BANDS,
+    language_bands,
+    with_measures,
+    with_verdicts,
+)
 from faultcast.llm.word_cache import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, collected, documents, prose, with_clashes, words
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, frame, run_sql
 
 
 def assert_counts_match_sql(spark, folder):
@@ -70,17 +77,42 @@ def test_each_band_rejects_its_kind_of_junk(spark):
     assert reasons[5:] == ["token_entropy"] + [None] * 60
 
 
-@pytest.mark.parametrize(("n_good", "reason"), [(47, "chars_per_token"), (46, None)])
-def test_rare_languages_share_the_fences_of_a_script_with_fifty_texts(spark, n_good, reason):
-    # Deliberately corrupted texts, made up for the test.
-    barred = " | ".join(words(3, 200))
-    undecodable = " ".join(word + "\x80\x81\x82\U000f0000" for word in words(1, 200))
-    docs = documents(spark, [barred, barred, undecodable] + [prose(n, 200) for n in range(n_good)])
-    docs = docs.withColumn("lang", F.expr("if(doc_id = 0, null, 'rare' || (doc_id % 5))"))
-    measured = with_measures(docs).checkpoint()
-    judged = with_verdicts(measured, language_bands(measured))
-    reasons = [row.rejected_by for row in collected(judged)]
-    assert reasons == [reason, reason, "fallback_share"] + [None] * n_good
+def fences(rows):
+    """The limits that some measured texts give on their own."""
+    chars, fallback, evenness = np.percentile(np.array([row[3:] for row in rows]), [25, 75], 0).T
+    least = [low - max(1.5 * (high - low), 0.08 * low) for low, high in (chars, evenness)]
+    return np.array([least[0], 2 * chars[1], 2 * fallback[1] + 0.08, least[1]])
+
+
+def test_limits_weigh_measured_and_broader_bands_by_count_at_every_size(spark):
+    pick = random.Random(0)
+    sizes = {("a", "Latin"): 49, ("b", "Latin"): 50, ("c", "Latin"): 3, ("d", "Latin"): 1}
+    sizes |= {(None, "Latin"): 30, ("a", "Greek"): 5}
+    spreads = [(3, 0.3), (0.05, 0.04), (0.8, 0.03)]
+    rows = [
+        (*group, False, *(round(abs(pick.gauss(*spread)), 3) for spread in spreads))
+        for group, size in sizes.items()
+        for _ in range(size)
+    ]
+    groups = [*sizes, ("new", "Latin"), ("a", "Han")]
+    probes = [
+        (*pick.choice(groups), False, pick.uniform(0, 8), pick.uniform(0, 0.5), pick.random())
+        for _ in range(4000)
+    ]
+
+    def is_kept(lang, script, _, chars, fallback, evenness):
+        limits = np.array(SCRIPT_BANDS[script])
+        of_script = [row for row in rows if row[1] == script]
+        for own in filter(None, (of_script, [row for row in of_script if lang and row[0] == lang])):
+            limits += min(len(own) / 50, 1) * (fences(own) - limits)
+        return limits[0] <= chars <= limits[1] and fallback <= limits[2] and evenness >= limits[3]
+
+    columns = """lang string, script string, base_failed boolean, chars_per_token double,
+                 fallback_share double, evenness double"""
+    bands = language_bands(frame(spark, rows, columns))
+    judged = with_verdicts(frame(spark, probes, columns), bands).collect()
+    assert [row.kept for row in judged] == [is_kept(*row[:6]) for row in judged]
+    assert len(judged) == 4000 and sum(row.kept for row in judged) > 100
 
 
 def test_no_documents(spark):
