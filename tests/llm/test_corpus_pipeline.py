@@ -27,7 +27,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     rows = [*texts.items(), (2, texts[2]), (None, prose(94, 90)), (95, None), (96, "")]
     ids, bodies = zip(*rows)
     docs = documents(spark, bodies, ids, [("a", "b", None)[i % 3] for i in range(len(rows))])
-    docs = with_clashes(docs).selectExpr("*", "'mine' as score", "'mine' as n_removed")
+    mine = [f"'mine' as {name}" for name in ("score", "n_removed", "decoded")]
+    docs = with_clashes(docs).selectExpr("*", *mine)
     labels = [(i, int(i < 60)) for i in range(10, 85)]
 
     stages = run_stages(spark, tmp_path, docs, labels)
@@ -38,7 +39,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert good - lines == {90: 1}
     assert lines - unique == {2: 1, 93: 1}
     assert set(mixed) < set(unique) and max(mixed.values()) == 2
-    assert encoded == mixed and all(row.is_lossless and row.score == "mine" for row in stages[-1])
+    assert encoded == mixed and all(row.is_lossless for row in stages[-1])
+    assert {(row.score, row.n_removed, row.decoded) for row in stages[-1]} == {("mine",) * 3}
     (cut,) = (row for row in stages[1] if row.doc_id == 91)
     assert cut.n_chars == len(cut.text) < 0.7 * len(texts[91])
 

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from faultcast.llm.fingerprints import MinHash, as_hex, with_fingerprints
 from tests.llm.corpus import ODD_TEXTS, collected, documents, prose, with_clashes
+from tests.llm.plain import words_of
 from tests.support import frame
 
 
@@ -19,6 +21,35 @@ def estimates(spark, minhash, n_shared, n_own):
     return np.array(prints.select(minhash.likeness(F.col("a"), F.col("b"))).collect()).ravel()
 
 
+def hashed(*parts):
+    """Spark's signed hash of byte strings, or of numbers that are given with their width."""
+    state = 42
+    for part in parts:
+        data = part if isinstance(part, bytes) else part[0].to_bytes(part[1], "little", signed=True)
+        state = xxh64_intdigest(data, state)
+    return (state + 2**63) % 2**64 - 2**63
+
+
+def by_definition(text, n_bins, n_bits):
+    words = [(hashed(word.encode()), 8) for word in words_of((text or "").lower())]
+    shingles = [hashed(*words[at : at + 5]) for at in range(max(len(words) - 4, 1))]
+    minima = {(value + 2**63) * n_bins >> 64: value for value in sorted(shingles, reverse=True)}
+    bits = 0
+    for at in range(n_bins):
+        probes = [hashed((at, 4), (attempt, 4)) % n_bins for attempt in range(8)]
+        probes += sorted(minima, key=lambda other: hashed((at, 4), (other - n_bins // 2, 8)))
+        loan = next(minima[other] for other in probes if other in minima)
+        bits |= minima.get(at, hashed((at, 4), (loan, 8))) % 2**n_bits << at * n_bits
+    return list(np.frombuffer(bits.to_bytes(n_bins * n_bits // 8, "little"), "<i8"))
+
+
+@pytest.mark.parametrize(("n_bins", "n_bits"), [(128, 8), (64, 1), (16, 16)])
+def test_binning_borrowing_and_packing_follow_the_definition(spark, n_bins, n_bits):
+    texts = [*ODD_TEXTS, *(prose(n_words, n_words) for n_words in (4, 5, 6, 12, 60, 2000))]
+    rows = collected(with_fingerprints(documents(spark, texts), MinHash(n_bins, n_bits)))
+    assert [row.fingerprint for row in rows] == [by_definition(t, n_bins, n_bits) for t in texts]
+
+
 @pytest.mark.parametrize("n_bits", [1, 4, 8])
 @pytest.mark.parametrize("n_shared, n_own", [(2, 1), (30, 10), (400, 50)])
 def test_estimates_are_unbiased_for_few_words_and_few_bits(spark, n_bits, n_shared, n_own):

@@ -71,3 +71,7 @@ def test_the_job_meets_its_targets(spark, warehouse):
     rows = queries.source_mix(spark, warehouse).collect()
     assert_on_target(rows)
     assert all(row.taken == row.copies * row.size <= 2 * row.size for row in rows)
+
+
+def test_no_documents(spark):
+    assert queries.TRAINING_MIX.plan(documents(spark, [])).collect() == []
