@@ -50,6 +50,9 @@ _INDEX_ENTRY = "<QQ"
 _MASK_DELTA = 0xA282EAD8
 _RECORDS_PER_BATCH = 256
 _WORDS_PER_RUN = 128
+
+# A text's ids take about as many bytes as it does; its frame and index entry add these.
+_BYTES_BESIDE_TEXT = 48
 _ENCODED_AT_ONCE = 2**22
 _SEQUENCES = "doc_id long, start long, token_ids array<int>, ids_crc32 long"
 
@@ -60,9 +63,10 @@ class CorruptRecordError(ValueError):
 
 @dataclass(frozen=True)
 class RecordFiles:
-    """A folder of record shards."""
+    """A folder of record shards: one per task, or more if they would exceed ``shard_bytes``."""
 
     folder: Folder
+    shard_bytes: int = 2**27
 
     def write(
         self, docs: DataFrame, end_id: int, tokenizer_file: str = TOKENIZER_FILE
@@ -77,7 +81,9 @@ class RecordFiles:
         spark = docs.sparkSession
         encoder = per_worker(spark, read_vocabulary(tokenizer_file), _library_encoder)
         texts = docs.select("doc_id", valid_text().alias("text"))
-        ranged = texts.repartitionByRange(shuffle_width(spark), "doc_id")
+        n_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_BESIDE_TEXT)).first()[0] or 0
+        n_shards = max(shuffle_width(spark), -(-n_bytes // self.shard_bytes))
+        ranged = texts.repartitionByRange(n_shards, "doc_id")
         ordered = ranged.sortWithinPartitions("doc_id", "text")
         with self.folder.publishing() as draft:
             uri = draft.uri()

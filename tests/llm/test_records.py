@@ -70,6 +70,13 @@ def test_odd_rows_come_back_in_order_or_shuffled(spark, output, tokenizer_file,
         files.write(documents(spark, ["other"]), end_id)
 
 
+def test_shards_multiply_with_the_bytes(spark, output):
+    files = RecordFiles(output, shard_bytes=10_000)
+    manifest = files.write(documents(spark, [prose(n, 100) for n in range(300)]), 2).collect()
+    assert len(manifest) > 15 and max(shard.n_bytes for shard in manifest) < 20_000
+    assert sorted(row.doc_id for row in files.read().collect()) == list(range(300))
+
+
 def test_no_documents(spark, output):
     RecordFiles(output).write(documents(spark, []), end_id=2)
     assert RecordFiles(output).read().collect() == []
