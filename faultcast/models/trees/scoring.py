@@ -1,12 +1,14 @@
 """Bringing trees and the rows that they score together.
 
 Trees that are small enough go to the rows, in a few broadcasts of a measured size. That moves no
-row, and works on a stream. Otherwise the rows go to the groves that they reach, stage by stage.
-Both ways add up the same whole numbers, so they give the same scores.
+row, and works on a stream. Otherwise the rows go to bundles of whole trees, or, if even one tree is
+too large, to the groves that they reach, stage by stage. All three ways add up the same whole
+numbers, so they give the same scores.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property, reduce
 
@@ -31,6 +33,7 @@ from faultcast.operators.joins import Lookup
 from faultcast.runtime import broadcast_bytes, materialize
 
 _MAX_BROADCASTS = 4
+_FEWEST_BUNDLES = 8
 _BRANCH_BYTES = 256
 
 # A visit takes so many rows times trees: fewer if each of them may send a copy of its row on.
@@ -87,8 +90,29 @@ class StoredTrees:
         return scored.drop("features").where("not isnan(scores[0])")
 
     def share_sums(self, rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
-        """Replace ``features`` by each shape's sum of leaf shares, by visiting the groves."""
-        names, kept = _sum_names(shapes), rows.drop("features").columns
+        """Replace ``features`` by each shape's sum of leaf shares, by moving the rows."""
+        limit = broadcast_bytes(rows.sparkSession)
+        is_whole = all(size.n_bytes <= limit for size in self._sizes)
+        parts = self._by_bundle(rows, shapes, limit) if is_whole else self._by_stage(rows, shapes)
+        totals = [F.expr(f"sum(_sums[{at}]) as {own}") for at, own in enumerate(_sum_names(shapes))]
+        return parts.groupBy(*rows.drop("features").columns).agg(*totals)
+
+    def _by_bundle(self, rows: DataFrame, shapes: Sequence[Shape], limit: int) -> DataFrame:
+        n_trees, largest = len(self._sizes), max(size.n_bytes for size in self._sizes)
+        n_bundles = min(max(math.ceil(n_trees / (limit // largest)), _FEWEST_BUNDLES), n_trees)
+        copies = rows.selectExpr("*", f"explode(sequence(0, {n_bundles - 1})) as _bundle")
+        bundles = self._branches.withColumn("_bundle", F.col("tree") % n_bundles)
+
+        def visit(block: pa.Table, trees: pa.Table) -> pa.Table | None:
+            if not trees.num_rows:
+                return None
+            return _with_sums(block, Walker(trees, shapes).walk(matrix(block))[0])
+
+        schema = extended_schema(rows.drop("features"), "_sums array<long>")
+        n_rows = _WALKS_PER_VISIT * n_bundles / n_trees
+        return map_with_partner(copies, bundles, ["fit_id", "_bundle"], visit, schema, n_rows)
+
+    def _by_stage(self, rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         tops = self._branches.where("stage = 0").groupBy(*GROVE)
         listed = tops.agg(F.collect_list("tree").alias("_trees")).groupBy("fit_id")
         entries = listed.agg(F.expr("collect_list(struct(grove as _grove, _trees)) as _entries"))
@@ -98,16 +122,15 @@ class StoredTrees:
         def visit(block: pa.Table, branches: pa.Table) -> pa.Table:
             return _visited(block, Walker(branches.sort_by("tree"), shapes))
 
-        last, ended = max((size.last_stage for size in self._sizes), default=0), []
+        last, ended = max(size.last_stage for size in self._sizes), []
         for stage in range(last + 1):
             groves = self._branches.where(f"stage = {stage}").withColumn("_grove", F.col("grove"))
             n_rows = (_WALKS_PER_VISIT if stage == last else _COPIES_PER_VISIT) / len(self._sizes)
             walked = map_with_partner(placed, groves, ["_grove", "fit_id"], visit, schema, n_rows)
             walked = walked if stage == last else materialize(walked)
-            ended.append(walked.where("_grove is null").select(*kept, "_sums"))
+            ended.append(walked.where("_grove is null").drop("features", "_grove", "_trees"))
             placed = walked.where("_grove is not null").drop("_sums")
-        totals = [F.expr(f"sum(_sums[{index}]) as {name}") for index, name in enumerate(names)]
-        return reduce(DataFrame.union, ended).groupBy(*kept).agg(*totals)
+        return reduce(DataFrame.union, ended)
 
     @cached_property
     def _sizes(self) -> list[Row]:
@@ -144,14 +167,17 @@ def _sum_names(shapes: Sequence[Shape]) -> list[str]:
     return [f"_sum_{index}" for index in range(len(shapes))]
 
 
+def _with_sums(block: pa.Table, sums: np.ndarray) -> pa.Table:
+    return with_arrays(block, _sums=array_column(sums.ravel(), np.full(len(sums), sums.shape[1])))
+
+
 def _visited(block: pa.Table, walker: Walker) -> pa.Table:
     """Each row with its ``_sums``, and once more for every grove in which some trees go on."""
     enters = np.zeros((len(walker.trees), block.num_rows), bool)
     owners = block["_trees"].combine_chunks().value_parent_indices().to_numpy()
     enters[np.searchsorted(walker.trees, flattened(block, "_trees")), owners] = True
     sums, onward = walker.walk(matrix(block), enters)
-    ended = block.drop_columns(["features", "_grove", "_trees"])
-    ended = with_arrays(ended, _sums=array_column(sums.ravel(), np.full(len(sums), sums.shape[1])))
+    ended = _with_sums(block.drop_columns(["features", "_grove", "_trees"]), sums)
 
     entries, rows = np.nonzero(onward >= 0)
     visits = onward[entries, rows].astype(np.int64) * block.num_rows + rows

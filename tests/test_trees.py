@@ -124,19 +124,25 @@ def test_every_root_is_split_by_spark_and_trees_share_the_rows_below(spark, monk
     assert parcels.n_rows.sum() < 10 * 600
 
 
-def test_trees_go_to_the_rows_in_batches_that_fit_a_broadcast(spark, tmp_path, capsys):
+def test_trees_go_to_the_rows_in_batches_that_fit_a_broadcast(spark, tmp_path, capsys, monkeypatch):
     rows = examples(spark, *noisy_data())
+    with_unknown = rows.union(examples(spark, *noisy_data(9), fit_id=5))
     model = RandomForest(Shape(9)).fit(rows)
+    monkeypatch.setattr(StoredTrees, "_by_stage", None)
     branches, whole = model.tables()["branches"], list(column(model.score(rows), "score"))
     with settings(spark, {BROADCAST_BYTES: 14_000}):
         batches = StoredTrees(branches).batches
-        scores = ForestModel(branches).score(rows.union(examples(spark, *noisy_data(9), fit_id=5)))
+        scores = ForestModel(branches).score(with_unknown)
     assert len(batches) > 1 and [tree for batch in batches for tree in batch] == list(range(9))
     assert list(column(scores, "score")) == whole
     scores.explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
+    with settings(spark, {BROADCAST_BYTES: 6000}):
+        assert StoredTrees(branches).batches is None
+        assert list(column(ForestModel(branches).score(with_unknown), "score")) == whole
+
     stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path))
     with settings(spark, {BROADCAST_BYTES: 100}), pytest.raises(DataError, match="too large"):
         ForestModel(branches).score(stream)
