@@ -10,6 +10,7 @@ is a single value (Alsabti, Ranka and Singh, "CLOUDS", KDD 1998). Mostly one suc
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -55,10 +56,10 @@ def spans_of_bins(counts: np.ndarray) -> Rows:
 
     Its values lie between ``low`` and ``high`` as well as within its ``bin``.
     """
-    turn, bin = np.nonzero(counts[:, :, POINTS])
-    own, unbounded = counts[turn, bin], np.full(len(turn), np.inf)
-    before = counts.cumsum(axis=1)[turn, bin] - own
-    return dict(turn=turn, bin=bin, low=-unbounded, high=unbounded, own=own, before=before)
+    turns, bins = np.nonzero(counts[:, :, POINTS])
+    own, unbounded = counts[turns, bins], np.full(len(turns), np.inf)
+    before = counts.cumsum(axis=1)[turns, bins] - own
+    return dict(turn=turns, bin=bins, low=-unbounded, high=unbounded, own=own, before=before)
 
 
 def promising(spans: Rows, totals: np.ndarray, first_wins: bool) -> Rows:
@@ -101,7 +102,12 @@ def cell_bytes(opened: Rows) -> int:
 
 
 def cells_in(
-    spans: Rows, opened: Rows, edges: np.ndarray, bins: np.ndarray, values_at, counts: np.ndarray
+    spans: Rows,
+    opened: Rows,
+    edges: np.ndarray,
+    bins: np.ndarray,
+    values_at: Callable[[int, np.ndarray], np.ndarray],
+    counts: np.ndarray,
 ) -> Rows:
     """Count some points in cells of the opened spans: by value, or else in equal ranges of them.
 

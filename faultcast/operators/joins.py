@@ -56,11 +56,6 @@ class Lookup:
         """A small table in Arrow form, which is sent to the Python workers once."""
         return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
 
-    def release(self) -> None:
-        """Take the table back from the Python workers, once no plan needs it there."""
-        if shipped := vars(self).pop("for_kernels", None):
-            shipped.destroy()
-
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         spark = rows.sparkSession
         width = shuffle_width(spark)
