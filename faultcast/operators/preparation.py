@@ -90,7 +90,7 @@ class Preparation:
         steps = [_as_columns(slot) for slot in range(self._lookup.facts["width"] or 0)]
         n_kept = F.zeroifnull(F.array_size("steps"))
         columns = {name: F.slice(_per_step(formulas[name], steps), 1, n_kept) for name in formulas}
-        return self._lookup.join(rows, "left").withColumns(columns).drop("steps")
+        return self._lookup.join(rows, "left").withColumns(columns).drop("steps", "n_classes")
 
 
 def _as_constants(step: dict[str, float]) -> dict[str, str]:
