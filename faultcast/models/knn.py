@@ -26,6 +26,18 @@ class NearestNeighbours:
         return NeighboursModel(examples.select("fit_id", "row_id", "label", "features"), settings)
 
 
+def require_voters(k: int, n_rows: int) -> None:
+    """Fail unless a training set of this size has ``k`` voters."""
+    if n_rows < k:
+        raise DataError(f"A vote of {k} neighbours needs as many training rows")
+
+
+def vote(pairs: DataFrame) -> DataFrame:
+    """Reduce the pairs of a neighbour search to their rows, each with its ``score``."""
+    kept = pairs.drop("neighbour_id", "neighbour_label", "distance", "rank").columns
+    return pairs.groupBy(*kept).agg(F.avg("neighbour_label").alias("score"))
+
+
 class NeighboursModel:
     """The training examples, and per data set their number and the settings of the search."""
 
@@ -37,16 +49,13 @@ class NeighboursModel:
         facts = self._settings.facts
         if self._settings.is_empty:
             self._search = NeighbourSearch()
-        elif facts["fewest"] < facts["k"]:
-            raise DataError(f"A vote of {facts['k']} neighbours needs as many training rows")
         else:
+            require_voters(facts["k"], facts["fewest"])
             self._search = NeighbourSearch(facts["k"], facts["reach"])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score a table."""
-        votes = self._search.join(rows, self._voters)
-        kept = rows.drop("features").columns
-        return votes.groupBy(*kept).agg(F.avg("neighbour_label").alias("score"))
+        return vote(self._search.join(rows, self._voters))
 
     def tables(self) -> dict[str, DataFrame]:
         """The fitted state."""

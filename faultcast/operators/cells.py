@@ -9,7 +9,8 @@ Walls bound a cell along a few axes only. The box around its points bounds it al
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from faultcast.operators.blocks import (
     matrix,
     with_arrays,
 )
+from faultcast.operators.distances import Space
 from faultcast.operators.joins import Lookup, join_on
 from faultcast.operators.ordered import top_rows
 from faultcast.runtime import materialize, measured, task_rows
@@ -46,24 +48,25 @@ _WALLS = "centre array<double>, axes array<double>, axis array<int>, wall array<
 
 @dataclass(frozen=True)
 class Cells:
-    """``points`` with the ``cell`` that holds each, and the walls of each level."""
+    """``points`` with the ``cell`` that holds each, and each level's walls in their ``space``."""
 
     points: DataFrame
     levels: list[Lookup]
+    space: Space
 
     @classmethod
-    def of(cls, points: DataFrame, n_copies: int = 1) -> Cells:
+    def of(cls, points: DataFrame, n_copies: int = 1, space: Space = Space()) -> Cells:
         """Partition each data set's points, keeping the ``n_copies`` lowest ids of each vector."""
         capacity = min(_MAX_CELL_POINTS, task_rows(points.sparkSession))
-        levels = _next_level(_at_root(points), capacity, 0)
-        placed = _descend(_at_root(_first_copies(points, n_copies)), levels, None)
+        levels = _next_level(_at_root(points), capacity, 0, space)
+        placed = _descend(_at_root(_first_copies(points, n_copies)), levels, None, space)
         points, size = measured(placed, n_points=F.count("*"))
         while size["n_points"] > capacity and len(levels) < _MAX_LEVELS:
-            if not (level := _next_level(points, capacity, len(levels))):
+            if not (level := _next_level(points, capacity, len(levels), space)):
                 break
             levels += level
-            points = materialize(_descend(points, level, None))
-        return cls(points, levels)
+            points = materialize(_descend(points, level, None, space))
+        return cls(points, levels, space)
 
     @property
     def depth(self) -> int:
@@ -72,7 +75,7 @@ class Cells:
 
     def with_boxes(self) -> Cells:
         """The same cells, with the boxes around their points beside the walls, from one scan."""
-        values = self.points.select(*CELL, F.posexplode("features").alias("slot", "value"))
+        values = self.points.select(*CELL, F.posexplode(self.space.place()).alias("slot", "value"))
         extents = values.selectExpr(*CELL, "slot", "value as low", "value as high")
         outermost = (F.min("low").alias("low"), F.max("high").alias("high"))
         levels, n_parts = [], 2 ** (_MAX_HALVINGS + 1)
@@ -85,18 +88,21 @@ class Cells:
             boxed = join_on(walls.table, here.groupBy(*CELL).agg(sides).hint("merge"), CELL)
             levels.insert(0, Lookup(boxed, CELL, halvings=_halvings()))
             extents = here.union(earlier.withColumn("cell", F.col("child")))
-        return Cells(self.points, levels)
+        return replace(self, levels=levels)
 
     def locate(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
         """Add each row's ``cell``, or repeat the row for every cell ``within`` a distance.
 
         Each repeat has a ``gap``: a distance within which its cell is sure to be listed too.
         """
-        rows = rows if within is None else rows.withColumn("gap", F.lit(0.0))
-        return _descend(_at_root(rows), self.levels, within)
+        if within is None:
+            return _descend(_at_root(rows), self.levels, None, self.space)
+        rows, slack = _at_root(rows.withColumn("gap", F.lit(0.0))), self.space.slack
+        visits = _descend(rows, self.levels, within + slack, self.space)
+        return visits.withColumn("gap", F.col("gap") - slack)
 
 
-def _next_level(points: DataFrame, capacity: int, depth: int) -> list[Lookup]:
+def _next_level(points: DataFrame, capacity: int, depth: int, space: Space) -> list[Lookup]:
     """The walls that cut the crowded cells, or nothing if there are none to cut."""
     crowded = Lookup(points.groupBy(*CELL).count().where(F.col("count") > capacity), CELL)
     if crowded.is_empty:
@@ -105,7 +111,8 @@ def _next_level(points: DataFrame, capacity: int, depth: int) -> list[Lookup]:
     rate = F.expr(f"{_SAMPLE_PER_CELL} * pow(2, halvings) / count")
     members = crowded.join(points).withColumn("halvings", F.expr(halvings))
     sample = members.where(uniform(depth, "walls", "row_id") < rate)
-    walls = Lookup(map_groups(sample, CELL, _build_walls, _WALLS), CELL, halvings=_halvings())
+    built = map_groups(sample, CELL, partial(_build_walls, space), _WALLS)
+    walls = Lookup(built, CELL, halvings=_halvings())
     return [] if walls.is_empty else [walls]
 
 
@@ -124,15 +131,17 @@ def _at_root(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.lit(0).cast("long"))
 
 
-def _descend(rows: DataFrame, levels: list[Lookup], within: Column | None) -> DataFrame:
+def _descend(
+    rows: DataFrame, levels: list[Lookup], within: Column | None, space: Space
+) -> DataFrame:
     rows = rows.withColumn("_within", F.lit(-np.inf) if within is None else within)
     for walls in levels:
-        rows = map_with_lookup(rows, walls, _pass_walls, extended_schema(rows))
+        rows = map_with_lookup(rows, walls, partial(_pass_walls, space), extended_schema(rows))
     return rows.drop("_within")
 
 
-def _build_walls(sample: pa.Table) -> pa.Table | None:
-    values = matrix(sample.sort_by("row_id"))
+def _build_walls(space: Space, sample: pa.Table) -> pa.Table | None:
+    values = space.places(matrix(sample.sort_by("row_id")))
     centre = np.median(values, axis=0)
     # Axes come from directions rather than positions, or a few far outliers would decide them.
     lengths = np.linalg.norm(values - centre, axis=1, keepdims=True)
@@ -158,12 +167,13 @@ def _build_walls(sample: pa.Table) -> pa.Table | None:
     return pa.table({"centre": [centre], "axes": [axes.ravel()], "axis": [axis], "wall": [wall]})
 
 
-def _pass_walls(rows: pa.Table, walls: pa.Table) -> pa.Table:
+def _pass_walls(space: Space, rows: pa.Table, walls: pa.Table) -> pa.Table:
     """Move rows into the subcell they fall in, and copy them to those within their radius."""
     if not walls.num_rows:
         return rows
     centre, axis, wall = (flattened(walls, name) for name in ("centre", "axis", "wall"))
-    places = (matrix(rows) - centre) @ flattened(walls, "axes").reshape(len(centre), -1)
+    values = space.places(matrix(rows))
+    places = (values - centre) @ flattened(walls, "axes").reshape(len(centre), -1)
     # The slack covers the rounding error of the rotation.
     radius = rows["_within"].to_numpy() + 1e-12 * np.abs(places).sum(axis=1)
 
@@ -189,7 +199,7 @@ def _pass_walls(rows: pa.Table, walls: pa.Table) -> pa.Table:
     moved = with_arrays(rows.take(arrivals), cell=first_id + subcells)
     if "boxes" not in walls.column_names or "gap" not in rows.column_names:
         return moved
-    to_boxes = _distances_to_boxes(matrix(moved), subcells, walls["boxes"][0].values)
+    to_boxes = _distances_to_boxes(values[arrivals], subcells, walls["boxes"][0].values)
     gap = np.maximum.reduce([moved["gap"].to_numpy(), distances, to_boxes])
     return with_arrays(moved, gap=gap * (1 + 1e-12)).filter(~(to_boxes > radius[arrivals]))
 

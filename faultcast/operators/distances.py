@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from faultcast.operators.blocks import array_column, matrix, with_arrays
 
@@ -19,15 +20,40 @@ _NEIGHBOUR = ["neighbour_id", "neighbour_label", "distance"]
 _PAIRS_AT_ONCE = 2**19
 
 
-def search_cell(k: int, probes: pa.Table, cell: pa.Table) -> pa.Table:
+class Space:
+    """Where stored vectors lie, and how a cell is searched. Here they lie at their own values.
+
+    Two vectors' places are never farther apart than their distance plus the ``slack``.
+    """
+
+    slack = 0.0
+
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        """The coordinates that decide each vector's cell."""
+        return vectors
+
+    def place(self) -> Column:
+        """Likewise for the column ``features``."""
+        return F.col("features")
+
+    def search(self, k: int, probes: pa.Table, cell: pa.Table) -> pa.Table:
+        """What :func:`search_cell` finds."""
+        return search_cell(k, probes, cell)
+
+
+def search_cell(
+    k: int, probes: pa.Table, cell: pa.Table, units: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> pa.Table:
     """List as ``_found`` each probe's up to ``k`` nearest points of the cell within its ``radius``.
 
     An infinite radius shrinks to one that holds ``k`` points, and all that tie with them.
+    Vectors are measured after their conversion to ``units``.
     """
     radii = probes["radius"].to_numpy().copy()
     found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     if cell.num_rows:
-        places, points, point_ids = matrix(probes), matrix(cell), cell["row_id"].to_numpy()
+        places, points = units(matrix(probes)), units(matrix(cell))
+        point_ids = cell["row_id"].to_numpy()
         for chunk, bounds in _lower_bounds(places, points):
             if np.isinf(radii[chunk]).any():
                 radii[chunk] = np.minimum(radii[chunk], _radius(places[chunk], points, bounds, k))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from faultcast.operators.blocks import extended_schema, map_with_partner
 from faultcast.operators.cells import CELL, Cells
-from faultcast.operators.distances import FOUND, TIE_SCALE, search_cell, widened
+from faultcast.operators.distances import FOUND, TIE_SCALE, Space, widened
+from faultcast.operators.fold_space import FoldSpace
 from faultcast.operators.joins import Lookup, join_on
 from faultcast.runtime import materialize
 
@@ -58,8 +59,21 @@ class NeighbourSearch:
         ties go to the lower id. ``exclude_self`` skips the example with the row's own ``row_id``.
         Both tables are read more than once, and must give the same values each time.
         """
+        return self._pairs(rows, examples, Space())
+
+    def across_folds(self, parts: DataFrame, space: FoldSpace) -> DataFrame:
+        """Like :meth:`join`, for raw rows and the rows of all other ``fit_id``, without copies.
+
+        Distances are those after the preparation of the row's own ``fit_id``.
+        """
+        # A literal key would be folded away, and leave some joins without one.
+        as_one = {"features": space.vector(), "fit_id": F.col("row_id").bitwiseAND(0)}
+        rows = parts.withColumn("_fold", F.col("fit_id")).withColumns(as_one)
+        return self._pairs(rows, rows, space).withColumn("fit_id", F.col("_fold")).drop("_fold")
+
+    def _pairs(self, rows: DataFrame, examples: DataFrame, space: Space) -> DataFrame:
         vectors = _with_digest(rows.select("fit_id", "features").distinct())
-        nearest = Lookup(self._nearest(vectors, examples), _VECTOR)
+        nearest = Lookup(self._nearest(vectors, examples, space), _VECTOR)
         others = "filter(_found, n -> n.neighbour_id != row_id)" if self.exclude_self else "_found"
         ranked = f"transform(slice({others}, 1, {self.k}), (n, index) -> struct(n, index + 1))"
         kept = rows.drop("features").columns
@@ -67,14 +81,14 @@ class NeighbourSearch:
         pairs = pairs.select(*kept, F.expr(f"inline({ranked}) as (_neighbour, rank)"))
         return pairs.select(*kept, "_neighbour.*", "rank")
 
-    def _nearest(self, vectors: DataFrame, examples: DataFrame) -> DataFrame:
+    def _nearest(self, vectors: DataFrame, examples: DataFrame, space: Space) -> DataFrame:
         """Per vector, its nearest examples in order as ``_found``."""
         needed = self.k + self.exclude_self
-        cells = Cells.of(examples.select("fit_id", "row_id", "label", "features"), needed)
+        cells = Cells.of(examples.select("fit_id", "row_id", "label", "features"), needed, space)
 
         def searched(probes: DataFrame, *kept: str) -> DataFrame:
             schema = extended_schema(probes.select(*_VECTOR, *kept), FOUND)
-            kernel = partial(search_cell, needed)
+            kernel = partial(space.search, needed)
             return map_with_partner(probes, cells.points, CELL, kernel, schema)
 
         unbounded = vectors.withColumns({"row_id": F.col("_digest"), "radius": F.lit(math.inf)})

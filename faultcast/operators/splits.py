@@ -74,5 +74,20 @@ def with_folds(examples: DataFrame, n_folds: int = 10, seed: int = SEED) -> Data
     return Lookup(cuts, _CLASS).join(drawn).select(*examples.columns, fold.alias("fold"))
 
 
+def with_group_folds(examples: DataFrame, n_folds: int = 5) -> DataFrame:
+    """Add ``fold``, from 0, such that each ``fit_id`` lies in one fold; null is a group too.
+
+    The groups are dealt by falling size and then by id, forth and back in turn, which evens the
+    folds out. With fewer groups than folds, the last folds stay empty.
+    """
+    if n_folds < 2:
+        raise ValueError("n_folds must be at least 2")
+    sizes = examples.groupBy("fit_id").count()
+    places = SortedGroups.of(sizes, [], F.desc("count"), "fit_id").numbered("place").rows
+    turn = f"(place - 1) % {2 * n_folds}"
+    folds = places.selectExpr("fit_id", f"int(least({turn}, {2 * n_folds - 1} - {turn})) as fold")
+    return Lookup(folds, ["fit_id"]).join(examples)
+
+
 def _shuffled_classes(drawn: DataFrame) -> SortedGroups:
     return SortedGroups.of(drawn.select(*_CLASS, "draw"), _CLASS, "draw")

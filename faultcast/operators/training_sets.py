@@ -39,12 +39,27 @@ def joined(parts: Sequence[Rows]) -> Rows:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
+def prepared(features: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Raw features imputed and scaled by ``steps``, each a position, a fill and a scale."""
+    positions, fills, scales = steps.T
+    raw = features.take(positions.astype(int), axis=1)
+    return np.where(np.isfinite(raw), (raw - fills) / scales, 0.0)
+
+
 @dataclass(frozen=True)
 class View:
     """How a data set sees stored rows. A fold's ``steps`` are its positions, fills and scales."""
 
     steps: Mapping[int, np.ndarray] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, preparation: Preparation, folds: Sequence[int]) -> View:
+        """The steps of a few ``folds``; one without training values has none."""
+        steps = dict.fromkeys(folds, np.zeros((0, 3)))
+        for fit_id, own in preparation.table.select("fit_id", "steps").collect():
+            steps[fit_id] = np.array([(step.position, step.fill, step.scale) for step in own])
+        return cls(steps)
+
     def __call__(self, rows: Rows, fit_id: int | None) -> Rows:
         """The prepared rows that the data set trains on."""
         if "fold" not in rows:
@@ -52,9 +67,7 @@ class View:
         own = taken(rows, np.flatnonzero(rows["fold"] != fit_id))
         del own["fold"]
         if fit_id in self.steps:
-            positions, fills, scales = self.steps[fit_id].T
-            raw = own["features"].take(positions.astype(int), axis=1)
-            own["features"] = np.where(np.isfinite(raw), (raw - fills) / scales, 0.0)
+            own["features"] = prepared(own["features"], self.steps[fit_id])
         return own
 
 
@@ -86,19 +99,15 @@ class TrainingSets:
         columns = ("0L as fit_id", "fit_id as fold", "row_id", "label", "features")
         whole = cls._packed(parts.selectExpr(*columns))
         folds, total = class_counts(parts).collect(), whole.fits.first()
-        steps = {}
-        if preparation is not None:
-            steps = dict.fromkeys((fold.fit_id for fold in folds), np.zeros((0, 3)))
-            for fit_id, own in preparation.table.select("fit_id", "steps").collect():
-                steps[fit_id] = np.array([(step.position, step.fill, step.scale) for step in own])
+        view = View.of(preparation, [fold.fit_id for fold in folds]) if preparation else View()
         fits = [
             {name: total[name] - fold[name] for name in ("n_clean", "n_defective")}
             | {"source": total.source, "fit_id": fold.fit_id}
-            | {"width": len(steps[fold.fit_id]) if steps else total.width}
+            | {"width": len(view.steps[fold.fit_id]) if view.steps else total.width}
             for fold in (folds if len(folds) > 1 else [])
         ]
         table = local_table(parts.sparkSession, fits, f"source string, {_SIZES}")
-        return replace(whole, fits=table, view=View(steps))
+        return replace(whole, fits=table, view=view)
 
     def only(self, fit_id: int) -> TrainingSets:
         """One of the fits, on the same stored blocks."""

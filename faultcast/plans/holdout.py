@@ -87,6 +87,10 @@ class Holdout:
         """Train a learner on the training rows."""
         return learner.fit(self.train)
 
+    def tested(self, learner: Learner) -> DataFrame:
+        """The test rows as scored by a learner whose model is needed for nothing else."""
+        return self.fit(learner).score(self.test)
+
     def scores(self, learners: Mapping[str, Learner], output: Folder) -> DataFrame:
         """Train the learners side by side, and write their test scores, divided by ``model``."""
         packed = once(self.packed)
@@ -94,7 +98,7 @@ class Holdout:
         def test_scores(learner: Learner) -> DataFrame:
             if isinstance(learner, BlockLearner):
                 return learner.score_once(packed(), self.test).select("*", prediction())
-            return self.fit(learner).score(self.test).select("*", prediction())
+            return self.tested(learner).select("*", prediction())
 
         builds = {f"model={name}": partial(test_scores, learners[name]) for name in learners}
         return stacked("model", dict(zip(learners, output.tables(**builds), strict=True)))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`faultcast.queries.neighbours`, by brute force."""
 
-from faultcast.queries.warehouse_sql import CONFUSION, F1, prepared
+from faultcast.queries.warehouse_sql import CONFUSION, F1, JUDGED_MODULES, long_form, prepared
 
 _VECTORS = f"""
     {prepared()},
@@ -52,3 +52,38 @@ KNN_GRID_SEARCH = f"""
     quality AS (SELECT k, {CONFUSION}, {F1} AS f1 FROM scores GROUP BY k)
     SELECT *, row_number() OVER (ORDER BY f1 DESC, k) = 1 AS is_best FROM quality
 """
+
+KNN_CODEBASE_VALIDATION = f"""
+    WITH turns AS (
+        SELECT codebase_id AS own,
+               (row_number() OVER (ORDER BY count(*) DESC, own NULLS FIRST) - 1) % 10 AS turn
+        FROM {JUDGED_MODULES} GROUP BY own),
+    cells AS (
+        SELECT *, least(turn, 9 - turn)::INT AS home
+        FROM {long_form(JUDGED_MODULES)} JOIN turns ON own IS NOT DISTINCT FROM codebase_id),
+    preparation AS (
+        SELECT fold, position, avg(value) AS fill,
+               if(min(value) = max(value), 1, sqrt(var_pop(value) * count(value) / count(*)))
+                   AS scale
+        FROM (SELECT DISTINCT home AS fold FROM cells) JOIN cells ON home != fold
+        GROUP BY ALL HAVING count(value) > 0),
+    vectors AS (
+        SELECT fold, home, module_id AS id, label,
+               list(coalesce(value - fill, 0) / scale ORDER BY position) AS vector
+        FROM cells JOIN preparation USING (position) GROUP BY ALL),
+    closest AS (
+        SELECT fold, a.id, a.label,
+               min((round(list_distance(a.vector, b.vector), 9), b.id, b.label), 15) AS found
+        FROM vectors a JOIN vectors b USING (fold) WHERE a.home = fold AND b.home != fold
+        GROUP BY ALL),
+    scores AS (
+        SELECT k::INT AS k, fold, label, list_avg([voter[3] FOR voter IN found[:k]]) AS score
+        FROM closest, range(1, 16, 2) AS candidates(k)),
+    quality AS (SELECT k, fold, {CONFUSION}, {F1} AS f1 FROM scores GROUP BY k, fold),
+    summary AS (
+        SELECT k, avg(f1) AS mean_f1, stddev_pop(f1) AS std_f1, min(f1) AS min_f1,
+               max(f1) AS max_f1,
+               row_number() OVER (ORDER BY round(avg(f1), 12) DESC, k) = 1 AS is_best
+        FROM quality GROUP BY k)
+    SELECT * FROM quality JOIN summary USING (k)
+"""
