@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from faultcast.llm.columns import aliased, word_count
 from faultcast.llm.groups import with_group_facts
 from faultcast.operators.blocks import map_batches
+from faultcast.operators.joins import Lookup
 from faultcast.operators.ordered import SortedGroups
 from faultcast.runtime import materialize, measured, task_rows
 
@@ -31,6 +32,7 @@ NODE = ["conv_id", "depth"]
 
 # A prefix is told by four running sums of 32-bit hashes, each of a turn together with its depth.
 _LANES = [f"lane_{number}" for number in range(4)]
+_TURN = ["conv_id", "turn", "digest"]
 _IN_ORDER = ("is_turn", "turn", "digest")
 _TURNS_PER_SALT = 2**12
 _IDS_PER_CHUNK_BITS = 16
@@ -43,11 +45,12 @@ class Trie(NamedTuple):
     A node is named by ``conv_id``, its smallest member, and its ``depth`` in turns. It has its
     parent's ``parent_conv_id``, ``n_convs`` members and ``n_children``. Its subtree, itself
     included, has ``n_leaves`` childless nodes, and storing each of its turns once instead of once
-    per member gives ``saved_tokens`` words less.
+    per member gives ``saved_tokens`` words less. ``places`` has the ``depth`` of every given turn.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    places: DataFrame
 
     @classmethod
     def of(
@@ -63,10 +66,22 @@ class Trie(NamedTuple):
         """
         if block_turns < 1:
             raise ValueError("block_turns must be positive")
-        stretches = _stretches(_blocks(_prefixes(turns, conversations), block_turns))
+        prefixes = _prefixes(turns, conversations)
+        stretches = _stretches(_blocks(prefixes, block_turns))
         at_end = stretches.where("element_at(steps, -1).depth = n_turns")
         ends = at_end.selectExpr("conv_id as member_id", "owner as conv_id", "n_turns as depth")
-        return cls(_nodes(stretches), ends)
+        return cls(_nodes(stretches), ends, prefixes.select(*_TURN, "depth"))
+
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """The nodes with the ``role`` and ``text`` of their last turn, from the table given before.
+
+        This holds every shared turn once. The parents of a conversation's end spell it backwards,
+        with a null role or text as an empty one. Only the root has nulls here.
+        """
+        contents = turns.select(F.col("conv_id").cast("long"), "turn", _digest(), *_content())
+        distinct = Lookup(contents.dropDuplicates(_TURN), _TURN)
+        placed = self.nodes.join(self.places.hint("merge"), NODE)
+        return distinct.join(materialize(placed), "left").drop("turn", "digest")
 
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``: of the ids that end there, ascending and comma-joined.
@@ -82,12 +97,20 @@ class Trie(NamedTuple):
         return nodes.fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
+def _content() -> list[Column]:
+    return [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+
+
+def _digest() -> Column:
+    role, text = _content()
+    content = F.concat_ws(":", F.octet_length(role), role, text)
+    return F.unhex(F.sha2(content, 256)).substr(1, 16).alias("digest")
+
+
 def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Per conversation and ``depth`` from 0: the running sums of its lanes and ``words``."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    content = F.concat_ws(":", F.octet_length(role), role, text)
     conv_id = F.col("conv_id").cast("long")
-    facts = {"digest": F.unhex(F.sha2(content, 256)).substr(1, 16), "words": word_count()}
+    facts = {"digest": _digest(), "words": word_count()}
     digested = turns.select(conv_id, F.lit(True).alias("is_turn"), "turn", *aliased(facts))
     listed = digested = materialize(digested.dropna(subset="conv_id"))
     if conversations is not None:

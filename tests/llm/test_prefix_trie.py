@@ -50,6 +50,29 @@ def test_nodes_are_those_of_whole_prefixes(spark, block_turns, task_rows):
     assert tuples(trie.ends, "member_id", "depth") == lengths
 
 
+def test_nodes_with_their_turns_spell_every_conversation(any_scale):
+    conversations = {conv_id: turns for conv_id, turns in branching(60).items() if turns}
+    repeated = frame(any_scale, [(10**6, 3, "user", "again")] * 3, COLUMNS)
+    table = with_clashes(table_of(any_scale, conversations).union(repeated))
+    conversations[10**6] = [("user", "again")] * 3
+    trie = Trie.of(table)
+    stored = trie.with_turns(table).collect()
+    nodes = {(node.conv_id, node.depth): node for node in stored}
+    assert len(stored) == len(nodes) == len(trie_nodes(conversations))
+
+    spelled = {}
+    for member_id, conv_id, n_turns in trie.ends.collect():
+        for depth in range(n_turns, 0, -1):
+            node = nodes[conv_id, depth]
+            spelled.setdefault(member_id, []).insert(0, (node.role, node.text))
+            conv_id = node.parent_conv_id
+        assert nodes[conv_id, 0].text is None
+    assert spelled == {
+        conv_id: [(role or "", text or "") for role, text in turns]
+        for conv_id, turns in conversations.items()
+    }
+
+
 def test_only_blocks_whose_siblings_diverge_are_opened(spark, monkeypatch):
     grouping = mock.Mock(wraps=prefix_trie.with_group_facts)
     monkeypatch.setattr(prefix_trie, "with_group_facts", grouping)
@@ -70,4 +93,6 @@ def test_tied_and_repeated_rows_are_turns_in_a_fixed_order(spark):
 
 
 def test_no_conversations(spark):
-    assert Trie.of(frame(spark, [], COLUMNS)).with_end_digests().collect() == []
+    nothing = frame(spark, [], COLUMNS)
+    trie = Trie.of(nothing)
+    assert trie.with_end_digests().collect() == trie.with_turns(nothing).collect() == []
