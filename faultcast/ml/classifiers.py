@@ -68,7 +68,9 @@ class _Columns(
         return rows.selectExpr("row_id & 0 as fit_id", "*")
 
 
-class _Classifier(_Columns, ml.Estimator):
+class LearnerStage(_Columns, ml.Estimator):
+    """An estimator that stands for one of this library's learners."""
+
     @abstractmethod
     def learner(self) -> Learner:
         """The learner with this stage's settings."""
@@ -82,7 +84,7 @@ class _Classifier(_Columns, ml.Estimator):
         return self._copyValues(fitted)
 
 
-class TreeClassifier(_Classifier):
+class TreeClassifier(LearnerStage):
     """A Gini tree with exact thresholds and no limit on its depth."""
 
     maxDepth = _setting("maxDepth", "the depth at which nodes no longer split; None for any")
@@ -107,7 +109,7 @@ class ForestClassifier(TreeClassifier):
         return RandomForest(Shape(*shape), seed)
 
 
-class NewtonClassifier(_Classifier):
+class NewtonClassifier(LearnerStage):
     """L2-penalised logistic regression in a handful of scans, even on collinear features."""
 
     c = _setting("c", "one over the penalty on the summed loss", TypeConverters.toFloat)
@@ -118,7 +120,7 @@ class NewtonClassifier(_Classifier):
         return LogisticRegression(*self._settings())
 
 
-class NeighboursClassifier(_Classifier):
+class NeighboursClassifier(LearnerStage):
     """The vote of the exact nearest training rows. Its model scores tables, but no streams."""
 
     k = _setting("k", "the number of voters")

@@ -2,7 +2,8 @@
 
 ``CrossValidator`` deals unstratified folds, keeps only mean figures, and loses all its fits in a
 stop. Here each fold is prepared once from its own training rows and shared by the candidates, which
-are fitted side by side, and each result is published as soon as it is known.
+are fitted side by side, and each result is published as soon as it is known. This library's own
+classifiers need no copy per fold: a candidate's folds are fitted together, on rows stored once.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.ml.chain import chain_scores, saved_chain
+from faultcast.ml.classifiers import LearnerStage
 from faultcast.models.mllib import defect_probability, described, require_probabilities, vectors_of
 from faultcast.operators.evaluation import confusion, ranked_candidates
 from faultcast.operators.labelled import LabelledTable
@@ -99,13 +101,16 @@ class GridSearch:
 
     def _fold_results(self, train: DataFrame, output: Folder) -> DataFrame:
         folds, steps = once(partial(self._folds, train)), []
-        for fold in range(self.n_folds):
-            sides = once(partial(_sides, folds, fold))
-            for number, settings in enumerate(self.grid, 1):
-                result = output / f"candidate={number}" / f"fold={fold}"
-                if not result.is_finished():
-                    candidate = self.classifier.copy(dict(settings))
-                    steps.append(partial(_judge, candidate, sides, result))
+        tester = once(lambda: folds().tester())
+        sides = [once(partial(_sides, folds, fold)) for fold in range(self.n_folds)]
+        for number, settings in enumerate(self.grid, 1):
+            candidate, own = self.classifier.copy(dict(settings)), output / f"candidate={number}"
+            results = {fold: own / f"fold={fold}" for fold in range(self.n_folds)}
+            missing = {fold: result for fold, result in results.items() if not result.is_finished()}
+            if missing and isinstance(candidate, LearnerStage):
+                steps.append(partial(_judge_together, candidate, tester, missing))
+            else:
+                steps += [partial(_judge, candidate, sides[at], missing[at]) for at in missing]
         in_parallel(output.spark, *steps)
         return output.spark.read.parquet(output.path)
 
@@ -148,6 +153,14 @@ def _judge(candidate: Estimator, sides: Callable[[], tuple], output: Folder) ->
     output.write(confusion(scores, [], "f1"))
 
 
+def _judge_together(
+    candidate: LearnerStage, tester: Callable[[], Callable], outputs: Mapping[int, Folder]
+) -> None:
+    results = materialize(confusion(tester()(candidate.learner()), ["fold"], "f1"))
+    for fold, output in outputs.items():
+        output.write(results.where(F.col("fold") == fold).drop("fold"))
+
+
 def _widened(table: LabelledTable, examples: DataFrame) -> LabelledTable:
     """Raw examples of the table with a column per feature again."""
     metrics = [F.col("features")[at].alias(name) for at, name in enumerate(table.features)]

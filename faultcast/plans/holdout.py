@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -91,8 +91,8 @@ class Holdout:
         """The test rows as scored by a learner whose model is needed for nothing else."""
         return self.fit(learner).score(self.test)
 
-    def scores(self, learners: Mapping[str, Learner], output: Folder) -> DataFrame:
-        """Train the learners side by side, and write their test scores, divided by ``model``."""
+    def tester(self) -> Callable[[Learner], DataFrame]:
+        """A function from a learner to its test scores; all its calls share the packed rows."""
         packed = once(self.packed)
 
         def test_scores(learner: Learner) -> DataFrame:
@@ -100,6 +100,11 @@ class Holdout:
                 return learner.score_once(packed(), self.test).select("*", prediction())
             return self.tested(learner).select("*", prediction())
 
+        return test_scores
+
+    def scores(self, learners: Mapping[str, Learner], output: Folder) -> DataFrame:
+        """Train the learners side by side, and write their test scores, divided by ``model``."""
+        test_scores = self.tester()
         builds = {f"model={name}": partial(test_scores, learners[name]) for name in learners}
         return stacked("model", dict(zip(learners, output.tables(**builds), strict=True)))
 
