@@ -4,8 +4,10 @@ from tests.plain_workers import run_with_plain_workers
 
 ALL_CLASSIFIERS = """
 from faultcast.queries.experiments import baseline_comparison
+from faultcast.queries.neighbours import knn_codebase_validation
 
 assert baseline_comparison(spark, data_dir).count() == 5
+assert knn_codebase_validation(spark, data_dir).count() == 40
 """
 
 
