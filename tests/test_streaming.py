@@ -8,7 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from faultcast.models.predictor import Predictor
+from faultcast.models.trees.forest import RandomForest
+from faultcast.models.trees.settings import Shape
 from faultcast.queries import streams, streams_sql
+from faultcast.queries.warehouse import labelled_modules, unique_scans
+from faultcast.runtime import BROADCAST_BYTES
 from faultcast.streaming import sinks
 from faultcast.streaming.ingest import ingest_csv_folder, ingested
 from tests.support import assert_same_table, run_sql, settings, tuples
@@ -88,3 +93,18 @@ def test_a_running_stream_picks_up_raw_files_as_they_land(spark, tmp_path, outpu
         (3, "bad_label"),
         (3, "too_few_fields"),
     ]
+
+
+def test_a_forest_too_large_to_broadcast_scores_each_scan_once(spark, awkward, output, tmp_path):
+    modules = labelled_modules(spark, awkward)
+    predictor = Predictor.fit_once(output / "model", modules, RandomForest(Shape(2)))
+    expected = predictor.score(unique_scans(spark, awkward), "scan_id")
+    for data_dir in deliveries(awkward, "module_scans", tmp_path / "data"):
+        # Without its commit, the first micro-batch is replayed.
+        for commit in (tmp_path / "output" / "checkpoint" / "commits").glob("*0*"):
+            commit.unlink()
+        with settings(spark, {BROADCAST_BYTES: 1000}):
+            found = streams.stream_forest_scores(spark, data_dir, output.path)
+    assert found.columns == ["scan_id", "module_id", "scanned_at", "score", "prediction"]
+    assert tuples(found, *expected.columns) == tuples(expected)
+    assert (output / "batches").exists()
