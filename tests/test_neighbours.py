@@ -4,11 +4,13 @@ from unittest import mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from faultcast.models.knn import NearestNeighbours
 from faultcast.operators.blocks import map_with_partner
-from faultcast.operators.cells import Cells
+from faultcast.operators.cells import Cells, _build_walls, _pass_walls
+from faultcast.operators.distances import Space
 from faultcast.operators.neighbours import NeighbourSearch
 from faultcast.operators.smote import synthetic_rows
 from faultcast.queries import neighbours, neighbours_sql
@@ -166,3 +168,12 @@ def test_smote_on_the_sample_warehouse(spark, warehouse, output):
     ]
     with settings(spark, {TASK_ROWS: 100}):
         assert_on_segments(neighbours.approx_smote(spark, warehouse).toPandas(), *minority, 0.95)
+
+
+def test_copies_for_many_cells_are_made_a_few_at_a_time():
+    values = np.random.default_rng(0).normal(size=(2000, 3))
+    columns = {"row_id": np.arange(2000), "features": list(values)}
+    walls = _build_walls(Space(), pa.table(columns | {"halvings": np.full(2000, 7)}))
+    rows = pa.table(columns | {"cell": np.zeros(2000, int), "_within": np.full(2000, np.inf)})
+    sizes = [piece.num_rows for piece in _pass_walls(Space(), rows, walls)]
+    assert sum(sizes) == 2000 * 2**7 and max(sizes) <= 12_000
