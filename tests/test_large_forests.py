@@ -4,11 +4,11 @@ from unittest import mock
 
 import numpy as np
 
-from faultcast.models.trees import groves
+from faultcast.models.trees import groves, scoring
 from faultcast.models.trees.branches import NODE_BYTES, nodes_of
 from faultcast.models.trees.forest import ForestModel, RandomForest
 from faultcast.models.trees.settings import Shape
-from faultcast.runtime import TASK_ROWS
+from faultcast.runtime import BROADCAST_BYTES, TASK_ROWS
 from tests.support import column, examples, frame, settings, tuples
 
 
@@ -42,3 +42,16 @@ def test_packed_branches_are_small_and_score_like_plain_ones(spark):
     plain = frame(spark, [[own[name] for name in schema.names] for own in unpacked], schema.toDDL())
     scores = [list(column(own.score(rows), "score")) for own in (model, ForestModel(plain))]
     assert scores[0] == scores[1]
+
+
+def test_rows_are_copied_per_bundle_of_their_own_trees_and_in_batches(spark, monkeypatch):
+    rows = noise(spark).union(noise(spark, 20, fit_id=None))
+    model = RandomForest(Shape(30)).fit(rows)
+    in_place = tuples(model.score(rows))
+    monkeypatch.setattr(groves, "_WAVES_PER_BATCH", 0)
+    monkeypatch.setattr(scoring, "map_with_partner", mock.Mock(wraps=scoring.map_with_partner))
+    with settings(spark, {BROADCAST_BYTES: 12_000}):
+        assert tuples(ForestModel(**model.tables()).score(rows)) == in_place
+    batches = [call.args[0] for call in scoring.map_with_partner.call_args_list]
+    first, second = (dict(copies.groupBy("fit_id").count().collect()) for copies in batches)
+    assert first == {0: 4 * 1000, None: 20} and list(second) == [0]
