@@ -55,3 +55,13 @@ def test_rows_are_copied_per_bundle_of_their_own_trees_and_in_batches(spark, mon
     batches = [call.args[0] for call in scoring.map_with_partner.call_args_list]
     first, second = (dict(copies.groupBy("fit_id").count().collect()) for copies in batches)
     assert first == {0: 4 * 1000, None: 20} and list(second) == [0]
+
+
+def test_many_small_data_sets_are_not_copied_to_grow_their_trees(spark):
+    n_sets = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(700 * n_sets).selectExpr(
+        "id div 700 as fit_id", "id as row_id", "int(id % 2) as label", "array(id % 2D) as features"
+    )
+    branches = RandomForest().fit(rows).tables()["branches"]
+    assert branches.count() == 100 * n_sets
+    assert branches.select("fit_id", "grove").distinct().count() == n_sets
