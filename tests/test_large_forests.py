@@ -4,7 +4,7 @@ from unittest import mock
 
 import numpy as np
 
-from faultcast.models.trees import groves, scoring
+from faultcast.models.trees import cuts, groves, scoring
 from faultcast.models.trees.branches import NODE_BYTES, nodes_of
 from faultcast.models.trees.forest import ForestModel, RandomForest
 from faultcast.models.trees.settings import Shape
@@ -65,3 +65,13 @@ def test_many_small_data_sets_are_not_copied_to_grow_their_trees(spark):
     branches = RandomForest().fit(rows).tables()["branches"]
     assert branches.count() == 100 * n_sets
     assert branches.select("fit_id", "grove").distinct().count() == n_sets
+
+
+def test_an_opened_bin_lists_each_of_its_values_once():
+    values, bins = np.arange(6000.0) % 3, np.zeros((1, 6000), np.uint8)
+    counts = np.column_stack([np.ones(6000, int), np.full(6000, 2), 2 * (values == 1)])
+    spans = cuts.spans_of_bins(counts.sum(axis=0)[None, None])
+    edges = np.array([[-1.0, 3.0]])
+    cells = cuts.cells_in(spans, cuts.to_open(spans), edges, bins, lambda _, at: values[at], counts)
+    assert cells["low"].tolist() == [0, 1, 2]
+    assert cells["own"].tolist() == [[2000, 4000, 0], [2000, 4000, 4000], [2000, 4000, 0]]
