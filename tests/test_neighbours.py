@@ -10,7 +10,7 @@ import pytest
 from faultcast.models.knn import NearestNeighbours
 from faultcast.operators.blocks import map_with_partner
 from faultcast.operators.cells import Cells, _build_walls, _pass_walls
-from faultcast.operators.distances import Space
+from faultcast.operators.distances import Space, merged_lists
 from faultcast.operators.neighbours import NeighbourSearch
 from faultcast.operators.smote import synthetic_rows
 from faultcast.queries import neighbours, neighbours_sql
@@ -177,3 +177,26 @@ def test_copies_for_many_cells_are_made_a_few_at_a_time():
     rows = pa.table(columns | {"cell": np.zeros(2000, int), "_within": np.full(2000, np.inf)})
     sizes = [piece.num_rows for piece in _pass_walls(Space(), rows, walls)]
     assert sum(sizes) == 2000 * 2**7 and max(sizes) <= 12_000
+
+
+def test_a_large_cell_is_searched_exactly_without_copying_rows(spark, monkeypatch):
+    moved = mock.Mock(wraps=map_with_partner)
+    monkeypatch.setattr("faultcast.operators.neighbours.map_with_partner", moved)
+    points, places = awkward_points(24_000), np.vstack([awkward_points(200, 1), [[-1e9] * 4]])
+    pairs = NeighbourSearch().join(
+        examples(spark, places, np.zeros(201)), examples(spark, points, np.zeros(24_000))
+    )
+    assert tuples(pairs, "row_id", "rank", "neighbour_id") == brute_force(places, points, 5)[0]
+    assert moved.call_count == 1 and moved.call_args.args[1].count() > 2**13
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 9])
+def test_lists_are_merged_across_batches_without_repeats(batch_rows):
+    def row(fit_id, *found):
+        names = ("neighbour_id", "neighbour_label", "distance")
+        return {"fit_id": fit_id, "_found": [dict(zip(names, (n, 0, far))) for n, far in found]}
+
+    lists = [row(None, (4, 1.0), (5, 3.0)), row(None, (4, 1.0)), row(None, (2, 1 + 1e-12))]
+    batches = pa.Table.from_pylist([*lists, row(0, (7, 2.0))]).to_batches(batch_rows)
+    merged = pa.Table.from_batches(merged_lists(2, batches)).to_pylist()
+    assert merged == [row(None, (2, 1 + 1e-12), (4, 1.0)), row(0, (7, 2.0))]
