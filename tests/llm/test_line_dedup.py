@@ -6,6 +6,7 @@ from xxhash import xxh3_64_intdigest
 from faultcast.llm import line_dedup
 from faultcast.llm.line_dedup import LineChunker, without_repeated_chunks
 from faultcast.llm.spans import find_spans
+from faultcast.runtime import materialize
 from tests.llm.corpus import ODD_TEXTS, collected, documents, prose, with_clashes
 
 PASSAGE = prose(0, 360)
@@ -99,5 +100,18 @@ def test_repeated_rows_and_shared_or_missing_ids(spark):
     assert sorted(found[1:]) == [(1, ""), (1, PASSAGE), (1, PASSAGE)]
 
 
+def test_the_bytes_of_most_copies_are_never_stored(spark, monkeypatch):
+    stored = []
+
+    def noted(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(line_dedup, "materialize", noted)
+    rows = collected(without_repeated_chunks(documents(spark, [PASSAGE] * 300)))
+    assert [row.text for row in rows] == [PASSAGE] + [""] * 299
+    assert stored[-1].selectExpr("sum(length(content))").first()[0] < 15 * len(PASSAGE)
+
+
 def test_no_documents(spark):
     assert without_repeated_chunks(documents(spark, [])).collect() == []
