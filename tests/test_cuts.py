@@ -71,3 +71,18 @@ def test_only_the_smaller_child_is_counted():
     for path in counted - {""}:
         assert 2 * trunk.nodes[path].counts[0] <= trunk.nodes[path[:-1]].counts[0]
         assert len(counted & {path[:-1] + "L", path[:-1] + "R"}) == 1
+
+
+def test_a_forest_splits_a_hundred_tasks_worth_of_points_in_its_shared_sweeps():
+    random = np.random.default_rng(0)
+    values = random.integers(2, size=(8000, 9))
+    labels = random.integers(2, size=8000).astype(np.int8)
+    rows = {"row_id": np.arange(8000), "label": labels, "features": values.astype(float)}
+    edges = np.tile([-np.inf, 0.0, np.inf], (9, 1))
+    block = rows, {0: SimpleNamespace(edges=edges, bins=values.T.astype(np.uint8))}
+    method = TrunkGrowth(Growth(Shape(4), True), 30, View())
+    (trunk,) = method.start({"fit_id": 0, "width": 9, "path": "", "trees": [3]})
+    while method.summary_bytes(trunk):
+        method.advance(trunk, method.merge([next(method.summarise(block, [trunk]))]))
+    exits = [node.counts[cuts.POINTS] for node in trunk.nodes.values() if node.is_exit]
+    assert len(exits) > 150 and max(exits) <= 30
