@@ -1,11 +1,18 @@
 """Models that are fitted side by side share their stored rows, and take turns with scarce room."""
 
+import threading
+import time
+from functools import partial
 from unittest import mock
 
+from faultcast.models.trees import groves
+from faultcast.models.trees.forest import RandomForest
+from faultcast.models.trees.settings import Shape
 from faultcast.operators.labelled import LabelledTable
 from faultcast.operators.training_sets import TrainingSets
 from faultcast.plans.selection import select_model
-from tests.support import frame
+from faultcast.runtime import in_parallel, materialize
+from tests.support import frame, tuples
 
 
 def small_table(spark):
@@ -19,3 +26,30 @@ def test_the_candidates_of_a_stage_train_on_rows_that_are_packed_once(spark, out
         ranking, _ = select_model(small_table(spark), output)
     unpacked = [own for (own,), _ in packing.call_args_list if not isinstance(own, TrainingSets)]
     assert ranking.count() == 10 and len(unpacked) == 2
+
+
+def test_forests_that_grow_side_by_side_move_two_batches_at_a_time(spark, monkeypatch):
+    sets, forest = TrainingSets.of(small_table(spark).examples()), RandomForest(Shape(3))
+    map_groups, tree_runs = groves.map_groups, groves.tree_runs
+    moving, counts, in_step = set(), [], threading.Barrier(3)
+
+    def planned(*arguments):
+        in_step.wait(300)
+        return tree_runs(*arguments)
+
+    def started(*arguments):
+        moving.add(threading.get_ident())
+        time.sleep(3)
+        counts.append(len(moving))
+        return map_groups(*arguments)
+
+    def ended(table):
+        stored = materialize(table)
+        moving.discard(threading.get_ident())
+        return stored
+
+    for name, step in {"tree_runs": planned, "map_groups": started, "materialize": ended}.items():
+        monkeypatch.setattr(groves, name, step)
+    first, *others = in_parallel(spark, *[partial(forest.fit, sets)] * 3)
+    assert len(counts) == 3 and max(counts) <= 2
+    assert all(tuples(model.nodes()) == tuples(first.nodes()) for model in others)
