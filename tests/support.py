@@ -1,6 +1,7 @@
 """Helpers for building small inputs and for comparing tables."""
 
 import math
+import tracemalloc
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -36,6 +37,15 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def traced(step):
+    """The result of ``step()``, and the most bytes that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return step(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def frame(spark, rows, columns):
     """A DataFrame of tuples under a DDL schema."""
     schema = to_arrow_schema(StructType.fromDDL(columns))

@@ -13,6 +13,7 @@ from faultcast.models.trees.growing import grow_branches
 from faultcast.models.trees.settings import Growth, Shape
 from faultcast.models.trees.trunk import TrunkGrowth
 from faultcast.operators.training_sets import View, taken
+from tests.support import traced
 
 ROOT = {"tree": 3, "stage": 0, "path": "", "lineage": []}
 
@@ -86,3 +87,21 @@ def test_a_forest_splits_a_hundred_tasks_worth_of_points_in_its_shared_sweeps():
         method.advance(trunk, method.merge([next(method.summarise(block, [trunk]))]))
     exits = [node.counts[cuts.POINTS] for node in trunk.nodes.values() if node.is_exit]
     assert len(exits) > 150 and max(exits) <= 30
+
+
+def test_a_sweep_prepares_a_fold_without_temporary_copies_of_its_rows():
+    random, ids = np.random.default_rng(0), np.arange(20_000)
+    values = random.normal(size=(20_000, 17))
+    values[::7, 2], values[::11, 3] = np.nan, -np.inf
+    rows = {"row_id": ids, "label": (ids % 3 == 0).astype(np.int8), "features": values}
+    rows["fold"] = ids % 10
+    view = View({4: np.column_stack([np.arange(1, 17), random.random(16), 1 + random.random(16)])})
+    plain = view(rows, 4)
+    edges, bins = np.tile([-np.inf, 0.0, np.inf], (16, 1)), plain["features"].T > 0
+    block = rows, {4: SimpleNamespace(edges=edges, bins=bins.astype(np.uint8))}
+    method = TrunkGrowth(Growth(Shape(4), True), 30, view)
+    trunks = list(method.start({"fit_id": 4, "width": 16, "path": "", "trees": [3]}))
+    _, n_bytes = traced(lambda: list(method.summarise(block, trunks)))
+    assert n_bytes < 2.75 * values.nbytes
+    for own in (view, View()):
+        np.testing.assert_equal(own.by_column(rows, 4), own(rows, 4))
