@@ -3,13 +3,29 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 
-from faultcast.operators import neighbours
+from faultcast.operators import distances, neighbours
+from faultcast.operators.blocks import array_column
 from faultcast.plans.cross_validation import in_folds
 from faultcast.runtime import TASK_ROWS
 from tests.support import examples, settings, tuples
 
 
+def block(values, radius=np.inf):
+    n_rows, width = values.shape
+    columns = {"row_id": np.arange(n_rows), "label": np.zeros(n_rows, np.int32)}
+    features = array_column(values.ravel(), np.full(n_rows, width))
+    return pa.table(columns | {"features": features, "radius": np.full(n_rows, radius)})
+
+
+def assert_nearest(found, places, points):
+    for at in range(0, len(places), len(places) // 50):
+        rounded = np.rint(np.linalg.norm(points - places[at], axis=1) * distances.TIE_SCALE)
+        ids = [own["neighbour_id"] for own in found["_found"][at].as_py()]
+        assert ids == rounded.argsort(kind="stable")[:5].tolist()
+
+
 def test_visits_to_other_cells_are_made_in_batches(spark, monkeypatch):
     values = np.random.default_rng(0).normal(size=(600, 12))
     folds = in_folds(examples(spark, values, values[:, 0] > 0), n_folds=3)
@@ -21,3 +37,13 @@ def test_visits_to_other_cells_are_made_in_batches(spark, monkeypatch):
         assert tuples(folds.neighbours(3)) == in_one_cell
     _, *visits = (call.args[0].count() for call in searches.call_args_list)
     assert max(visits) < 4 * 600 < sum(visits)
+
+
+def test_a_box_is_prepared_once_however_many_probes_reach_it(monkeypatch):
+    values = np.random.default_rng(0).integers(9, size=(11_000, 4)) / 7
+    places, points = values[:1000], values[1000:]
+    monkeypatch.setattr(distances, "_PROBES_AT_ONCE", 50)
+    with mock.patch.object(np, "median", wraps=np.median) as centres:
+        found = distances.search_cell(5, block(places), block(points))
+    assert centres.call_count < 30
+    assert_nearest(found, places, points)
