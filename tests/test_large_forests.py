@@ -3,13 +3,15 @@
 from unittest import mock
 
 import numpy as np
+import pytest
 
 from faultcast.models.trees import cuts, groves, scoring
 from faultcast.models.trees.branches import NODE_BYTES, nodes_of
 from faultcast.models.trees.forest import ForestModel, RandomForest
+from faultcast.models.trees.ranks import Packer, ranked, unpacked
 from faultcast.models.trees.settings import Shape
 from faultcast.runtime import BROADCAST_BYTES, TASK_ROWS
-from tests.support import column, examples, frame, settings, tuples
+from tests.support import column, examples, frame, scaled, settings, tuples
 
 
 def noise(spark, n_rows=1000, fit_id=0):
@@ -75,3 +77,32 @@ def test_an_opened_bin_lists_each_of_its_values_once():
     cells = cuts.cells_in(spans, cuts.to_open(spans), edges, bins, lambda _, at: values[at], counts)
     assert cells["low"].tolist() == [0, 1, 2]
     assert cells["own"].tolist() == [[2000, 4000, 0], [2000, 4000, 4000], [2000, 4000, 0]]
+
+
+def test_scaled_decimals_travel_in_under_half_their_bytes(spark, monkeypatch):
+    values = np.random.default_rng(0).lognormal(3, size=(16_000, 8)).round(2)
+    rows = examples(spark, scaled(values), np.arange(16_000) % 2)
+    monkeypatch.setattr(groves, "map_groups", mock.Mock(wraps=groves.map_groups))
+    RandomForest(Shape(1)).fit(rows)
+    parcels, *_, n_points = groves.map_groups.call_args.args
+    assert parcels.selectExpr("sum(length(parcel))").first()[0] < 8 * 4 * n_points
+
+
+@pytest.mark.parametrize("n_rows", [1, 5, 3000])
+def test_packing_loses_nothing_of_any_value(n_rows):
+    random, largest = np.random.default_rng(n_rows), np.finfo(float).max
+    columns = [
+        (random.lognormal(3, 2, n_rows).round(2) - 147.3) / 991.7,
+        random.normal(size=n_rows),
+        random.normal(size=n_rows) * 10.0 ** random.integers(-300, 300, n_rows),
+        random.choice([0, 5e-324, -5e-324, largest, -largest, np.inf, -np.inf, np.nan], n_rows),
+        1 + random.integers(6, size=n_rows) * np.finfo(float).eps,
+        np.ones(n_rows),
+    ]
+    first, second = np.column_stack(columns), np.column_stack(columns[::-1])
+    every, some = np.arange(n_rows), random.permutation(n_rows)[::3]
+    found = unpacked([Packer(first).packed(every), Packer(second).packed(some)])
+    wanted = np.vstack([first, second[some]])
+    np.testing.assert_array_equal(found.features(), wanted)
+    has_order = ~np.isnan(wanted.T)
+    assert (found.ranks == ranked(wanted).ranks)[has_order].all()
