@@ -4,12 +4,13 @@ from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from faultcast.operators import distances, neighbours
 from faultcast.operators.blocks import array_column
 from faultcast.plans.cross_validation import in_folds
 from faultcast.runtime import TASK_ROWS
-from tests.support import examples, settings, tuples
+from tests.support import examples, settings, traced, tuples
 
 
 def block(values, radius=np.inf):
@@ -47,3 +48,12 @@ def test_a_box_is_prepared_once_however_many_probes_reach_it(monkeypatch):
         found = distances.search_cell(5, block(places), block(points))
     assert centres.call_count < 30
     assert_nearest(found, places, points)
+
+
+@pytest.mark.parametrize("n_points", [4000, 16_000])
+def test_radii_that_cover_a_whole_cell_take_little_memory(n_points):
+    places, points = np.split(np.random.default_rng(0).normal(size=(600 + n_points, 21)), [600])
+    probes, cell = block(places, radius=100.0), block(points)
+    found, n_bytes = traced(lambda: distances.search_cell(5, probes, cell))
+    assert n_bytes < 64 * 2**20
+    assert_nearest(found, places, points)
