@@ -3,15 +3,17 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from faultcast.models.trees import cuts, groves, scoring
-from faultcast.models.trees.branches import NODE_BYTES, nodes_of
+from faultcast.models.trees.branches import NODE_BYTES, Walker, nodes_of, packed_branches
 from faultcast.models.trees.forest import ForestModel, RandomForest
+from faultcast.models.trees.growing import grow_branches
 from faultcast.models.trees.ranks import Packer, ranked, unpacked
-from faultcast.models.trees.settings import Shape
+from faultcast.models.trees.settings import Growth, Shape
 from faultcast.runtime import BROADCAST_BYTES, TASK_ROWS
-from tests.support import column, examples, frame, scaled, settings, tuples
+from tests.support import column, examples, frame, scaled, settings, traced, tuples
 
 
 def noise(spark, n_rows=1000, fit_id=0):
@@ -106,3 +108,16 @@ def test_packing_loses_nothing_of_any_value(n_rows):
     np.testing.assert_array_equal(found.features(), wanted)
     has_order = ~np.isnan(wanted.T)
     assert (found.ranks == ranked(wanted).ranks)[has_order].all()
+
+
+def test_branches_are_unpacked_for_scoring_one_at_a_time():
+    values, labels = np.random.default_rng(0).random((5000, 3)), np.arange(5000) % 2
+    points = {"features": values, "label": labels, "weights": np.ones((5000, 1), np.uint8)}
+    root = {"tree": 0, "stage": 0, "path": "", "lineage": [], "grove": ""}
+    branch = packed_branches(grow_branches([root], points, Growth(Shape(1), False)))
+    branches = pa.concat_tables([branch] * 40).drop_columns("tree")
+    branches = branches.append_column("tree", pa.array(range(40)))
+    walker, n_bytes = traced(lambda: Walker(branches, [Shape(40)]))
+    assert n_bytes < 50 * sum(branches["n_nodes"].to_pylist())
+    sums, _ = walker.walk(values)
+    assert (sums[:, 0] / sums.max() == labels).all()
