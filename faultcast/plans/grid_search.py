@@ -8,6 +8,8 @@ classifiers need no copy per fold: a candidate's folds are fitted together, on r
 
 from __future__ import annotations
 
+import math
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,7 +17,7 @@ from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.param import Param
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.ml.chain import chain_scores, saved_chain
@@ -33,6 +35,13 @@ from faultcast.sources.storage import Folder
 # Iterative fits are many short jobs, so each of those that run together gets a part of the cores.
 _FITS_SHARING_CORES = 4
 
+# An iteration does little with each row, so its tasks stream this many times `taskRows` of them.
+_ROWS_PER_TASK = 8
+
+# MLlib caches a copy of the rows for each fit, and rereads it in every iteration. To stay in
+# memory, fits run together only while they have at most this many times `taskRows` per core.
+_CACHED_PER_CORE = 16
+
 
 class Outcome(NamedTuple):
     """One row per candidate, and the best one refitted, as loaded from where it was saved."""
@@ -103,6 +112,7 @@ class GridSearch:
         folds, steps = once(partial(self._folds, train)), []
         tester = once(lambda: folds().tester())
         sides = [once(partial(_sides, folds, fold)) for fold in range(self.n_folds)]
+        turns = once(lambda: _turns(folds(), self.n_folds))
         for number, settings in enumerate(self.grid, 1):
             candidate, own = self.classifier.copy(dict(settings)), output / f"candidate={number}"
             results = {fold: own / f"fold={fold}" for fold in range(self.n_folds)}
@@ -110,7 +120,8 @@ class GridSearch:
             if missing and isinstance(candidate, LearnerStage):
                 steps.append(partial(_judge_together, candidate, tester, missing))
             else:
-                steps += [partial(_judge, candidate, sides[at], missing[at]) for at in missing]
+                for fold, result in missing.items():
+                    steps.append(partial(_judge, candidate, sides[fold], turns, result))
         in_parallel(output.spark, *steps)
         return output.spark.read.parquet(output.path)
 
@@ -142,14 +153,33 @@ def _sides(folds: Callable[[], Folds], fold: int) -> tuple[DataFrame, DataFrame]
     """A fold's prepared training rows, stored for all candidates, and its held-out rows."""
     train, size = measured(vectors_of(folds().train, fold), n_rows=F.count("*"))
     spark = train.sparkSession
-    n_cores = shuffle_width(spark) // _FITS_SHARING_CORES
-    n_tasks = max(size["n_rows"] // task_rows(spark), n_cores, 1)
+    n_cores, n_full = spark.sparkContext.defaultParallelism, size["n_rows"] // task_rows(spark)
+    own_cores = math.ceil(n_cores / min(_fits_at_once(spark, size["n_rows"]), _FITS_SHARING_CORES))
+    in_waves = own_cores * math.ceil(n_full / (own_cores * _ROWS_PER_TASK))
+    n_tasks = max(min(n_full, in_waves), shuffle_width(spark) // _FITS_SHARING_CORES, 1)
     return train.coalesce(n_tasks), vectors_of(folds().test, fold)
 
 
-def _judge(candidate: Estimator, sides: Callable[[], tuple], output: Folder) -> None:
+def _fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    room = _CACHED_PER_CORE * task_rows(spark) * spark.sparkContext.defaultParallelism
+    return max(room // max(n_rows, 1), 1)
+
+
+def _turns(folds: Folds, n_folds: int) -> threading.Semaphore:
+    n_rows = folds.parts.count() * (n_folds - 1) // n_folds
+    return threading.Semaphore(_fits_at_once(folds.parts.sparkSession, n_rows))
+
+
+def _judge(
+    candidate: Estimator,
+    sides: Callable[[], tuple],
+    turns: Callable[[], threading.Semaphore],
+    output: Folder,
+) -> None:
     train, held_out = sides()
-    scores = candidate.fit(train).transform(held_out).select("label", defect_probability())
+    with turns():
+        model = candidate.fit(train)
+    scores = model.transform(held_out).select("label", defect_probability())
     output.write(confusion(scores, [], "f1"))
 
 

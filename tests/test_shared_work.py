@@ -5,11 +5,14 @@ import time
 from functools import partial
 from unittest import mock
 
+from pyspark.ml.classification import LogisticRegression
+
 from faultcast.models.trees import groves
 from faultcast.models.trees.forest import RandomForest
 from faultcast.models.trees.settings import Shape
 from faultcast.operators.labelled import LabelledTable
 from faultcast.operators.training_sets import TrainingSets
+from faultcast.plans import grid_search
 from faultcast.plans.selection import select_model
 from faultcast.runtime import in_parallel, materialize
 from tests.support import frame, tuples
@@ -53,3 +56,22 @@ def test_forests_that_grow_side_by_side_move_two_batches_at_a_time(spark, monkey
     first, *others = in_parallel(spark, *[partial(forest.fit, sets)] * 3)
     assert len(counts) == 3 and max(counts) <= 2
     assert all(tuples(model.nodes()) == tuples(first.nodes()) for model in others)
+
+
+def test_grid_candidates_take_turns_if_their_cached_rows_would_not_fit(spark, output, monkeypatch):
+    fit, running, counts = LogisticRegression._fit, set(), []
+
+    def counted(classifier, rows):
+        running.add(threading.get_ident())
+        model = fit(classifier, rows)
+        counts.append(len(running))
+        running.discard(threading.get_ident())
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "_fit", counted)
+    monkeypatch.setattr(grid_search, "_CACHED_PER_CORE", 0, raising=False)
+    classifier = LogisticRegression(maxIter=3)
+    grid = [{classifier.regParam: penalty} for penalty in (0.1, 0.01)]
+    search = grid_search.GridSearch(classifier, grid, n_folds=2)
+    assert search.run(small_table(spark), output.path).candidates.count() == 2
+    assert counts == [1] * 5
