@@ -30,3 +30,12 @@ def test_interleaved_data_sets_are_gathered_into_few_blocks(spark, monkeypatch):
     assert sets.n_rows == 6000 and sets.blocks.most <= 4
     assert all((ids % 30 == (fit_id or 0)).all() for fit_id, ids in stored_ids(sets))
     assert tuples(sets.fits, "n_clean", "n_defective") == [(180, 20)] * 30
+
+
+def test_a_task_scans_few_blocks_however_long_the_table_is(spark, monkeypatch):
+    monkeypatch.setattr(training_sets, "BLOCK_ROWS", 100)
+    n_rows = 1200 * spark.sparkContext.defaultParallelism
+    sets = TrainingSets.of(numbered(spark, n_rows, "0L"))
+    placed = sets.blocks.table.selectExpr("spark_partition_id() as task", "n_clean + n_defective n")
+    assert max(n for _, n in placed.groupBy("task").sum("n").collect()) <= 500
+    assert sets.n_rows == n_rows and sets.blocks.most == len(stored_ids(sets))
