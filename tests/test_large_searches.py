@@ -57,3 +57,12 @@ def test_radii_that_cover_a_whole_cell_take_little_memory(n_points):
     found, n_bytes = traced(lambda: distances.search_cell(5, probes, cell))
     assert n_bytes < 64 * 2**20
     assert_nearest(found, places, points)
+
+
+def test_probes_get_their_first_radius_without_a_copy_of_them_all():
+    random = np.random.default_rng(0)
+    places = random.normal(size=(100_000, 3)) @ random.normal(size=(3, 21))
+    probes, cell = block(places), block(places[:9000])
+    found, n_bytes = traced(lambda: distances.search_cell(5, probes, cell))
+    assert n_bytes < 2 * places.nbytes
+    assert_nearest(found, places, places[:9000])
